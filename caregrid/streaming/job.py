@@ -1,0 +1,65 @@
+"""What all streaming jobs share: saved progress, and batches that take effect exactly once."""
+
+from abc import ABC, abstractmethod
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from caregrid.sources.scratch import scratch_scope, store
+
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class StreamJob(ABC):
+    """A stream that maintains tables under ``root``, where it also saves its progress.
+
+    After a crash Spark runs the unfinished batch again. Every table write carries the batch's label and
+    is skipped if that label is committed, so nothing is lost or repeated.
+    """
+
+    output_mode = "append"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The part of the work that Spark can run on the stream itself."""
+        return stream
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, label: str) -> None:
+        """Write the effects of one prepared batch."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's main table as it stands."""
+
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Look for new input at an ``interval`` such as '1 minute'; without one, stop when there is no more."""
+        prepared = self.prepare(stream)
+        writer = (
+            prepared.writeStream.foreachBatch(self._run_batch)
+            .outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.root}/progress")
+            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        )
+        if self.spark.conf.get(_STATE_STORE_SETTING, None):
+            return writer.start()
+        # State may outgrow the executors' heaps. A query keeps the settings it was started with.
+        self.spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.unset(_STATE_STORE_SETTING)
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Process whatever has arrived since the last run, and return the result."""
+        self.start(stream).awaitTermination()
+        return self.result()
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Storing runs the source and any stateful step exactly once, however often the batch is then read.
+        with scratch_scope(self.spark):
+            self.apply(store(batch, self.spark), f"batch-{batch_id}")
