@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caregrid.functions.parsing import computed_once
 from caregrid.schemas import Layout
 
 REASONS = "reasons"
@@ -30,7 +31,8 @@ def broken_rules(layout: Layout) -> Column:
 
 
 def check(rows: DataFrame, layout: Layout) -> DataFrame:
-    return rows.withColumn(REASONS, broken_rules(layout))
+    """The rows with the ``reasons`` why they do not fit the layout."""
+    return rows.withColumn(REASONS, computed_once(broken_rules(layout)))
 
 
 def conform(rows: DataFrame, layout: Layout) -> DataFrame:

@@ -114,24 +114,30 @@ def provider_record(flag_type: str = "boolean") -> str:
                                postal_code string, address_purpose string>>"""
 
 
-DELIVERED_RECORD = f"""
-    record_id bigint, delivered_at timestamp_ntz, source_file string, last_updated timestamp_ntz,
-    {provider_record()}"""
-
-REGISTRY_PAGE = """
-    page_id bigint, run_id bigint, state string, city string, city_rank int, page_skip int,
-    status_code int, fetched_at timestamp_ntz, body string"""
-
-GEOCODE = """
-    geocode_id bigint, address_1 string, postal_code string, lat string, lon string,
-    geocoded_at timestamp_ntz"""
-
-FEED_ENTRY = """
-    entry_id bigint, listed_at timestamp_ntz, id string, provider_id bigint, npi string, number string,
-    name string, first_name string, last_name string, org_name string,
-    addr1 string, address_1 string, address string, city string, state string, zip string, postal_code string,
-    lat double, lon double, latitude string, longitude string, distance_miles double"""
-
-LOGGED_SEARCH = """
-    search_id bigint, visitor_id bigint, requested_at timestamp_ntz, received_at timestamp_ntz,
-    q string, lat double, lon double, radius double, page_limit int, page_offset int"""
+# The tables that jobs read, by name. All times are UTC.
+INPUT_TABLES = {
+    STAGED_TAXONOMY.name: STAGED_TAXONOMY.ddl,
+    STAGED_ADDRESS.name: STAGED_ADDRESS.ddl,
+    SILVER.name: SILVER.ddl,
+    "registry_records": f"""
+        record_id bigint, delivered_at timestamp_ntz, source_file string, last_updated timestamp_ntz,
+        {provider_record()}""",
+    "registry_pages": """
+        page_id bigint, run_id bigint, state string, city string, city_rank int, page_skip int,
+        status_code int, fetched_at timestamp_ntz, body string""",
+    "geocodes": """
+        geocode_id bigint, address_1 string, postal_code string, lat string, lon string, geocoded_at timestamp_ntz""",
+    "postal_areas": "zip5 string, city string, state string, lat double, lon double, population int",
+    "provider_feed": """
+        entry_id bigint, listed_at timestamp_ntz, id string, provider_id bigint, npi string, number string,
+        name string, first_name string, last_name string, org_name string,
+        addr1 string, address_1 string, address string, city string, state string, zip string, postal_code string,
+        lat double, lon double, latitude string, longitude string, distance_miles double""",
+    "feed_documents": "document_id bigint, body string",
+    "match_labels": "pair_id bigint, entry_id bigint, npi string, is_match boolean",
+    "search_requests": """
+        request_id bigint, q string, lat double, lon double, radius double, page_limit int, page_offset int""",
+    "search_log": """
+        search_id bigint, visitor_id bigint, requested_at timestamp_ntz, received_at timestamp_ntz,
+        q string, lat double, lon double, radius double, page_limit int, page_offset int""",
+}

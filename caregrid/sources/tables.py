@@ -2,20 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caregrid.schemas import INPUT_TABLES
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    """The table with its declared schema, which spares a job to infer one."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(folder, name))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, name) for name in names]
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table as a stream of its present and future files."""
     # A file stream takes a directory or a pattern; the braces make a pattern of a single file too.
-    return spark.readStream.schema(schema).parquet(table_path(folder, f"{{{name}}}"))
+    return spark.readStream.schema(INPUT_TABLES[name]).parquet(table_path(folder, f"{{{name}}}"))

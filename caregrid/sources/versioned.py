@@ -95,7 +95,7 @@ class VersionedTable:
         """Let a new table begin as a copy of existing files, which are shared and never changed."""
         if existing := self.latest():
             return existing
-        schema = self.spark.read.load(path, self.file_format).schema
+        schema = self.spark.read.load(path, self.file_format, self.layout and self.layout.ddl).schema
         return self._commit(Version(1, "start", [path], None, schema.jsonValue(), {}), None)
 
     def _write(
