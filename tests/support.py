@@ -2,15 +2,17 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from caregrid.schemas import INPUT_TABLES
 from caregrid.session import build_session
 
 
@@ -18,11 +20,12 @@ def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def local_session() -> SparkSession:
+def local_session(checkpoint_folder: Path) -> SparkSession:
     """A session whose time zone is far from UTC and has daylight saving, since no result may depend on it."""
     spark = build_session(
         "local[*]",
         {
+            "spark.checkpoint.dir": str(checkpoint_folder),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "6g",
@@ -53,6 +56,23 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence | dict]) -> Dat
     return spark.createDataFrame(arrow_table(ddl, rows), ddl)
 
 
+def table(spark: SparkSession, name: str, rows: Iterable[Sequence | dict]) -> DataFrame:
+    return frame(spark, INPUT_TABLES[name], rows)
+
+
+def write_tables(folder: Path, rows: Mapping[str, Iterable[Sequence | dict]]) -> str:
+    """Write every input table as a directory of one file; those without rows are empty."""
+    for name in INPUT_TABLES:
+        add_file(folder, name, rows.get(name, []))
+    return str(folder)
+
+
+def add_file(folder: Path, name: str, rows: Iterable[Sequence | dict]) -> None:
+    directory = folder / f"{name}.parquet"
+    directory.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(INPUT_TABLES[name], rows), directory / f"{len(os.listdir(directory))}.parquet")
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
