@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from caregrid.functions.text import or_empty, upper_trimmed
 
+# What becomes of each punctuation mark in a cleaned text.
+PUNCTUATION = {".": "", ",": "", "#": " "}
+
 
 def clean_text(text: Column | str) -> Column:
     """Upper case without '.' and ',', with '#' as a space, and trimmed. Null stays null."""
-    return upper_trimmed(F.translate(text, "#.,", " "))
+    for mark, replacement in PUNCTUATION.items():
+        text = F.replace(text, F.lit(mark), F.lit(replacement))
+    return upper_trimmed(text)
 
 
 def zip5(postal_code: Column | str) -> Column:

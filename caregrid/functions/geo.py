@@ -1,8 +1,12 @@
 """Positions and distances on a spherical Earth."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from caregrid.schemas import COORDINATE
+
 EARTH_RADIUS_MILES = 3958.7613
 
 
@@ -42,6 +46,16 @@ def is_within_radius() -> Column:
     return F.expr("radius IS NULL OR (distance_miles <= radius AND NOT isnan(radius))")
 
 
+def in_latitude_belt(centre_lat: float, miles: float | None) -> Column:
+    """Whether ``lat`` can be within ``miles`` of a latitude, in a form that a Parquet scan can skip files by."""
+    if miles is None or not math.isfinite(centre_lat + miles):
+        return F.lit(True)
+    # The margin covers rounding the edges to six decimals.
+    degrees = math.degrees(miles / EARTH_RADIUS_MILES) + 1e-5
+    edges = (min(max(edge, -90.0), 90.0) for edge in (centre_lat - degrees, centre_lat + degrees))
+    return F.col("lat").between(*(F.lit(edge).cast(COORDINATE) for edge in edges))
+
+
 def z_order(lat: str = "lat", lon: str = "lon") -> Column:
     """The place on a space-filling curve, so that sorting by it keeps near positions together."""
 

@@ -1,4 +1,4 @@
-"""Reading numbers, times and JSON from untrusted text without ever failing the job."""
+"""Reading numbers and times from untrusted text without ever failing the job."""
 
 from datetime import datetime
 
@@ -34,18 +34,8 @@ def parse_degrees(text: Column, bound: int) -> Column:
     return F.when(F.abs(degrees) <= bound, degrees)
 
 
-def parse_json_document(text: Column | str) -> Column:
-    """The JSON value as a variant, or null unless the whole text is exactly one valid value.
-
-    Spark's parser stops after the first value, so the text is parsed as the only element of a list.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    values = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.array_size(values) == 1, F.get(values, 0))
-
-
 def computed_once(value: Column) -> Column:
-    """The value, behind a one-row generator that keeps Catalyst from copying it into later filters."""
+    """The value, behind a one-row generator that keeps Catalyst from copying it into later conditions."""
     return F.explode(F.array(value))
 
 

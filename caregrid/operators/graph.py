@@ -1,17 +1,11 @@
-"""Connected components and shortest paths. Every step is stored, so a lost executor repeats only one."""
-
-from itertools import count
+"""Connected components. Every step is stored, so a lost executor repeats only one."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.operators.joins import skew_join
-from caregrid.operators.quality import stack
 from caregrid.sources.scratch import store, store_measured
 
-# Shortest-path layers are merged into one table after this many, which keeps the final plan small.
-_MOST_LAYERS = 32
-
 
 def star_edges(memberships: DataFrame) -> DataFrame:
     """Edges that connect every ``node`` of a ``hub`` through the smallest one, instead of pair by pair."""
@@ -61,24 +55,3 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame, sample_from: DataF
     lookup = labels.selectExpr(f"node AS {column}", "label AS _new")
     joined = skew_join(rows, lookup, column, "left", sample_from=sample_from)
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
-
-
-def nearest_seed(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
-    """For each ``node`` that can reach a seed: its least ``hops`` and the smallest ``seed`` that near.
-
-    Nodes are neighbours if they share a ``hub``. The breadth-first search passes through the hubs, so it
-    never lists a hub's pairs, and each step drops the memberships it has dealt with.
-    """
-    layers = []
-    waiting, reached = memberships, seeds.selectExpr("node", "node AS seed")
-    for hops in count():
-        marked, found = store_measured(skew_join(waiting, reached, "node", "left"), "count(seed)")
-        frontier = marked.where("seed IS NOT NULL")
-        layers.append(frontier.selectExpr("node", f"{hops} AS hops", "seed"))
-        if not found:
-            return stack(*layers).distinct()
-        if len(layers) == _MOST_LAYERS:
-            layers = [store(stack(*layers).distinct())]
-        waiting = marked.where("seed IS NULL").drop("seed")
-        hubs = frontier.groupBy("hub").agg(F.expr("min(seed) AS seed"))
-        reached = skew_join(waiting, hubs, "hub").groupBy("node").agg(F.expr("min(seed) AS seed"))

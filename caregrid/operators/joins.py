@@ -1,36 +1,29 @@
-"""Joins and partitioning that stay balanced when one key holds a large share of the rows."""
+"""Combining tables: unions by column name, and joins that stay balanced when one key holds many rows."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Hot keys are spotted in a sample. The sample decides only how rows are spread, never what is returned.
-SAMPLE_FRACTION = 0.01
+from caregrid.operators.partitioning import fits_broadcast, input_bytes, shuffle_partitions
+
+# Hot keys are spotted in a sample, which decides only how rows are spread, never what is returned.
+# It takes the rows of about this many input bytes, but no more and no less than these shares.
+SAMPLE_BYTES = 2**30
+SMALLEST_SAMPLE, LARGEST_SAMPLE = 1e-5, 0.01
+
+# A hot key is cut into pieces of which this many fill an average task. Fewer rows are not worth cutting.
+PIECES_PER_TASK = 8
 HOT_KEY_ROWS = 5_000
 # Any further key holds under a thousandth of the rows, which adaptive execution copes with.
 MOST_HOT_KEYS = 1_000
 
-# Below this many input bytes per core, a scan may have too few splits to keep the cluster busy.
-SPREAD_BYTES_PER_CORE = 32 * 2**20
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The total size of the tables that the rows are computed from; huge if Spark does not know it."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(tables.apply(index).computeStats().sizeInBytes())) for index in range(tables.size()))
-
 
-def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
-    """Whether rows that are at most ``growth`` times their inputs stay under the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) * growth <= limit
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input out to all cores ahead of expensive per-row work. A large one is left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if input_bytes(rows) < cores * SPREAD_BYTES_PER_CORE else rows
+def stack(*frames: DataFrame) -> DataFrame:
+    """All rows of the frames, matching columns by name and filling missing ones with null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
 def skew_join(
@@ -43,8 +36,8 @@ def skew_join(
 ) -> DataFrame:
     """An equi-join in which no task receives all rows of a hot key.
 
-    A ``lookup`` that is provably small is broadcast. Otherwise the hot keys of ``rows`` are salted over
-    all shuffle partitions and only their ``lookup`` rows are copied to each.
+    A ``lookup`` that is provably small is broadcast. Otherwise each hot key of ``rows`` is salted in
+    proportion to its share, and only its ``lookup`` rows are copied to each salt.
 
     ``how`` is inner, left, left_semi or left_anti. ``growth`` bounds how much larger ``lookup`` is than
     the tables it is computed from. ``sample_from`` is a cheaper frame with the same hot keys as ``rows``.
@@ -57,19 +50,27 @@ def skew_join(
     if growth > 1:
         # Spark's own estimate ignores generated rows and could still choose a broadcast.
         lookup = lookup.hint("merge")
-    hot = _hot_key_hashes(rows if sample_from is None else sample_from, keys)
+    hot = _pieces_of_hot_keys(rows if sample_from is None else sample_from, keys)
     if not hot:
         return rows.join(lookup, keys, how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = f"if(xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hot)}), {partitions}L, 1L)"
-    # A retried task must salt alike, so there is no randomness; the partition id parts identical rows.
-    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64(*) % {partitions} + spark_partition_id(), {ways})"))
-    copied = lookup.withColumn("_salt", F.expr(f"explode(sequence(0L, {ways} - 1))"))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    counts = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0).groupBy("key").count()
-    hottest = counts.where(f"count >= {HOT_KEY_ROWS * SAMPLE_FRACTION}").orderBy(F.desc("count"))
-    return [row.key for row in hottest.take(MOST_HOT_KEYS)]
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hashes = ", ".join(f"{value}L" for value in hot)
+    counts = ", ".join(f"{value}L, {count}L" for value, count in hot.items())
+    pieces = f"if({key_hash} IN ({hashes}), map({counts})[{key_hash}], 1L)"
+    # A retried task must salt alike. So nothing is random, and floating-point columns are left out, as
+    # sums of them depend on the order of the rows. The partition id parts identical rows.
+    steady = ", ".join(f"`{name}`" for name, kind in rows.dtypes if name in keys or "double" not in kind)
+    salt = f"pmod(shiftright(xxhash64({steady}), 1) + spark_partition_id(), {pieces})"
+    copied = lookup.withColumn("_salt", F.expr(f"explode(sequence(0L, {pieces} - 1))"))
+    return rows.withColumn("_salt", F.expr(salt)).join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _pieces_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Into how many pieces to cut each key, by its hash, that is too large for one."""
+    fraction = min(max(SAMPLE_BYTES / max(input_bytes(rows), 1), SMALLEST_SAMPLE), LARGEST_SAMPLE)
+    counts = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0).rollup("key").count()
+    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * LARGEST_SAMPLE).orderBy(F.desc("count"))
+    sampled = dict(frequent.take(MOST_HOT_KEYS + 1))
+    piece = sampled.pop(None, 0) / (PIECES_PER_TASK * shuffle_partitions(rows.sparkSession))
+    return {key: math.ceil(count / piece) for key, count in sampled.items() if count > 2 * piece}

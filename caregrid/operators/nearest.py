@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.functions.geo import has_position, haversine_miles, unit_vector, z_order
-from caregrid.operators.joins import skew_join, spread
+from caregrid.operators.joins import skew_join
+from caregrid.operators.partitioning import broadcast_limit, spread
 from caregrid.operators.radius import CHORD_MARGIN
 from caregrid.operators.ranking import number_rows, top_per_key
 from caregrid.sources.scratch import store
 
 _FAN_OUT_BITS = 4
+_BYTES_PER_BOX = 128
 _CENTRE = ["centre_lat", "centre_lon"]
 
 
@@ -28,6 +30,7 @@ class PointIndex:
 
     points: DataFrame
     boxes: DataFrame
+    positions: int
     height: int
     columns: Sequence[str]
     count: int
@@ -45,7 +48,7 @@ class PointIndex:
         points, total = number_rows(positions.withColumn("curve", z_order()), ["curve", "lat", "lon"])
         points = points.withColumns(unit_vector())
         height = max(1, ((total - 1).bit_length() - 1) // _FAN_OUT_BITS)
-        return cls(points, store(_bounding_boxes(points, height, count)), height, columns, count)
+        return cls(points, store(_bounding_boxes(points, height, count)), total, height, columns, count)
 
     def nearest(self, searches: DataFrame) -> DataFrame:
         """Give each search (``centre_lat``, ``centre_lon``) its neighbours' columns, ``distance_miles``
@@ -77,8 +80,12 @@ class PointIndex:
         """
         gap = _length("greatest(low_{0} - c{0}, c{0} - high_{0}, 0)")
         assured = f"{_length('witness_{0} - c{0}')} + witness_radius + {CHORD_MARGIN}"
+        boxes = self.boxes.where(f"level = {level}")
+        most_boxes = (self.positions >> level * _FAN_OUT_BITS) + 1
+        if most_boxes * _BYTES_PER_BOX <= broadcast_limit(boxes.sparkSession):
+            boxes = F.broadcast(boxes)
         return (
-            frontier.join(self.boxes.where(f"level = {level}"), "parent")
+            frontier.join(boxes, "parent")
             .selectExpr(*_CENTRE, "cx", "cy", "cz", "bound", "box", f"{gap} AS gap", f"{assured} AS assured")
             .where("gap <= bound")
             .withColumn("bound", F.expr("least(bound, min(assured) OVER (PARTITION BY centre_lat, centre_lon))"))

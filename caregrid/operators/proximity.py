@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from caregrid.functions.geo import EARTH_RADIUS_MILES, haversine_miles, unit_vector
 from caregrid.operators.graph import with_component
-from caregrid.operators.quality import stack
+from caregrid.operators.joins import stack
 from caregrid.operators.radius import CHORD_MARGIN, chord_length, within_radius
 from caregrid.sources.scratch import store, store_measured
 
@@ -51,8 +51,8 @@ def _cube_links(points: DataFrame, side: float, step_miles: float, direct_pairs:
     while True:
         judged, crowded = store_measured(
             pairs.where(may_touch)
-            .withColumn("linked", is_close)
-            .selectExpr("a.part AS part_a", "b.part AS part_b", "linked", f"a.size * b.size > {direct_pairs} AS crowded"),
+            .withColumns({"linked": is_close, "crowded": F.expr("a.size * b.size") > direct_pairs})
+            .selectExpr("a.part AS part_a", "b.part AS part_b", "linked", "crowded"),
             "count_if(crowded AND NOT linked)",
         )
         positions = parted.selectExpr("part AS parent", "struct(lat, lon) AS summary")

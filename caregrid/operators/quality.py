@@ -4,8 +4,6 @@ A *checked* frame has a column ``reasons``: null for an accepted row, else the s
 it breaks. Publishing a checked frame quarantines the rejected rows.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +14,8 @@ REASONS = "reasons"
 QUARANTINE_COLUMNS = (REASONS, "rejected_at", "rejected_row")
 
 
-def broken_rules(layout: Layout) -> Column:
-    """The ``reasons`` of a row: ``missing:``, ``out_of_range:`` or ``too_long:`` and a column's name."""
+def violations(layout: Layout) -> dict[str, str]:
+    """SQL for breaking each rule, by its name: ``missing:``, ``out_of_range:`` or ``too_long:`` and a column's."""
     rules = {}
     for field in layout.fields:
         if field.required:
@@ -26,6 +24,12 @@ def broken_rules(layout: Layout) -> Column:
             rules[f"out_of_range:{field.name}"] = f"abs({field.name}) > {field.bound}"
         if field.width:
             rules[f"too_long:{field.name}"] = f"length({field.name}) > {field.width}"
+    return rules
+
+
+def broken_rules(layout: Layout) -> Column:
+    """The ``reasons`` of a row."""
+    rules = violations(layout)
     names = ", ".join(f"if({broken}, '{name}', NULL)" for name, broken in sorted(rules.items()))
     return F.expr(f"CASE WHEN {' OR '.join(rules.values())} THEN split(concat_ws(',', {names}), ',') END")
 
@@ -44,10 +48,12 @@ def conform(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The rows that break no rule, without the quarantine's columns."""
     return checked.where(f"{REASONS} IS NULL").drop(*QUARANTINE_COLUMNS)
 
 
 def rejected(checked: DataFrame) -> DataFrame:
+    """The rows that break a rule, with their ``reasons``."""
     return checked.where(f"{REASONS} IS NOT NULL")
 
 
@@ -60,8 +66,3 @@ def packed_rejects(checked: DataFrame, step: str, *kept: str) -> DataFrame:
     """The rejected rows as JSON with the step that rejected them, to quarantine beside another table."""
     row = F.to_json(F.struct(*(name for name in checked.columns if name != REASONS)))
     return rejected(checked).select(*kept, REASONS, F.lit(step).alias("rejected_at"), row.alias("rejected_row"))
-
-
-def stack(*frames: DataFrame) -> DataFrame:
-    """All rows of the frames, matching columns by name and filling missing ones with null."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -1,18 +1,19 @@
-"""Choosing, numbering and paging ordered rows without sorting a whole group in one task."""
+"""Choosing and numbering ordered rows without sorting a whole group in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregrid.operators.joins import skew_join
-from caregrid.sources.scratch import store, store_measured
+from caregrid.operators.partitioning import in_ranges
+from caregrid.sources.scratch import store
 
 Order = Sequence[Column | str]
 
-# The most rows that one task is asked to sort for a page.
-BAND_ROWS = 500_000
+# Up to this rank, Spark applies a limit per key before the shuffle too (WindowGroupLimit).
+EARLY_LIMIT = 999
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -21,8 +22,7 @@ _ROW_BITS = 33
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """Each key's first ``count`` rows, with their ``rank`` from 1.
 
-    For a count of up to 1000 Spark applies the limit before the shuffle too (WindowGroupLimit), so even
-    a hot key sends at most ``count`` rows per task.
+    For a count of up to :data:`EARLY_LIMIT`, even a hot key sends at most ``count`` rows per task.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(f"rank <= {count}")
@@ -34,6 +34,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
 
 
 class Numbered(NamedTuple):
+    """Rows with their ``position``, and how many there are."""
+
     rows: DataFrame
     total: int
 
@@ -43,7 +45,7 @@ def number_rows(rows: DataFrame, order: Order) -> Numbered:
 
     The rows are range-partitioned and counted off per partition; only the partitions' sizes are collected.
     """
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order = in_ranges(rows, *order).sortWithinPartitions(*order)
     stored = store(in_order.withColumn("position", F.monotonically_increasing_id()))
     partition = f"int(shiftright(position, {_ROW_BITS}))"
     sizes = dict(stored.groupBy(F.expr(partition)).count().collect())
@@ -70,47 +72,3 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     numbered = number_rows(rows, [*keys, *order]).rows
     shifted = numbered.select(*keys, F.expr("position + 1 AS position"), F.struct(rows.columns).alias("previous"))
     return numbered.join(shifted, [*keys, "position"]).drop("position")
-
-
-class Pages(NamedTuple):
-    """``rows``: those on a page, with ``rank`` and ``total``. ``totals``: each non-empty group's total."""
-
-    rows: DataFrame
-    totals: DataFrame
-
-
-def select_pages(
-    rows: DataFrame, group: str, bands: Mapping[str, Column | str], order: Order, band_rows: int = BAND_ROWS
-) -> Pages:
-    """Keep per group the rows with ``page_offset < rank <= page_offset + page_limit``, however deep.
-
-    ``bands`` maps non-null columns that coarsen ``order`` to their sort keys. A first pass only counts
-    rows per band, which gives the totals and the few bands a page touches. A second pass ranks just the
-    rows of those bands, so the bulk of a group is never shuffled or sorted.
-    """
-    running = Window.partitionBy(group).orderBy(*bands.values())
-    # Bands that differ but sort as equal share their running count and are ranked together.
-    counted = (
-        rows.groupBy(group, "page_offset", "page_limit", *bands)
-        .count()
-        .withColumn("through", F.sum("count").over(running))
-        .selectExpr(
-            "*",
-            f"through - sum(count) OVER (PARTITION BY {group}, through) AS before",
-            f"sum(count) OVER (PARTITION BY {group}) AS total",
-        )
-        .withColumn("on_page", F.expr("through > page_offset AND before - page_offset < page_limit"))
-    )
-    counted, largest = store_measured(
-        counted.where("on_page OR before = 0"), "coalesce(max(if(on_page, through - before, 0)), 0)"
-    )
-    touched = counted.where("on_page").select(group, *bands, "before", "total")
-    nearby = skew_join(rows, touched, [group, *bands])
-    if largest <= band_rows:
-        ranked = nearby.withColumn("rank", F.row_number().over(Window.partitionBy(group, "before").orderBy(*order)))
-    else:
-        ranked = rank_in_groups(store(nearby), [group, "before"], order)
-    ranked = ranked.withColumn("rank", F.expr("before + rank")).drop("before")
-    return Pages(
-        ranked.where("rank - page_offset BETWEEN 1 AND page_limit"), counted.select(group, "total").distinct()
-    )

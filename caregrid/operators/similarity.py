@@ -1,13 +1,14 @@
 """Joins of nearly equal texts. Each finds candidates by equi-joins and checks them on the whole texts."""
 
 import math
-import random
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.functions.text import character_grams
-from caregrid.operators.joins import skew_join, spread
+from caregrid.functions.parsing import computed_once
+from caregrid.operators.joins import skew_join
+from caregrid.operators.minhash import BITMAP_COLUMNS, trigram_sketches
+from caregrid.operators.partitioning import spread
 from caregrid.sources.scratch import store, store_measured
 
 # A block with more members than this is divided further before its members are compared.
@@ -16,7 +17,6 @@ CROWDED_BLOCK = 128
 # A pair with similarity 0.8 agrees on all hashes of at least one band with probability 0.996.
 BANDS = 24
 HASHES_PER_BAND = 7
-_BITMAP_WORDS = 4
 
 # Words up to this length are matched by their deletion variants, longer ones by their thirds.
 _SHORT_WORD = 20
@@ -48,40 +48,40 @@ def block_pairs(members: DataFrame, token_sets: DataFrame, crowded: int = CROWDE
 
 def _rarest_tokens(token_sets: DataFrame) -> DataFrame:
     held = store(token_sets).selectExpr("id", "slack", "explode_outer(tokens) AS token")
-    counted = skew_join(held, held.groupBy("token").count(), "token", "left")
-    # Sets so small that a partner may lack every token meet under an empty token that all share.
-    by_rarity = "array_append(sort_array(collect_list(struct(count, token))).token, '')"
+    held = held.withColumn("token", F.xxhash64("token"))
+    counted = skew_join(held, store(held.groupBy("token").count()), "token")
+    # Sets so small that a partner may lack every token meet under a token that all share.
+    by_rarity = "array_append(sort_array(collect_list(struct(count, token))).token, 0L)"
     return counted.groupBy("id", "slack").agg(F.expr(f"slice({by_rarity}, 1, slack + 1) AS tokens")).drop("slack")
 
 
 def similar_texts(texts: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Pairs ``id_a < id_b`` of ``texts`` (``id``, ``text``) whose trigram sets have a Jaccard
+    """Pairs ``id_a < id_b`` of ``texts`` (integer ``id``, ``text``) whose trigram sets have a Jaccard
     ``similarity`` of at least ``threshold``.
 
     The similarity is exact. Candidates come from MinHash bands, which miss under 1% of the pairs at
     the threshold and far fewer above it.
     """
-    sets = spread(texts, "id").select("id", character_grams("text", 3).alias("tokens"))
-    sketches = store(_sketch(sets, _hashes_per_band(threshold)))
-    words = [f"bits{word}" for word in range(_BITMAP_WORDS)]
-    members = sketches.select("id", "size", *words, F.explode("bands").alias("block"))
-    slack = F.expr(f"int(size(tokens) * {1 - threshold}D + 1e-6)")
+    sketches = trigram_sketches(spread(texts, "id"), BANDS, _hashes_per_band(threshold))
+    sketches = store(sketches.withColumn("size", F.size("tokens")))
+    members = sketches.select("id", "size", *BITMAP_COLUMNS, F.explode("bands").alias("block"))
+    token_sets = sketches.selectExpr("id", "tokens", f"int(size * {1 - threshold}D + 1e-6) AS slack")
     # Each bit in which two bitmaps differ stands for a trigram that only one of the texts has.
-    differing = " + ".join(f"bit_count({word}_a ^ {word}_b)" for word in words)
+    differing = " + ".join(f"bit_count({word}_a ^ {word}_b)" for word in BITMAP_COLUMNS)
     pairs = store(
-        block_pairs(members, sets.withColumn("slack", slack))
+        block_pairs(members, token_sets)
         .where(f"{differing} <= (size_a + size_b) * {(1 - threshold) / (1 + threshold)}D + 1e-6")
         .select("id_a", "id_b")
         .distinct()
     )
     compared = spread(pairs)
     for side in "ab":
-        lookup = texts.selectExpr(f"id AS id_{side}", f"text AS text_{side}")
+        lookup = sketches.selectExpr(f"id AS id_{side}", f"tokens AS {side}")
         compared = skew_join(compared, lookup, f"id_{side}", sample_from=pairs)
-    grams = compared.select("id_a", "id_b", *(character_grams(f"text_{side}", 3).alias(side) for side in "ab"))
-    counts = "inline(array(struct(size(array_intersect(a, b)) AS shared, size(a) + size(b) AS sizes)))"
-    scored = grams.selectExpr("id_a", "id_b", counts).withColumn("similarity", F.expr("shared / (sizes - shared)"))
-    return scored.where(f"similarity >= {threshold}D").select("id_a", "id_b", "similarity")
+    scored = compared.withColumn("shared", computed_once(F.size(F.array_intersect("a", "b")))).selectExpr(
+        "id_a", "id_b", "shared / (size(a) + size(b) - shared) AS similarity"
+    )
+    return scored.where(f"similarity >= {threshold}D")
 
 
 def _hashes_per_band(threshold: float) -> int:
@@ -91,28 +91,6 @@ def _hashes_per_band(threshold: float) -> int:
     return min(max(1, math.floor(HASHES_PER_BAND * math.log(0.8) / math.log(threshold) + 1e-9)), 16)
 
 
-def _sketch(sets: DataFrame, hashes: int) -> DataFrame:
-    """Per non-empty set: its ``size``, one key per MinHash band, and a bitmap of its hashed tokens."""
-    generator = random.Random(0)
-    # Multiply-shift hashing of a 31-bit value; the products stay within 63 bits.
-    minima = [f"min((seed * {generator.getrandbits(31) | 1}L) & {2**32 - 1})" for _ in range(hashes)]
-    tokens = sets.selectExpr("id", "explode_outer(tokens) AS token").where("token IS NOT NULL")
-    seeded = tokens.selectExpr("id", "xxhash64(token) AS hash", f"explode(sequence(0, {BANDS - 1})) AS band")
-    # The first few bands also gather one word of the bitmap each.
-    banded = (
-        seeded.withColumn("seed", F.expr("shiftrightunsigned(xxhash64(hash, band), 33)"))
-        .groupBy("id", "band")
-        .agg(
-            F.expr(f"xxhash64(band, {', '.join(minima)}) AS key"),
-            F.expr(f"bit_or(if(pmod(shiftright(hash, 6), {_BITMAP_WORDS}) = band, shiftleft(1L, int(hash & 63)), 0)) AS bits"),
-            F.expr("count(*) AS size"),
-        )
-    )
-    words = [F.expr(f"bit_or(if(band = {word}, bits, 0)) AS bits{word}") for word in range(_BITMAP_WORDS)]
-    keys = ", ".join(f"max(if(band = {band}, key, NULL))" for band in range(BANDS))
-    return banded.groupBy("id").agg(F.expr("max(size) AS size"), F.expr(f"array({keys}) AS bands"), *words)
-
-
 def within_two_edits(terms: DataFrame, words: DataFrame) -> DataFrame:
     """Every pair of a ``term`` and a ``word`` at most two edits apart, with ``edits`` and all columns.
 

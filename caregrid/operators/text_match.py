@@ -3,23 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.functions.text import character_grams
 from caregrid.operators.joins import skew_join
 
-_ANCHOR_LENGTH = 4
+# In bytes, since a run of bytes can be cut out without walking the text from its start.
+_ANCHOR_LENGTHS = "array(0, 1, 2, 4)"
 
 
 def containing(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Pair each row with every distinct ``term`` that occurs in its ``search_text``; the empty one always does.
+    """Pair each row of ``texts`` with every row of ``terms`` whose ``term`` occurs in its ``search_text``.
 
-    A term is filed under an *anchor*, a few of its characters that any text containing it must have.
-    Texts look up each of their runs of that length, and the whole term is then checked against the
-    whole text. The cost follows the texts' length and the anchors hit, not the number of terms.
+    A term is filed under an *anchor*, its first few bytes. Texts look up each of their runs of such a
+    length, and the whole term is then checked there. The cost follows the texts' length and the anchors
+    hit, not the number of terms. The empty term occurs in every text.
     """
-    anchor = f"left(term, if(length(term) >= {_ANCHOR_LENGTH}, {_ANCHOR_LENGTH}, 1))"
-    anchored = terms.selectExpr("term", f"{anchor} AS _anchor").distinct()
-    runs = F.concat(
-        F.expr("array_union(array(''), split(search_text, ''))"), character_grams("search_text", _ANCHOR_LENGTH)
+    longest_fitting = f"array_max(filter({_ANCHOR_LENGTHS}, length -> length <= octet_length(term)))"
+    anchored = terms.withColumn(
+        "_anchor", F.expr(f"xxhash64({longest_fitting}, substr(binary(term), 1, {longest_fitting}))")
     )
-    hits = skew_join(texts.withColumn("_anchor", F.explode(runs)), anchored, "_anchor")
-    return hits.where("contains(search_text, term)").drop("_anchor", "search_text")
+    runs = (
+        texts.withColumn("_bytes", F.col("search_text").cast("binary"))
+        .withColumn("_length", F.expr(f"explode({_ANCHOR_LENGTHS})"))
+        .withColumn("_last", F.expr("if(_length = 0, 0, greatest(length(_bytes) - _length, 0))"))
+        .withColumn("_offset", F.expr("explode(sequence(0, _last))"))
+        .withColumn("_anchor", F.expr("xxhash64(_length, substr(_bytes, _offset + 1, _length))"))
+    )
+    is_first_occurrence = """CASE WHEN substr(_bytes, _offset + 1, octet_length(term)) = binary(term)
+                                  THEN octet_length(substring_index(search_text, term, 1)) = _offset END"""
+    hits = skew_join(runs, anchored, "_anchor").where(is_first_occurrence)
+    return hits.select(*texts.columns, *terms.columns).drop("search_text")

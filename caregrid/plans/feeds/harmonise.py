@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.functions.address import display_address
-from caregrid.functions.parsing import computed_once, finite, parse_double, parse_json_document
+from caregrid.functions.parsing import finite, parse_double
 from caregrid.functions.text import full_name
-from caregrid.operators.quality import reject_for, stack
+from caregrid.operators.joins import stack
+from caregrid.operators.json_text import with_document
+from caregrid.operators.quality import reject_for
 
 # The names under which directories send each field, in order of preference.
 ALIASES = {
@@ -64,13 +66,13 @@ def checked_document_entries(documents: DataFrame) -> DataFrame:
 
     Documents that are not JSON are rejected; other valid ones simply hold no entries.
     """
-    schema = f"array<struct<{', '.join(f'{name} string' for name in _SENT_FIELDS)}>>"
-    parsed = documents.select("document_id", "body", computed_once(parse_json_document("body")).alias("document"))
-    listed = F.coalesce(*(F.try_variant_get("document", path, schema) for path in ("$", "$.items")))
+    envelope = f"items array<struct<{', '.join(f'{name} string' for name in _SENT_FIELDS)}>>"
+    body = F.col("body")
+    enveloped = F.when(body.rlike(r"\A\s*\["), F.concat(F.lit('{"items":'), body, F.lit("}"))).otherwise(body)
     entries = (
-        reject_for(parsed, F.expr("if(document IS NULL, 'bad_json', NULL)"))
-        .withColumn("rejected_row", F.expr("if(document IS NULL, body, NULL)"))
-        .select("document_id", "reasons", "rejected_row", F.posexplode_outer(listed).alias("pos", "entry"))
+        reject_for(with_document(documents, enveloped, envelope), F.expr("if(is_json, NULL, 'bad_json')"))
+        .withColumn("rejected_row", F.expr("if(is_json, NULL, body)"))
+        .select("document_id", "reasons", "rejected_row", F.posexplode_outer("document.items").alias("pos", "entry"))
         .where("pos IS NOT NULL OR reasons IS NOT NULL")
     )
     kept = ["document_id", "pos", "reasons", "rejected_row"]

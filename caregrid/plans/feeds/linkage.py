@@ -12,7 +12,8 @@ from caregrid.functions.address import clean_text, house_number, zip5
 from caregrid.functions.geo import has_position
 from caregrid.functions.text import full_name
 from caregrid.operators.classifier import fit_logistic
-from caregrid.operators.joins import skew_join, spread
+from caregrid.operators.joins import skew_join
+from caregrid.operators.partitioning import spread
 from caregrid.sources.scratch import store
 
 # Titles before a name and credentials after it, which say nothing about who someone is.

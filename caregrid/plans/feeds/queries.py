@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregrid.operators.joins import spread
+from caregrid.operators.partitioning import spread
 from caregrid.plans.feeds import duplicates, linkage
+from caregrid.plans.feeds.accuracy import listed_address_verdicts
 from caregrid.plans.feeds.harmonise import TEXT_FIELDS, all_addresses, checked_document_entries, harmonise
 from caregrid.sources.scratch import scratch_path
 from caregrid.sources.tables import read_table, read_tables
@@ -28,6 +29,11 @@ def union_provider_sources(spark: SparkSession, folder: str) -> DataFrame:
     return all_addresses(*read_tables(spark, folder, "stg_address", "silver_provider", "provider_feed"))
 
 
+def feed_address_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the providers that outside directories name by number practise at the listed address."""
+    return listed_address_verdicts(*read_tables(spark, folder, "provider_feed", "silver_provider"))
+
+
 def feed_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """One cluster of entries per provider, through shared identifiers or equal name and address."""
     return duplicates.entry_clusters(harmonise(read_table(spark, folder, "provider_feed"), "entry_id", "listed_at"))

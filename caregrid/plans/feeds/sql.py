@@ -72,3 +72,14 @@ ALL_SIMILAR_ENTRIES = f"""
     SELECT a.id AS entry_a, b.id AS entry_b, count(*) / (a.size + b.size - count(*)) AS similarity
     FROM gram a JOIN gram b ON a.gram = b.gram AND a.id < b.id
     GROUP BY a.id, b.id, a.size, b.size HAVING similarity >= 0.8"""
+
+FEED_ADDRESS_ACCURACY = f"""
+    WITH {ENTRIES},
+    listed AS (
+        SELECT entry_id, coalesce(f.npi, f.number) AS npi, {zip5("e.zip")} AS zip5, {clean("e.addr1")} AS addr1
+        FROM entry e JOIN provider_feed f USING (entry_id))
+    SELECT entry_id, npi,
+           CASE WHEN bool_or(l.zip5 = s.zip5 AND l.addr1 = s.addr1) THEN 'confirmed'
+                WHEN bool_or(l.zip5 = s.zip5) THEN 'same_area'
+                WHEN count(s.npi) > 0 THEN 'elsewhere' ELSE 'unknown_provider' END AS verdict
+    FROM listed l LEFT JOIN silver_provider s USING (npi) WHERE npi != '' GROUP BY entry_id, npi"""

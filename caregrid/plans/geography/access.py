@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from caregrid.defaults import SEARCH_RADIUS_MILES
 from caregrid.functions.geo import has_position, haversine_miles, z_order
-from caregrid.operators.joins import skew_join, spread
+from caregrid.operators.joins import skew_join
 from caregrid.operators.nearest import PointIndex
+from caregrid.operators.partitioning import spread
 from caregrid.operators.radius import within_radius
 from caregrid.operators.ranking import number_rows
 from caregrid.plans.geography.postal import area_centres

@@ -43,6 +43,10 @@ def _newest(answers: DataFrame, address: Sequence[str]) -> DataFrame:
     return first_per_key(answers.where("status = 'ok'"), address, [F.desc("geocoded_at"), F.desc("geocode_id")])
 
 
+def _answers_by_place(geocodes: DataFrame) -> DataFrame:
+    return parsed_answers(geocodes).withColumns({"addr1": clean_text("address_1"), "zip5": zip5("postal_code")})
+
+
 def located_practices(address: DataFrame, geocodes: DataFrame) -> DataFrame:
     """Each staged practice location with the newest usable answer for exactly its spelling, if any."""
     practices = address.where("address_purpose = 'LOCATION'").select("number", *ASKED_ADDRESS)
@@ -57,8 +61,7 @@ def with_coordinates(silver: DataFrame, geocodes: DataFrame, areas: DataFrame) -
 
     Rows that are already located pass through without being joined or shuffled.
     """
-    answers = parsed_answers(geocodes).withColumns({"addr1": clean_text("address_1"), "zip5": zip5("postal_code")})
-    answers = _newest(answers, ["addr1", "zip5"]).selectExpr(
+    answers = _newest(_answers_by_place(geocodes), ["addr1", "zip5"]).selectExpr(
         "addr1", "zip5", "struct(lat, lon, 'geocode' AS origin) AS answer"
     )
     centre = f"struct(CAST(lat AS {COORDINATE}) AS lat, CAST(lon AS {COORDINATE}) AS lon, 'postal_area' AS origin)"
@@ -72,3 +75,19 @@ def with_coordinates(silver: DataFrame, geocodes: DataFrame, areas: DataFrame) -
         .selectExpr(*unlocated.columns, "found.lat", "found.lon", "coalesce(found.origin, 'none') AS origin")
     )
     return silver.dropna(subset=["lat", "lon"]).withColumn("origin", F.lit("kept")).unionByName(filled)
+
+
+def unanswered_places(silver: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """The places to send to the geocoder: those with unlocated directory rows and no usable answer yet.
+
+    Each has the ``providers`` that an answer would make searchable, and how often and when asking failed.
+    """
+    waiting = silver.where("lat IS NULL OR lon IS NULL").groupBy("addr1", "zip5")
+    attempts = _answers_by_place(geocodes).groupBy("addr1", "zip5")
+    outcomes = attempts.agg(
+        F.expr("bool_or(status = 'ok') AS answered"),
+        F.expr("count(*) AS failed_attempts"),
+        F.expr("max(geocoded_at) AS last_attempt_at"),
+    )
+    places = waiting.agg(F.expr("count(DISTINCT npi) AS providers")).join(outcomes, ["addr1", "zip5"], "left")
+    return places.where("answered IS NOT TRUE").drop("answered").fillna({"failed_attempts": 0})

@@ -33,6 +33,11 @@ def silver_coordinate_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return table.read(also=["origin"]).select("npi", "address_key", "lat", "lon", "origin")
 
 
+def geocode_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """The unlocated addresses that still need a usable geocoder answer, and how many providers wait for each."""
+    return geocodes.unanswered_places(*read_tables(spark, folder, "silver_provider", "geocodes"))
+
+
 def coordinate_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The directory rows that lie far from their own postal area."""
     return postal.misplaced_rows(*read_tables(spark, folder, "silver_provider", "postal_areas"))

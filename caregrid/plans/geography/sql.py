@@ -118,3 +118,11 @@ MEDICAL_CAMPUSES = f"""
         FROM component JOIN point USING (node) JOIN silver_provider USING (lat, lon) GROUP BY root)
     SELECT p.lat, p.lon, r.lat AS campus_lat, r.lon AS campus_lon, campus_points, campus_providers
     FROM component JOIN point p USING (node) JOIN campus USING (root) JOIN point r ON r.node = root"""
+
+GEOCODE_BACKLOG = f"""
+    WITH {ANSWERS},
+    attempt AS (SELECT *, {clean("address_1")} AS addr1, {zip5("postal_code")} AS zip5 FROM answer),
+    waiting AS (
+        SELECT addr1, zip5, count(DISTINCT npi) AS providers FROM silver_provider WHERE lat + lon IS NULL GROUP BY ALL)
+    SELECT addr1, zip5, providers, count(status) AS failed_attempts, max(geocoded_at) AS last_attempt_at
+    FROM waiting LEFT JOIN attempt USING (addr1, zip5) GROUP BY ALL HAVING count(*) FILTER (status = 'ok') = 0"""

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.operators.graph import nearest_seed, star_edges, with_component
+from caregrid.operators.graph import star_edges, with_component
 from caregrid.operators.joins import skew_join
+from caregrid.operators.paths import nearest_seed
 
 
 def _memberships(silver: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.operators.joins import spread
+from caregrid.operators.partitioning import spread
+from caregrid.operators.tasks import shipped
 
 _JSON_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null", dict: "object", list: "array"}
 
@@ -19,41 +20,46 @@ def field_profile(pages: DataFrame) -> DataFrame:
     Nesting has no fixed depth, which built-in functions cannot follow, so each task walks its own pages
     in Python and passes on only counts.
     """
-
-    # Defined here so that it travels with the task and executors need not have this package.
-    def count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def refuse(constant: str):
-            raise ValueError(f"{constant} is not JSON")
-
-        def records_in(body: str) -> list[dict]:
-            try:
-                document = json.loads(body, parse_int=float, parse_constant=refuse)
-            except (ValueError, RecursionError):
-                return []
-            results = document.get("results") if isinstance(document, dict) else None
-            return [record for record in results if isinstance(record, dict)] if isinstance(results, list) else []
-
-        def fields_of(record: dict) -> list[tuple[str, str]]:
-            queue = list(record.items())
-            for path, value in queue:
-                if isinstance(value, dict):
-                    queue += [(f"{path}.{name}", inner) for name, inner in value.items()]
-                elif isinstance(value, list):
-                    queue += [(f"{path}[]", inner) for inner in value]
-            return [(path, _JSON_TYPES[type(value)]) for path, value in queue]
-
-        for batch in batches:
-            values, records = Counter(), Counter()
-            for body in batch["body"]:
-                for fields in map(fields_of, records_in(body.as_py())):
-                    values.update(fields)
-                    records.update(set(fields))
-            if values:
-                columns = zip(*((*field, count, records[field]) for field, count in values.items()), strict=True)
-                yield pa.record_batch(list(map(list, columns)), ["path", "json_type", "value_count", "record_count"])
-
     bodies = spread(pages.where("status_code = 200 AND body IS NOT NULL").select("body"))
-    counts = bodies.mapInArrow(count_fields, "path string, json_type string, value_count long, record_count long")
+    counts = bodies.mapInArrow(_count_fields, "path string, json_type string, value_count long, record_count long")
     return counts.groupBy("path", "json_type").agg(
         F.expr("sum(value_count) AS value_count"), F.expr("sum(record_count) AS record_count")
     )
+
+
+@shipped
+def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        # Most records have one of a few shapes, so shapes are counted first and their fields afterwards.
+        shapes = Counter(_shape(record) for body in batch["body"] for record in _records_in(body.as_py()))
+        values, records = Counter(), Counter()
+        for shape, copies in shapes.items():
+            for field, occurrences in Counter(shape).items():
+                values[field] += copies * occurrences
+                records[field] += copies
+        if values:
+            columns = zip(*((*field, count, records[field]) for field, count in values.items()), strict=True)
+            yield pa.record_batch(list(map(list, columns)), ["path", "json_type", "value_count", "record_count"])
+
+
+def _records_in(body: str) -> list[dict]:
+    def refuse(constant: str):
+        raise ValueError(f"{constant} is not JSON")
+
+    try:
+        document = json.loads(body, parse_int=float, parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return []
+    results = document.get("results") if isinstance(document, dict) else None
+    return [record for record in results if isinstance(record, dict)] if isinstance(results, list) else []
+
+
+def _shape(record: dict) -> tuple[tuple[str, str], ...]:
+    """The path and JSON type of every value in a record."""
+    queue = list(record.items())
+    for path, value in queue:
+        if type(value) is dict:
+            queue += [(f"{path}.{name}", inner) for name, inner in value.items()]
+        elif type(value) is list:
+            queue += [(f"{path}[]", inner) for inner in value]
+    return tuple([(path, _JSON_TYPES[type(value)]) for path, value in queue])

@@ -4,31 +4,36 @@ A *lookup* asks for one city, or with a null city for a whole state, in one run
 service answers in pages of 200 records and never gives more than 1200.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.functions.parsing import computed_once, parse_json_document
-from caregrid.schemas import provider_record
+from caregrid.functions.parsing import computed_once
+from caregrid.operators.json_text import with_document
+from caregrid.operators.partitioning import spread
+from caregrid.schemas import RECORD_FIELDS, provider_record
 
 PAGE_SIZE = 200
 PAGE_SKIPS = range(0, 1200, PAGE_SIZE)
 LOOKUP = ["run_id", "state", "city"]
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, fields: Collection[str] = RECORD_FIELDS) -> DataFrame:
     """Replace each ``body`` by its ``records``, or by null and a ``fault``: http_error, bad_json or no_results.
 
-    A value of an unexpected type becomes null without affecting its neighbours. The primary flag counts
-    only as a JSON boolean, so it is read untyped first. Works on streams too.
+    Only the records' ``fields`` are read. The primary flag counts only as a JSON boolean, so it is read
+    untyped first. Works on streams too.
     """
     kept = [name for name in pages.columns if name != "body"]
-    body = F.expr("if(status_code = 200, body, NULL)")
-    documents = pages.select(*kept, computed_once(parse_json_document(body)).alias("document"))
-    results = F.try_variant_get("document", "$.results", f"array<struct<{provider_record('variant')}>>")
-    fault = """CASE WHEN status_code != 200 THEN 'http_error' WHEN document IS NULL THEN 'bad_json'
+    envelope = f"results array<struct<{provider_record(fields, 'variant')}>>"
+    documents = with_document(pages, F.expr("if(status_code = 200, body, NULL)"), envelope)
+    records = F.col("document.results")
+    if "taxonomies" in fields:
+        records = computed_once(F.transform(records, _with_strict_flags))
+    fault = """CASE WHEN status_code != 200 THEN 'http_error' WHEN NOT is_json THEN 'bad_json'
                     WHEN records IS NULL THEN 'no_results' END"""
-    parsed = documents.withColumn("records", computed_once(F.transform(results, _with_strict_flags)))
-    return parsed.selectExpr(*kept, "records", f"{fault} AS fault")
+    return documents.withColumn("records", records).selectExpr(*kept, "records", f"{fault} AS fault")
 
 
 def _with_strict_flags(record: Column) -> Column:
@@ -45,9 +50,9 @@ def page_records(parsed: DataFrame, *page_columns: str) -> DataFrame:
     return exploded.select("page_id", *page_columns, "pos", "record.*")
 
 
-def record_overview(parsed: DataFrame) -> DataFrame:
+def record_overview(pages: DataFrame) -> DataFrame:
     """Who is on each readable page, with the lengths of their lists. Refetched pages and repeats stay."""
-    return page_records(parsed).selectExpr(
+    return page_records(parse_pages(spread(pages))).selectExpr(
         "page_id",
         "pos",
         "number",
@@ -87,9 +92,9 @@ def walk_lookups(parsed: DataFrame) -> DataFrame:
     )
 
 
-def fetch_audit(parsed: DataFrame) -> DataFrame:
+def fetch_audit(pages: DataFrame) -> DataFrame:
     """Whether each lookup finished, ran into the service's cap or broke off, and where to resume it."""
-    return walk_lookups(parsed).selectExpr(
+    return walk_lookups(parse_pages(spread(pages), ["number"])).selectExpr(
         *LOOKUP,
         "stop_reason",
         "pages_read",

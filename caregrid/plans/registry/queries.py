@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caregrid.operators.joins import spread
 from caregrid.plans.registry import extract, fields, pages, records
 from caregrid.sources.scratch import scratch_path
 from caregrid.sources.tables import read_table, read_tables
@@ -12,19 +11,18 @@ from caregrid.sources.versioned import VersionedTable
 def registry_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the primary general neurologists from the landed pages and list the saved records."""
     job = extract.Extraction(spark, scratch_path(spark, "extract"))
-    job.run(read_table(spark, folder, "registry_pages"))
-    saved = job.records.read()
+    saved = job.run(read_table(spark, folder, "registry_pages"))
     return saved.select("page_id", "pos", "run_id", "state", "number", "basic.first_name", "basic.last_name")
 
 
 def unwrap_registry_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of every readable page, with where it stood."""
-    return pages.record_overview(pages.parse_pages(spread(read_table(spark, folder, "registry_pages"))))
+    return pages.record_overview(read_table(spark, folder, "registry_pages"))
 
 
 def page_fetch_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How each registry lookup ended and where a broken one should resume."""
-    return pages.fetch_audit(pages.parse_pages(spread(read_table(spark, folder, "registry_pages"))))
+    return pages.fetch_audit(read_table(spark, folder, "registry_pages"))
 
 
 def extract_counts_by_city(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +50,11 @@ def location_history(spark: SparkSession, folder: str) -> DataFrame:
     return records.practice_periods(read_table(spark, folder, "registry_records"))
 
 
+def state_provider_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """How many providers each state gained and lost with each delivery."""
+    return records.state_turnover(read_table(spark, folder, "registry_records"))
+
+
 def approx_providers_by_place(spark: SparkSession, folder: str) -> DataFrame:
     """Store a small summary per state and delivery, and estimate distinct providers from the summaries."""
     summaries = VersionedTable(spark, scratch_path(spark, "provider-sketches"))

@@ -7,6 +7,7 @@ from caregrid.functions.address import standard_address
 from caregrid.functions.specialty import has_primary_specialty
 from caregrid.functions.text import upper_trimmed
 from caregrid.operators.joins import skew_join
+from caregrid.sources.scratch import store
 
 # HyperLogLog with 2^14 registers: at most 16 KB per summary, and a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -32,7 +33,7 @@ def records_at_places(
         .withColumn("is_primary_neurologist", has_primary_specialty())
         .selectExpr("record_id", "number", "is_primary_neurologist", f"explode({own_places}) AS place")
     )
-    matches = skew_join(candidates, wanted.distinct(), "place", "left_semi")
+    matches = skew_join(candidates, store(wanted.distinct()), "place", "left_semi")
     return matches.select("place.*", "record_id", "number", "is_primary_neurologist")
 
 
@@ -52,8 +53,8 @@ def latest_records(records: DataFrame) -> DataFrame:
     )
 
 
-def practice_periods(records: DataFrame) -> DataFrame:
-    """The unbroken periods in which each provider practised at each address.
+def practice_periods(records: DataFrame, place: str = "address_key") -> DataFrame:
+    """The unbroken periods in which each provider practised at each ``place``, a part of the standard address.
 
     Only deliveries that hold the provider count. Rows are made distinct per delivery first, so no window
     is longer than the number of deliveries.
@@ -68,12 +69,12 @@ def practice_periods(records: DataFrame) -> DataFrame:
     held = (
         numbered.selectExpr("number", "delivered_at", f"inline({PRACTICE_ADDRESSES})")
         .where("address_1 IS NOT NULL")
-        .select("number", "delivered_at", standard_address()["address_key"].alias("address_key"))
+        .select("number", "delivered_at", standard_address()[place].alias(place))
     )
-    held = skew_join(held, sightings, ["number", "delivered_at"]).distinct()
-    # Within an unbroken run the provider's sightings and the address's own advance in step.
-    run = F.expr("sighting - row_number() OVER (PARTITION BY number, address_key ORDER BY sighting)")
-    periods = held.withColumn("run", run).groupBy("number", "address_key", "run")
+    held = skew_join(held, sightings, ["number", "delivered_at"], sample_from=numbered).distinct()
+    # Within an unbroken run the provider's sightings and the place's own advance in step.
+    run = F.expr(f"sighting - row_number() OVER (PARTITION BY number, {place} ORDER BY sighting)")
+    periods = held.withColumn("run", run).groupBy("number", place, "run")
     return periods.agg(
         F.expr("min(delivered_at) AS valid_from"),
         F.expr("max_by(next_seen, sighting) AS valid_to"),
@@ -81,6 +82,19 @@ def practice_periods(records: DataFrame) -> DataFrame:
     ).drop("run")
 
 
+def state_turnover(records: DataFrame) -> DataFrame:
+    """Per state and delivery with a change: the providers who ``started`` and ``stopped`` practising there.
+
+    ``practising`` is how many do so afterwards. A provider who is missing from a delivery has not stopped.
+    """
+    periods = practice_periods(records, "state").where("state IS NOT NULL")
+    changes = periods.selectExpr("state", "stack(2, valid_from, true, valid_to, false) AS (delivered_at, starts)")
+    turnover = changes.dropna().groupBy("state", "delivered_at")
+    counts = turnover.agg(F.expr("count_if(starts) AS started"), F.expr("count_if(NOT starts) AS stopped"))
+    running = "sum(started - stopped) OVER (PARTITION BY state ORDER BY delivered_at)"
+    return counts.withColumn("practising", F.expr(running))
+
+
 def provider_sketches(records: DataFrame) -> DataFrame:
     """Per state and delivery: the ``records`` practising there and a mergeable ``sketch`` of their numbers."""
     states = f"array_distinct(transform({PRACTICE_ADDRESSES}, address -> upper(trim(address.state))))"

@@ -120,3 +120,18 @@ EXACT_PROVIDERS_BY_PLACE = f"""
     SELECT place AS state, delivered_at, count(DISTINCT record_id) AS records, count(DISTINCT number) AS providers
     FROM (SELECT *, {tidy("state")} AS place FROM practice WHERE state IS NOT NULL)
     GROUP BY GROUPING SETS ((place, delivered_at), (place))"""
+
+STATE_PROVIDER_TURNOVER = f"""
+    WITH {_PRACTICES},
+    held AS (
+        SELECT DISTINCT number, delivered_at, {tidy("state")} AS state, 1 AS present
+        FROM practice WHERE address_1 IS NOT NULL AND practice.state IS NOT NULL),
+    step AS (
+        SELECT state, delivered_at, coalesce(present, 0)
+               - coalesce(lag(present) OVER (PARTITION BY number, state ORDER BY delivered_at), 0) AS change
+        FROM (SELECT DISTINCT number, delivered_at FROM registry_records)
+        JOIN (SELECT DISTINCT number, state FROM held) USING (number)
+        LEFT JOIN held USING (number, state, delivered_at))
+    SELECT state, delivered_at, count(*) FILTER (change = 1) AS started, count(*) FILTER (change = -1) AS stopped,
+           sum(sum(change)) OVER (PARTITION BY state ORDER BY delivered_at)::BIGINT AS practising
+    FROM step WHERE change != 0 GROUP BY state, delivered_at"""

@@ -2,44 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregrid.defaults import MAX_PAGE_SIZE, SEARCH_RADIUS_MILES, SERVED_STATES
-from caregrid.functions.geo import has_position, haversine_miles, is_within_radius
-from caregrid.functions.text import alphabetical
-from caregrid.operators.joins import skew_join, spread
-from caregrid.operators.quality import reject_for, stack
+from caregrid.functions.geo import has_position, haversine_miles, in_latitude_belt, is_within_radius
+from caregrid.functions.parsing import computed_once
+from caregrid.operators.joins import skew_join, stack
+from caregrid.operators.paging import Pager
+from caregrid.operators.partitioning import spread
+from caregrid.operators.quality import reject_for
 from caregrid.operators.radius import within_radius
-from caregrid.operators.ranking import Pages, select_pages
 from caregrid.operators.text_match import containing
-from caregrid.plans.search.requests import as_searches, directory_entries, nearby_matches, validated
-from caregrid.sources.scratch import store
+from caregrid.plans.search.matching import Pages, distance_ring, matching_pages
+from caregrid.plans.search.requests import as_searches, directory_entries, validated
+from caregrid.schemas import SILVER
+from caregrid.sources.report import report_frame
 from caregrid.sources.versioned import VersionedTable
 
 # Quantiles are off by at most one part in this many of the ranks.
 QUANTILE_ACCURACY = 500
 
 
-def _distance_ring() -> Column:
-    """Rings that each reach 3% further than the last, so the one a page ends in adds few rows."""
-    return F.expr("coalesce(int(32 * log1p(100 * distance_miles)), 0)")
-
-
 def search_pages(requests: DataFrame, silver: DataFrame, states: Sequence[str] = SERVED_STATES) -> Pages:
     """The page and the total of each valid request.
 
     With a position, matches within the radius come nearest first; without, all come by city and name.
     """
     searches = as_searches(validated(requests).where("status = 'ok'"), "page_offset", "page_limit")
-    hits = store(containing(directory_entries(spread(silver.where(F.col("state").isin(*states)))), searches))
-    unlocated = skew_join(hits, searches.where("centre_lat IS NULL OR centre_lon IS NULL"), "term")
-    matches = stack(nearby_matches(hits, searches), unlocated).withColumns(
-        {"ring": _distance_ring(), "town": F.expr("if(distance_miles IS NULL, city, '')")}
-    )
-    by_name = alphabetical(F.expr("if(distance_miles IS NULL, name, NULL)"))
-    bands = {"ring": "ring", "town": alphabetical("town")}
-    return select_pages(matches, "request_id", bands, ["distance_miles", by_name, "npi", "address_key"])
+    entries = directory_entries(spread(silver.where(F.col("state").isin(*states))))
+    return matching_pages(entries, searches, SILVER.key)
 
 
 def responses(requests: DataFrame, pages: Pages) -> DataFrame:
@@ -47,12 +39,9 @@ def responses(requests: DataFrame, pages: Pages) -> DataFrame:
     item = "struct(name, addr1, city, state, zip, distance_miles AS distanceMiles) AS item"
     # A page has at most MAX_PAGE_SIZE rows, which bounds the list.
     items = pages.rows.groupBy("request_id").agg(F.expr(f"sort_array(collect_list(struct(rank, npi, {item}))) AS page"))
-    checked = validated(requests)
     answered = (
-        checked.where("status = 'ok'")
-        .join(pages.totals, "request_id", "left")
-        .join(items, "request_id", "left")
-        .selectExpr("request_id", "coalesce(total, 0) AS total", "coalesce(page, array()) AS page")
+        pages.totals.join(items, "request_id", "left")
+        .withColumn("page", F.expr("coalesce(page, array())"))
         .selectExpr(
             "request_id",
             "200 AS status",
@@ -62,7 +51,7 @@ def responses(requests: DataFrame, pages: Pages) -> DataFrame:
             "to_json(struct(page.item AS items, total)) AS body",
         )
     )
-    return stack(answered, checked.where("status != 'ok'").selectExpr("request_id", "422 AS status"))
+    return stack(answered, validated(requests).where("status != 'ok'").selectExpr("request_id", "422 AS status"))
 
 
 class BulkSearch:
@@ -100,23 +89,25 @@ def page_around(
         raise ValueError(f"the limit must be between 1 and {MAX_PAGE_SIZE}")
     if offset < 0:
         raise ValueError("the offset must not be negative")
-    search = {"search": 1, "centre_lat": lat, "centre_lon": lon, "page_limit": limit, "page_offset": offset}
-    matches = (
-        silver.select("npi", "address_key", "lat", "lon")
-        .withColumns({"radius": F.lit(radius).cast("double")} | {name: F.lit(value) for name, value in search.items()})
-        .where(has_position() & has_position("centre_lat", "centre_lon"))
+    search = {"centre_lat": lat, "centre_lon": lon, "radius": radius}
+    nearby = (
+        silver.where(has_position() & in_latitude_belt(lat, radius))
+        .withColumns({name: F.lit(value).cast("double") for name, value in search.items()})
         .withColumn("distance_miles", haversine_miles())
-        .where(is_within_radius())
-        .withColumn("ring", _distance_ring())
+        .where(has_position("centre_lat", "centre_lon") & is_within_radius())
+        .select("npi", "address_key", "distance_miles", distance_ring().alias("ring"))
+        .withColumn("search", computed_once(F.lit(1)))
     )
-    page = select_pages(matches, "search", {"ring": "ring"}, ["distance_miles", "npi", "address_key"]).rows
+    wanted = report_frame(silver.sparkSession, [(1, offset, limit)], "search int, page_offset long, page_limit int")
+    page = Pager.locate(nearby, wanted, "search", {"ring": "ring"}).cut(nearby, ["distance_miles", *SILVER.key])
     return page.select("rank", "npi", "address_key", "distance_miles", "total")
 
 
 def match_counts(requests: DataFrame, silver: DataFrame) -> DataFrame:
     """How many directory rows and providers each request's text matches. Equal texts are searched once."""
     searches = as_searches(requests).select("request_id", "term")
-    providers = containing(directory_entries(spread(silver)), searches).groupBy("term", "npi").count()
+    hits = containing(directory_entries(spread(silver)), searches.select("term").distinct())
+    providers = hits.groupBy("term", "npi").count()
     terms = providers.groupBy("term").agg(
         F.expr("sum(count) AS total"), F.expr("count(*) AS providers"), F.expr("min(npi) AS first_npi")
     )
@@ -132,7 +123,7 @@ def locations_in_reach(requests: DataFrame, silver: DataFrame) -> DataFrame:
 def distance_quantiles(requests: DataFrame, silver: DataFrame) -> DataFrame:
     """Per request the number of rows in reach and their 10th, 50th and 90th percentile distance.
 
-    The percentiles come from mergeable summaries, so the pairs are never shuffled or sorted.
+    The percentiles come from mergeable summaries, so the pairs are never shuffled.
     """
     miles = F.percentile_approx("distance_miles", [0.1, 0.5, 0.9], QUANTILE_ACCURACY).alias("miles")
     summaries = locations_in_reach(requests, silver).groupBy("request_id").agg(F.expr("count(*) AS matches"), miles)

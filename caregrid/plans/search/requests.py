@@ -1,13 +1,10 @@
-"""Search requests: their defaults and checks, and the entries they match."""
+"""Search requests: their defaults and checks, and the entries they are matched with."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.defaults import MAX_PAGE_SIZE
-from caregrid.functions.geo import has_position, haversine_miles, is_within_radius
 from caregrid.functions.text import full_name, search_term, search_text
-from caregrid.operators.joins import skew_join
-from caregrid.operators.radius import within_radius
 
 CENTRE = {"lat": "centre_lat", "lon": "centre_lon"}
 
@@ -43,15 +40,3 @@ def directory_entries(silver: DataFrame) -> DataFrame:
         "npi", "address_key", "name", "'' AS org", "addr1", "city", "state", "zip5 AS zip", "double(lat)", "double(lon)"
     )
     return entries.withColumn("search_text", entry_text()).drop("org")
-
-
-def nearby_matches(hits: DataFrame, searches: DataFrame) -> DataFrame:
-    """Pair located searches with the hits of their term within their radius, with ``distance_miles``.
-
-    ``hits`` comes from :func:`caregrid.operators.text_match.containing`. A search with text is joined on
-    the text, which is the more selective. The empty term hits everything, so there the place decides.
-    """
-    worded = searches.where("term != ''").where(has_position("centre_lat", "centre_lon"))
-    by_text = skew_join(hits.where("term != ''").where(has_position()), worded, "term")
-    by_place = within_radius(hits.where("term = ''").drop("term"), searches.where("term = ''"))
-    return by_place.unionByName(by_text.withColumn("distance_miles", haversine_miles()).where(is_within_radius()))

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.functions.geo import has_position, haversine_miles, is_within_radius
-from caregrid.functions.text import alphabetical
-from caregrid.operators.joins import skew_join, spread
-from caregrid.operators.quality import stack
+from caregrid.operators.joins import skew_join, stack
+from caregrid.operators.partitioning import spread
 from caregrid.operators.ranking import top_per_key
 from caregrid.operators.text_match import containing
-from caregrid.plans.search.requests import as_searches, entry_text, nearby_matches
+from caregrid.plans.search.matching import HAS_CENTRE, matching_pages
+from caregrid.plans.search.requests import as_searches, entry_text
 from caregrid.sources.scratch import store
 
 ENTRIES_SHOWN = 100
@@ -22,42 +22,41 @@ def first_screen(requests: DataFrame, entries: DataFrame, shown: int = ENTRIES_S
     the rest follow in input order; a radius of 0 or NaN means none was chosen. Without a position the
     order is by city and name.
     """
-    searches = as_searches(requests).withColumn("radius", F.expr("nullif(nanvl(radius, 0), 0)"))
-    is_located = has_position("centre_lat", "centre_lon")
+    searches = as_searches(requests.withColumn("lat", F.when(has_position(), F.col("lat")))).withColumns(
+        {"radius": F.expr("nullif(nanvl(radius, 0), 0)"), "page_offset": F.lit(0), "page_limit": F.lit(shown)}
+    )
     entries = spread(entries).withColumn("search_text", entry_text()).withColumnRenamed("distance_miles", "stated")
-    columns = ["term", "entry_id", "name", "city", "display_address", "lat", "lon", "stated"]
-    hits = store(containing(entries, searches).select(columns))
-
-    by_name = top_per_key(hits, ["term"], [alphabetical("city"), alphabetical("name"), "entry_id"], shown)
-    screens = stack(
-        _near_first(hits, searches.where(is_located), shown),
-        skew_join(searches.where(~is_located), by_name, "term").withColumn("is_near", F.lit(False)),
-    ).withColumn("miles", F.round("distance_miles", 1))
+    entries = store(entries.drop("id", "org", "addr1", "state", "zip"))
+    hits = store(containing(entries.select("entry_id", "stated", "search_text"), searches.select("term").distinct()))
     totals = hits.groupBy("term").agg(F.expr("count(*) AS total"))
-    return skew_join(screens, totals, "term", sample_from=searches).select(
+
+    distance = F.coalesce("stated", F.when(has_position(), haversine_miles()))
+    candidates = (
+        _shortlists(entries, hits, searches, shown)
+        .join(skew_join(searches, totals, "term"), "request_id")
+        .join(entries, "entry_id")
+        .withColumn("distance_miles", F.when(F.expr(HAS_CENTRE), distance))
+        .withColumn("is_near", F.isnotnull("distance_miles") & is_within_radius())
+    )
+    priority = F.expr(f"CASE WHEN NOT ({HAS_CENTRE}) THEN place WHEN is_near THEN distance_miles END")
+    screens = top_per_key(candidates, ["request_id"], [priority.asc_nulls_last(), "entry_id"], shown)
+    return screens.withColumn("miles", F.round("distance_miles", 1)).select(
         "request_id", "rank", "entry_id", "name", "display_address", "is_near", "miles", "total"
     )
 
 
-def _near_first(hits: DataFrame, searches: DataFrame, shown: int) -> DataFrame:
-    """Rank three short lists per search, which together hold everything it can be shown.
+def _shortlists(entries: DataFrame, hits: DataFrame, searches: DataFrame, shown: int) -> DataFrame:
+    """Per request the entries of three short lists, which together hold everything it can be shown.
 
-    These are the nearest by computed distance, the nearest by stated distance, and the earliest, of which
-    enough are not near whenever the near ones leave room. The last two depend on the term alone.
+    These are the first page of an ordinary search (whose rank is kept as ``place``), the nearest by stated
+    distance, and the earliest, of which enough are not near whenever the near ones leave room. The last two
+    depend on the term alone.
     """
-    measured = nearby_matches(hits.where("stated IS NULL"), searches)
-    nearest = top_per_key(measured, ["request_id"], ["distance_miles", "entry_id"], shown)
+    measured = entries.withColumn("lat", F.expr("if(stated IS NULL, lat, NULL)"))
+    first_page = matching_pages(measured, searches, ["entry_id"]).rows.select("request_id", "entry_id", "rank")
     per_term = stack(
         top_per_key(hits.where("stated IS NOT NULL"), ["term"], ["stated", "entry_id"], shown),
         top_per_key(hits, ["term"], ["entry_id"], shown),
     )
-    candidates = (
-        stack(nearest, skew_join(searches, per_term, "term"))
-        .drop("rank", "distance_miles")
-        .repartition("request_id")
-        .distinct()
-        .withColumn("distance_miles", F.coalesce("stated", F.when(has_position(), haversine_miles())))
-        .withColumn("is_near", F.isnotnull("distance_miles") & is_within_radius())
-    )
-    order = [F.expr("if(is_near, distance_miles, NULL)").asc_nulls_last(), "entry_id"]
-    return top_per_key(candidates, ["request_id"], order, shown)
+    others = skew_join(searches.where(HAS_CENTRE), per_term, "term").select("request_id", "entry_id")
+    return store(stack(first_page, others).groupBy("request_id", "entry_id").agg(F.expr("min(rank) AS place")))

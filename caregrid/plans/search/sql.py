@@ -48,8 +48,8 @@ _PAGES = f"""{_DIRECTORY},
         WHERE state IN ('MA', 'RI') AND (unplaced OR {in_reach("distance_miles")})),
     page AS (
         SELECT request_id,
-               row_number() OVER (PARTITION BY request_id ORDER BY distance_miles,
-                   if(unplaced, city, '') COLLATE en_us, if(unplaced, name, '') COLLATE en_us, npi, address_key) AS rank,
+               row_number() OVER (PARTITION BY request_id ORDER BY distance_miles, if(unplaced, city, '') COLLATE en_us,
+                   if(unplaced, name, '') COLLATE en_us, npi, address_key) AS rank,
                npi, name, addr1, city, state, zip5 AS zip, distance_miles,
                count(*) OVER (PARTITION BY request_id) AS total
         FROM matched QUALIFY rank > page_offset AND rank <= page_offset + page_limit)"""

@@ -27,7 +27,9 @@ def zip5(text: str) -> str:
 
 
 def located(row: str) -> str:
-    return f"coalesce({row}.lat BETWEEN -90 AND 90 AND {row}.lon BETWEEN -180 AND 180, false)"
+    """Parquet statistics leave out NaN, so DuckDB would let it pass a range test alone."""
+    in_range = f"{row}.lat BETWEEN -90 AND 90 AND {row}.lon BETWEEN -180 AND 180"
+    return f"coalesce(isfinite({row}.lat::DOUBLE) AND isfinite({row}.lon::DOUBLE) AND {in_range}, false)"
 
 
 def miles(a: str, b: str) -> str:

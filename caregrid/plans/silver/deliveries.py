@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.functions.parsing import timestamp_literal
+from caregrid.operators.joins import stack
 from caregrid.operators.merge import fold_loads
-from caregrid.operators.quality import QUARANTINE_COLUMNS, accepted, packed_rejects, rejected, stack
-from caregrid.plans.silver.lake import Lake, load_label
-from caregrid.plans.silver.layers import bronze_rows, cleaned_rows, one_per_key
+from caregrid.operators.quality import QUARANTINE_COLUMNS, accepted, packed_rejects, reject_for, rejected
+from caregrid.plans.silver.lake import LAYERS, Lake, load_label
+from caregrid.plans.silver.layers import as_bronze, cleaned_rows, named_practices, one_per_key
 from caregrid.plans.staging.flatten import staged_addresses, staged_taxonomies
 from caregrid.schemas import SILVER
 from caregrid.sources.report import report_frame
@@ -26,13 +27,15 @@ def delivery_sources(records: DataFrame) -> DataFrame:
     ``ingested_at`` tells the deliveries apart; rows of different ones are never paired.
     """
     load = "ingested_at"
-    records = records.withColumnRenamed("delivered_at", load)
-    taxonomy = store(staged_taxonomies(records, ["record_id"], [load]))
-    address = store(staged_addresses(records, ["record_id"], [load]))
-    bronze = store(bronze_rows(accepted(taxonomy), accepted(address), load))
+    dated = reject_for(records, F.expr("if(delivered_at IS NULL, 'missing:delivered_at', NULL)"))
+    dated = dated.withColumnRenamed("delivered_at", load)
+    taxonomy = staged_taxonomies(accepted(dated), ["record_id"], [load])
+    address = staged_addresses(accepted(dated), ["record_id"], [load])
+    # Staging leaves no repeated address, so the named practices are distinct as they come.
+    bronze = store(as_bronze(named_practices(taxonomy.rows, address.rows, load, sample_from=dated), F.col(load)))
     cleaned = cleaned_rows(accepted(bronze))
-    layers = {"taxonomy": taxonomy, "address": address, "bronze": bronze, "silver": cleaned}
-    return stack(one_per_key(cleaned, load), *(packed_rejects(rows, layer, load) for layer, rows in layers.items()))
+    layers = zip(LAYERS, (dated, taxonomy.rejects, address.rejects, bronze, cleaned), strict=True)
+    return stack(one_per_key(cleaned, load), *(packed_rejects(rows, layer, load) for layer, rows in layers))
 
 
 def merge_deliveries(lake: Lake, records: DataFrame, label: str) -> None:
@@ -49,12 +52,16 @@ def backfill(lake: Lake, records: DataFrame, until: datetime | None = None) -> D
     if until:
         records = records.where(F.col("delivered_at") <= timestamp_literal(until))
     # One value per commit to be made.
-    pending = sorted(moment for (moment,) in records.select("delivered_at").distinct().collect())
+    pending = [moment for (moment,) in records.select("delivered_at").distinct().collect()]
+    if None in pending:
+        raise ValueError("some records do not say when they were delivered")
     if pending:
-        # Sorted files let each merge skip the other deliveries' row groups.
-        sources = store(delivery_sources(records).sortWithinPartitions("ingested_at"))
-        for moment in pending:
-            delivery = sources.where(F.col("ingested_at") == timestamp_literal(moment))
+        # With a folder per delivery, each merge opens only its own rows.
+        sources = delivery_sources(records).withColumn("folder", F.xxhash64("ingested_at"))
+        sources = store(sources, partition_by="folder")
+        for moment in sorted(pending):
+            stamp = timestamp_literal(moment)
+            delivery = sources.where((F.col("folder") == F.xxhash64(stamp)) & (F.col("ingested_at") == stamp))
             lake.merge_source(accepted(delivery), [_rejects(delivery)], _LABEL_PREFIX + load_label(moment))
     return report_frame(lake.spark, _finished_loads(lake), _LOAD_LOG)
 

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from caregrid.defaults import LOAD_TIME
+from caregrid.functions.parsing import timestamp_literal
 from caregrid.operators.quality import accepted
 from caregrid.plans.silver import deliveries, layers, publish, reports
 from caregrid.plans.silver.lake import Lake, strict_candidates
@@ -29,8 +30,12 @@ def _lake_with_directory(spark: SparkSession, folder: str) -> Lake:
     return lake
 
 
-def _cleaned(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.cleaned_rows(accepted(layers.bronze_rows(*read_tables(spark, folder, *STAGED), LOAD_TIME)))
+def _practices(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.named_practices(*read_tables(spark, folder, *STAGED))
+
+
+def _cleaned(practices: DataFrame) -> DataFrame:
+    return layers.cleaned_rows(accepted(layers.as_bronze(practices, timestamp_literal(LOAD_TIME))))
 
 
 def clean_addresses(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,19 +100,20 @@ def silver_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_merge_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that several cleaned rows share, which would break silver's uniqueness."""
-    return reports.repeated_keys(_cleaned(spark, folder), read_table(spark, folder, "silver_provider"))
+    cleaned = _cleaned(_practices(spark, folder).distinct())
+    return reports.repeated_keys(cleaned, read_table(spark, folder, "silver_provider"))
 
 
 def merge_missed_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The name changes that the merge ignores."""
-    source = layers.one_per_key(_cleaned(spark, folder))
+    source = layers.one_per_key(_cleaned(_practices(spark, folder)))
     return reports.overlooked_names(source, read_table(spark, folder, "silver_provider"))
 
 
 def stale_silver_rows(spark: SparkSession, folder: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """The directory rows that the newest load no longer confirms."""
     silver = read_table(spark, folder, "silver_provider")
-    return reports.unconfirmed_rows(_cleaned(spark, folder), silver, load_time.date())
+    return reports.unconfirmed_rows(_cleaned(_practices(spark, folder)), silver, load_time.date())
 
 
 def silver_version_diff(spark: SparkSession, folder: str, load_time: datetime = LOAD_TIME) -> DataFrame:
@@ -118,6 +124,11 @@ def silver_version_diff(spark: SparkSession, folder: str, load_time: datetime =
     return reports.field_changes(lake.silver.read(before), lake.silver.read(after))
 
 
+def silver_constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows of the existing directory break each of its constraints."""
+    return reports.constraint_counts(read_table(spark, folder, "silver_provider"))
+
+
 def warehouse_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and then republish the directory by state, and return the manifest."""
     warehouse = publish.Warehouse(spark, scratch_path(spark, "warehouse"))

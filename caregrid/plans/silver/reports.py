@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from caregrid.functions.text import or_empty, upper_trimmed
 from caregrid.operators.joins import skew_join
-from caregrid.operators.quality import accepted, check
-from caregrid.plans.silver.layers import practice_locations
+from caregrid.operators.quality import accepted, check, violations
+from caregrid.plans.silver.layers import named_practices
 from caregrid.schemas import BRONZE, SILVER, Layout
 
 KEY = list(SILVER.key)
@@ -31,7 +31,7 @@ ADMISSIBLE_LOCATION = Layout(
 
 def checked_locations(taxonomy: DataFrame, address: DataFrame) -> DataFrame:
     """Every practice location, unchanged, with all the rules of bronze and silver that it breaks."""
-    return check(practice_locations(taxonomy, address), ADMISSIBLE_LOCATION)
+    return check(named_practices(taxonomy, address).distinct(), ADMISSIBLE_LOCATION)
 
 
 def repeated_keys(cleaned: DataFrame, silver: DataFrame) -> DataFrame:
@@ -91,3 +91,15 @@ def field_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .where("NOT old_value <=> new_value")
         .selectExpr(*KEY, "column_name", "coalesce(change, 'insert') AS change", "old_value", "new_value")
     )
+
+
+def constraint_counts(silver: DataFrame) -> DataFrame:
+    """How many rows of an existing directory break each of its rules, to check it before taking it over.
+
+    Besides the declared constraints, ``address_key`` must be made of the row's own address and no key may repeat.
+    """
+    rules = violations(SILVER)
+    rules["inconsistent:address_key"] = "address_key != concat_ws('|', addr1, city, state, zip5)"
+    broken = silver.agg(*(F.count_if(F.expr(condition)).alias(rule) for rule, condition in rules.items()))
+    repeats = silver.groupBy(KEY).count().selectExpr("'repeated:key'", "coalesce(sum(count - 1), 0)")
+    return broken.unpivot([], None, "rule", "row_count").union(repeats)

@@ -141,3 +141,26 @@ WAREHOUSE_PUBLISH = """
     FROM silver_provider GROUP BY state"""
 
 SERVED_DIRECTORY = "FROM silver_provider WHERE state IN ('MA', 'RI')"
+
+_SILVER_WIDTHS = dict(
+    npi=10, first_name=64, last_name=64, addr1=128, addr2=128, city=64, state=2, zip5=5, address_key=256, source_hash=64
+)
+_SILVER_RULES = {
+    **{
+        f"missing:{name}": f"{name} IS NULL"
+        for name in ("npi", "addr1", "city", "state", "zip5", "address_key", "source_hash", "ingested_at")
+    },
+    **{f"too_long:{name}": f"length({name}) > {width}" for name, width in _SILVER_WIDTHS.items()},
+    "out_of_range:lat": "lat NOT BETWEEN -90 AND 90",
+    "out_of_range:lon": "lon NOT BETWEEN -180 AND 180",
+    "inconsistent:address_key": "address_key != addr1 || '|' || city || '|' || state || '|' || zip5",
+    "repeated:key": "occurrence > 1",
+}
+
+SILVER_CONSTRAINT_AUDIT = (
+    "WITH counted AS (SELECT *, row_number() OVER (PARTITION BY npi, address_key) AS occurrence FROM silver_provider) "
+    + " UNION ALL ".join(
+        f"SELECT '{rule}' AS rule, count(*) AS row_count FROM counted WHERE {broken}"
+        for rule, broken in _SILVER_RULES.items()
+    )
+)

@@ -1,12 +1,15 @@
 """Questions an analyst asks of the staged tables. Text compares exactly throughout."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.defaults import HOME_STATE, NEUROLOGY_CODE
+from caregrid.functions.identifiers import number_status
 from caregrid.functions.specialty import is_primary_specialty
-from caregrid.operators.joins import skew_join
-from caregrid.operators.quality import stack
+from caregrid.operators.joins import skew_join, stack
+from caregrid.operators.partitioning import spread
 
 
 def specialists(taxonomy: DataFrame, code: str = NEUROLOGY_CODE) -> DataFrame:
@@ -47,7 +50,7 @@ def consistency_report(taxonomy: DataFrame, address: DataFrame, state: str = HOM
 def provider_rows(taxonomy: DataFrame, address: DataFrame, number: str) -> DataFrame:
     """Each specialty of one provider with each of its addresses. The filter reaches both scans."""
     wanted = F.col("number") == str(number)
-    pairs = skew_join(address.where(wanted), taxonomy.where(wanted), "number")
+    pairs = skew_join(spread(address.where(wanted)), taxonomy.where(wanted), "number")
     return pairs.select(*taxonomy.columns, *(name for name in address.columns if name != "number"))
 
 
@@ -119,3 +122,10 @@ def specialty_counts(taxonomy: DataFrame, address: DataFrame) -> DataFrame:
         F.expr("count(DISTINCT number) AS providers"),
     )
     return counts.select("level", *place, "providers")
+
+
+def number_statuses(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table of ``number`` and per ``status``: how many rows and distinct numbers are valid identifiers or not."""
+    numbers = stack(*(rows.select(F.lit(name).alias("table_name"), "number") for name, rows in tables.items()))
+    judged = numbers.groupBy("table_name", "number").count().withColumn("status", number_status("number"))
+    return judged.groupBy("table_name", "status").agg(F.expr("sum(count) AS row_count"), F.expr("count(*) AS numbers"))

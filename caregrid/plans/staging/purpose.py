@@ -12,11 +12,11 @@ ADDRESS = ["number", "address_1", "address_2", "city", "state", "postal_code"]
 
 # Words in the address lines that hint at the kind of place. How much each one matters is learned.
 HINTS = {
-    "mailbox": "BOX|PMB|POB",
-    "home": "APT|APARTMENT|UNIT",
-    "suite": "SUITE|STE",
-    "ward": "ROOM|RM|DEPT|DEPARTMENT|BLDG|BUILDING",
-    "floor": "FLOOR|FL",
+    "mailbox": ("BOX", "PMB", "POB"),
+    "home": ("APT", "APARTMENT", "UNIT"),
+    "suite": ("SUITE", "STE"),
+    "ward": ("ROOM", "RM", "DEPT", "DEPARTMENT", "BLDG", "BUILDING"),
+    "floor": ("FLOOR", "FL"),
 }
 
 
@@ -28,17 +28,19 @@ def score_addresses(address: DataFrame, held_out: Column) -> DataFrame:
     """
     label = "max(CASE address_purpose WHEN 'LOCATION' THEN true WHEN 'MAILING' THEN false END) AS is_practice"
     addresses = address.groupBy(ADDRESS).agg(F.expr(label), F.expr("count(*) > 1 AS repeated"))
-    lines = clean_text(F.concat_ws(" ", "address_1", "address_2"))
-    wording = {name: F.expr(rf"lines RLIKE '\\b({words})\\b'") for name, words in HINTS.items()} | {
-        "numbered": F.expr("lines RLIKE '^[0-9]'"),
-        "second_line": F.expr("coalesce(trim(address_2), '') != ''"),
-    }
+    lines = F.concat(F.lit(" "), clean_text(F.concat_ws(" ", "address_1", "address_2")), F.lit(" "))
+    wording = {name: " OR ".join(f"contains(lines, ' {word} ')" for word in words) for name, words in HINTS.items()}
+    wording["numbered"] = "substr(lines, 2, 1) BETWEEN '0' AND '9'"
+    wording["second_line"] = "coalesce(trim(address_2), '') != ''"
     place = F.xxhash64(clean_text("address_1"), zip5("postal_code"))
     addresses = addresses.withColumns({"lines": lines, "place": place, "held_out": held_out})
-    features = addresses = store(addresses.withColumns(wording).drop("lines"))
+    addresses = store(addresses.withColumns({name: F.expr(test) for name, test in wording.items()}).drop("lines"))
+
+    features = addresses
     for key in ("place", "number"):
-        sizes = addresses.groupBy(key).agg(F.expr(f"least(floor(log2(count(*))), 3) AS {key}_size"))
-        features = skew_join(features, sizes, key, sample_from=addresses)
+        shared = addresses.groupBy(key).count().where("count > 1")
+        sizes = store(shared.selectExpr(key, f"least(floor(log2(count)), 3) AS {key}_size"))
+        features = skew_join(features, sizes, key, "left", sample_from=addresses).fillna({f"{key}_size": 0})
     names = [*wording, "repeated", "place_size", "number_size"]
     score = fit_logistic(features.where("NOT held_out"), names, "is_practice")
     return features.select(*ADDRESS, "is_practice", "held_out", score.alias("score"))

@@ -16,14 +16,14 @@ STAGED = ("stg_taxonomy", "stg_address")
 def stage_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the records' specialties, one row per provider, code and primary flag."""
     table = VersionedTable(spark, scratch_path(spark, "taxonomy"), STAGED_TAXONOMY)
-    table.publish(flatten.staged_taxonomies(read_table(spark, folder, "registry_records")))
+    table.publish(flatten.staged_taxonomies(read_table(spark, folder, "registry_records")).checked())
     return table.read()
 
 
 def stage_address(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the records' addresses, tidied and without repeats."""
     table = VersionedTable(spark, scratch_path(spark, "address"), STAGED_ADDRESS)
-    table.publish(flatten.staged_addresses(read_table(spark, folder, "registry_records")))
+    table.publish(flatten.staged_addresses(read_table(spark, folder, "registry_records")).checked())
     return table.read()
 
 
@@ -77,6 +77,12 @@ def primary_taxonomy_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return audit.primary_anomalies(read_table(spark, folder, "stg_taxonomy"))
 
 
+def provider_number_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many provider numbers in the raw, staged and silver tables are malformed or fail their check digit."""
+    tables = {name: read_table(spark, folder, name) for name in ("registry_records", *STAGED, "silver_provider")}
+    return audit.number_statuses({name: rows.withColumnRenamed("npi", "number") for name, rows in tables.items()})
+
+
 def provider_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """One profile per provider with its specialties and where it practises."""
     return audit.profiles(*read_tables(spark, folder, *STAGED))

@@ -70,7 +70,7 @@ STAGE_DATABASE_LOAD = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
                count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count
         FROM {table} WHERE {fits(widths)}"""
-    for table, widths, more in (("stg_taxonomy", _TAXONOMY_WIDTHS, ["is_primary"]), ("stg_address", _ADDRESS_WIDTHS, []))
+    for table, widths, *more in (("stg_taxonomy", _TAXONOMY_WIDTHS, "is_primary"), ("stg_address", _ADDRESS_WIDTHS))
     for column in (*widths, *more)
 )
 
@@ -160,3 +160,15 @@ LABELLED_ADDRESSES = """
                 WHEN bool_or(address_purpose = 'MAILING') THEN false END AS is_practice,
            number LIKE '%0' OR number LIKE '%5' AS held_out
     FROM stg_address GROUP BY ALL"""
+
+_LUHN_SUM = """list_sum([if(i % 2 = 0, [0, 2, 4, 6, 8, 1, 3, 5, 7, 9][ascii(digit) - 47], ascii(digit) - 48)
+                         FOR digit, i IN string_split('80840' || number, '')])"""
+
+PROVIDER_NUMBER_AUDIT = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name,
+               CASE WHEN number IS NULL OR NOT regexp_full_match(number, '[0-9]{{10}}') THEN 'not_ten_digits'
+                    WHEN {_LUHN_SUM} % 10 = 0 THEN 'ok' ELSE 'wrong_check_digit' END AS status,
+               count(*) AS row_count, count(DISTINCT [number]) AS numbers
+        FROM (SELECT {"npi" if table == "silver_provider" else "number"} AS number FROM {table}) GROUP BY status"""
+    for table in ("registry_records", "stg_taxonomy", "stg_address", "silver_provider")
+)

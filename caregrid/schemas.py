@@ -1,5 +1,6 @@
 """Declared shapes of the inputs and of the staged, bronze and silver tables."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 
@@ -102,16 +103,20 @@ SILVER = Layout(
     key=("npi", "address_key"),
 )
 
+# The fields of a nested registry record. ``{flag}`` stands for the type of the primary flag.
+RECORD_FIELDS = {
+    "number": "string",
+    "enumeration_type": "string",
+    "basic": "struct<first_name string, last_name string, organization_name string>",
+    "taxonomies": "array<struct<code string, `desc` string, `primary` {flag}>>",
+    "addresses": """array<struct<address_1 string, address_2 string, city string, state string,
+                                 postal_code string, address_purpose string>>""",
+}
+
 
-def provider_record(flag_type: str = "boolean") -> str:
-    """The fields of a nested registry record, with the primary flag read as ``flag_type``."""
-    return f"""
-        number string,
-        enumeration_type string,
-        basic struct<first_name string, last_name string, organization_name string>,
-        taxonomies array<struct<code string, `desc` string, `primary` {flag_type}>>,
-        addresses array<struct<address_1 string, address_2 string, city string, state string,
-                               postal_code string, address_purpose string>>"""
+def provider_record(fields: Iterable[str] = RECORD_FIELDS, flag_type: str = "boolean") -> str:
+    """The schema of some or all fields of a registry record."""
+    return ", ".join(f"{name} {RECORD_FIELDS[name].format(flag=flag_type)}" for name in fields)
 
 
 # The tables that jobs read, by name. All times are UTC.

@@ -39,6 +39,7 @@ class Folder:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
+        """The content of a UTF-8 file."""
         stream = self._files.open(self._path_of(self._location, name))
         try:
             return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caregrid.operators.joins import skew_join
+from caregrid.operators.partitioning import spread
+from caregrid.sources.scratch import store
+
 # Spark's default format would cut timestamps to milliseconds.
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
@@ -13,7 +17,7 @@ RECORDS_PER_FILE = 10_000
 
 
 def read_json_arrays(spark: SparkSession, paths: str | Sequence[str], schema: str) -> DataFrame:
-    """All records of the files. With a declared schema, a field that no record has is simply null."""
+    """All records of the files. A field that no record has is null, and a file that is not JSON is a row of nulls."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     return spark.read.schema(schema).options(multiLine=True, **JSON_OPTIONS).json(paths)
 
@@ -23,18 +27,26 @@ def stream_json_arrays(spark: SparkSession, path: str, schema: str) -> DataFrame
     return spark.readStream.schema(schema).options(multiLine=True, **JSON_OPTIONS).json(path)
 
 
-def write_json_arrays(records: DataFrame, path: str, file_column: str, sequence_column: str) -> None:
-    """Write one array per value of ``file_column`` into a new folder, ordered by a unique integer column.
+def write_json_arrays(
+    records: DataFrame, path: str, file_column: str, order_column: str, records_per_file: int = RECORDS_PER_FILE
+) -> None:
+    """Write one array per non-null value of ``file_column`` into a new folder, ordered by a unique column.
 
-    A value is continued in another file at every multiple of ``RECORDS_PER_FILE`` in the sequence.
+    A value with more than ``records_per_file`` records is divided among files of about that many.
     """
-    lines = records.select(
+    sizes = records.groupBy(F.col(file_column).alias("file")).count()
+    oversized = store(sizes.selectExpr("file", f"ceil(count / {records_per_file}) AS parts").where("parts > 1"))
+    lines = spread(records).select(
         F.col(file_column).alias("file"),
-        F.col(sequence_column).alias("sequence"),
+        F.col(order_column).alias("place"),
         F.to_json(F.struct("*"), JSON_OPTIONS).alias("json"),
     )
-    files = lines.groupBy("file", F.expr(f"floor(sequence / {RECORDS_PER_FILE})")).agg(
-        F.expr("sort_array(collect_list(struct(sequence, json))).json AS lines")
+    files = (
+        skew_join(lines, oversized, "file", "left")
+        .withColumn("part", F.expr("pmod(xxhash64(place), parts)"))
+        .repartition("file", "part")
+        .groupBy("file", "part")
+        .agg(F.expr("sort_array(collect_list(struct(place, json))).json AS lines"))
     )
     texts = files.selectExpr(r"concat('[\n', array_join(lines, ',\n'), '\n]')")
     texts.write.option("maxRecordsPerFile", 1).text(path)

@@ -54,11 +54,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
-def store(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once and return them as read back, by default in their own session."""
+def store(rows: DataFrame, reader: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
+    """Compute the rows once and return them as read back, by default in their own session.
+
+    With ``partition_by``, a filter on that column opens only the files it asks for.
+    """
     spark = reader or rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

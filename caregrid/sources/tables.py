@@ -1,11 +1,15 @@
 """A folder of input tables, each a Parquet file or directory called ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from caregrid.schemas import INPUT_TABLES
+from caregrid.sources.folder import Folder
+from caregrid.sources.versioned import VersionedTable
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a folder keeps the table of this name."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -15,6 +19,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Several tables, in the order named."""
     return [read_table(spark, folder, name) for name in names]
 
 
@@ -22,3 +27,18 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table as a stream of its present and future files."""
     # A file stream takes a directory or a pattern; the braces make a pattern of a single file too.
     return spark.readStream.schema(INPUT_TABLES[name]).parquet(table_path(folder, f"{{{name}}}"))
+
+
+def register_views(spark: SparkSession, folder: str) -> None:
+    """Make each input table that the folder holds a temporary view, for ad-hoc SQL."""
+    for entry in Folder(spark, folder).names("*.parquet"):
+        if (name := entry.removesuffix(".parquet")) in INPUT_TABLES:
+            read_table(spark, folder, name).createOrReplaceTempView(name)
+
+
+def open_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The input table ``name`` from anywhere: the newest version of a published table, or plain Parquet."""
+    published = VersionedTable(spark, location)
+    if version := published.latest():
+        return published.read(version).select(StructType.fromDDL(INPUT_TABLES[name]).names)
+    return spark.read.schema(INPUT_TABLES[name]).parquet(location)

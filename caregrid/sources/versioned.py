@@ -22,6 +22,10 @@ from caregrid.sources.report import report_frame
 from caregrid.sources.scratch import observed
 
 
+class NothingPublished(FileNotFoundError):
+    """A table was read before anything of the kind asked for was written to it."""
+
+
 @dataclass(frozen=True)
 class Version:
     """One commit. The ``label`` names the unit of work, so that a restarted job can tell it is done."""
@@ -30,6 +34,7 @@ class Version:
     label: str
     folders: list[str]
     quarantine: str | None
+    file_format: str
     schema: dict
     metrics: dict[str, int]
 
@@ -54,7 +59,6 @@ class VersionedTable:
         self.layout = layout
         self.file_format = file_format
         self.partition_by = list(partition_by)
-        self._options = JSON_OPTIONS if file_format == "json" else {}
         self._commits = Folder(spark, f"{root}/commits")
 
     def latest(self, label: str = "*") -> Version | None:
@@ -63,6 +67,7 @@ class VersionedTable:
         return self._version(name) if name else None
 
     def history(self) -> list[Version]:
+        """All versions, oldest first."""
         return [self._version(name) for name in self._commits.names("*.json")]
 
     def read(self, version: Version | None = None, also: Sequence[str] = ()) -> DataFrame:
@@ -70,7 +75,7 @@ class VersionedTable:
         version = version or self.latest()
         if version is None:
             if self.layout is None:
-                raise FileNotFoundError(f"nothing has been published at {self.root}")
+                raise NothingPublished(f"nothing has been published at {self.root}")
             return report_frame(self.spark, [], self.layout.ddl)
         rows = self._scan(version.folders, version)
         return rows.select(*self.layout.columns, *also) if self.layout else rows.drop(*QUARANTINE_COLUMNS)
@@ -79,7 +84,7 @@ class VersionedTable:
         """The rows quarantined by the given writes, by default by the newest."""
         checked = [version for version in versions or [self.latest()] if version and version.quarantine]
         if not checked:
-            raise FileNotFoundError(f"no checked rows have been written to {self.root}")
+            raise NothingPublished(f"no checked rows have been written to {self.root}")
         return self._scan([version.quarantine for version in checked], checked[-1])
 
     def publish(self, rows: DataFrame, label: str = "", metrics: Mapping[str, str] | None = None) -> Version:
@@ -96,7 +101,7 @@ class VersionedTable:
         if existing := self.latest():
             return existing
         schema = self.spark.read.load(path, self.file_format, self.layout and self.layout.ddl).schema
-        return self._commit(Version(1, "start", [path], None, schema.jsonValue(), {}), None)
+        return self._commit(Version(1, "start", [path], None, self.file_format, schema.jsonValue(), {}), None)
 
     def _write(
         self, rows: DataFrame, previous: Version | None, kept: list[str], label: str, metrics: Mapping[str, str]
@@ -111,11 +116,12 @@ class VersionedTable:
             data, quarantine = f"{folder}/checked=accepted", f"{folder}/checked=rejected"
             counts = {"rows": f"count_if({REASONS} IS NULL)", "rejected": f"count({REASONS})"}
         rows, observation = observed(rows, {**counts, **metrics})
-        rows.write.save(folder, self.file_format, partitionBy=partition_by or None, **self._options)
+        rows.write.save(folder, self.file_format, partitionBy=partition_by or None, **JSON_OPTIONS)
         if quarantine:
             for part in (data, quarantine):
                 Folder(self.spark, part).create()
-        version = Version(number, label, [*kept, data], quarantine, schema.jsonValue(), observation.get)
+        folders = [*kept, data]
+        version = Version(number, label, folders, quarantine, self.file_format, schema.jsonValue(), observation.get)
         return self._commit(version, previous)
 
     def _commit(self, version: Version, previous: Version | None) -> Version:
@@ -128,7 +134,7 @@ class VersionedTable:
         return Version(**json.loads(self._commits.read_text(name)))
 
     def _scan(self, folders: list[str], version: Version) -> DataFrame:
-        return self.spark.read.load(folders, self.file_format, StructType.fromJson(version.schema), **self._options)
+        return self.spark.read.load(folders, version.file_format, StructType.fromJson(version.schema), **JSON_OPTIONS)
 
 
 class UpsertTable:
@@ -147,7 +153,9 @@ class UpsertTable:
         version = self.writes.latest()
         rows = self.writes.read(version)
         if keys_of is not None:
-            rows = rows.join(keys_of.select(self.key).distinct(), self.key, "left_semi").select(rows.columns)
+            # As structs, keys with null parts are equal too.
+            wanted = keys_of.select(F.struct(self.key).alias("_key")).distinct()
+            rows = rows.join(wanted, F.struct(self.key) == F.col("_key"), "left_semi")
         return (self._newest(rows) if len(version.folders) > 1 else rows).drop("written_in")
 
     def with_current(self, rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from caregrid.sources.scratch import scratch_scope, store
+from caregrid.sources.versioned import NothingPublished
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -18,12 +19,19 @@ class StreamJob(ABC):
     is skipped if that label is committed, so nothing is lost or repeated.
     """
 
+    # The name of the input table whose rows the stream carries.
+    input_table: str
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, root: str, folder: str) -> "StreamJob":
+        """The job, with any tables that stand still while it runs taken from a folder of input tables."""
+        return cls(spark, root)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that Spark can run on the stream itself."""
         return stream
@@ -57,7 +65,12 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process whatever has arrived since the last run, and return the result."""
         self.start(stream).awaitTermination()
-        return self.result()
+        try:
+            return self.result()
+        except NothingPublished:
+            # No input has ever arrived. An empty batch creates the tables.
+            self.apply(self.spark.createDataFrame([], self.prepare(stream).schema), "empty")
+            return self.result()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Storing runs the source and any stateful step exactly once, however often the batch is then read.

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from caregrid.plans.geography.geocodes import ASKED_ADDRESS, parsed_answers
 from caregrid.sources.versioned import UpsertTable, VersionedTable
-from caregrid.streaming.job import StreamJob
+from caregrid.streaming.base import StreamJob
 
 
 class GeocodeUpsert(StreamJob):
     """Keeps each address's newest usable coordinates. An older answer that comes late is only counted."""
 
+    input_table = "geocodes"
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.coordinates = UpsertTable(spark, f"{root}/coordinates", ASKED_ADDRESS)

@@ -2,59 +2,54 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caregrid.plans.geography.access import specialist_locations
-from caregrid.plans.staging.audit import specialists
 from caregrid.sources.scratch import scratch_path
-from caregrid.sources.tables import read_table, read_tables, stream_table
+from caregrid.sources.tables import stream_table
+from caregrid.streaming.base import StreamJob
 from caregrid.streaming.geocodes import GeocodeUpsert
 from caregrid.streaming.registry import FirstSeen, PageMessages, ProviderChanges
 from caregrid.streaming.searches import HourlyTraffic, NearestAnswers, SearchAlerts, SearchSessions
 
 
+def _caught_up(kind: type[StreamJob], spark: SparkSession, folder: str) -> DataFrame:
+    job = kind.from_tables(spark, scratch_path(spark, kind.__name__), folder)
+    return job.catch_up(stream_table(spark, folder, kind.input_table))
+
+
 def stream_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Each neurologist's first record in a stream that repeats providers."""
-    job = FirstSeen(spark, scratch_path(spark, "first-seen"))
-    return job.catch_up(stream_table(spark, folder, "registry_records"))
+    return _caught_up(FirstSeen, spark, folder)
 
 
 def stream_provider_changes(spark: SparkSession, folder: str) -> DataFrame:
     """An event for each streamed record that changes a provider's name, specialty or places."""
-    job = ProviderChanges(spark, scratch_path(spark, "provider-changes"))
-    return job.catch_up(stream_table(spark, folder, "registry_records"))
+    return _caught_up(ProviderChanges, spark, folder)
 
 
 def stream_page_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest registry pages as messages, and return the running totals per run and state."""
-    job = PageMessages(spark, scratch_path(spark, "page-messages"))
-    return job.catch_up(stream_table(spark, folder, "registry_pages"))
+    return _caught_up(PageMessages, spark, folder)
 
 
 def stream_geocode_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The current coordinates per address from a stream of geocoder answers."""
-    job = GeocodeUpsert(spark, scratch_path(spark, "coordinates"))
-    return job.catch_up(stream_table(spark, folder, "geocodes"))
+    return _caught_up(GeocodeUpsert, spark, folder)
 
 
 def stream_search_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Each saved search's daily digest of newly listed providers."""
-    job = SearchAlerts(spark, scratch_path(spark, "alerts"), read_table(spark, folder, "search_requests"))
-    return job.catch_up(stream_table(spark, folder, "provider_feed"))
+    return _caught_up(SearchAlerts, spark, folder)
 
 
 def stream_nearest_provider(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest neurologist within the default radius of each live search."""
-    silver, taxonomy = read_tables(spark, folder, "silver_provider", "stg_taxonomy")
-    job = NearestAnswers(spark, scratch_path(spark, "answers"), specialist_locations(silver, specialists(taxonomy)))
-    return job.catch_up(stream_table(spark, folder, "search_log"))
+    return _caught_up(NearestAnswers, spark, folder)
 
 
 def stream_search_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Search traffic per hour from the live log."""
-    job = HourlyTraffic(spark, scratch_path(spark, "traffic"))
-    return job.catch_up(stream_table(spark, folder, "search_log"))
+    return _caught_up(HourlyTraffic, spark, folder)
 
 
 def stream_search_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each visitor's search sessions and what they finally looked for."""
-    job = SearchSessions(spark, scratch_path(spark, "sessions"))
-    return job.catch_up(stream_table(spark, folder, "search_log"))
+    return _caught_up(SearchSessions, spark, folder)

@@ -14,7 +14,7 @@ from caregrid.plans.registry.records import PRACTICE_ADDRESSES
 from caregrid.plans.silver.deliveries import merge_deliveries
 from caregrid.plans.silver.lake import Lake
 from caregrid.sources.versioned import UpsertTable, VersionedTable
-from caregrid.streaming.job import StreamJob
+from caregrid.streaming.base import StreamJob
 
 ARRIVAL = ["delivered_at", "record_id"]
 
@@ -22,6 +22,8 @@ ARRIVAL = ["delivered_at", "record_id"]
 class SilverIngest(StreamJob):
     """Keeps the silver directory current. A batch may hold several deliveries; the later one wins."""
 
+    input_table = "registry_records"
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.lake = Lake(spark, root)
@@ -37,6 +39,8 @@ class SilverIngest(StreamJob):
 class FirstSeen(StreamJob):
     """Passes on each neurologist once. The output itself is the memory, so it never has to forget."""
 
+    input_table = "registry_records"
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.providers = VersionedTable(spark, f"{root}/providers")
@@ -60,6 +64,8 @@ class FirstSeen(StreamJob):
 class ProviderChanges(StreamJob):
     """Emits an event when a record differs from the provider's previous one in name, specialty or places."""
 
+    input_table = "registry_records"
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.events = VersionedTable(spark, f"{root}/events")
@@ -100,6 +106,8 @@ class ProviderChanges(StreamJob):
 class PageMessages(StreamJob):
     """Unwraps registry pages that arrive as messages, sets dead ones aside and keeps running totals."""
 
+    input_table = "registry_pages"
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.records = VersionedTable(spark, f"{root}/records")

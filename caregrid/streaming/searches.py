@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from caregrid.defaults import SEARCH_RADIUS_MILES
 from caregrid.functions.geo import has_position
-from caregrid.operators.joins import spread
 from caregrid.operators.nearest import PointIndex
-from caregrid.operators.text_match import containing
+from caregrid.operators.partitioning import spread
 from caregrid.plans.feeds.harmonise import harmonise
-from caregrid.plans.search.requests import CENTRE, as_searches, entry_text, nearby_matches, validated
+from caregrid.plans.geography.access import specialist_locations
+from caregrid.plans.search.matching import matches
+from caregrid.plans.search.requests import CENTRE, as_searches, entry_text, validated
+from caregrid.plans.staging.audit import specialists
 from caregrid.sources.scratch import store
+from caregrid.sources.tables import read_table, read_tables
 from caregrid.sources.versioned import UpsertTable, VersionedTable
-from caregrid.streaming.job import StreamJob
+from caregrid.streaming.base import StreamJob
 
 SESSION_GAP = "30 minutes"
 LATE_AFTER = "1 hour"
@@ -26,6 +29,7 @@ def once_per_search(log: DataFrame) -> DataFrame:
 class HourlyTraffic(StreamJob):
     """Counts searches per hour, with those that reached the log late kept apart."""
 
+    input_table = "search_log"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str):
@@ -64,6 +68,8 @@ class SearchSessions(StreamJob):
     still extend or join sessions, so each batch is merged with the stored sessions of its visitors.
     """
 
+    input_table = "search_log"
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.sessions = UpsertTable(spark, f"{root}/sessions", ["visitor_id"])
@@ -102,12 +108,19 @@ class SearchSessions(StreamJob):
 class NearestAnswers(StreamJob):
     """Answers each located search once with the nearest of some fixed ``locations``, indexed at the start."""
 
+    input_table = "search_log"
+
     def __init__(self, spark: SparkSession, root: str, locations: DataFrame, miles: float = SEARCH_RADIUS_MILES):
         super().__init__(spark, root)
         self.answers = VersionedTable(spark, f"{root}/answers")
         self.index = PointIndex.build(locations, ["npi", "address_key"])
         self.miles = miles
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, root: str, folder: str) -> StreamJob:
+        silver, taxonomy = read_tables(spark, folder, "silver_provider", "stg_taxonomy")
+        return cls(spark, root, specialist_locations(silver, specialists(taxonomy)))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         located = stream.where(has_position()).select("search_id", "lat", "lon")
         return once_per_search(located).withColumnsRenamed(CENTRE)
@@ -124,21 +137,27 @@ class NearestAnswers(StreamJob):
 class SearchAlerts(StreamJob):
     """Keeps for each saved search a daily digest of the newly listed feed entries that it matches."""
 
+    input_table = "provider_feed"
+
     def __init__(self, spark: SparkSession, root: str, requests: DataFrame):
         super().__init__(spark, root)
         self.digests = UpsertTable(spark, f"{root}/digests", ["request_id", "listed_on"])
-        self.searches = as_searches(requests)
+        self.searches = as_searches(requests.where(has_position()))
+
+    @classmethod
+    def from_tables(cls, spark: SparkSession, root: str, folder: str) -> StreamJob:
+        return cls(spark, root, read_table(spark, folder, "search_requests"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         entries = harmonise(stream, "entry_id", "listed_at").withColumn("search_text", entry_text())
         return entries.selectExpr("entry_id", "to_date(listed_at) AS listed_on", "search_text", "lat", "lon")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        hits = store(containing(spread(batch.where(has_position())), self.searches))
-        alerts = nearby_matches(hits, self.searches).selectExpr(
+        alerts = matches(spread(batch.where(has_position())), self.searches).selectExpr(
             "request_id", "listed_on", "1L AS entries", "struct(distance_miles, entry_id) AS nearest"
         )
-        self.digests.upsert(self._combine(self.digests.with_current(self._combine(alerts))), label)
+        news = store(self._combine(alerts))
+        self.digests.upsert(self._combine(self.digests.with_current(news)), label)
 
     def result(self) -> DataFrame:
         return self.digests.read().selectExpr(
