@@ -82,7 +82,8 @@ class OddTables:
         return self.pick([[self.pick([element()], [None]) for _ in range(self.random.randint(1, 3))]], [None, []])
 
     def name(self) -> dict:
-        return {"first_name": self.pick(FIRST_NAMES, ODD_FIRST_NAMES), "last_name": self.pick(LAST_NAMES, ODD_LAST_NAMES)}
+        first, last = self.pick(FIRST_NAMES, ODD_FIRST_NAMES), self.pick(LAST_NAMES, ODD_LAST_NAMES)
+        return {"first_name": first, "last_name": last}
 
     def address(self) -> dict:
         return {
@@ -135,11 +136,12 @@ class OddTables:
         records = [self.pick([self.record()], mistyped) for _ in range(self.random.randint(1, 5))]
         body = json.dumps({"result_count": len(records), "results": records}, ensure_ascii=self.pick([True, False]))
         broken = [None, "", "<html>", body[:-2], f"{body} x", f"{body}]", f"{body},1", body.replace('"', "'")]
-        hollow = ["null", "[]", f"[{body}]", '{"Errors": [1]}', '{"results": []}', '{"results": {}}', '{"results": null}']
+        hollow = ["null", "[]", f"[{body}]", '{"Errors": [1]}']
+        hollow += [json.dumps({"results": results}) for results in ([], {}, None)]
         return self.pick([body, f" {body}\n"], broken + hollow)
 
     def registry_pages(self) -> list[dict]:
-        places = [("MA", "Alder"), ("MA", "alder "), ("MA", ""), ("MA", None), ("RI", None), ("ma", "Cedar"), ("", None)]
+        places = [("MA", "Alder"), ("MA", "alder "), ("MA", ""), ("MA", None), ("RI", None), ("ma", "Elm"), ("", None)]
         fetches = [
             {"run_id": run, "state": state, "city": city, "city_rank": rank // 2, "page_skip": skip}
             for run in (1, 2, 3, 4)
@@ -260,7 +262,8 @@ class OddTables:
             asked = JUNE + timedelta(minutes=10 * self.random.randrange(150), microseconds=self.pick([0], [1, -1]))
             delay = self.pick([timedelta(0), timedelta(hours=1)], [timedelta(hours=1, microseconds=1), timedelta(2)])
             times = {"requested_at": asked, "received_at": asked + delay}
-            searches.append({"search_id": number, "visitor_id": self.pick([1, 1, 2, 3], [None]), **times, **self.search()})
+            visitor = self.pick([1, 1, 2, 3], [None])
+            searches.append({"search_id": number, "visitor_id": visitor, **times, **self.search()})
         return searches + self.random.sample(searches, 40)
 
     def postal_areas(self) -> list[dict]:

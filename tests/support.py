@@ -2,12 +2,15 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,9 +29,12 @@ def local_session(checkpoint_folder: Path) -> SparkSession:
         "local[*]",
         {
             "spark.checkpoint.dir": str(checkpoint_folder),
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "3",
+            "spark.default.parallelism": "3",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "6g",
+            # The tests run very many tiny jobs, on which the JVM's optimising compiler only costs time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -36,6 +42,20 @@ def local_session(checkpoint_folder: Path) -> SparkSession:
     return spark
 
 
+@contextmanager
+def as_if_large(spark: SparkSession, partitions: int = 3) -> Iterator[SparkSession]:
+    """A session that takes the paths meant for large data: nothing is broadcast, and frequent keys are salted."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("caregrid.operators.joins.LARGEST_SAMPLE", 1.0)
+        patch.setattr("caregrid.operators.joins.HOT_KEY_ROWS", 3)
+        patch.setattr("caregrid.operators.partitioning.SPREAD_BYTES_PER_CORE", 0)
+        yield session
+
+
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
     """Run DuckDB SQL with the folder's Parquet tables as views."""
     with duckdb.connect() as connection:
@@ -127,4 +147,6 @@ def connected_groups(nodes: Iterable, edges: Iterable[tuple]) -> set[frozenset]:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
