@@ -13,7 +13,7 @@ from caregrid.sources.scratch import store
 Order = Sequence[Column | str]
 
 # Up to this rank, Spark applies a limit per key before the shuffle too (WindowGroupLimit).
-EARLY_LIMIT = 999
+EARLY_LIMIT = 1000
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33

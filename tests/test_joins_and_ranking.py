@@ -45,7 +45,7 @@ def test_joins_that_salting_would_falsify_are_refused(spark):
 
 
 def test_the_first_rows_of_a_key_are_chosen_before_the_shuffle(spark):
-    top = top_per_key(frame(spark, "key int, value int", ROWS), ["key"], ["value"], EARLY_LIMIT)
+    top = top_per_key(spark.range(10**6).selectExpr("id % 3 AS key", "id"), ["key"], ["id"], EARLY_LIMIT)
     assert re.search(rf"row_number\(\), {EARLY_LIMIT}, Partial", physical_plan(top))
 
 
