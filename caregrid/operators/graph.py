@@ -45,7 +45,7 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     each other, and the smaller of those labels everything that led there.
     """
     arcs = edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
-    pointers = arcs.groupBy("node").agg(F.expr(f"min(struct(xxhash64(other, {seed}), other)).other AS label"))
+    pointers = store(arcs.groupBy("node").agg(F.expr(f"min(struct(xxhash64(other, {seed}), other)).other AS label")))
     second = _relabel(pointers, "label", pointers).selectExpr("*", "label AS next")
     third = _relabel(second, "next", pointers)
     return third.selectExpr("node", "least(label, next) AS label")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.sources.scratch import store_measured
@@ -28,7 +28,7 @@ def spherical_centres(points: DataFrame, count: int) -> list[Vector]:
         return sorted(tuple(row) for row in points.select("x", "y", "z").take(count))
     centres = _first_centres(points, count)
     for _ in range(_MOST_REFINEMENTS):
-        assigned = points.select("*", F.inline(F.array(nearest_centre(centres))))
+        assigned = with_nearest_centre(points, centres)
         sums = [F.expr(f"sum(weight * {name}) AS {name}") for name in ("x", "y", "z", "cost")]
         clusters = assigned.groupBy("cluster").agg(*sums).collect()
         means = {row.cluster: _direction((row.x, row.y, row.z)) or centres[row.cluster] for row in clusters}
@@ -46,13 +46,13 @@ def spherical_centres(points: DataFrame, count: int) -> list[Vector]:
     return centres
 
 
-def nearest_centre(centres: Sequence[Vector]) -> Column:
-    """A struct of the squared distance (``cost``) from x, y, z to the nearest centre and its ``cluster``."""
-    options = [
-        f"struct(pow(x - {x}D, 2) + pow(y - {y}D, 2) + pow(z - {z}D, 2) AS cost, {cluster} AS cluster)"
-        for cluster, (x, y, z) in enumerate(centres)
-    ]
-    return F.expr(f"array_min(array({', '.join(options)}))")
+def with_nearest_centre(points: DataFrame, centres: Sequence[Vector]) -> DataFrame:
+    """Add the ``cluster`` whose centre is nearest to ``x``, ``y``, ``z``, and the squared distance as ``cost``."""
+    # Without null checks, the generated code for twenty centres stays small enough for the JVM to compile.
+    known = points.withColumns({axis: F.coalesce(axis, F.lit(math.nan)) for axis in "xyz"})
+    costs = ", ".join(f"pow(x - {x}D, 2) + pow(y - {y}D, 2) + pow(z - {z}D, 2)" for x, y, z in centres)
+    nearest = {"cluster": F.expr("int(array_position(costs, array_min(costs))) - 1"), "cost": F.array_min("costs")}
+    return known.withColumn("costs", F.expr(f"array({costs})")).withColumns(nearest).drop("costs")
 
 
 def _first_centres(points: DataFrame, count: int) -> list[Vector]:

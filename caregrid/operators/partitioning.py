@@ -27,19 +27,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the cluster could scan the rows' input in one wave of short tasks."""
+    return input_bytes(rows) < _cores(rows) * SPREAD_BYTES_PER_CORE
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores ahead of expensive per-row work. A large one is left alone."""
-    return rows.repartition(_cores(rows), *keys) if _is_small(rows) else rows
+    return rows.repartition(_cores(rows), *keys) if is_small(rows) else rows
 
 
 def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Give each task an equally long stretch of an order, however many rows share its leading columns."""
-    return rows.repartitionByRange(_cores(rows), *order) if _is_small(rows) else rows.repartitionByRange(*order)
+    return rows.repartitionByRange(_cores(rows), *order) if is_small(rows) else rows.repartitionByRange(*order)
 
 
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
-
-
-def _is_small(rows: DataFrame) -> bool:
-    return input_bytes(rows) < _cores(rows) * SPREAD_BYTES_PER_CORE

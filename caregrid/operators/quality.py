@@ -4,16 +4,30 @@ A *checked* frame has a column ``reasons``: null for an accepted row, else the s
 it breaks. Publishing a checked frame quarantines the rejected rows.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.functions.parsing import computed_once
+from caregrid.operators.joins import stack
 from caregrid.schemas import Layout
 
 REASONS = "reasons"
 QUARANTINE_COLUMNS = (REASONS, "rejected_at", "rejected_row")
 
 
+class Sifted(NamedTuple):
+    """Accepted ``rows`` and their ``rejects`` as separate plans, so that using one does not compute the other."""
+
+    rows: DataFrame
+    rejects: DataFrame
+
+    def checked(self) -> DataFrame:
+        """Both in one frame, ready to be published."""
+        return stack(self.rows, self.rejects)
+
+
 def violations(layout: Layout) -> dict[str, str]:
     """SQL for breaking each rule, by its name: ``missing:``, ``out_of_range:`` or ``too_long:`` and a column's."""
     rules = {}

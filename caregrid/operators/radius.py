@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from caregrid.functions.geo import EARTH_RADIUS_MILES, has_position, haversine_miles, unit_vector
 from caregrid.operators.joins import skew_join
+from caregrid.sources.scratch import store_measured
 
 # Straight-line distances on the unit sphere are trusted up to this margin, about 6 mm on Earth.
 CHORD_MARGIN = 1e-9
@@ -34,49 +35,47 @@ def within_radius(points: DataFrame, centres: DataFrame, miles: float | None = N
     NaN radius reaches nothing. Rows without a valid position pair with nothing. The result has the
     columns of both sides and ``distance_miles``.
     """
-    radius = "coalesce(radius, double('inf'))" if miles is None else f"double('{miles}')"
-    circles = (
-        centres.where(has_position("centre_lat", "centre_lon"))
-        .where(f"{radius} >= 0 AND NOT isnan({radius})")
-        .withColumns(
-            {
-                **unit_vector("centre_lat", "centre_lon", "_c"),
-                "_miles": F.expr(radius),
-                "_reach": F.expr(f"2 * sin(least({radius} / {EARTH_RADIUS_MILES}, pi()) / 2) + {CHORD_MARGIN}"),
-            }
-        )
-    )
     dots = points.where(has_position()).withColumns(unit_vector(prefix="_"))
     if miles is None:
         # Each circle uses the finest of some nested grids that suits it; points enter all grids in use.
         side = "(4D / shiftleft(1, 2 * _level))"
-        circles = circles.withColumn("_level", F.expr(f"int(least({_FINEST_LEVEL}, floor(-log(4, _reach)))) + 1"))
-        levels = [str(level) for (level,) in circles.select("_level").distinct().collect()]
-        dots = dots.withColumn("_level", F.expr(f"explode(array({', '.join(sorted(levels)) or 0}))"))
-        level = "_level"
+        level = f"int(least({_FINEST_LEVEL}, floor(-log(4, _reach)))) + 1"
+        circles = _circle_cubes(centres, "coalesce(radius, double('inf'))", level, side)
+        circles, levels = store_measured(circles, "collect_set(_level)")
     else:
-        side, level = f"{max(2 * chord_length(miles), _SMALLEST_SIDE)}D", "0"
-
-    def index(coordinate: str) -> str:
-        return f"floor((least(greatest({coordinate}, -1), 1) + 1) / {side})"
-
-    for axis in "xyz":
-        span = f"sequence({index(f'_c{axis} - _reach')}, {index(f'_c{axis} + _reach')})"
-        circles = circles.withColumn(f"_i{axis}", F.expr(f"explode({span})"))
-    pairs = skew_join(
-        dots.withColumn("_cube", _cube(level, *map(index, ("_x", "_y", "_z")))).drop("_level"),
-        circles.withColumn("_cube", _cube(level, "_ix", "_iy", "_iz")),
-        "_cube",
-        growth=_MOST_CUBES,
-    )
+        side = f"{max(2 * chord_length(miles), _SMALLEST_SIDE)}D"
+        circles, levels = _circle_cubes(centres, f"double('{miles}')", "0", side), [0]
+    dots = dots.withColumn("_level", F.explode(F.lit(sorted(levels) or [0])))
+    dots = dots.withColumn("_cube", _cube(*(_index(f"_{axis}", side) for axis in "xyz"))).drop("_level")
+
     # The cheap chord decides all pairs but those on the circle's very edge.
     chord = "sqrt((_x - _cx) * (_x - _cx) + (_y - _cy) * (_y - _cy) + (_z - _cz) * (_z - _cz))"
     return (
-        pairs.withColumn("distance_miles", haversine_miles())
+        skew_join(dots, circles, "_cube", growth=_MOST_CUBES)
+        .withColumn("distance_miles", haversine_miles())
         .where(f"{chord} <= _reach AND ({chord} < _reach - {2 * CHORD_MARGIN} OR distance_miles <= _miles)")
         .select(*points.columns, *centres.columns, "distance_miles")
     )
 
 
-def _cube(level: str, x: str, y: str, z: str) -> Column:
-    return F.expr(f"shiftleft(bigint({level}), 57) | shiftleft({x}, 38) | shiftleft({y}, 19) | {z}")
+def _circle_cubes(centres: DataFrame, radius: str, level: str, side: str) -> DataFrame:
+    """One row per valid circle and ``_cube`` that it may touch. The other arguments are SQL expressions."""
+    circles = (
+        centres.withColumns({**unit_vector("centre_lat", "centre_lon", "_c"), "_miles": F.expr(radius)})
+        .where(has_position("centre_lat", "centre_lon") & F.expr("_miles >= 0 AND NOT isnan(_miles)"))
+        .withColumn("_reach", F.expr(f"2 * sin(least(_miles / {EARTH_RADIUS_MILES}, pi()) / 2) + {CHORD_MARGIN}"))
+        .withColumn("_level", F.expr(level))
+    )
+    spans = (
+        f"explode(sequence({_index(f'_c{axis} - _reach', side)}, {_index(f'_c{axis} + _reach', side)})) AS _i{axis}"
+        for axis in "xyz"
+    )
+    return circles.selectExpr("*", *spans).withColumn("_cube", _cube("_ix", "_iy", "_iz")).drop("_ix", "_iy", "_iz")
+
+
+def _index(coordinate: str, side: str) -> str:
+    return f"floor((least(greatest({coordinate}, -1), 1) + 1) / {side})"
+
+
+def _cube(x: str, y: str, z: str) -> Column:
+    return F.expr(f"shiftleft(bigint(_level), 57) | shiftleft({x}, 38) | shiftleft({y}, 19) | {z}")

@@ -1,4 +1,4 @@
-"""Joins of nearly equal texts. Each finds candidates by equi-joins and checks them on the whole texts."""
+"""Finding texts that share most of their trigrams: candidates by equi-joins, then a check on the whole texts."""
 
 import math
 
@@ -18,9 +18,6 @@ CROWDED_BLOCK = 128
 BANDS = 24
 HASHES_PER_BAND = 7
 
-# Words up to this length are matched by their deletion variants, longer ones by their thirds.
-_SHORT_WORD = 20
-
 
 def block_pairs(members: DataFrame, token_sets: DataFrame, crowded: int = CROWDED_BLOCK) -> DataFrame:
     """Candidate pairs of ``members`` (``block``, ``id``, ...), with columns suffixed ``_a`` and ``_b``.
@@ -89,39 +86,3 @@ def _hashes_per_band(threshold: float) -> int:
     if not 0.2 <= threshold < 1:
         raise ValueError("the threshold must be at least 0.2 and below 1")
     return min(max(1, math.floor(HASHES_PER_BAND * math.log(0.8) / math.log(threshold) + 1e-9)), 16)
-
-
-def within_two_edits(terms: DataFrame, words: DataFrame) -> DataFrame:
-    """Every pair of a ``term`` and a ``word`` at most two edits apart, with ``edits`` and all columns.
-
-    Short strings that close become equal by deleting up to two characters from each. Of a long word's
-    three parts, one stands unchanged in the term, at most two places off (Li, Deng, Wang and Feng, 2011).
-    Both rules are exact and give a bounded number of keys per string. Rows must be distinct.
-    """
-    terms, words = spread(terms), spread(words)
-    term_keys = _deletion_keys(terms, "term", _SHORT_WORD + 2).unionByName(_third_keys(terms, "term", 2))
-    word_keys = _deletion_keys(words, "word", _SHORT_WORD).unionByName(_third_keys(words, "word", 0))
-    candidates = skew_join(term_keys, word_keys, "_key", growth=_SHORT_WORD**2).drop("_key")
-    return candidates.withColumn("edits", F.levenshtein("term", "word", 2)).where("edits >= 0").distinct()
-
-
-def _deletion_keys(rows: DataFrame, text: str, longest: int) -> DataFrame:
-    # Deleting a position past the end deletes nothing, which covers one deletion and none.
-    variants = (
-        rows.where(f"length({text}) <= {longest}")
-        .withColumn("_i", F.expr(f"explode(sequence(1, length({text}) + 1))"))
-        .withColumn("_j", F.expr(f"explode(sequence(_i + 1, greatest(_i, length({text})) + 1))"))
-    )
-    variant = f"concat(left({text}, _i - 1), substr({text}, _i + 1, _j - _i - 1), substr({text}, _j + 1))"
-    return variants.selectExpr(*rows.columns, f"xxhash64({variant}) AS _key")
-
-
-def _third_keys(rows: DataFrame, text: str, leeway: int) -> DataFrame:
-    parts = (
-        rows.withColumn("_length", F.expr(f"explode(sequence(length({text}) - {leeway}, length({text}) + {leeway}))"))
-        .where(f"_length > {_SHORT_WORD}")
-        .withColumn("_part", F.expr("explode(array(0, 1, 2))"))
-        .withColumn("_shift", F.expr(f"explode(sequence({-leeway}, {leeway}))"))
-    )
-    part = f"substr({text}, greatest(_part * (_length DIV 3) + _shift, 0) + 1, _length DIV 3)"
-    return parts.selectExpr(*rows.columns, f"xxhash64(_length, _part, {part}) AS _key")

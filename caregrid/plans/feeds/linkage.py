@@ -45,19 +45,20 @@ def score_pairs(pairs: DataFrame, entries: DataFrame, silver: DataFrame, held_ou
 
     The model learns from the ``is_match`` verdicts of the pairs that are not ``held_out``.
     """
-    listed = _name_and_place(spread(entries), "entry_id").select(
-        "entry_id", F.expr("length(first) = 1 AS abbreviated"), _clues().alias("clues")
-    )
-    providers = silver.join(pairs.select("npi").distinct(), "npi", "left_semi")
+    pair_columns = ["pair_id", "entry_id", "npi", "held_out", "is_match"]
+    details = entries.select("entry_id", "name", "addr1", "zip", "lat", "lon")
+    listed = skew_join(spread(pairs.withColumn("held_out", held_out)), details, "entry_id", "left", sample_from=pairs)
+    abbreviated = F.expr("length(first) = 1 AS abbreviated")
+    listed = store(_name_and_place(listed, *pair_columns).select(*pair_columns, abbreviated, _clues().alias("clues")))
+    providers = skew_join(silver, pairs.select("npi").distinct(), "npi", "left_semi")
     registered = _name_and_place(spread(providers).withColumns({"name": full_name(), "zip": F.col("zip5")}), "npi")
     known = registered.select("npi", F.explode(_clues()).alias("clue"), F.lit(True).alias("shared")).distinct()
 
-    asked = skew_join(pairs.withColumn("held_out", held_out), listed, "entry_id", "left")
-    asked = asked.select("*", F.posexplode_outer("clues").alias("kind", "clue")).drop("clues")
+    asked = listed.select(*pair_columns, "abbreviated", F.posexplode("clues").alias("kind", "clue"))
     agreements = (F.expr(f"count_if(shared AND kind = {kind}) > 0 AS {name}") for kind, name in enumerate(CLUES))
     features = store(
         skew_join(asked, known, ["npi", "clue"], "left", growth=4)
-        .groupBy("pair_id", "entry_id", "npi", "held_out", "is_match")
+        .groupBy(pair_columns)
         .agg(F.expr("count_if(abbreviated) > 0 AS abbreviated"), *agreements)
     )
     score = fit_logistic(features.where("NOT held_out"), ["abbreviated", *CLUES], "is_match")
@@ -65,11 +66,11 @@ def score_pairs(pairs: DataFrame, entries: DataFrame, silver: DataFrame, held_ou
     return scored.withColumn("predicted", F.expr("score >= 0.5"))
 
 
-def _name_and_place(rows: DataFrame, identifier: str) -> DataFrame:
+def _name_and_place(rows: DataFrame, *kept: str) -> DataFrame:
     letters = F.trim(F.regexp_replace(F.translate(F.lower("name"), ".'", ""), r"[^\p{L}-]+", " "))
     words = rows.withColumn("words", F.split(F.regexp_replace(letters, TITLES, ""), " "))
     return words.select(
-        identifier,
+        *kept,
         F.expr("if(size(words) > 1, words[0], NULL) AS first"),
         F.expr("nullif(element_at(words, -1), '') AS last"),
         F.nullif(zip5("zip"), F.lit("")).alias("area"),

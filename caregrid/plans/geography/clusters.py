@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caregrid.functions.geo import has_position, haversine_miles, unit_vector
 from caregrid.operators.joins import skew_join
-from caregrid.operators.kmeans import nearest_centre, spherical_centres
+from caregrid.operators.kmeans import spherical_centres, with_nearest_centre
 from caregrid.operators.proximity import with_cluster
 
 
@@ -34,7 +34,6 @@ def regions(silver: DataFrame, count: int = 20) -> DataFrame:
         "centre_lat": [math.degrees(math.atan2(z, math.hypot(x, y))) for x, y, z in centres],
         "centre_lon": [math.degrees(math.atan2(y, x)) for x, y, _ in centres],
     }
-    assigned = located.withColumn("region_id", nearest_centre(centres)["cluster"]).withColumns(
-        {name: F.get(F.lit(values), "region_id") for name, values in degrees.items()}
-    )
+    assigned = with_nearest_centre(located, centres).withColumnRenamed("cluster", "region_id")
+    assigned = assigned.withColumns({name: F.get(F.lit(values), "region_id") for name, values in degrees.items()})
     return assigned.select("npi", "address_key", "region_id", *degrees, haversine_miles().alias("distance_miles"))

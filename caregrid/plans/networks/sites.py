@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.functions.address import house_number
-from caregrid.functions.text import character_grams
+from caregrid.operators.edits import close_in_block
 from caregrid.operators.joins import skew_join
 from caregrid.operators.ranking import top_per_key
-from caregrid.operators.similarity import block_pairs
 
 
 def largest_sites(silver: DataFrame, neurologists: DataFrame, count: int = 10) -> DataFrame:
@@ -29,13 +28,5 @@ def largest_sites(silver: DataFrame, neurologists: DataFrame, count: int = 10) -
 def near_miss_keys(silver: DataFrame, max_edits: int = 4) -> DataFrame:
     """Pairs of one provider's address keys, with equal postal area and house number, a few edits apart."""
     numbered = silver.withColumn("house", house_number("addr1")).where("house != ''")
-    members = numbered.selectExpr("xxhash64(npi, zip5, house) AS block", "address_key AS id", "npi", "zip5", "house")
-    # One edit destroys at most two of a key's pairs of characters.
-    tokens = {"tokens": character_grams("id", 2), "slack": F.lit(2 * max_edits)}
-    return (
-        block_pairs(members, members.select("id").distinct().withColumns(tokens))
-        .where("npi_a = npi_b AND zip5_a = zip5_b AND house_a = house_b")
-        .selectExpr("npi_a AS npi", "id_a AS key_a", "id_b AS key_b", f"levenshtein(id_a, id_b, {max_edits}) AS edits")
-        .where("edits >= 0")
-        .distinct()
-    )
+    members = numbered.selectExpr("struct(npi, zip5, house) AS block", "address_key AS text")
+    return close_in_block(members, max_edits).selectExpr("block.npi", "text_a AS key_a", "text_b AS key_b", "edits")

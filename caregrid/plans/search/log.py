@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from caregrid.functions.geo import has_position, is_within_radius
 from caregrid.functions.text import search_term
+from caregrid.operators.edits import within_two_edits
 from caregrid.operators.nearest import PointIndex
 from caregrid.operators.ranking import top_per_key
-from caregrid.operators.similarity import within_two_edits
 from caregrid.plans.search.requests import CENTRE, validated
 from caregrid.sources.scratch import store, store_measured
 

@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.functions.geo import has_position, haversine_miles, is_within_radius
+from caregrid.functions.text import alphabetical
 from caregrid.operators.joins import skew_join, stack
-from caregrid.operators.partitioning import spread
+from caregrid.operators.partitioning import is_small, spread
 from caregrid.operators.ranking import top_per_key
 from caregrid.operators.text_match import containing
-from caregrid.plans.search.matching import HAS_CENTRE, matching_pages
+from caregrid.plans.search.matching import HAS_CENTRE, matches
 from caregrid.plans.search.requests import as_searches, entry_text
 from caregrid.sources.scratch import store
 
 ENTRIES_SHOWN = 100
 
+# The share of a large feed that is searched first, only to learn how far each search has to look.
+PILOT_SHARE = 0.01
+
 
 def first_screen(requests: DataFrame, entries: DataFrame, shown: int = ENTRIES_SHOWN) -> DataFrame:
     """The harmonised entries that each request sees first, and the ``total`` that match its text.
@@ -22,41 +26,56 @@ def first_screen(requests: DataFrame, entries: DataFrame, shown: int = ENTRIES_S
     the rest follow in input order; a radius of 0 or NaN means none was chosen. Without a position the
     order is by city and name.
     """
-    searches = as_searches(requests.withColumn("lat", F.when(has_position(), F.col("lat")))).withColumns(
-        {"radius": F.expr("nullif(nanvl(radius, 0), 0)"), "page_offset": F.lit(0), "page_limit": F.lit(shown)}
-    )
+    searches = as_searches(requests.withColumn("lat", F.when(has_position(), F.col("lat"))))
+    searches = searches.withColumn("radius", F.expr("nullif(nanvl(radius, 0), 0)"))
     entries = spread(entries).withColumn("search_text", entry_text()).withColumnRenamed("distance_miles", "stated")
     entries = store(entries.drop("id", "org", "addr1", "state", "zip"))
-    hits = store(containing(entries.select("entry_id", "stated", "search_text"), searches.select("term").distinct()))
-    totals = hits.groupBy("term").agg(F.expr("count(*) AS total"))
+    hits = store(containing(entries, searches.select("term").distinct()))
 
-    distance = F.coalesce("stated", F.when(has_position(), haversine_miles()))
+    measured = _nearest(entries.where("stated IS NULL"), searches.where(HAS_CENTRE), shown)
+    distance = F.when(F.expr(HAS_CENTRE), F.coalesce("stated", F.when(has_position(), haversine_miles())))
     candidates = (
-        _shortlists(entries, hits, searches, shown)
-        .join(skew_join(searches, totals, "term"), "request_id")
-        .join(entries, "entry_id")
-        .withColumn("distance_miles", F.when(F.expr(HAS_CENTRE), distance))
+        stack(measured, _shortlists(hits, searches, shown))
+        .drop("rank", "distance_miles")
+        .repartition("request_id")
+        .distinct()
+        .withColumn("distance_miles", distance)
         .withColumn("is_near", F.isnotnull("distance_miles") & is_within_radius())
     )
-    priority = F.expr(f"CASE WHEN NOT ({HAS_CENTRE}) THEN place WHEN is_near THEN distance_miles END")
-    screens = top_per_key(candidates, ["request_id"], [priority.asc_nulls_last(), "entry_id"], shown)
-    return screens.withColumn("miles", F.round("distance_miles", 1)).select(
+    order = [F.expr("if(is_near, distance_miles, alphabetical_rank)").asc_nulls_last(), "entry_id"]
+    screens = top_per_key(candidates, ["request_id"], order, shown).withColumn("miles", F.round("distance_miles", 1))
+    totals = hits.groupBy("term").agg(F.expr("count(*) AS total"))
+    return skew_join(screens, totals, "term", sample_from=searches).select(
         "request_id", "rank", "entry_id", "name", "display_address", "is_near", "miles", "total"
     )
 
 
-def _shortlists(entries: DataFrame, hits: DataFrame, searches: DataFrame, shown: int) -> DataFrame:
-    """Per request the entries of three short lists, which together hold everything it can be shown.
+def _nearest(entries: DataFrame, searches: DataFrame, count: int) -> DataFrame:
+    """Each search's nearest matches. Once a part of the entries offers enough, no others can lie further out."""
+
+    def among(rows: DataFrame, asked: DataFrame) -> DataFrame:
+        return top_per_key(matches(rows, asked), ["request_id"], ["distance_miles", "entry_id"], count)
 
-    These are the first page of an ordinary search (whose rank is kept as ``place``), the nearest by stated
-    distance, and the earliest, of which enough are not near whenever the near ones leave room. The last two
-    depend on the term alone.
+    if is_small(entries):
+        return among(entries, searches)
+    pilot = among(entries.sample(PILOT_SHARE, seed=0), searches)
+    reach = pilot.where(f"rank = {count}").selectExpr("request_id", "distance_miles AS reach")
+    radii = {"chosen_radius": F.col("radius"), "radius": F.least("radius", "reach")}
+    narrowed = store(searches.join(reach, "request_id", "left").withColumns(radii))
+    return among(entries, narrowed).drop("radius", "reach").withColumnRenamed("chosen_radius", "radius")
+
+
+def _shortlists(hits: DataFrame, searches: DataFrame, count: int) -> DataFrame:
+    """All else that a search can be shown, from lists that depend on its term alone.
+
+    Without a centre that is the alphabetically first hits. With one it is the nearest by stated distance
+    and the earliest, of which enough are not near whenever the near ones leave room.
     """
-    measured = entries.withColumn("lat", F.expr("if(stated IS NULL, lat, NULL)"))
-    first_page = matching_pages(measured, searches, ["entry_id"]).rows.select("request_id", "entry_id", "rank")
-    per_term = stack(
-        top_per_key(hits.where("stated IS NOT NULL"), ["term"], ["stated", "entry_id"], shown),
-        top_per_key(hits, ["term"], ["entry_id"], shown),
-    )
-    others = skew_join(searches.where(HAS_CENTRE), per_term, "term").select("request_id", "entry_id")
-    return store(stack(first_page, others).groupBy("request_id", "entry_id").agg(F.expr("min(rank) AS place")))
+    kinds = f"explode(if({HAS_CENTRE}, array('stated', 'earliest'), array('alphabetical')))"
+    wanted = searches.withColumn("kind", F.expr(kinds))
+    listed = skew_join(hits, wanted.select("term", "kind").distinct(), "term", growth=2)
+    by_name = (alphabetical(F.expr(f"if(kind = 'alphabetical', {name}, NULL)")) for name in ("city", "name"))
+    order = [*by_name, F.expr("if(kind = 'stated', stated, NULL)"), "entry_id"]
+    first = top_per_key(listed.where("kind != 'stated' OR stated IS NOT NULL"), ["term", "kind"], order, count)
+    first = first.withColumn("alphabetical_rank", F.expr("if(kind = 'alphabetical', rank, NULL)"))
+    return skew_join(wanted, first, ["term", "kind"]).drop("kind")

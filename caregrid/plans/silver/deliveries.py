@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caregrid.functions.parsing import timestamp_literal
 from caregrid.operators.joins import stack
 from caregrid.operators.merge import fold_loads
-from caregrid.operators.quality import QUARANTINE_COLUMNS, accepted, packed_rejects, reject_for, rejected
+from caregrid.operators.quality import QUARANTINE_COLUMNS, Sifted, accepted, packed_rejects, reject_for, rejected
 from caregrid.plans.silver.lake import LAYERS, Lake, load_label
 from caregrid.plans.silver.layers import as_bronze, cleaned_rows, named_practices, one_per_key
 from caregrid.plans.staging.flatten import staged_addresses, staged_taxonomies
@@ -21,7 +21,7 @@ _LOAD_LOG = """delivered_at timestamp_ntz, source_rows bigint, inserted bigint,
                unchanged bigint, silver_rows bigint"""
 
 
-def delivery_sources(records: DataFrame) -> DataFrame:
+def delivery_sources(records: DataFrame) -> Sifted:
     """The source rows of all deliveries, made in one pass, beside the rejects of every layer.
 
     ``ingested_at`` tells the deliveries apart; rows of different ones are never paired.
@@ -35,13 +35,13 @@ def delivery_sources(records: DataFrame) -> DataFrame:
     bronze = store(as_bronze(named_practices(taxonomy.rows, address.rows, load, sample_from=dated), F.col(load)))
     cleaned = cleaned_rows(accepted(bronze))
     layers = zip(LAYERS, (dated, taxonomy.rejects, address.rejects, bronze, cleaned), strict=True)
-    return stack(one_per_key(cleaned, load), *(packed_rejects(rows, layer, load) for layer, rows in layers))
+    return Sifted(one_per_key(cleaned, load), stack(*(packed_rejects(rows, layer, load) for layer, rows in layers)))
 
 
 def merge_deliveries(lake: Lake, records: DataFrame, label: str) -> None:
     """Merge whole deliveries as if one after another, but rewriting silver only once."""
     sources = delivery_sources(records)
-    lake.merge_source(fold_loads(accepted(sources), SILVER.key), [_rejects(sources)], label)
+    lake.merge_source(fold_loads(sources.rows, SILVER.key), [sources.rejects], label)
 
 
 def backfill(lake: Lake, records: DataFrame, until: datetime | None = None) -> DataFrame:
@@ -57,19 +57,16 @@ def backfill(lake: Lake, records: DataFrame, until: datetime | None = None) -> D
         raise ValueError("some records do not say when they were delivered")
     if pending:
         # With a folder per delivery, each merge opens only its own rows.
-        sources = delivery_sources(records).withColumn("folder", F.xxhash64("ingested_at"))
+        sources = delivery_sources(records).checked().withColumn("folder", F.xxhash64("ingested_at"))
         sources = store(sources, partition_by="folder")
         for moment in sorted(pending):
             stamp = timestamp_literal(moment)
             delivery = sources.where((F.col("folder") == F.xxhash64(stamp)) & (F.col("ingested_at") == stamp))
-            lake.merge_source(accepted(delivery), [_rejects(delivery)], _LABEL_PREFIX + load_label(moment))
+            rejects = rejected(delivery).select("ingested_at", *QUARANTINE_COLUMNS)
+            lake.merge_source(accepted(delivery), [rejects], _LABEL_PREFIX + load_label(moment))
     return report_frame(lake.spark, _finished_loads(lake), _LOAD_LOG)
 
 
-def _rejects(sources: DataFrame) -> DataFrame:
-    return rejected(sources).select("ingested_at", *QUARANTINE_COLUMNS)
-
-
 def _finished_loads(lake: Lake) -> list[tuple]:
     """The load log. It is part of silver's commits, so the two cannot disagree after a crash."""
     log = []

@@ -1,30 +1,17 @@
 """From nested provider records to the two staged tables, and what gets lost on the way."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.functions.text import upper_trimmed
-from caregrid.operators.joins import stack
-from caregrid.operators.quality import REASONS, accepted, check, rejected
+from caregrid.operators.quality import REASONS, Sifted, accepted, check, rejected
 from caregrid.operators.ranking import first_per_key
 from caregrid.plans.registry.records import PRACTICE_ADDRESSES
 from caregrid.schemas import STAGED_ADDRESS, STAGED_TAXONOMY, Layout
 
 
-class Staged(NamedTuple):
-    """A staged table's ``rows``, one per key, and all ``rejects`` with their reasons."""
-
-    rows: DataFrame
-    rejects: DataFrame
-
-    def checked(self) -> DataFrame:
-        """Both in one frame, ready to be published."""
-        return stack(self.rows, self.rejects)
-
-
 def taxonomy_rows(records: DataFrame, *kept: str) -> DataFrame:
     """One row per element of ``taxonomies``, unchanged, with its ``list_position``."""
     names = ["number", "first_name", "last_name"]
@@ -55,12 +42,12 @@ def address_rows(records: DataFrame, *kept: str) -> DataFrame:
     return elements.select(*kept, "list_position", "number", *fields)
 
 
-def staged_taxonomies(records: DataFrame, arrival: Sequence[str] = (), per: Sequence[str] = ()) -> Staged:
+def staged_taxonomies(records: DataFrame, arrival: Sequence[str] = (), per: Sequence[str] = ()) -> Sifted:
     """The specialty table; see :func:`staged_addresses`."""
     return _staged(taxonomy_rows(records, *arrival, *per), STAGED_TAXONOMY, arrival, per)
 
 
-def staged_addresses(records: DataFrame, arrival: Sequence[str] = (), per: Sequence[str] = ()) -> Staged:
+def staged_addresses(records: DataFrame, arrival: Sequence[str] = (), per: Sequence[str] = ()) -> Sifted:
     """The address table: one row per number, street line, postal code and purpose.
 
     The row that comes first by the records' ``arrival`` columns survives; without any, the smallest does.
@@ -69,12 +56,12 @@ def staged_addresses(records: DataFrame, arrival: Sequence[str] = (), per: Seque
     return _staged(address_rows(records, *arrival, *per), STAGED_ADDRESS, arrival, per)
 
 
-def _staged(rows: DataFrame, layout: Layout, arrival: Sequence[str], per: Sequence[str]) -> Staged:
+def _staged(rows: DataFrame, layout: Layout, arrival: Sequence[str], per: Sequence[str]) -> Sifted:
     checked = check(rows, layout)
     by_value = [F.asc_nulls_last(name) for name in layout.columns if name not in layout.key]
     order = [*arrival, "list_position"] if arrival else by_value
     survivors = first_per_key(accepted(checked), [*layout.key, *per], order)
-    return Staged(survivors.select(*layout.columns, *per), rejected(checked).select(*layout.columns, *per, REASONS))
+    return Sifted(survivors.select(*layout.columns, *per), rejected(checked).select(*layout.columns, *per, REASONS))
 
 
 def silent_losses(records: DataFrame) -> DataFrame:

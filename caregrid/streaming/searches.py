@@ -22,8 +22,14 @@ LATE_AFTER = "1 hour"
 
 
 def once_per_search(log: DataFrame) -> DataFrame:
-    """Drop repeated deliveries. They may come at any time, so the state keeps each id without a watermark."""
-    return log.dropDuplicates(["search_id"])
+    """Each search in the batch that first brings it. The stream must run in update mode.
+
+    Repeats may come at any time, so the state keeps every search without a watermark. Unlike
+    ``dropDuplicates``, an aggregate combines the copies of a search before it shuffles them. In a stream
+    ``current_timestamp()`` is the batch's saved time, so it tells batches apart, also when one is replayed.
+    """
+    copies = log.withColumn("batch", F.current_timestamp()).groupBy(log.columns)
+    return copies.agg(F.expr("min(batch) = max(batch) AS is_new")).where("is_new").drop("is_new")
 
 
 class HourlyTraffic(StreamJob):
@@ -41,21 +47,24 @@ class HourlyTraffic(StreamJob):
             "search_id",
             "requested_at",
             f"received_at > requested_at + INTERVAL {LATE_AFTER} AS late",
-            "lat IS NOT NULL AND lon IS NOT NULL AS with_position",
-            "term != '' AS with_text",
-            "status != 'ok' AS rejected",
-        )
-        kinds = ("with_position", "with_text", "rejected")
-        hours = once_per_search(flags).groupBy(F.window("requested_at", "1 hour"))
-        counts = hours.agg(
-            F.expr("count_if(NOT late) AS searches"),
-            *(F.expr(f"count_if({kind} AND NOT late) AS {kind}") for kind in kinds),
-            F.expr("count_if(late) AS late_searches"),
+            "lat IS NOT NULL AND lon IS NOT NULL AS located",
+            "term != '' AS worded",
+            "status != 'ok' AS invalid",
         )
-        return counts.selectExpr("window.start AS hour_start", "searches", *kinds, "late_searches")
+        return once_per_search(flags)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.hours.upsert(batch, label)
+        counted = {
+            "searches": "NOT late",
+            "with_position": "located AND NOT late",
+            "with_text": "worded AND NOT late",
+            "rejected": "invalid AND NOT late",
+            "late_searches": "late",
+        }
+        hours = batch.groupBy(F.window("requested_at", "1 hour")["start"].alias("hour_start"))
+        news = hours.agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in counted.items()))
+        totals = self.hours.with_current(news).groupBy("hour_start")
+        self.hours.upsert(totals.agg(*(F.sum(name).alias(name) for name in counted)), label)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -69,6 +78,7 @@ class SearchSessions(StreamJob):
     """
 
     input_table = "search_log"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -109,6 +119,7 @@ class NearestAnswers(StreamJob):
     """Answers each located search once with the nearest of some fixed ``locations``, indexed at the start."""
 
     input_table = "search_log"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str, locations: DataFrame, miles: float = SEARCH_RADIUS_MILES):
         super().__init__(spark, root)

@@ -3,10 +3,12 @@
 import json
 import shlex
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
-from caregrid.cli import main
+from caregrid.catalog import QUERIES
+from caregrid.cli import COMMANDS, main
 from caregrid.sources.jdbc import embedded_database
 from caregrid.sources.tables import open_table
 from caregrid.sources.versioned import VersionedTable
@@ -53,6 +55,13 @@ def test_from_a_json_file_to_a_search_answer(spark, run, tmp_path):
     assert (response.request_id, json.loads(response.body)) == (7, {"items": [item], "total": 1})
 
 
+def test_the_documentation_names_every_query_and_command():
+    root = Path(__file__).parents[1]
+    readme, queries = ((root / name).read_text() for name in ("README.md", "docs/queries.md"))
+    assert [name for name in QUERIES if f"`{name}`" not in queries] == []
+    assert [command for command in COMMANDS if f"`{command.__name__.replace('_', '-')}" not in readme] == []
+
+
 def test_a_refused_strict_load_ends_with_its_findings(run, odd_folder, tmp_path):
     inputs = f"--taxonomy {odd_folder}/stg_taxonomy.parquet --address {odd_folder}/stg_address.parquet"
     with pytest.raises(SystemExit, match="too_long:state"):

@@ -8,9 +8,13 @@ from decimal import Decimal
 import pytest
 
 from caregrid.operators.joins import stack
+from caregrid.plans.feeds.harmonise import harmonise
 from caregrid.plans.feeds.reviews import with_reviews
 from caregrid.plans.search.answers import BulkSearch, page_around
-from tests.support import assert_rows, frame, table, tuples
+from caregrid.plans.search.screen import first_screen
+from caregrid.plans.search.sql import CLIENT_RANKING
+from caregrid.sources.tables import read_tables
+from tests.support import assert_matches_sql, assert_rows, frame, table, tuples
 
 PROVIDERS = [
     ("1", "Zoe", "alder", "MA", 42.0),
@@ -79,3 +83,10 @@ def test_reviews_count_for_the_site_and_for_the_provider_they_name(spark, silver
         with_reviews(silver, reviews).where("npi <= '2'").drop("address_key"),
         [("1", 2, 4.5, datetime(2025, 1, 2), 3, 4.0), ("2", 0, None, None, 3, 4.0)],
     )
+
+
+def test_narrowing_the_searches_of_a_large_feed_changes_no_screen(large_spark, odd_folder, monkeypatch):
+    monkeypatch.setattr("caregrid.plans.search.screen.PILOT_SHARE", 0.5)
+    requests, feed = read_tables(large_spark, odd_folder, "search_requests", "provider_feed")
+    screens = first_screen(requests, harmonise(feed, "entry_id"), shown=10)
+    assert_matches_sql(screens, odd_folder, f"FROM ({CLIENT_RANKING}) WHERE rank <= 10")

@@ -5,7 +5,8 @@ from itertools import combinations, product
 
 import pytest
 
-from caregrid.operators.similarity import block_pairs, similar_texts, within_two_edits
+from caregrid.operators.edits import close_in_block, within_two_edits
+from caregrid.operators.similarity import block_pairs, similar_texts
 from caregrid.operators.text_match import containing
 from tests.support import assert_rows, frame, tuples
 
@@ -50,6 +51,18 @@ def test_all_words_within_two_edits_are_found_whatever_their_length(spark):
     assert_rows(pairs.select("term", "word", "edits"), expected)
 
 
+@pytest.mark.parametrize("max_edits", [1, 4])
+def test_close_texts_are_found_in_small_and_in_crowded_blocks(spark, max_edits):
+    draw = random.Random(3)
+    originals = [random_text(draw, length, "abcdefghé😀") for length in (0, 3, 8, 12, 17, 22, 35) for _ in range(3)]
+    variants = product(originals, ("", "|MA"), (0, 1, 4))
+    texts = sorted({mistyped(draw, text + ending, edits) for text, ending, edits in variants})
+    blocks = {"crowded": texts, "small": texts[:9], "single": texts[:1]}
+    members = frame(spark, "block string, text string", [(block, text) for block in blocks for text in blocks[block]])
+    pairs = [(block, a, b, edit_distance(a, b)) for block in blocks for a, b in combinations(blocks[block], 2)]
+    assert_rows(close_in_block(members, max_edits, crowded=10), [pair for pair in pairs if pair[3] <= max_edits])
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_similar_texts_are_scored_on_their_whole_length(spark, threshold):
     draw = random.Random(2)
