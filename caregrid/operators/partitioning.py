@@ -27,9 +27,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the cluster could scan the rows' input in one wave of short tasks."""
-    return input_bytes(rows) < _cores(rows) * SPREAD_BYTES_PER_CORE
+def is_small(rows: DataFrame, growth: int = 1) -> bool:
+    """Whether the cluster could handle ``growth`` times the rows' input in one wave of short tasks."""
+    return input_bytes(rows) * growth < _cores(rows) * SPREAD_BYTES_PER_CORE
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -1,9 +1,19 @@
-"""Support for the few helpers that run as Python inside tasks."""
+"""Getting work to the executors: independent jobs at once, and Python helpers with their code."""
 
 import sys
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def side_by_side[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at the same time, so that one's last tasks do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
 
 
 def shipped[Function: Callable](function: Function) -> Function:

@@ -10,6 +10,7 @@ from caregrid.operators.nearest import PointIndex
 from caregrid.operators.partitioning import spread
 from caregrid.operators.radius import within_radius
 from caregrid.operators.ranking import number_rows
+from caregrid.operators.tasks import side_by_side
 from caregrid.plans.geography.postal import area_centres
 from caregrid.plans.search.log import distinct_searches
 from caregrid.plans.search.requests import CENTRE
@@ -26,11 +27,13 @@ def specialist_locations(silver: DataFrame, specialists: DataFrame) -> DataFrame
 def nearest_care(areas: DataFrame, locations: DataFrame, radii: tuple[int, ...] = (10, 50)) -> DataFrame:
     """Each area's nearest location at any distance, and the distinct providers within each of the ``radii``."""
     centres, locations = area_centres(areas), store(locations)
-    nearest = PointIndex.build(locations, ["npi", "address_key"]).nearest(centres)
-    counts = [f"coalesce(within_{miles}, 0) AS within_{miles}" for miles in radii]
-    return nearest.join(_providers_within(centres, locations, radii), "zip5", "left").selectExpr(
-        "zip5", "npi", "address_key", "distance_miles", *counts
+    nearest, within = side_by_side(
+        areas.sparkSession,
+        lambda: PointIndex.build(locations, ["npi", "address_key"]).nearest(centres),
+        lambda: _providers_within(centres, locations, radii),
     )
+    counts = [f"coalesce(within_{miles}, 0) AS within_{miles}" for miles in radii]
+    return nearest.join(within, "zip5", "left").selectExpr("zip5", "npi", "address_key", "distance_miles", *counts)
 
 
 def _providers_within(centres: DataFrame, locations: DataFrame, radii: tuple[int, ...]) -> DataFrame:
@@ -84,13 +87,17 @@ def unmet_demand(
     """
     bounded = log.where(has_position()).where("radius > 0 AND radius < double('inf')")
     searches = distinct_searches(bounded, "lat", "lon", "radius").withColumnsRenamed(CENTRE)
-    searches = store(searches.groupBy("centre_lat", "centre_lon", "radius").count())
     position = list(CENTRE.values())
-    homes = PointIndex.build(areas, ["zip5"]).neighbours(searches).where(F.col("distance_miles") <= miles)
-    care = PointIndex.build(locations, ["npi"]).neighbours(searches)
-    placed = skew_join(searches, homes.select(*position, "zip5"), position, "left")
+    counted, area_index, care_index = side_by_side(
+        log.sparkSession,
+        lambda: store(searches.groupBy(*position, "radius").count()),
+        lambda: PointIndex.build(areas, ["zip5"]),
+        lambda: PointIndex.build(locations, ["npi"]),
+    )
+    homes = area_index.neighbours(counted).where(F.col("distance_miles") <= miles)
+    placed = skew_join(counted, homes.select(*position, "zip5"), position, "left")
     return (
-        skew_join(placed, care, position, "left", sample_from=searches)
+        skew_join(placed, care_index.neighbours(counted), position, "left", sample_from=counted)
         .groupBy("zip5")
         .agg(F.expr("sum(count) AS searches"), F.expr("sum(if(distance_miles <= radius, 0, count)) AS unmet_searches"))
         .withColumn("unmet_share", F.expr("unmet_searches / searches"))

@@ -17,6 +17,8 @@ ENTRIES_SHOWN = 100
 
 # The share of a large feed that is searched first, only to learn how far each search has to look.
 PILOT_SHARE = 0.01
+# A rough figure, used only to judge whether that first search pays.
+_MATCHES_PER_ENTRY = 10
 
 
 def first_screen(requests: DataFrame, entries: DataFrame, shown: int = ENTRIES_SHOWN) -> DataFrame:
@@ -56,7 +58,7 @@ def _nearest(entries: DataFrame, searches: DataFrame, count: int) -> DataFrame:
     def among(rows: DataFrame, asked: DataFrame) -> DataFrame:
         return top_per_key(matches(rows, asked), ["request_id"], ["distance_miles", "entry_id"], count)
 
-    if is_small(entries):
+    if is_small(entries, growth=_MATCHES_PER_ENTRY):
         return among(entries, searches)
     pilot = among(entries.sample(PILOT_SHARE, seed=0), searches)
     reach = pilot.where(f"rank = {count}").selectExpr("request_id", "distance_miles AS reach")

@@ -21,6 +21,9 @@ from caregrid.sources.json_files import JSON_OPTIONS
 from caregrid.sources.report import report_frame
 from caregrid.sources.scratch import observed
 
+# Every so many appends are rewritten as one folder, so that a long-running stream's table stays quick to open.
+APPENDS_PER_FOLDER = 100
+
 
 class NothingPublished(FileNotFoundError):
     """A table was read before anything of the kind asked for was written to it."""
@@ -93,8 +96,14 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, label: str) -> Version:
         """Add rows, unless a write with this label is already committed."""
+        if done := self.latest(label):
+            return done
         previous = self.latest()
-        return self.latest(label) or self._write(rows, previous, previous.folders if previous else [], label, {})
+        kept = previous.folders if previous else []
+        if previous and (previous.number + 1) % APPENDS_PER_FOLDER == 0:
+            kept, recent = kept[: 1 - APPENDS_PER_FOLDER], kept[1 - APPENDS_PER_FOLDER :]
+            rows = rows.unionByName(self._scan(recent, previous))
+        return self._write(rows, previous, kept, label, {})
 
     def start_from(self, path: str) -> Version:
         """Let a new table begin as a copy of existing files, which are shared and never changed."""

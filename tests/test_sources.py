@@ -8,16 +8,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from caregrid.defaults import LOAD_TIME
 from caregrid.operators.quality import check
-from caregrid.schemas import INPUT_TABLES, Field, Layout
+from caregrid.operators.tasks import side_by_side
+from caregrid.plans.silver.publish import copy_to_database, read_from_database
+from caregrid.schemas import INPUT_TABLES, SILVER, Field, Layout
 from caregrid.sources.folder import Folder
 from caregrid.sources.jdbc import Database, embedded_database
 from caregrid.sources.json_files import read_json_arrays, write_json_arrays
 from caregrid.sources.messages import decode_messages
-from caregrid.sources.scratch import scratch_scope, shared_root, store
+from caregrid.sources.scratch import scratch_path, scratch_scope, shared_root, store
 from caregrid.sources.tables import read_table
 from caregrid.sources.versioned import UpsertTable, VersionedTable
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, frame, table, tuples
 
 CODES = Layout("codes", (Field("code", width=2, required=True), Field("note", width=3)))
 
@@ -51,6 +54,32 @@ def test_a_repeated_append_changes_nothing(spark, tmp_path):
     assert_rows(numbers.read(), zip([0, 0, 1, 1]))
 
 
+def test_many_appends_are_gathered_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("caregrid.sources.versioned.APPENDS_PER_FOLDER", 3)
+    numbers = VersionedTable(spark, str(tmp_path))
+    folders = [len(numbers.append(spark.range(number, number + 1), str(number)).folders) for number in range(7)]
+    assert folders == [1, 2, 1, 2, 3, 2, 3]
+    assert_rows(numbers.read(), zip(range(7)))
+
+
+def test_steps_run_side_by_side_keep_the_job_group_and_the_scratch_scope(spark):
+    def surroundings() -> tuple:
+        return spark.sparkContext.getLocalProperty("spark.jobGroup.id"), Path(scratch_path(spark, "rows")).parent
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "nightly")
+    with scratch_scope(spark):
+        assert side_by_side(spark, surroundings, surroundings) == [surroundings()] * 2
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_the_database_copy_takes_text_of_any_length(spark):
+    texts = {field.name: "é" * 50_000 for field in SILVER.fields if field.type == "string"}
+    silver = table(spark, "silver_provider", [texts | {"state": "MA", "ingested_at": LOAD_TIME}])
+    with embedded_database(spark) as database:
+        copy_to_database(database, silver)
+        assert_rows(read_from_database(database), tuples(silver))
+
+
 def test_upserts_replace_whole_keys_also_after_the_table_was_rewritten(spark, tmp_path):
     values = UpsertTable(spark, str(tmp_path), ["key"], max_folders=2)
     writes = [[(1, "a"), (1, "b"), (2, "a"), (None, "a")], [(1, "c")], [(3, "a"), (3, "b")], [(None, "d")]]
