@@ -18,6 +18,7 @@ from caregrid.plans.search.answers import BulkSearch, page_around
 from caregrid.plans.silver import deliveries
 from caregrid.plans.silver.lake import Lake, strict_candidates
 from caregrid.plans.silver.publish import Warehouse, copy_to_database, read_from_database
+from caregrid.plans.silver.reports import constraint_counts
 from caregrid.plans.staging import jobs
 from caregrid.schemas import INPUT_TABLES, SILVER
 from caregrid.sources.jdbc import Database
@@ -30,7 +31,7 @@ from caregrid.streaming.jobs import STREAM_JOBS
 
 
 class LoadRefused(Exception):
-    """A strict load found faults and changed nothing."""
+    """A load found faults that it may not work around, and changed nothing."""
 
 
 def extract(spark: SparkSession, pages: str, output: str, code: str = NEUROLOGY_CODE) -> DataFrame:
@@ -189,7 +190,12 @@ def _staged_tables(spark: SparkSession, taxonomy: str, address: str) -> tuple[Da
 def _open_lake(spark: SparkSession, root: str, start_from: str | None) -> Lake:
     lake = Lake(spark, root)
     if start_from and not lake.silver.latest():
-        lake.silver.publish(open_table(spark, start_from, "silver_provider"), "start")
+        directory = open_table(spark, start_from, "silver_provider")
+        # A merge relies on unique keys and on the required columns; the other rules do not affect it.
+        fatal = constraint_counts(directory).where("row_count > 0 AND rule RLIKE '^(repeated|missing):'")
+        if findings := dict(fatal.collect()):
+            raise LoadRefused(f"the directory to start from breaks its rules: {findings}")
+        lake.silver.publish(directory, "start")
     return lake
 
 

@@ -10,6 +10,7 @@ DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9
 
 
 def is_decimal_text(text: Column) -> Column:
+    """Whether the text is a plain decimal number, with an optional sign, exponent and padding by spaces."""
     return text.rlike(DECIMAL_NUMBER)
 
 
@@ -35,7 +36,7 @@ def parse_degrees(text: Column, bound: int) -> Column:
 
 
 def computed_once(value: Column) -> Column:
-    """The value, behind a one-row generator that keeps Catalyst from copying it into later conditions."""
+    """The value, behind a one-row generator that keeps Spark from computing it again wherever it is used."""
     return F.explode(F.array(value))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregrid.functions.parsing import computed_once
 from caregrid.operators.joins import skew_join
 
 # In bytes, since a run of bytes can be cut out without walking the text from its start.
@@ -21,7 +22,7 @@ def containing(texts: DataFrame, terms: DataFrame) -> DataFrame:
         "_anchor", F.expr(f"xxhash64({longest_fitting}, substr(binary(term), 1, {longest_fitting}))")
     )
     runs = (
-        texts.withColumn("_bytes", F.col("search_text").cast("binary"))
+        texts.withColumn("_bytes", computed_once(F.col("search_text").cast("binary")))
         .withColumn("_length", F.expr(f"explode({_ANCHOR_LENGTHS})"))
         .withColumn("_last", F.expr("if(_length = 0, 0, greatest(length(_bytes) - _length, 0))"))
         .withColumn("_offset", F.expr("explode(sequence(0, _last))"))

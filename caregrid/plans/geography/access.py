@@ -65,7 +65,7 @@ def access_index(areas: DataFrame, locations: DataFrame, miles: float = SEARCH_R
     A provider's time is divided among its locations, and a location's among everyone in its reach.
     Locations at one position are summed first, and the pairs with areas are summed where they arise.
     """
-    centres = area_centres(areas)
+    centres, locations = area_centres(areas), store(locations.select("npi", "lat", "lon"))
     shares = locations.groupBy("npi").agg(F.expr("1D / count(*) AS share"))
     supplies = skew_join(locations, shares, "npi").groupBy("lat", "lon").agg(F.expr("sum(share) AS supply"))
     ratios = (

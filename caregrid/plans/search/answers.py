@@ -96,6 +96,7 @@ def page_around(
         .withColumn("distance_miles", haversine_miles())
         .where(has_position("centre_lat", "centre_lon") & is_within_radius())
         .select("npi", "address_key", "distance_miles", distance_ring().alias("ring"))
+        # A plain constant would be folded into the pager's joins and leave them without a key.
         .withColumn("search", computed_once(F.lit(1)))
     )
     wanted = report_frame(silver.sparkSession, [(1, offset, limit)], "search int, page_offset long, page_limit int")

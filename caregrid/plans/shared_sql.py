@@ -6,28 +6,33 @@ DECIMAL_NUMBER = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 
 
 def strip(text: str) -> str:
+    """Without Unicode white space at either end."""
     space = r"[\t-\r\x{85}\p{Z}]+"
     return f"regexp_replace({text}, '^{space}|{space}$', '', 'g')"
 
 
 def term(text: str) -> str:
+    """What a typed text is searched as."""
     return "lower(" + strip(f"coalesce({text}, '')") + ")"
 
 
 def clean(text: str) -> str:
+    """The standard form of a street line or city."""
     return f"upper(trim(replace(regexp_replace({text}, '[.,]', '', 'g'), '#', ' '), ' '))"
 
 
 def tidy(text: str) -> str:
+    """Trimmed of spaces and in upper case."""
     return f"upper(trim({text}, ' '))"
 
 
 def zip5(text: str) -> str:
+    """The postal area of a postal code."""
     return f"left(trim({text}, ' '), 5)"
 
 
 def located(row: str) -> str:
-    """Parquet statistics leave out NaN, so DuckDB would let it pass a range test alone."""
+    """Whether a row has a position. Parquet statistics leave out NaN, which could then pass a range test alone."""
     in_range = f"{row}.lat BETWEEN -90 AND 90 AND {row}.lon BETWEEN -180 AND 180"
     return f"coalesce(isfinite({row}.lat::DOUBLE) AND isfinite({row}.lon::DOUBLE) AND {in_range}, false)"
 
@@ -40,6 +45,7 @@ def miles(a: str, b: str) -> str:
 
 
 def in_reach(distance: str, radius: str = "radius") -> str:
+    """Whether a distance is known and within a radius, where null has no limit and NaN admits nothing."""
     return f"({distance} IS NOT NULL AND ({radius} IS NULL OR (NOT isnan({radius}) AND {distance} <= {radius})))"
 
 

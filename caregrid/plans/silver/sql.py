@@ -140,8 +140,6 @@ WAREHOUSE_PUBLISH = """
            min(npi) AS min_npi, max(npi) AS max_npi, max(coalesce(updated_at, ingested_at)) AS last_change
     FROM silver_provider GROUP BY state"""
 
-SERVED_DIRECTORY = "FROM silver_provider WHERE state IN ('MA', 'RI')"
-
 _SILVER_WIDTHS = dict(
     npi=10, first_name=64, last_name=64, addr1=128, addr2=128, city=64, state=2, zip5=5, address_key=256, source_hash=64
 )

@@ -2,8 +2,8 @@
 
 from caregrid.plans.shared_sql import NEUROLOGY, tidy
 
-_TAXONOMY_WIDTHS = {"number": 20, "first_name": 200, "last_name": 200, "taxonomy_code": 20, "specialty": 255}
-_ADDRESS_WIDTHS = {
+TAXONOMY_WIDTHS = {"number": 20, "first_name": 200, "last_name": 200, "taxonomy_code": 20, "specialty": 255}
+ADDRESS_WIDTHS = {
     "number": 20,
     "address_1": 255,
     "address_2": 255,
@@ -24,6 +24,7 @@ BRONZE_WIDTHS = {
 
 
 def fits(widths: dict[str, int]) -> str:
+    """Whether no column is longer than its width."""
     return "(" + " AND ".join(f"coalesce(length({name}), 0) <= {width}" for name, width in widths.items()) + ")"
 
 
@@ -41,36 +42,26 @@ def staged(records: str, arrival: str | None = None) -> str:
                {tidy("a.address_purpose")} AS address_purpose
         FROM {records}, unnest(addresses) WITH ORDINALITY AS element(a, place)),
     taxonomy AS (
-        SELECT * EXCLUDE (arrival) FROM flat_taxonomy WHERE number IS NOT NULL AND {fits(_TAXONOMY_WIDTHS)}
+        SELECT * EXCLUDE (arrival) FROM flat_taxonomy WHERE number IS NOT NULL AND {fits(TAXONOMY_WIDTHS)}
         QUALIFY row_number() OVER (PARTITION BY load, number, taxonomy_code, is_primary
                                    ORDER BY {"arrival" if arrival else "first_name, last_name, specialty"}) = 1),
     address AS (
-        SELECT * EXCLUDE (arrival) FROM flat_address WHERE number IS NOT NULL AND {fits(_ADDRESS_WIDTHS)}
+        SELECT * EXCLUDE (arrival) FROM flat_address WHERE number IS NOT NULL AND {fits(ADDRESS_WIDTHS)}
         QUALIFY row_number() OVER (PARTITION BY load, number, address_1, postal_code, address_purpose
                                    ORDER BY {"arrival" if arrival else "address_2, city, state"}) = 1)"""
 
 
-_ALL_STAGED = staged("(SELECT *, 1 AS load FROM registry_records)")
+ALL_STAGED = staged("(SELECT *, 1 AS load FROM registry_records)")
 
-STAGE_TAXONOMY = f"WITH {_ALL_STAGED} SELECT * EXCLUDE (load) FROM taxonomy"
+STAGE_TAXONOMY = f"WITH {ALL_STAGED} SELECT * EXCLUDE (load) FROM taxonomy"
 
-STAGE_ADDRESS = f"WITH {_ALL_STAGED} SELECT * EXCLUDE (load) FROM address"
-
-STAGING_ROW_COUNTS = f"WITH {_ALL_STAGED} " + " UNION ALL ".join(
-    f"""SELECT '{name}' AS table_name, (SELECT count(*) FROM registry_records) AS records_read,
-               (SELECT count(*) FROM flat_{name}) AS flattened_rows,
-               (SELECT count(*) FROM flat_{name} WHERE number IS NULL OR NOT {fits(widths)}) AS rejected_rows,
-               (SELECT count(number) FROM flat_{name} WHERE {fits(widths)}) - count(*) AS duplicate_rows,
-               count(*) AS staged_rows, count(DISTINCT number) AS providers
-        FROM {name}"""
-    for name, widths in (("taxonomy", _TAXONOMY_WIDTHS), ("address", _ADDRESS_WIDTHS))
-)
+STAGE_ADDRESS = f"WITH {ALL_STAGED} SELECT * EXCLUDE (load) FROM address"
 
 STAGE_DATABASE_LOAD = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
                count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count
         FROM {table} WHERE {fits(widths)}"""
-    for table, widths, *more in (("stg_taxonomy", _TAXONOMY_WIDTHS, "is_primary"), ("stg_address", _ADDRESS_WIDTHS))
+    for table, widths, *more in (("stg_taxonomy", TAXONOMY_WIDTHS, "is_primary"), ("stg_address", ADDRESS_WIDTHS))
     for column in (*widths, *more)
 )
 
@@ -82,7 +73,7 @@ STAGING_COLUMN_PROFILE = " UNION ALL ".join(
                count(DISTINCT {column}) AS distinct_count, max(length({column}))::INT AS max_length,
                {f"count(*) FILTER (length({column}) > {width})" if width else "NULL::BIGINT"} AS too_wide_count
         FROM {table}"""
-    for table, columns in (("stg_taxonomy", _TAXONOMY_WIDTHS), ("stg_address", _ADDRESS_WIDTHS))
+    for table, columns in (("stg_taxonomy", TAXONOMY_WIDTHS), ("stg_address", ADDRESS_WIDTHS))
     for column in columns
     for width in [{**BRONZE_WIDTHS, "number": 12}.get(column)]
 )
@@ -98,7 +89,7 @@ FLATTEN_LOSSES = f"""
     FROM registry_records WHERE reason IS NOT NULL"""
 
 STAGING_DEDUPE_CONFLICTS = f"""
-    WITH {_ALL_STAGED}
+    WITH {ALL_STAGED}
     SELECT number, address_1, postal_code, address_purpose, count(*) AS row_count,
            count(DISTINCT [address_2, city, state]) AS variants,
            count(DISTINCT [address_2]) > 1 AS differs_in_address_2, count(DISTINCT [city]) > 1 AS differs_in_city,

@@ -25,14 +25,17 @@ class Layout:
 
     @property
     def columns(self) -> list[str]:
+        """The column names in order."""
         return [field.name for field in self.fields]
 
     @property
     def widths(self) -> dict[str, int]:
+        """The width of each column that has one."""
         return {field.name: field.width for field in self.fields if field.width}
 
     @property
     def ddl(self) -> str:
+        """The schema as Spark reads it."""
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
 

@@ -15,6 +15,10 @@ class Folder:
         self._location = self._path_of(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute_path(self) -> str:
+        """The path with its file system, valid from any working directory."""
+        return self._files.makeQualified(self._location).toString()
+
     def create(self, temporary: bool = False) -> None:
         """Make the directory. A temporary one must be new, and goes away when the application ends."""
         if temporary and self._files.exists(self._location):

@@ -31,7 +31,10 @@ class NothingPublished(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Version:
-    """One commit. The ``label`` names the unit of work, so that a restarted job can tell it is done."""
+    """One commit. The ``label`` names the unit of work, so that a restarted job can tell it is done.
+
+    The table's own ``folders`` are given relative to its root, so that it can be moved or copied.
+    """
 
     number: int
     label: str
@@ -110,13 +113,14 @@ class VersionedTable:
         if existing := self.latest():
             return existing
         schema = self.spark.read.load(path, self.file_format, self.layout and self.layout.ddl).schema
-        return self._commit(Version(1, "start", [path], None, self.file_format, schema.jsonValue(), {}), None)
+        shared = [Folder(self.spark, path).absolute_path()]
+        return self._commit(Version(1, "start", shared, None, self.file_format, schema.jsonValue(), {}), None)
 
     def _write(
         self, rows: DataFrame, previous: Version | None, kept: list[str], label: str, metrics: Mapping[str, str]
     ) -> Version:
         number = previous.number + 1 if previous else 1
-        folder = f"{self.root}/data/{number:08d}-{uuid4().hex[:12]}"
+        folder = f"data/{number:08d}-{uuid4().hex[:12]}"
         schema, partition_by = rows.schema, self.partition_by
         data, quarantine, counts = folder, None, {"rows": "count(*)"}
         if REASONS in schema.names:
@@ -125,10 +129,10 @@ class VersionedTable:
             data, quarantine = f"{folder}/checked=accepted", f"{folder}/checked=rejected"
             counts = {"rows": f"count_if({REASONS} IS NULL)", "rejected": f"count({REASONS})"}
         rows, observation = observed(rows, {**counts, **metrics})
-        rows.write.save(folder, self.file_format, partitionBy=partition_by or None, **JSON_OPTIONS)
+        rows.write.save(f"{self.root}/{folder}", self.file_format, partitionBy=partition_by or None, **JSON_OPTIONS)
         if quarantine:
             for part in (data, quarantine):
-                Folder(self.spark, part).create()
+                Folder(self.spark, f"{self.root}/{part}").create()
         folders = [*kept, data]
         version = Version(number, label, folders, quarantine, self.file_format, schema.jsonValue(), observation.get)
         return self._commit(version, previous)
@@ -143,7 +147,8 @@ class VersionedTable:
         return Version(**json.loads(self._commits.read_text(name)))
 
     def _scan(self, folders: list[str], version: Version) -> DataFrame:
-        return self.spark.read.load(folders, version.file_format, StructType.fromJson(version.schema), **JSON_OPTIONS)
+        paths = [f"{self.root}/{folder}" if folder.startswith("data/") else folder for folder in folders]
+        return self.spark.read.load(paths, version.file_format, StructType.fromJson(version.schema), **JSON_OPTIONS)
 
 
 class UpsertTable:

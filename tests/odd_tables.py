@@ -17,7 +17,7 @@ ODD_NUMBERS = ["0012345678", "AB12", "ab12", "AB12 ", "", "1" * 11, "1" * 13, "1
 FIRST_NAMES = ["Ann", "Bo", "Éva"]
 ODD_FIRST_NAMES = [None, "", " ", "ann", "ANN ", "\tAnn", "😀" * 64, "N" * 65, "😀" * 200, "N" * 201]
 LAST_NAMES = ["Lindqvist", "Marsh", "Marsch", "O'Hara", "Øster"]
-ODD_LAST_NAMES = [None, "", "lindqvist", " Marsh ", "Featherstonehaugh-Cholmondeley", "L" * 65]
+ODD_LAST_NAMES = [None, "", "lindqvist", "\xa0Marsh ", "Featherstonehaugh-Cholmondeley", "L" * 65]
 STREETS = ["1 Elm St", "1 Elm St.", "1 Elm Street", "12 Oak Rd", "12 Oak Rd #4", "7 Fir Way", "9 Ash Ct", "PO Box 5"]
 ODD_STREETS = [None, "", " 1 Elm St ", "1  Elm St", "\t1 Elm St", "1 Elm\nSt", '3 "A"|B', "1 Élm 😀", ".,#", "S" * 129]
 SUITES = [None, None, "Suite 2"]
@@ -44,7 +44,7 @@ ODD_DEGREE_TEXTS = [
 ]
 TYPED = [None, "", "marsh", "alder", "elm", "a"]
 ODD_TYPED = [
-    *(" ", " MARSH\t", "marsh  1", "marsh 1", "lindquist", "marshh", "o'", ".*", "%", "😀", "é", "ma 0"),
+    *(" ", "\xa0MARSH\t", "marsh  1", "marsh 1", "lindquist", "marshh", "o'", ".*", "%", "😀", "é", "ma 0"),
     *("featherstonhaugh-cholmondely", "x" * 300),
 ]
 

@@ -32,6 +32,7 @@ def local_session(checkpoint_folder: Path) -> SparkSession:
             "spark.sql.shuffle.partitions": "3",
             "spark.default.parallelism": "3",
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.driver.memory": "6g",
             # The tests run very many tiny jobs, on which the JVM's optimising compiler only costs time.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

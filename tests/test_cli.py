@@ -12,7 +12,7 @@ from caregrid.cli import COMMANDS, main
 from caregrid.sources.jdbc import embedded_database
 from caregrid.sources.tables import open_table
 from caregrid.sources.versioned import VersionedTable
-from tests.support import assert_matches_sql, tuples, write_tables
+from tests.support import add_file, assert_matches_sql, tuples, write_tables
 
 RECORD = {
     "number": "9000000001",
@@ -68,6 +68,17 @@ def test_a_refused_strict_load_ends_with_its_findings(run, odd_folder, tmp_path)
         run(f"merge {inputs} --lake {tmp_path} --load-time 2025-07-01 --strict")
 
 
+def test_a_lake_starts_only_from_a_directory_with_unique_keys(run, odd_rows, tmp_path):
+    directory = odd_rows["silver_provider"]
+    tables = write_tables(tmp_path, {"silver_provider": directory})
+    load = f"load-pages --pages {tables}/registry_pages.parquet --start-from {tables}/silver_provider.parquet"
+    assert f"|silver|{len(directory)}|0|" in run(f"{load} --lake {tmp_path}/first --load-time 2025-07-01")
+
+    add_file(tmp_path, "silver_provider", directory[:1])
+    with pytest.raises(SystemExit, match="'repeated:key': 1"):
+        run(f"{load} --lake {tmp_path}/second --load-time 2025-07-01")
+
+
 def test_database_commands_take_their_connection_from_arguments(spark, run, odd_folder, tmp_path):
     # The password is made up for the test.
     (tmp_path / "password").write_text("made-up\n")

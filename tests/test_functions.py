@@ -27,7 +27,7 @@ def applied(spark, function, texts) -> list:
         (clean_text, {" 1 Elm St., #4 ": "1 ELM ST  4", "#\tx.": "\tX", "straße": "STRASSE", ".,#": "", None: None}),
         (zip5, {" 010035259": "01003", "1003": "1003", "\t01003": "\t0100", "": "", None: None}),
         (house_number, {"12B Oak": "12", "PO Box 5": "", "٤ Elm": ""}),
-        (search_term, {"\xa0 ÉVA\t　": "éva", "a  b": "a  b", "​x": "​x", None: ""}),
+        (search_term, {"\xa0 ÉVA\t\u3000": "éva", "a  b": "a  b", "\u200bx": "\u200bx", None: ""}),
         (parse_double, {" -1.5e1 ": -15.0, "5.": 5.0, "1d": None, "NaN": None, "1e400": None, "\t1": None, "": None}),
         (lambda text: character_grams(text, 2), {"abab": ["ab", "ba"], "😀\nx": ["😀\n", "\nx"], "a": []}),
         (

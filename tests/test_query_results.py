@@ -16,7 +16,6 @@ from tests.support import as_if_large, assert_matches_sql, data_folder, physical
 # A query's SQL stands in the module beside it, under the query's name in capitals unless listed here.
 SQL_NAMES = {
     "approx_top_search_terms": "TOP_SEARCH_TERMS",
-    "database_silver_read": "SERVED_DIRECTORY",
     "learned_address_purpose": "LABELLED_ADDRESSES",
     "search_response_export": "RESPONSE_SUMMARIES",
     "stream_first_seen": "FIRST_SEEN",

@@ -1,6 +1,7 @@
 """Versioned tables, scratch space, JSON files, messages and the database."""
 
 import json
+import shutil
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -47,6 +48,14 @@ def test_each_checked_row_lands_in_the_table_or_in_its_quarantine(spark, tmp_pat
     assert_rows(reopened.rejects(), [(None, "long", ["missing:code", "too_long:note"]), ("abc", "", ["too_long:code"])])
 
 
+def test_a_copied_table_reads_its_own_files(spark, tmp_path):
+    VersionedTable(spark, f"{tmp_path}/original").publish(spark.range(3))
+    shutil.copytree(tmp_path / "original", tmp_path / "duplicate")
+    rows = VersionedTable(spark, f"{tmp_path}/duplicate").read()
+    assert_rows(rows, zip(range(3)))
+    assert all("/duplicate/" in path for path in rows.inputFiles())
+
+
 def test_a_repeated_append_changes_nothing(spark, tmp_path):
     numbers = VersionedTable(spark, str(tmp_path))
     for label in ("batch-1", "batch-11", "batch-1"):
