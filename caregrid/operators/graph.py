@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.operators.joins import skew_join
+from caregrid.operators.partitioning import fits_broadcast
 from caregrid.sources.scratch import store, store_measured
 
 
@@ -45,7 +46,10 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     each other, and the smaller of those labels everything that led there.
     """
     arcs = edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
-    pointers = store(arcs.groupBy("node").agg(F.expr(f"min(struct(xxhash64(other, {seed}), other)).other AS label")))
+    pointers = arcs.groupBy("node").agg(F.expr(f"min(struct(xxhash64(other, {seed}), other)).other AS label"))
+    if not fits_broadcast(pointers):
+        # Looking for hot keys would otherwise compute them again for each join below.
+        pointers = store(pointers)
     second = _relabel(pointers, "label", pointers).selectExpr("*", "label AS next")
     third = _relabel(second, "next", pointers)
     return third.selectExpr("node", "least(label, next) AS label")

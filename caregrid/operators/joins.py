@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.operators.partitioning import fits_broadcast, input_bytes, shuffle_partitions
+from caregrid.operators.partitioning import fits_broadcast, input_bytes, probe_limit, shuffle_partitions
 
 # Hot keys are spotted in a sample, which decides only how rows are spread, never what is returned.
 # It takes the rows of about this many input bytes, but no more and no less than these shares.
@@ -66,6 +66,13 @@ def skew_join(
     return rows.withColumn("_salt", F.expr(salt)).join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def probe_join(probes: DataFrame, lookup: DataFrame, on: str, growth: int = 1) -> DataFrame:
+    """An inner :func:`skew_join` for rows that were multiplied only to look something up."""
+    if input_bytes(lookup) * growth <= probe_limit(lookup.sparkSession):
+        return probes.join(F.broadcast(lookup), on)
+    return skew_join(probes, lookup, on, growth=growth)
+
+
 def _pieces_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Into how many pieces to cut each key, by its hash, that is too large for one."""
     fraction = min(max(SAMPLE_BYTES / max(input_bytes(rows), 1), SMALLEST_SAMPLE), LARGEST_SAMPLE)

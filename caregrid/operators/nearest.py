@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from caregrid.functions.geo import has_position, haversine_miles, unit_vector, z_order
 from caregrid.operators.joins import skew_join
-from caregrid.operators.partitioning import broadcast_limit, spread
+from caregrid.operators.partitioning import probe_limit, spread
 from caregrid.operators.radius import CHORD_MARGIN
 from caregrid.operators.ranking import number_rows, top_per_key
 from caregrid.sources.scratch import store
@@ -82,7 +82,7 @@ class PointIndex:
         assured = f"{_length('witness_{0} - c{0}')} + witness_radius + {CHORD_MARGIN}"
         boxes = self.boxes.where(f"level = {level}")
         most_boxes = (self.positions >> level * _FAN_OUT_BITS) + 1
-        if most_boxes * _BYTES_PER_BOX <= broadcast_limit(boxes.sparkSession):
+        if most_boxes * _BYTES_PER_BOX <= probe_limit(boxes.sparkSession):
             boxes = F.broadcast(boxes)
         return (
             frontier.join(boxes, "parent")

@@ -5,6 +5,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 # Below this many input bytes per core, a scan may have too few splits to keep the cluster busy.
 SPREAD_BYTES_PER_CORE = 32 * 2**20
 
+# This much can be broadcast to any executor.
+TINY_BYTES = 4 * 2**20
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The total size of the tables that the rows are computed from; huge if Spark does not know it."""
@@ -13,10 +16,18 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing may be broadcast."""
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if automatic broadcasts are off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def probe_limit(spark: SparkSession) -> int:
+    """The broadcast limit for a table that each row looks up many times.
+
+    Shuffling those lookups is so costly that a tiny table is broadcast even where the session would not.
+    """
+    return max(broadcast_limit(spark), TINY_BYTES)
+
+
 def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
     """Whether rows that are at most ``growth`` times their inputs stay under the session's broadcast limit."""
     return input_bytes(rows) * growth <= broadcast_limit(rows.sparkSession)

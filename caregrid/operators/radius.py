@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.functions.geo import EARTH_RADIUS_MILES, has_position, haversine_miles, unit_vector
-from caregrid.operators.joins import skew_join
+from caregrid.operators.joins import probe_join
 from caregrid.sources.scratch import store_measured
 
 # Straight-line distances on the unit sphere are trusted up to this margin, about 6 mm on Earth.
@@ -51,7 +51,7 @@ def within_radius(points: DataFrame, centres: DataFrame, miles: float | None = N
     # The cheap chord decides all pairs but those on the circle's very edge.
     chord = "sqrt((_x - _cx) * (_x - _cx) + (_y - _cy) * (_y - _cy) + (_z - _cz) * (_z - _cz))"
     return (
-        skew_join(dots, circles, "_cube", growth=_MOST_CUBES)
+        probe_join(dots, circles, "_cube", growth=_MOST_CUBES)
         .withColumn("distance_miles", haversine_miles())
         .where(f"{chord} <= _reach AND ({chord} < _reach - {2 * CHORD_MARGIN} OR distance_miles <= _miles)")
         .select(*points.columns, *centres.columns, "distance_miles")

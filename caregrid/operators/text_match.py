@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.functions.parsing import computed_once
-from caregrid.operators.joins import skew_join
+from caregrid.operators.joins import probe_join
 
 # In bytes, since a run of bytes can be cut out without walking the text from its start.
 _ANCHOR_LENGTHS = "array(0, 1, 2, 4)"
@@ -30,5 +30,5 @@ def containing(texts: DataFrame, terms: DataFrame) -> DataFrame:
     )
     is_first_occurrence = """CASE WHEN substr(_bytes, _offset + 1, octet_length(term)) = binary(term)
                                   THEN octet_length(substring_index(search_text, term, 1)) = _offset END"""
-    hits = skew_join(runs, anchored, "_anchor").where(is_first_occurrence)
+    hits = probe_join(runs, anchored, "_anchor").where(is_first_occurrence)
     return hits.select(*texts.columns, *terms.columns).drop("search_text")

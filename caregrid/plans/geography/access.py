@@ -69,12 +69,12 @@ def access_index(areas: DataFrame, locations: DataFrame, miles: float = SEARCH_R
     shares = locations.groupBy("npi").agg(F.expr("1D / count(*) AS share"))
     supplies = skew_join(locations, shares, "npi").groupBy("lat", "lon").agg(F.expr("sum(share) AS supply"))
     ratios = (
-        within_radius(spread(supplies, "lat", "lon"), centres, miles)
+        within_radius(spread(supplies), centres, miles)
         .groupBy("lat", "lon", "supply")
         .agg(F.expr("coalesce(try_divide(supply, sum(population)), 0) AS ratio"))
     )
     sums = (F.expr("sum(supply) AS supply_in_reach"), F.expr("100000 * sum(ratio) AS access_index"))
-    reach = within_radius(ratios, centres, miles).groupBy("zip5").agg(*sums)
+    reach = within_radius(spread(ratios), centres, miles).groupBy("zip5").agg(*sums)
     return centres.select("zip5").join(reach, "zip5", "left").fillna(0.0)
 
 

@@ -46,20 +46,13 @@ def merge_deliveries(lake: Lake, records: DataFrame, label: str) -> None:
 
 def backfill(lake: Lake, records: DataFrame, until: datetime | None = None) -> DataFrame:
     """Publish silver after each delivery not yet loaded, oldest first, up to ``until``; return the load log."""
-    finished = [row[0] for row in _finished_loads(lake)]
-    if finished:
-        records = records.where(F.col("delivered_at") > timestamp_literal(max(finished)))
-    if until:
-        records = records.where(F.col("delivered_at") <= timestamp_literal(until))
-    # One value per commit to be made.
-    pending = [moment for (moment,) in records.select("delivered_at").distinct().collect()]
-    if None in pending:
-        raise ValueError("some records do not say when they were delivered")
+    pending = _pending_deliveries(lake, records, until)
     if pending:
+        records = records.where(F.col("delivered_at").between(*map(timestamp_literal, (pending[0], pending[-1]))))
         # With a folder per delivery, each merge opens only its own rows.
         sources = delivery_sources(records).checked().withColumn("folder", F.xxhash64("ingested_at"))
         sources = store(sources, partition_by="folder")
-        for moment in sorted(pending):
+        for moment in pending:
             stamp = timestamp_literal(moment)
             delivery = sources.where((F.col("folder") == F.xxhash64(stamp)) & (F.col("ingested_at") == stamp))
             rejects = rejected(delivery).select("ingested_at", *QUARANTINE_COLUMNS)
@@ -67,6 +60,18 @@ def backfill(lake: Lake, records: DataFrame, until: datetime | None = None) -> D
     return report_frame(lake.spark, _finished_loads(lake), _LOAD_LOG)
 
 
+def _pending_deliveries(lake: Lake, records: DataFrame, until: datetime | None) -> list[datetime]:
+    """The times of the deliveries still to load, in order. Those that cannot be put in order are an error."""
+    finished = {row[0] for row in _finished_loads(lake)}
+    # One value per commit, made or to be made.
+    pending = {moment for (moment,) in records.select("delivered_at").distinct().collect()} - finished
+    if None in pending:
+        raise ValueError("some records do not say when they were delivered")
+    if pending and finished and min(pending) < max(finished):
+        raise ValueError(f"the delivery of {min(pending)} is older than one already loaded; rebuild in a new lake")
+    return sorted(moment for moment in pending if until is None or moment <= until)
+
+
 def _finished_loads(lake: Lake) -> list[tuple]:
     """The load log. It is part of silver's commits, so the two cannot disagree after a crash."""
     log = []

@@ -43,3 +43,10 @@ def test_a_single_search_lets_the_scan_skip_other_latitudes(spark):
 @pytest.mark.parametrize("name", ["directory_order", "nearest_page", "location_history", "top_practice_sites"])
 def test_ordered_results_are_not_gathered_in_one_task(large_spark, name):
     assert "SinglePartition" not in plan_of(large_spark, name)
+
+
+def test_a_few_search_terms_are_broadcast_even_where_automatic_broadcasts_are_off(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "BroadcastHashJoin" in plan_of(session, "text_search_batch")
+    assert "BroadcastHashJoin" not in plan_of(session, "provider_listing")

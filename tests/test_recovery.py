@@ -17,12 +17,14 @@ SENSITIVE_QUERIES = ["distinct_states", "directory_order", "silver_merge", "prac
 
 @contextmanager
 def losing_shuffle_output(spark: SparkSession, seconds: float) -> Iterator[None]:
-    """Make Spark forget all finished map output at this interval."""
-    outputs, done = spark.sparkContext._jsc.sc().env().mapOutputTracker(), Event()
+    """Make Spark forget all finished map output at an interval that grows, so that a slow machine ends too."""
+    environment, done = spark.sparkContext._jsc.sc().env(), Event()
 
     def keep_losing() -> None:
-        while not done.wait(seconds):
-            outputs.removeOutputsOnExecutor("driver")
+        interval = seconds
+        while not done.wait(interval):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            interval *= 1.05
 
     with ThreadPoolExecutor(1) as pool:
         losing = pool.submit(keep_losing)
@@ -34,5 +36,5 @@ def losing_shuffle_output(spark: SparkSession, seconds: float) -> Iterator[None]
 
 
 def test_lost_shuffle_output_changes_no_result(large_spark):
-    with losing_shuffle_output(large_spark, seconds=1.5), ThreadPoolExecutor(len(SENSITIVE_QUERIES)) as pool:
+    with losing_shuffle_output(large_spark, seconds=1), ThreadPoolExecutor(len(SENSITIVE_QUERIES)) as pool:
         list(pool.map(partial(check_query, large_spark, data_folder("sf0.01")), SENSITIVE_QUERIES))
