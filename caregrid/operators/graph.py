@@ -1,18 +1,25 @@
 """Connected components. Every step is stored, so a lost executor repeats only one."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.operators.joins import skew_join
-from caregrid.operators.partitioning import fits_broadcast
+from caregrid.operators.joins import group_join, skew_join
+from caregrid.operators.tasks import shipped
 from caregrid.sources.scratch import store, store_measured
 
+# A task simplifies this many Arrow batches of edges at a time, by default a million edges.
+BATCHES_AT_ONCE = 100
+
 
 def star_edges(memberships: DataFrame) -> DataFrame:
     """Edges that connect every ``node`` of a ``hub`` through the smallest one, instead of pair by pair."""
-    anchors = memberships.groupBy("hub").agg(F.expr("min(node) AS b"), F.expr("max(node) AS last"))
-    shared = anchors.where("b < last").drop("last")
-    return skew_join(memberships, shared, "hub").selectExpr("node AS a", "b")
+    anchors = memberships.groupBy("hub").agg(*map(F.expr, ("min(node) AS b", "max(node) AS last", "count(*) AS rows")))
+    return group_join(memberships, anchors.where("b < last").drop("last"), "hub", "rows").selectExpr("node AS a", "b")
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -20,15 +27,15 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
     Each step merges every node with a neighbour, as in Borůvka's algorithm, and rewrites the edges
     between the merged groups. The graph shrinks geometrically, so even a long chain takes a logarithmic
-    number of steps, and a node with very many neighbours costs only a combinable minimum.
+    number of steps, and a node with very many neighbours costs only a combinable minimum. Before each
+    step, every task turns the edges that it holds into stars, which one step can merge whole.
     """
     merges = []
-    edges, remaining = store_measured(edges.where("a != b"))
+    edges, remaining = store_measured(_as_stars(edges))
     while remaining:
         merges.append(store(_merge_neighbours(edges, seed=len(merges))))
         relabelled = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1], sample_from=edges)
-        between = relabelled.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges, remaining = store_measured(between.distinct())
+        edges, remaining = store_measured(_as_stars(relabelled))
 
     labelled = rows.withColumn("component", F.col(node))
     if not merges:
@@ -39,6 +46,31 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return store(_relabel(labelled, "component", labels))
 
 
+@shipped
+def star_forest(a: pa.Array, b: pa.Array) -> list[pa.Array]:
+    """The ends of the fewest edges that connect the same nodes: each node is tied to one of its component."""
+    nodes = pa.concat_arrays([a, b]).dictionary_encode()
+    own = np.arange(len(nodes.dictionary))
+    root, ends = own.copy(), nodes.indices.to_numpy().reshape(2, len(a))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(above := root[root], root):
+            root = above
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return [nodes.dictionary.take(side[root != own]) for side in (own, root)]
+
+
+def _as_stars(edges: DataFrame) -> DataFrame:
+    def simplify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, BATCHES_AT_ONCE):
+            yield pa.record_batch(star_forest(*pa.concat_batches(some).columns), names=["a", "b"])
+
+    proper = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    # Rebalancing brings a node's edges together, but splits those of a node that has too many.
+    return proper.hint("rebalance", "a").mapInArrow(simplify, proper.schema)
+
+
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """A ``label`` for each ``node``: a nearby node, chosen so that neighbours tend to agree.
 
@@ -46,10 +78,7 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     each other, and the smaller of those labels everything that led there.
     """
     arcs = edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
-    pointers = arcs.groupBy("node").agg(F.expr(f"min(struct(xxhash64(other, {seed}), other)).other AS label"))
-    if not fits_broadcast(pointers):
-        # Looking for hot keys would otherwise compute them again for each join below.
-        pointers = store(pointers)
+    pointers = store(arcs.groupBy("node").agg(F.expr(f"min(struct(xxhash64(other, {seed}), other)).other AS label")))
     second = _relabel(pointers, "label", pointers).selectExpr("*", "label AS next")
     third = _relabel(second, "next", pointers)
     return third.selectExpr("node", "least(label, next) AS label")

@@ -4,21 +4,31 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.operators.partitioning import fits_broadcast, input_bytes, probe_limit, shuffle_partitions
+from caregrid.operators.partitioning import (
+    broadcast_limit,
+    fits_broadcast,
+    input_bytes,
+    once_per_plan,
+    probe_limit,
+    shuffle_partitions,
+)
+from caregrid.sources.scratch import store_measured
 
 # Hot keys are spotted in a sample, which decides only how rows are spread, never what is returned.
 # It takes the rows of about this many input bytes, but no more and no less than these shares.
 SAMPLE_BYTES = 2**30
 SMALLEST_SAMPLE, LARGEST_SAMPLE = 1e-5, 0.01
 
-# A hot key is cut into pieces of which this many fill an average task. Fewer rows are not worth cutting.
+# A key of more than two pieces is cut into pieces of which this many fill an average task. That bounds
+# the number of hot keys by half as many per task, so their list can always be broadcast.
 PIECES_PER_TASK = 8
+# A sample cannot tell smaller keys than this apart; exact counts can, down to pieces of this size.
 HOT_KEY_ROWS = 5_000
-# Any further key holds under a thousandth of the rows, which adaptive execution copes with.
-MOST_HOT_KEYS = 1_000
+SMALLEST_PIECE = 64
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -37,47 +47,81 @@ def skew_join(
     """An equi-join in which no task receives all rows of a hot key.
 
     A ``lookup`` that is provably small is broadcast. Otherwise each hot key of ``rows`` is salted in
-    proportion to its share, and only its ``lookup`` rows are copied to each salt.
+    proportion to its share, and only its ``lookup`` rows are copied to each salt. The hot keys of a table
+    are sampled once and then remembered.
 
     ``how`` is inner, left, left_semi or left_anti. ``growth`` bounds how much larger ``lookup`` is than
     the tables it is computed from. ``sample_from`` is a cheaper frame with the same hot keys as ``rows``.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the copies of unmatched lookup rows")
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _keys(on, how)
     if fits_broadcast(lookup, growth):
         return rows.join(F.broadcast(lookup), keys, how)
-    if growth > 1:
-        # Spark's own estimate ignores generated rows and could still choose a broadcast.
-        lookup = lookup.hint("merge")
-    hot = _pieces_of_hot_keys(rows if sample_from is None else sample_from, keys)
+    spark, lookup = rows.sparkSession, _shuffled(lookup, growth)
+    hashes = (rows if sample_from is None else sample_from).select(F.xxhash64(*keys).alias("key"))
+    fraction = min(max(SAMPLE_BYTES / max(input_bytes(hashes), 1), SMALLEST_SAMPLE), LARGEST_SAMPLE)
+    hot = _sampled_hot_keys(hashes, fraction, PIECES_PER_TASK * shuffle_partitions(spark))
     if not hot:
         return rows.join(lookup, keys, how)
+    pieces = spark.createDataFrame(pa.table({"_hot": list(hot), "_pieces": list(hot.values())}))
+    return _salted_join(rows, lookup, keys, how, pieces)
+
+
+def group_join(rows: DataFrame, groups: DataFrame, on: str | Sequence[str], size: str, how: str = "inner") -> DataFrame:
+    """A :func:`skew_join` of rows with aggregates over their own groups, which needs no sample.
 
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hashes = ", ".join(f"{value}L" for value in hot)
-    counts = ", ".join(f"{value}L, {count}L" for value, count in hot.items())
-    pieces = f"if({key_hash} IN ({hashes}), map({counts})[{key_hash}], 1L)"
-    # A retried task must salt alike. So nothing is random, and floating-point columns are left out, as
-    # sums of them depend on the order of the rows. The partition id parts identical rows.
-    steady = ", ".join(f"`{name}`" for name, kind in rows.dtypes if name in keys or "double" not in kind)
-    salt = f"pmod(shiftright(xxhash64({steady}), 1) + spark_partition_id(), {pieces})"
-    copied = lookup.withColumn("_salt", F.expr(f"explode(sequence(0L, {pieces} - 1))"))
-    return rows.withColumn("_salt", F.expr(salt)).join(copied, [*keys, "_salt"], how).drop("_salt")
+    ``groups`` has one row per key, and its column ``size`` tells how heavy that key is in ``rows``.
+    """
+    keys = _keys(on, how)
+    groups, (total, largest) = store_measured(groups, f"array(zeroifnull(sum({size})), zeroifnull(max({size})))")
+    if fits_broadcast(groups):
+        return rows.join(F.broadcast(groups), keys, how)
+    piece = max(total // (PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)), SMALLEST_PIECE)
+    if largest <= 2 * piece:
+        return rows.join(_shuffled(groups), keys, how)
+    hot = groups.where(F.col(size) > 2 * piece)
+    pieces = hot.select(F.xxhash64(*keys).alias("_hot"), F.ceil(F.col(size) / piece).alias("_pieces"))
+    return _salted_join(rows, _shuffled(groups), keys, how, pieces)
 
 
 def probe_join(probes: DataFrame, lookup: DataFrame, on: str, growth: int = 1) -> DataFrame:
     """An inner :func:`skew_join` for rows that were multiplied only to look something up."""
-    if input_bytes(lookup) * growth <= probe_limit(lookup.sparkSession):
+    if fits_broadcast(lookup, growth, probe_limit(lookup.sparkSession)):
         return probes.join(F.broadcast(lookup), on)
     return skew_join(probes, lookup, on, growth=growth)
 
 
-def _pieces_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Into how many pieces to cut each key, by its hash, that is too large for one."""
-    fraction = min(max(SAMPLE_BYTES / max(input_bytes(rows), 1), SMALLEST_SAMPLE), LARGEST_SAMPLE)
-    counts = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0).rollup("key").count()
+def _keys(on: str | Sequence[str], how: str) -> list[str]:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would return the copies of unmatched lookup rows")
+    return [on] if isinstance(on, str) else list(on)
+
+
+def _shuffled(lookup: DataFrame, growth: int = 1) -> DataFrame:
+    """Keep Spark from broadcasting by its own estimate where that ignores generated rows or compression."""
+    misjudged = growth > 1 or input_bytes(lookup) <= broadcast_limit(lookup.sparkSession)
+    return lookup.hint("merge") if misjudged else lookup
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, pieces: DataFrame) -> DataFrame:
+    """Join with each key whose hash is ``_hot`` cut into that many ``_pieces``."""
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.withColumn("_hot", F.xxhash64(*keys)).join(F.broadcast(pieces), "_hot", "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_hot", "_pieces")
+
+    # A retried task must salt alike. So nothing is random, and floating-point columns and arrays are left
+    # out, as sums and collected lists depend on the order of the rows. The partition id parts identical rows.
+    steady = [f"`{name}`" for name, kind in rows.dtypes if name in keys or not ("double" in kind or "array" in kind)]
+    one = f"pmod(shiftright(xxhash64({', '.join(steady)}), 1) + spark_partition_id(), coalesce(_pieces, 1L))"
+    every = "explode(sequence(0L, coalesce(_pieces, 1L) - 1))"
+    return salted(rows, one).join(salted(lookup, every), [*keys, "_salt"], how).drop("_salt")
+
+
+@once_per_plan
+def _sampled_hot_keys(hashes: DataFrame, fraction: float, all_pieces: int) -> dict[int, int]:
+    """Into how many pieces to cut each ``key`` that is too large for one."""
+    counts = hashes.sample(fraction, seed=0).rollup("key").count()
     frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * LARGEST_SAMPLE).orderBy(F.desc("count"))
-    sampled = dict(frequent.take(MOST_HOT_KEYS + 1))
-    piece = sampled.pop(None, 0) / (PIECES_PER_TASK * shuffle_partitions(rows.sparkSession))
+    sampled = dict(frequent.take(all_pieces // 2 + 1))
+    piece = sampled.pop(None, 0) / all_pieces
     return {key: math.ceil(count / piece) for key, count in sampled.items() if count > 2 * piece}

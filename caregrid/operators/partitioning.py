@@ -1,5 +1,9 @@
 """How large a frame's input is, and how its rows are dealt out to tasks."""
 
+from collections.abc import Callable, Hashable
+from dataclasses import dataclass, field
+from functools import lru_cache, wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 # Below this many input bytes per core, a scan may have too few splits to keep the cluster busy.
@@ -8,29 +12,59 @@ SPREAD_BYTES_PER_CORE = 32 * 2**20
 # This much can be broadcast to any executor.
 TINY_BYTES = 4 * 2**20
 
+# Broadcast limits count bytes on disk. Once decoded, a table may be at most this many times the limit.
+MOST_EXPANSION = 10
+
+
+@dataclass(frozen=True)
+class _Plan:
+    fingerprint: tuple[int, int]
+    rows: DataFrame = field(compare=False)
+
+
+def once_per_plan[Result](measure: Callable[..., Result]) -> Callable[..., Result]:
+    """Reuse what a job found out about a frame for every frame with the same plan and input size."""
+    remembered = lru_cache(256)(lambda plan, *arguments: measure(plan.rows, *arguments))
+
+    @wraps(measure)
+    def measured(rows: DataFrame, *arguments: Hashable) -> Result:
+        return remembered(_Plan((rows.semanticHash(), input_bytes(rows)), rows), *arguments)
+
+    return measured
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The total size of the tables that the rows are computed from; huge if Spark does not know it."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(tables.apply(index).computeStats().sizeInBytes())) for index in range(tables.size()))
+    return sum(int(str(table.computeStats().sizeInBytes())) for table in _tables(rows))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if automatic broadcasts are off."""
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def probe_limit(spark: SparkSession) -> int:
     """The broadcast limit for a table that each row looks up many times.
 
-    Shuffling those lookups is so costly that a tiny table is broadcast even where the session would not.
+    Shuffling those lookups is so costly that a tiny table is broadcast unless broadcasts are off.
     """
-    return max(broadcast_limit(spark), TINY_BYTES)
+    limit = broadcast_limit(spark)
+    return limit if limit < 0 else max(limit, TINY_BYTES)
+
 
+def fits_broadcast(rows: DataFrame, growth: int = 1, limit: int | None = None) -> bool:
+    """Whether rows that are at most ``growth`` times their inputs stay under a limit, by default the session's.
 
-def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
-    """Whether rows that are at most ``growth`` times their inputs stay under the session's broadcast limit."""
-    return input_bytes(rows) * growth <= broadcast_limit(rows.sparkSession)
+    A small file can hold gigabytes of repeated values, so inputs that pass by their size on disk are also
+    measured as decoded.
+    """
+    spark = rows.sparkSession
+    limit = broadcast_limit(spark) if limit is None else limit
+    if input_bytes(rows) * growth > limit:
+        return False
+    frame_of = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset").ofRows
+    decoded = sum(_decoded_bytes(DataFrame(frame_of(spark._jsparkSession, table), spark)) for table in _tables(rows))
+    return decoded * growth <= limit * MOST_EXPANSION
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -55,3 +89,18 @@ def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _tables(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(index) for index in range(leaves.size())]
+
+
+@once_per_plan
+def _decoded_bytes(table: DataFrame) -> int:
+    sizes = [f"{8 * len(table.columns)}L"]
+    for number, (_, kind) in enumerate(table.dtypes):
+        if kind.startswith(("string", "binary", "array", "map", "struct", "variant")):
+            sizes.append(f"coalesce(octet_length(string(column{number})), 0)")
+    numbered = table.toDF(*(f"column{number}" for number in range(len(table.columns))))
+    return numbered.coalesce(1).selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0

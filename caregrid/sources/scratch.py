@@ -6,9 +6,10 @@ when the application ends.
 """
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 from uuid import uuid4
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 from caregrid.sources.folder import Folder
 
+_DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[str, Folder] = {}
 _scoped_folder: ContextVar[Folder | None] = ContextVar("scoped_folder", default=None)
 
@@ -54,15 +57,26 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
+def keeps_only_its_result[**Rest](operator: Callable[Rest, DataFrame]) -> Callable[Rest, DataFrame]:
+    """Store what an operator makes of its first argument, and remove the tables that it stored on the way."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        path = scratch_path(spark, "rows")
+        with scratch_scope(spark):
+            return _store_at(path, operator(rows, *arguments, **options), spark)
+
+    return run
+
+
 def store(rows: DataFrame, reader: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once and return them as read back, by default in their own session.
 
     With ``partition_by``, a filter on that column opens only the files it asks for.
     """
     spark = reader or rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store_at(scratch_path(spark, "rows"), rows, spark, partition_by)
 
 
 def store_measured(rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFrame, Any]:
@@ -78,6 +92,19 @@ def observed(rows: DataFrame, aggregates: Mapping[str, str]) -> tuple[DataFrame,
     return rows.observe(observation, *columns), observation
 
 
+def _store_at(path: str, rows: DataFrame, reader: SparkSession, partition_by: str | None = None) -> DataFrame:
+    """Nothing reads the write's shuffle files again, so they go at once instead of with a garbage collection."""
+    settings = rows.sparkSession.conf
+    was_off = settings.get(_DROP_FINISHED_SHUFFLES) == "false"
+    settings.set(_DROP_FINISHED_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path, partitionBy=partition_by)
+    finally:
+        if was_off:
+            settings.set(_DROP_FINISHED_SHUFFLES, "false")
+    return reader.read.schema(rows.schema).parquet(path)
+
+
 def _temporary_folder(spark: SparkSession, path: str) -> Folder:
     folder = Folder(spark, path)
     folder.create(temporary=True)

@@ -6,10 +6,11 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from caregrid.operators.joins import skew_join
+from caregrid.operators.joins import group_join, probe_join, skew_join
 from caregrid.operators.paging import BAND_ROWS, Pager
 from caregrid.operators.ranking import EARLY_LIMIT, number_rows, top_per_key, with_previous
-from tests.support import as_if_large, assert_rows, frame, physical_plan, tuples
+from caregrid.sources.scratch import store
+from tests.support import as_if_large, assert_rows, frame, jobs_started, physical_plan, tuples
 
 ROWS = [(0 if number % 3 == 0 else number % 40, number * 7 % 600) for number in range(600)]
 
@@ -39,6 +40,36 @@ def test_a_lookup_is_broadcast_only_while_its_size_allows(spark):
     assert "Broadcast" not in physical_plan(skew_join(rows, spark.range(10**9), "id", "left"))
 
 
+def test_a_small_file_of_repeated_long_values_is_not_broadcast(spark):
+    lookup = store(spark.range(20_000).selectExpr("id", "repeat('x', 20000) AS text"))
+    for join in (skew_join, probe_join):
+        assert "Broadcast" not in physical_plan(join(spark.range(10**6), lookup, "id"))
+
+
+def test_nothing_is_broadcast_where_the_session_forbids_it(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "Broadcast" not in physical_plan(probe_join(session.range(1000), session.range(10), "id"))
+
+
+def test_a_table_is_sampled_once_for_each_key(large_spark):
+    rows = store(frame(large_spark, "key int, value int", ROWS))
+    skew_join(rows, large_spark.range(5).toDF("key"), "key")
+    with jobs_started(large_spark) as jobs:
+        again = skew_join(rows, large_spark.range(9).toDF("key"), "key", "left")
+    assert not jobs
+    assert "_salt" in physical_plan(again)
+
+
+def test_counted_groups_are_spread_over_the_tasks(spark):
+    with as_if_large(spark, partitions=16) as session:
+        rows = session.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+        joined = group_join(rows, rows.groupBy("key").count(), "key", "count")
+        tasks = tuples(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("count")))
+    assert sum(total for *_, total in tasks) == 10_000**2 + 20_000
+    assert max(size for _, size, _ in tasks) < 2 * 30_000 / 16
+
+
 def test_joins_that_salting_would_falsify_are_refused(spark):
     with pytest.raises(ValueError):
         skew_join(spark.range(1), spark.range(1), "id", "full")
