@@ -14,7 +14,7 @@ _CELLS_PER_ROW = 2**16
 def align(patterns: Sequence[np.ndarray], passages: Sequence[np.ndarray]) -> np.ndarray:
     """For each pair, the points of its best local alignment, and where that starts and ends in the passage.
 
-    Of equally good alignments, the one that starts last is taken. Memory is linear in the lengths.
+    Of equally good alignments, the one that starts first is taken. Memory is linear in the lengths.
     """
     lengths = np.array([len(passage) for passage in passages], np.int64)
     # Pairs of like length are aligned together, so that little is spent on padding.
@@ -38,16 +38,17 @@ def _padded(sequences: list[np.ndarray], filler: int) -> np.ndarray:
 
 
 def _align(patterns: np.ndarray, passages: np.ndarray) -> np.ndarray:
-    """A cell holds its points above bit 32 and its alignment's start below, so one maximum carries both."""
+    """A cell holds its points above bit 32 less its alignment's start, so that one maximum carries both."""
     match, mismatch, gap = (points << 32 for points in (MATCH, MISMATCH, GAP))
-    fresh = np.arange(passages.shape[1] + 1)
-    row = np.tile(fresh, (len(passages), 1))
+    places = np.arange(passages.shape[1] + 1)
+    row = np.tile(-places, (len(passages), 1))
     best = row.copy()
     for word in patterns.T:
         diagonal = row[:, :-1] + np.where(passages == word[:, None], match, mismatch)
-        row = np.maximum(row + gap, fresh)
+        row = np.maximum(row + gap, -places)
         np.maximum(row[:, 1:], diagonal, out=row[:, 1:])
         # With a linear gap cost, the moves along a row are a running maximum.
-        row = np.maximum.accumulate(row - gap * fresh, axis=1) + gap * fresh
+        row = np.maximum.accumulate(row - gap * places, axis=1) + gap * places
         np.maximum(best, row, out=best)
-    return np.column_stack([*np.divmod(best.max(axis=1), 2**32), best.argmax(axis=1)])
+    losses, starts = np.divmod(-best.max(axis=1), 2**32)
+    return np.column_stack([-losses, starts, best.argmax(axis=1)])
