@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Set
 from dataclasses import dataclass
 from html import unescape
 
@@ -35,17 +36,20 @@ _MARKUP = re.compile(
 _NAMING_ATTRIBUTE = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+_ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``path`` holds the tags from the root to here, and the parts of their classes, ids and roles as ``.part``.
+    """``names`` are the tag and, as ``.part``, the parts of its classes, id and role; ``path`` adds the ancestors'.
 
     ``prose`` counts the characters below the element that are not in links, and ``blocks`` the blocks below it.
     """
 
     tag: str
+    names: Set[str]
     path: frozenset[str]
     parent: "Element | None" = None
     depth: int = 0
@@ -57,17 +61,22 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """Text between two block boundaries, in ``element``, with the ``path`` of the deepest element that holds it all.
+    """Text between two block boundaries, in ``element``; the ``holder`` is the deepest element that has it all.
 
     ``closed`` counts the elements that were left since the block before.
     """
 
     text: str
     element: Element
-    path: frozenset[str]
+    holder: Element
     link_share: float
     closed: int
 
+    @property
+    def path(self) -> frozenset[str]:
+        """The names of all elements around the text."""
+        return self.holder.path
+
 
 def split_blocks(html: str | None) -> list[Block]:
     """The page's blocks in order, with character references decoded and white space collapsed."""
@@ -91,7 +100,7 @@ class _Page:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self.open = [Element("", frozenset())]
+        self.open = [Element("", frozenset(), frozenset())]
         self.depths: dict[str, list[int]] = defaultdict(list)
         self.leaves: list[str] = []
         self.holder: Element | None = None
@@ -120,7 +129,8 @@ class _Page:
                     for part in _NAME_PART.findall(value)
                 )
         path = parent.path if names <= parent.path else parent.path | names
-        self.open.append(Element(tag, path, parent, depth, depth if tag in BLOCK_TAGS else parent.block_depth, silent))
+        block_depth = depth if tag in BLOCK_TAGS else parent.block_depth
+        self.open.append(Element(tag, names, path, parent, depth, block_depth, silent))
         self.depths[tag].append(depth)
 
     def end_tag(self, tag: str) -> None:
@@ -134,7 +144,9 @@ class _Page:
         element = self.open[-1]
         if element.silent:
             return
-        self.leaves.append(text := unescape(text))
+        if "&" in text:
+            text = unescape(_ENDLESS_NUMBER.sub(r"&#\1", text))
+        self.leaves.append(text)
         if text and not text.isspace():
             self.link_characters += len(text.strip()) if "a" in element.path else 0
             if self.holder is None:
@@ -146,7 +158,7 @@ class _Page:
         if self.holder is not None:
             text, element = " ".join("".join(self.leaves).split()), self.open[self.open[-1].block_depth]
             links = min(self.link_characters, len(text))
-            self.blocks.append(Block(text, element, self.holder.path, links / len(text), self.closed))
+            self.blocks.append(Block(text, element, self.holder, links / len(text), self.closed))
             element.prose += len(text) - links
             element.blocks += 1
         self.leaves, self.holder, self.link_characters = [], None, 0

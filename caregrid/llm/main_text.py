@@ -6,7 +6,7 @@ Leonhardt et al., "Boilerplate Removal using a Neural Sequence Labeling Model",
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 from dataclasses import dataclass
 from itertools import batched, compress
 from zlib import crc32
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from caregrid.llm.adam import minimise
 from caregrid.llm.arrays import offsets
 from caregrid.llm.frames import map_texts, sample_rows, within_bytes
-from caregrid.llm.html_blocks import Block, split_blocks
+from caregrid.llm.html_blocks import Block, Element, split_blocks
 from caregrid.llm.lstm import BidirectionalLstm
-from caregrid.llm.page_layouts import LabelledPage, composed_pages, label_by_landmarks
+from caregrid.llm.page_layouts import ARTICLE_NAMES, SURROUNDING_NAMES, LabelledPage, composed_pages, label_by_landmarks
 from caregrid.llm.texts import WHITE_SPACE, Texts
 
 # The number of buckets and the vector length for the names in tag paths, and for words; and the LSTM's width.
@@ -30,7 +30,7 @@ WORD_VECTORS = (2**12, 4)
 STATE_WIDTH = 20
 
 _PAGES_PER_STEP = 24
-_MEASURES = 9
+_MEASURES = 13
 
 
 @dataclass(frozen=True)
@@ -168,10 +168,10 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller, separator: str
 
 
 def _measures(page: Sequence[Block]) -> list[tuple[float, ...]]:
-    """Each block's length and links, its distance from the block before, and the prose and blocks around it."""
+    """Each block's length and links, its distance from the block before, and the sizes of the elements around it."""
     prose = 1 + sum(len(block.text) * (1 - block.link_share) for block in page)
-    rows = []
-    for block in page:
+    rows, lesser_parts, articles = [], _innermost(page, SURROUNDING_NAMES), _innermost(page, ARTICLE_NAMES)
+    for block, lesser, article in zip(page, lesser_parts, articles, strict=True):
         element = block.element
         parent = element.parent if element.parent and element.blocks == 1 else element
         outer = parent.parent or parent
@@ -180,12 +180,28 @@ def _measures(page: Sequence[Block]) -> list[tuple[float, ...]]:
                 math.log(len(block.text)) / 2 - 2,
                 block.link_share,
                 block.text[-1] in ".!?",
+                block.text[0] == "©",
                 math.log1p(block.closed),
                 len(block.text) * (1 - block.link_share) / prose,
                 parent.prose / prose,
                 outer.prose / prose,
                 parent.blocks / len(page),
+                3 * (lesser.blocks < len(page)),
+                lesser.prose / prose,
+                article.depth > lesser.depth,
                 1,
             )
         )
     return rows
+
+
+def _innermost(page: Sequence[Block], names: Set[str]) -> list[Element]:
+    """For each block the nearest element around it that has one of the names, or else the root."""
+    answers: dict[Element, Element] = {}
+    for block in page:
+        element, passed = block.holder, []
+        while element not in answers and element.parent and names.isdisjoint(element.names):
+            passed.append(element)
+            element = element.parent
+        answers.update(dict.fromkeys([*passed, element], answers.get(element, element)))
+    return [answers[block.holder] for block in page]

@@ -23,11 +23,14 @@ MARKINGS = {
 
 # Class names that say nothing about a part's role.
 PLAIN_NAMES = (
-    "area block body box col container grid inner item layout left list page right row section site text wrapper".split()
+    "block body box col container grid inner item layout left list page right row section site text wrapper".split()
 )
 
-_MAIN_TAGS = frozenset(MARKINGS["article"][0].split())
-_SURROUNDINGS = frozenset(
+# Elements around a whole page that are named like one of its lesser parts.
+MISLEADING_WRAPPERS = ('<div class="has-sidebar">{}</div>', '<div class="with-nav">{}</div>', "<form>{}</form>")
+
+ARTICLE_NAMES = frozenset([*MARKINGS["article"][0].split(), *(f".{name}" for name in MARKINGS["article"][1].split())])
+SURROUNDING_NAMES = frozenset(
     word
     for part, (tags, names) in MARKINGS.items()
     if part != "article"
@@ -44,7 +47,7 @@ def label_by_landmarks(html: str | None) -> LabelledPage | None:
     """The blocks of a page that marks its article as such, labelled by that markup; None for any other page."""
     blocks = split_blocks(html)
     labels = [
-        bool(block.path & _MAIN_TAGS) and block.path & _SURROUNDINGS <= (
+        bool(block.path & {"article", "main"}) and block.path & SURROUNDING_NAMES <= (
             {"header", ".header"} if "h1" in block.path else set()
         )
         for block in blocks
@@ -94,6 +97,8 @@ class _Composer:
         columns = [column, self.some("sidebar", "advert", share=0.4)]
         self.draw.shuffle(columns)
         body = self.wrapped(top) + self.wrapped("".join(columns)) + bottom + self.some("footer", share=0.85)
+        if article and self.chance(0.05):
+            body = self.draw.choice(MISLEADING_WRAPPERS).format(body)
         return self.draw.choice(("{}", *["<html><body>{}</body></html>"] * 4)).format(self.wrapped(body))
 
     def part(self, name: str, marked: bool = False) -> str:
@@ -106,7 +111,11 @@ class _Composer:
         classes += [self.plain_name()] * self.chance(0.3)
         if name in ("advert", "notice") and marked and tag == "div" and self.chance(0.25):
             return f'<p class="{" ".join(classes)}">{self.prose(3, 30)}</p>'
-        return f'<{tag} class="{" ".join(classes)}">{getattr(self, name)()}</{tag}>'
+        content = getattr(self, name)()
+        if marked and name != "article" and self.chance(0.25):
+            # A part that says what it is may hold anything that an article could.
+            content += self.heading(0.5) + self.passage().replace(_MARK, "")
+        return f'<{tag} class="{" ".join(classes)}">{content}</{tag}>'
 
     def article(self) -> str:
         title = f"<h1>{_MARK}{self.prose(1, 12)}</h1>"
@@ -180,7 +189,7 @@ class _Composer:
         content = self.draw.choice(
             (self.menu(8), self.menu(8), teasers, f"<p>{self.prose(5, 80 if self.marked_share else 25)}</p>")
         )
-        return f"<h3>{self.text(1, 3)}</h3>" * self.chance(0.7) + content
+        return self.heading(0.7) + content
 
     def notice(self) -> str:
         return self.draw.choice(("{}", "<p>{}</p>")).format(
@@ -203,7 +212,10 @@ class _Composer:
             f"<{tag}>{author.format(self.text(1, 3))}<p>{self.prose(3, 90)}</p>{reply}</{tag}>"
             for _ in range(self.draw.randint(1, 6))
         )
-        return f"<h3>{self.text(1, 2)}</h3>" * self.chance(0.7) + "".join(entries)
+        return self.heading(0.7) + "".join(entries)
+
+    def heading(self, share: float) -> str:
+        return "<h{0}>{1}</h{0}>".format(self.draw.randint(2, 5), self.text(1, 4)) * self.chance(share)
 
     def some(self, *names: str, share: float = 0.5) -> str:
         return "".join(self.part(name) for name in self.draw.sample(names, len(names)) if self.chance(share))
