@@ -15,3 +15,13 @@ def has_primary_specialty(taxonomies: Column | str = "taxonomies", code: str = N
 def is_primary_specialty(code: str = NEUROLOGY_CODE) -> Column:
     """The same test on a staged taxonomy row; null where the row does not say."""
     return (F.col("taxonomy_code") == code) & F.col("is_primary")
+
+
+def strictly_flagged(taxonomies: Column | str) -> Column:
+    """A list whose primary flags were read as variants, with only JSON booleans as flags and null for the rest."""
+
+    def strict(taxonomy: Column) -> Column:
+        flag = taxonomy["primary"]
+        return taxonomy.withField("primary", F.when(F.schema_of_variant(flag) == "BOOLEAN", flag.try_cast("boolean")))
+
+    return F.transform(taxonomies, strict)

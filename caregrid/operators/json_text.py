@@ -1,4 +1,11 @@
-"""Reading untrusted JSON text with a declared schema, without ever failing the job."""
+"""Reading untrusted JSON text with a declared schema, without ever failing the job.
+
+A value of an unexpected type becomes null without affecting its neighbours. Spark's typed parser cannot
+promise that, so the few texts it stumbles over are read again as variants, which is several times slower.
+All functions work on streams too.
+"""
+
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,22 +15,43 @@ from caregrid.functions.parsing import computed_once
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
-def with_document(rows: DataFrame, text: Column, fields: str) -> DataFrame:
-    """Add ``is_json``, whether ``text`` is exactly one valid value, and ``document``, a struct of its ``fields``.
+def with_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Add ``is_json``, whether ``text`` is exactly one valid value, and as ``name`` a struct of its ``fields``."""
+    return _with_value(rows, name, text, f"struct<{fields}, _seal string>", "{}")
+
+
+def with_array(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Like :func:`with_object`, for a text that is an array of such objects."""
+    return _with_value(rows, name, text, f"array<struct<{fields}, _seal string>>", "[{}]")
+
+
+def as_variant(text: Column | str) -> Column:
+    """The value of a text that is exactly one valid value; null for any other."""
+    seal = uuid4().hex
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{seal}"]')))
+    # As the element of an array, the text is parsed once although it is used twice.
+    sealed = F.filter(F.array(parsed), lambda pair: F.try_variant_get(pair, "$[1]", "string") == seal)
+    return F.try_variant_get(F.get(sealed, 0), "$[0]", "variant")
+
+
+def is_array_text(text: Column) -> Column:
+    """Whether the text begins like a JSON array."""
+    return text.rlike(r"\A[ \t\r\n]*+\[")
+
 
-    A value of an unexpected type becomes null without affecting its neighbours. Spark's typed parser
-    cannot promise that, so the few texts it stumbles over are read again as variants, which is several
-    times slower. Works on streams too.
-    """
-    # The parsers stop after the first value. Only in a wrapper that they read to its end is nothing left over.
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"ended":true}'))
-    wrapper = f"values array<struct<{fields}>>, ended boolean"
-    typed = F.from_json(wrapped, f"{wrapper}, misfit string", _STRICT)
-    lenient = F.try_variant_get(F.try_parse_json(wrapped), "$", f"struct<{wrapper}>")
+def _with_value(rows: DataFrame, name: str, text: Column, kind: str, around_object: str) -> DataFrame:
+    # The parsers stop after the first value, so only a wrapper shows that nothing is left over. A text could
+    # close and reopen any wrapper that it can guess. This one has a random key and ends with a random seal.
+    secret = f"_{uuid4().hex}"
+    seal = around_object.format(f'{{"_seal":"{secret}"}}')
+    wrapped = F.concat(F.lit(f'{{"{secret}":['), text, F.lit(f",{seal}]}}"))
+    typed = F.from_json(wrapped, f"{secret} array<{kind}>, misfit string", _STRICT)
+    lenient = F.try_variant_get(F.try_parse_json(wrapped), f"$.{secret}", f"array<{kind}>")
+    sealed = f"array_size(_read) = 2 AND concat_ws('', get(_read, 1)._seal) = '{secret}'"
     return (
         rows.withColumn("_typed", computed_once(typed))
-        .withColumn("_read", computed_once(F.nvl2("_typed.misfit", lenient, F.col("_typed").dropFields("misfit"))))
-        .withColumn("is_json", F.expr("(_read.ended AND array_size(_read.values) = 1) IS TRUE"))
-        .withColumn("document", F.expr("if(is_json, get(_read.values, 0), NULL)"))
+        .withColumn("_read", computed_once(F.nvl2("_typed.misfit", lenient, f"_typed.{secret}")))
+        .withColumn("is_json", F.expr(f"({sealed}) IS TRUE"))
+        .withColumn(name, F.expr("if(is_json, get(_read, 0), NULL)"))
         .drop("_typed", "_read")
     )

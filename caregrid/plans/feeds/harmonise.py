@@ -9,7 +9,7 @@ from caregrid.functions.address import display_address
 from caregrid.functions.parsing import finite, parse_double
 from caregrid.functions.text import full_name
 from caregrid.operators.joins import stack
-from caregrid.operators.json_text import with_document
+from caregrid.operators.json_text import is_array_text, with_array, with_object
 from caregrid.operators.quality import reject_for
 
 # The names under which directories send each field, in order of preference.
@@ -66,13 +66,18 @@ def checked_document_entries(documents: DataFrame) -> DataFrame:
 
     Documents that are not JSON are rejected; other valid ones simply hold no entries.
     """
-    envelope = f"items array<struct<{', '.join(f'{name} string' for name in _SENT_FIELDS)}>>"
-    body = F.col("body")
-    enveloped = F.when(body.rlike(r"\A\s*\["), F.concat(F.lit('{"items":'), body, F.lit("}"))).otherwise(body)
+    fields, body = ", ".join(f"{name} string" for name in _SENT_FIELDS), F.col("body")
+    bare = with_array(
+        documents, "bare", F.when(is_array_text(body), body), fields
+    ).withColumnRenamed("is_json", "is_list")
+    envelope = f"items {bare.schema['bare'].dataType.simpleString()}"
+    parsed = with_object(bare, "envelope", F.when(~is_array_text(body), body), envelope).withColumns(
+        {"is_json": F.expr("is_json OR is_list"), "items": F.coalesce("bare", "envelope.items")}
+    )
     entries = (
-        reject_for(with_document(documents, enveloped, envelope), F.expr("if(is_json, NULL, 'bad_json')"))
+        reject_for(parsed, F.expr("if(is_json, NULL, 'bad_json')"))
         .withColumn("rejected_row", F.expr("if(is_json, NULL, body)"))
-        .select("document_id", "reasons", "rejected_row", F.posexplode_outer("document.items").alias("pos", "entry"))
+        .select("document_id", "reasons", "rejected_row", F.posexplode_outer("items").alias("pos", "entry"))
         .where("pos IS NOT NULL OR reasons IS NOT NULL")
     )
     kept = ["document_id", "pos", "reasons", "rejected_row"]

@@ -1,65 +1,57 @@
 """Discovering which fields the registry really sends, to notice when its schema drifts."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caregrid.operators.joins import stack
+from caregrid.operators.json_text import as_variant
 from caregrid.operators.partitioning import spread
-from caregrid.operators.tasks import shipped
+from caregrid.session import REPEATED_JSON_FIELDS, switched_on
+from caregrid.sources.scratch import store_measured
+
+# Spark's JSON parser gives up beyond this many levels.
+DEEPEST_NESTING = 999
 
-_JSON_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+_TEXT = r'(?:[^"\\]++|\\.)*+'
+_JSON_TYPE = """CASE left(json, 1) WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN '"' THEN 'string'
+                     WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
+_MEMBERS = """if(left(json, 1) = '[',
+    transform(CAST(parse_json(json) AS array<variant>), item -> struct(path || '[]' AS path, to_json(item) AS json)),
+    transform(map_entries(CAST(parse_json(json) AS map<string, variant>)),
+              field -> struct(concat_ws('.', path, field.key) AS path, to_json(field.value) AS json)))"""
 
 
 def field_profile(pages: DataFrame) -> DataFrame:
     """Per field ``path`` and ``json_type``: how many values there are, and in how many records.
 
-    Nesting has no fixed depth, which built-in functions cannot follow, so each task walks its own pages
-    in Python and passes on only counts.
+    Most records have one of a few shapes, so the shapes are counted first. They are then taken apart level by
+    level until nothing nested is left. A page too deep for Spark to parse fails the job instead of being left out.
     """
     bodies = spread(pages.where("status_code = 200 AND body IS NOT NULL").select("body"))
-    counts = bodies.mapInArrow(_count_fields, "path string, json_type string, value_count long, record_count long")
-    return counts.groupBy("path", "json_type").agg(
-        F.expr("sum(value_count) AS value_count"), F.expr("sum(record_count) AS record_count")
+    document = F.coalesce(as_variant("body"), _refuse_if_too_deep("body"))
+    records = bodies.select(F.explode(F.try_variant_get(document, "$.results", "array<variant>")).alias("record"))
+    # Field names stay, other texts are emptied, and numbers keep one digit.
+    values = rf'("{_TEXT}":)|("){_TEXT}(")|-?(\d)[\d.eE+-]*+'
+    shapes = records.select(F.regexp_replace(F.to_json("record"), values, "$1$2$3$4").alias("json"))
+    counted = shapes.where("left(json, 1) = '{'").groupBy("json").agg(F.count("*").alias("copies"))
+
+    levels, parents, nested = [], counted.selectExpr("*", "md5(json) AS shape", "string(NULL) AS path"), True
+    with switched_on(pages.sparkSession, REPEATED_JSON_FIELDS):
+        while nested:
+            members = parents.selectExpr("shape", "copies", f"inline({_MEMBERS})").fillna({"json": "null"})
+            level, nested = store_measured(members, "count_if(left(json, 1) IN ('{', '['))")
+            levels.append(level)
+            parents = level.where("left(json, 1) IN ('{', '[')")
+    per_shape = stack(*levels).groupBy("path", F.expr(f"{_JSON_TYPE} AS json_type"), "shape", "copies").count()
+    return per_shape.groupBy("path", "json_type").agg(
+        F.expr("sum(copies * count) AS value_count"), F.expr("sum(copies) AS record_count")
     )
 
 
-@shipped
-def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        # Most records have one of a few shapes, so shapes are counted first and their fields afterwards.
-        shapes = Counter(_shape(record) for body in batch["body"] for record in _records_in(body.as_py()))
-        values, records = Counter(), Counter()
-        for shape, copies in shapes.items():
-            for field, occurrences in Counter(shape).items():
-                values[field] += copies * occurrences
-                records[field] += copies
-        if values:
-            columns = zip(*((*field, count, records[field]) for field, count in values.items()), strict=True)
-            yield pa.record_batch(list(map(list, columns)), ["path", "json_type", "value_count", "record_count"])
-
-
-def _records_in(body: str) -> list[dict]:
-    def refuse(constant: str):
-        raise ValueError(f"{constant} is not JSON")
-
-    try:
-        document = json.loads(body, parse_int=float, parse_constant=refuse)
-    except (ValueError, RecursionError):
-        return []
-    results = document.get("results") if isinstance(document, dict) else None
-    return [record for record in results if isinstance(record, dict)] if isinstance(results, list) else []
-
+def _refuse_if_too_deep(body: str) -> Column:
+    def descend(depth: Column, bracket: Column) -> Column:
+        return F.when(depth > DEEPEST_NESTING, depth).when(bracket.isin("[", "{"), depth + 1).otherwise(depth - 1)
 
-def _shape(record: dict) -> tuple[tuple[str, str], ...]:
-    """The path and JSON type of every value in a record."""
-    queue = list(record.items())
-    for path, value in queue:
-        if type(value) is dict:
-            queue += [(f"{path}.{name}", inner) for name, inner in value.items()]
-        elif type(value) is list:
-            queue += [(f"{path}[]", inner) for inner in value]
-    return tuple([(path, _JSON_TYPES[type(value)]) for path, value in queue])
+    brackets = F.split(F.regexp_replace(body, rf'"{_TEXT}"?|[^"\[\]{{}}]++', ""), "")
+    too_deep = F.aggregate(brackets, F.lit(0), descend) > DEEPEST_NESTING
+    return F.when(too_deep, F.raise_error(f"a page is nested over {DEEPEST_NESTING} levels deep"))

@@ -6,11 +6,12 @@ service answers in pages of 200 records and never gives more than 1200.
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.functions.parsing import computed_once
-from caregrid.operators.json_text import with_document
+from caregrid.functions.specialty import strictly_flagged
+from caregrid.operators.json_text import with_object
 from caregrid.operators.partitioning import spread
 from caregrid.schemas import RECORD_FIELDS, provider_record
 
@@ -20,28 +21,22 @@ LOOKUP = ["run_id", "state", "city"]
 
 
 def parse_pages(pages: DataFrame, fields: Collection[str] = RECORD_FIELDS) -> DataFrame:
-    """Replace each ``body`` by its ``records``, or by null and a ``fault``: http_error, bad_json or no_results.
+    """Replace each ``body`` by its ``records`` and their number as ``size``, or by null and a ``fault``.
 
-    Only the records' ``fields`` are read. The primary flag counts only as a JSON boolean, so it is read
-    untyped first. Works on streams too.
+    The faults are http_error, bad_json and no_results. Only the records' ``fields`` are read. The primary flag
+    counts only as a JSON boolean, so it is read untyped first. Works on streams too.
     """
     kept = [name for name in pages.columns if name != "body"]
     envelope = f"results array<struct<{provider_record(fields, 'variant')}>>"
-    documents = with_document(pages, F.expr("if(status_code = 200, body, NULL)"), envelope)
+    documents = with_object(pages, "document", F.expr("if(status_code = 200, body, NULL)"), envelope)
     records = F.col("document.results")
     if "taxonomies" in fields:
-        records = computed_once(F.transform(records, _with_strict_flags))
+        flagged = F.transform(records, lambda row: row.withField("taxonomies", strictly_flagged(row["taxonomies"])))
+        records = computed_once(flagged)
     fault = """CASE WHEN status_code != 200 THEN 'http_error' WHEN NOT is_json THEN 'bad_json'
                     WHEN records IS NULL THEN 'no_results' END"""
-    return documents.withColumn("records", records).selectExpr(*kept, "records", f"{fault} AS fault")
-
-
-def _with_strict_flags(record: Column) -> Column:
-    def strict(taxonomy: Column) -> Column:
-        flag = taxonomy["primary"]
-        return taxonomy.withField("primary", F.when(F.schema_of_variant(flag) == "BOOLEAN", flag.try_cast("boolean")))
-
-    return record.withField("taxonomies", F.transform(record["taxonomies"], strict))
+    size = "coalesce(array_size(records.number), 0) AS size"
+    return documents.withColumn("records", records).selectExpr(*kept, "records", size, f"{fault} AS fault")
 
 
 def page_records(parsed: DataFrame, *page_columns: str) -> DataFrame:
@@ -73,11 +68,7 @@ def walk_lookups(parsed: DataFrame) -> DataFrame:
     latest = ", ".join(
         f"max(if(page_skip = {skip}, struct(fetched_at, page_id, fault, size), NULL))" for skip in PAGE_SKIPS
     )
-    lookups = (
-        parsed.withColumn("size", F.expr("coalesce(array_size(records.number), 0)"))
-        .groupBy(LOOKUP)
-        .agg(F.expr(f"array({latest}) AS pages"), F.expr("count(*) AS fetches"))
-    )
+    lookups = parsed.groupBy(LOOKUP).agg(F.expr(f"array({latest}) AS pages"), F.expr("count(*) AS fetches"))
     first_gap = "array_position(array_append(transform(pages, page -> coalesce(page.size, 0)), 0), 0)"
     stop = "get(pages, pages_read)"
     return lookups.withColumn("pages_read", F.expr(f"int({first_gap}) - 1")).selectExpr(

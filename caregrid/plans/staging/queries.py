@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caregrid.plans.registry.extract import Extraction
 from caregrid.plans.staging import audit, flatten, jobs, profile, purpose
 from caregrid.schemas import STAGED_ADDRESS, STAGED_TAXONOMY
 from caregrid.sources.jdbc import embedded_database
@@ -27,6 +28,15 @@ def stage_address(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def extract_to_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the landed pages, stage the saved files, and account for every provider's records and rows."""
+    extracted, staging = scratch_path(spark, "extract"), jobs.Staging(spark, scratch_path(spark, "staged"))
+    Extraction(spark, extracted).run(read_table(spark, folder, "registry_pages"))
+    records = jobs.raw_records(spark, extracted)
+    staging.run(records)
+    return staging.account(records)
+
+
 def stage_database_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load and then reload the staging tables of an embedded database, and profile what it holds."""
     taxonomy, address = read_tables(spark, folder, *STAGED)

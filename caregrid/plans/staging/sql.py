@@ -1,5 +1,6 @@
 """What the staging queries return, in DuckDB SQL."""
 
+from caregrid.plans.registry.sql import SAVED_RECORDS
 from caregrid.plans.shared_sql import NEUROLOGY, tidy
 
 TAXONOMY_WIDTHS = {"number": 20, "first_name": 200, "last_name": 200, "taxonomy_code": 20, "specialty": 255}
@@ -163,3 +164,13 @@ PROVIDER_NUMBER_AUDIT = " UNION ALL ".join(
         FROM (SELECT {"npi" if table == "silver_provider" else "number"} AS number FROM {table}) GROUP BY status"""
     for table in ("registry_records", "stg_taxonomy", "stg_address", "silver_provider")
 )
+
+EXTRACT_TO_STAGING = f"""
+    WITH {SAVED_RECORDS}, {staged("(SELECT *, 0 AS load FROM saved)")}
+    SELECT number, count(*) AS records_read,
+           (SELECT count(*) FROM flat_taxonomy WHERE number = s.number AND NOT {fits(TAXONOMY_WIDTHS)})
+           + (SELECT count(*) FROM flat_address WHERE number = s.number AND NOT {fits(ADDRESS_WIDTHS)})
+               AS rejected_rows,
+           (SELECT count(*) FROM taxonomy WHERE number = s.number) AS taxonomy_rows,
+           (SELECT count(*) FROM address WHERE number = s.number) AS address_rows
+    FROM saved s GROUP BY number"""

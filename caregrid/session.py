@@ -1,16 +1,19 @@
 """A Spark session with the settings that suit these jobs. They also run on any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A JSON object that repeats a field keeps the last value instead of counting as unreadable.
+REPEATED_JSON_FIELDS = "spark.sql.variant.allowDuplicateKeys"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # A JSON object that repeats a field keeps the last value instead of counting as unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    REPEATED_JSON_FIELDS: "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs repeat their plans; the default of 100 classes would compile them again each time.
@@ -22,3 +25,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("caregrid").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a setting of the session on for a while."""
+    was_off = spark.conf.get(setting) == "false"
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(setting, "false")

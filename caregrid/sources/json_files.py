@@ -1,30 +1,38 @@
-"""Files that each hold one JSON array of records, the form in which the registry delivers."""
+"""JSON files of records: one array per file, as the registry delivers them, or one record per line."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caregrid.functions.parsing import computed_once
+from caregrid.functions.specialty import strictly_flagged
 from caregrid.operators.joins import skew_join
+from caregrid.operators.json_text import is_array_text, with_array
 from caregrid.operators.partitioning import spread
 from caregrid.sources.scratch import store
 
 # Spark's default format would cut timestamps to milliseconds.
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
-# Such a file cannot be split, so its size bounds the work of one task.
+# An array's file cannot be split, so its size bounds the work of one task.
 RECORDS_PER_FILE = 10_000
 
 
-def read_json_arrays(spark: SparkSession, paths: str | Sequence[str], schema: str) -> DataFrame:
-    """All records of the files. A field that no record has is null, and a file that is not JSON is a row of nulls."""
+def read_json_records(spark: SparkSession, paths: str | Sequence[str], schema: str, by_line: bool = False) -> DataFrame:
+    """All records of the files, in either form, with null for a field that is absent or of another type.
+
+    What is no record becomes a row of nulls whose ``unreadable`` has the file's ``path`` and a ``fault``:
+    bad_json for a file that is not valid as a whole, or not_an_object for one element. With ``by_line``, each
+    line is read as if it were a file, so that files of any size are divided among tasks.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.schema(schema).options(multiLine=True, **JSON_OPTIONS).json(paths)
+    return _records(spark.read.text(paths, wholetext=not by_line, recursiveFileLookup=True), schema)
 
 
-def stream_json_arrays(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The records of the files in a folder or pattern, as they arrive."""
-    return spark.readStream.schema(schema).options(multiLine=True, **JSON_OPTIONS).json(path)
+def stream_json_records(spark: SparkSession, path: str, schema: str, by_line: bool = False) -> DataFrame:
+    """The same for the files in a folder or pattern, as they arrive."""
+    return _records(spark.readStream.text(path, wholetext=not by_line, recursiveFileLookup=True), schema)
 
 
 def write_json_arrays(
@@ -50,3 +58,16 @@ def write_json_arrays(
     )
     texts = files.selectExpr(r"concat('[\n', array_join(lines, ',\n'), '\n]')")
     texts.write.option("maxRecordsPerFile", 1).text(path)
+
+
+def _records(texts: DataFrame, schema: str) -> DataFrame:
+    files = texts.select("_metadata.file_path", computed_once(F.ltrim("value", F.lit("\ufeff"))).alias("text"))
+    # Inside valid JSON, a line break never stands between a closing and an opening brace.
+    listed = F.concat(F.lit("["), F.regexp_replace("text", r"\}[ \t\r]*+\n\s*+\{", "},\n{"), F.lit("]"))
+    array = F.when(is_array_text(F.col("text")), F.col("text")).otherwise(listed)
+    parsed = with_array(files, "records", array, schema.replace("`primary` boolean", "`primary` variant"))
+    rows = parsed.selectExpr("file_path", "is_json", "explode(if(is_json, records, array(NULL))) AS record")
+    fault = "if(is_json, 'not_an_object', 'bad_json') AS fault"
+    records = rows.selectExpr("record.*", f"if(record IS NULL, struct(file_path AS path, {fault}), NULL) AS unreadable")
+    flags = {"taxonomies": strictly_flagged("taxonomies")} if "taxonomies" in records.columns else {}
+    return records.drop("_seal").withColumns(flags)

@@ -16,6 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from caregrid.session import switched_on
 from caregrid.sources.folder import Folder
 
 _DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -94,14 +95,8 @@ def observed(rows: DataFrame, aggregates: Mapping[str, str]) -> tuple[DataFrame,
 
 def _store_at(path: str, rows: DataFrame, reader: SparkSession, partition_by: str | None = None) -> DataFrame:
     """Nothing reads the write's shuffle files again, so they go at once instead of with a garbage collection."""
-    settings = rows.sparkSession.conf
-    was_off = settings.get(_DROP_FINISHED_SHUFFLES) == "false"
-    settings.set(_DROP_FINISHED_SHUFFLES, "true")
-    try:
+    with switched_on(rows.sparkSession, _DROP_FINISHED_SHUFFLES):
         rows.write.parquet(path, partitionBy=partition_by)
-    finally:
-        if was_off:
-            settings.set(_DROP_FINISHED_SHUFFLES, "false")
     return reader.read.schema(rows.schema).parquet(path)
 
 

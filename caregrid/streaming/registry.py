@@ -121,14 +121,14 @@ class PageMessages(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.records.append(page_records(batch), label)
-        dead = batch.where("fault IS NOT NULL").drop("records").withColumnRenamed("fault", "reason")
+        dead = batch.where("fault IS NOT NULL").drop("records", "size").withColumnRenamed("fault", "reason")
         self.dead_letters.append(dead, label)
 
         neurologists = F.filter("records.taxonomies", lambda taxonomies: has_primary_specialty(taxonomies))
         counts = {
             "messages": F.lit(1),
             "dead_messages": F.expr("int(fault IS NOT NULL)"),
-            "records": F.array_size("records.taxonomies"),
+            "records": F.col("size"),
             "neurologist_records": F.array_size(neurologists),
         }
         tallies = batch.withColumns(counts).selectExpr("run_id", "state", *counts, "fetched_at AS last_fetched_at")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caregrid.plans.silver.lake import Lake
 from caregrid.plans.silver.sql import SILVER_AFTER_DELIVERIES
 from caregrid.schemas import INPUT_TABLES
-from caregrid.sources.json_files import stream_json_arrays, write_json_arrays
+from caregrid.sources.json_files import stream_json_records, write_json_arrays
 from caregrid.sources.tables import read_table, stream_table, table_path
 from caregrid.streaming import sql
 from caregrid.streaming.base import StreamJob
@@ -102,6 +102,6 @@ def test_deliveries_that_arrive_together_merge_in_turn_and_a_broken_file_is_set_
     (landing / "cut.json").write_text('[{"record_id": 5, "numb')
     job = SilverIngest(spark, str(tmp_path / "lake"))
     job.lake.silver.start_from(table_path(odd_folder, "silver_provider"))
-    merged = job.catch_up(stream_json_arrays(spark, str(landing), INPUT_TABLES["registry_records"]))
+    merged = job.catch_up(stream_json_records(spark, str(landing), INPUT_TABLES["registry_records"]))
     assert_matches_sql(merged, odd_folder, SILVER_AFTER_DELIVERIES)
     assert job.lake.silver.rejects().where("rejected_at = 'raw'").count() == 1
