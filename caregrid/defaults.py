@@ -14,3 +14,10 @@ MAX_PAGE_SIZE = 1000
 
 # Loads are stamped with a given time, never the clock, so that a rerun writes the same rows.
 LOAD_TIME = datetime(2025, 7, 1)
+
+# The encoding in which an address is hashed. Hashes that SQL Server made of NVARCHAR text are of UTF-16LE.
+HASH_ENCODING = "UTF-8"
+DATABASE_HASH_ENCODING = "UTF-16LE"
+
+# A directory row is retired once so many deliveries in a row have held its provider but not its address.
+MISSED_LOADS_TO_RETIRE = 2

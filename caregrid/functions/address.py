@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from caregrid.defaults import HASH_ENCODING
 from caregrid.functions.text import or_empty, upper_trimmed
 
 # What becomes of each punctuation mark in a cleaned text.
@@ -26,7 +27,7 @@ def house_number(street_line: Column | str) -> Column:
     return F.regexp_extract(street_line, "^[0-9]+", 0)
 
 
-def standard_address() -> dict[str, Column]:
+def standard_address(hash_encoding: str = HASH_ENCODING) -> dict[str, Column]:
     """The silver address columns from ``address_1``, ``address_2``, ``city``, ``state``, ``postal_code``.
 
     ``address_key`` identifies the place, so it leaves out the suite and keeps a slot for a missing part.
@@ -43,7 +44,7 @@ def standard_address() -> dict[str, Column]:
         **place,
         "addr2": clean_text("address_2"),
         "address_key": F.concat_ws("|", *map(or_empty, place.values())),
-        "source_hash": F.sha2(delivered, 256),
+        "source_hash": F.sha2(delivered if hash_encoding == "UTF-8" else F.encode(delivered, hash_encoding), 256),
     }
 
 

@@ -47,13 +47,18 @@ def _answers_by_place(geocodes: DataFrame) -> DataFrame:
     return parsed_answers(geocodes).withColumns({"addr1": clean_text("address_1"), "zip5": zip5("postal_code")})
 
 
+def with_answers(rows: DataFrame, geocodes: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+    """Add ``latitude``, ``longitude`` and ``geocode_id`` of the newest usable answer for each exact spelling."""
+    newest = _newest(parsed_answers(geocodes), ASKED_ADDRESS)
+    answers = newest.selectExpr(*ASKED_ADDRESS, "lat AS latitude", "lon AS longitude", "geocode_id")
+    located = skew_join(rows, answers, ASKED_ADDRESS, "left", sample_from=sample_from)
+    return located.select(*rows.columns, "latitude", "longitude", "geocode_id")
+
+
 def located_practices(address: DataFrame, geocodes: DataFrame) -> DataFrame:
-    """Each staged practice location with the newest usable answer for exactly its spelling, if any."""
+    """Each staged practice location with its geocoder answer, if any."""
     practices = address.where("address_purpose = 'LOCATION'").select("number", *ASKED_ADDRESS)
-    answers = _newest(parsed_answers(geocodes), ASKED_ADDRESS).select(*ASKED_ADDRESS, "lat", "lon", "geocode_id")
-    return skew_join(practices.distinct(), answers, ASKED_ADDRESS, "left", sample_from=practices).selectExpr(
-        "number", *ASKED_ADDRESS, "lat AS latitude", "lon AS longitude", "geocode_id"
-    )
+    return with_answers(practices.distinct(), geocodes, practices)
 
 
 def with_coordinates(silver: DataFrame, geocodes: DataFrame, areas: DataFrame) -> DataFrame:

@@ -18,12 +18,12 @@ def term(text: str) -> str:
 
 def clean(text: str) -> str:
     """The standard form of a street line or city."""
-    return f"upper(trim(replace(regexp_replace({text}, '[.,]', '', 'g'), '#', ' '), ' '))"
+    return tidy(f"replace(regexp_replace({text}, '[.,]', '', 'g'), '#', ' ')")
 
 
 def tidy(text: str) -> str:
-    """Trimmed of spaces and in upper case."""
-    return f"upper(trim({text}, ' '))"
+    """Trimmed of spaces and in upper case. DuckDB alone would not make two letters of a sharp s."""
+    return f"upper(replace(trim({text}, ' '), 'ß', 'SS'))"
 
 
 def zip5(text: str) -> str:

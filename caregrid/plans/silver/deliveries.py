@@ -1,5 +1,6 @@
 """Loading the registry's monthly deliveries, each as a load of its own stamped with ``delivered_at``."""
 
+from collections.abc import Callable, Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,20 +10,21 @@ from caregrid.functions.parsing import timestamp_literal
 from caregrid.operators.joins import stack
 from caregrid.operators.merge import fold_loads
 from caregrid.operators.quality import QUARANTINE_COLUMNS, Sifted, accepted, packed_rejects, reject_for, rejected
-from caregrid.plans.silver.lake import LAYERS, Lake, load_label
+from caregrid.plans.silver.lake import LAYERS, Lake, LoadRefused, load_label
 from caregrid.plans.silver.layers import as_bronze, cleaned_rows, named_practices, one_per_key
 from caregrid.plans.staging.flatten import staged_addresses, staged_taxonomies
 from caregrid.schemas import SILVER
 from caregrid.sources.report import report_frame
 from caregrid.sources.scratch import store
+from caregrid.sources.versioned import VersionedTable
 
 _LABEL_PREFIX = "delivery-"
 _LOAD_LOG = """delivered_at timestamp_ntz, source_rows bigint, inserted bigint, updated bigint,
                unchanged bigint, silver_rows bigint"""
 
 
-def delivery_sources(records: DataFrame) -> Sifted:
-    """The source rows of all deliveries, made in one pass, beside the rejects of every layer.
+def delivery_bronze(records: DataFrame, geocodes: DataFrame | None = None) -> Sifted:
+    """The bronze rows of all deliveries, made in one pass, beside the rejects of every layer so far.
 
     ``ingested_at`` tells the deliveries apart; rows of different ones are never paired.
     """
@@ -32,50 +34,68 @@ def delivery_sources(records: DataFrame) -> Sifted:
     taxonomy = staged_taxonomies(accepted(dated), ["record_id"], [load])
     address = staged_addresses(accepted(dated), ["record_id"], [load])
     # Staging leaves no repeated address, so the named practices are distinct as they come.
-    bronze = store(as_bronze(named_practices(taxonomy.rows, address.rows, load, sample_from=dated), F.col(load)))
-    cleaned = cleaned_rows(accepted(bronze))
-    layers = zip(LAYERS, (dated, taxonomy.rejects, address.rejects, bronze, cleaned), strict=True)
-    return Sifted(one_per_key(cleaned, load), stack(*(packed_rejects(rows, layer, load) for layer, rows in layers)))
+    practices = named_practices(taxonomy.rows, address.rows, load, sample_from=dated)
+    bronze = store(as_bronze(practices, F.col(load), geocodes))
+    layers = zip(LAYERS[:-1], (dated, taxonomy.rejects, address.rejects, bronze), strict=True)
+    return Sifted(accepted(bronze), stack(*(packed_rejects(rows, layer, load) for layer, rows in layers)))
+
+
+def delivery_sources(records: DataFrame) -> Sifted:
+    """The same one layer on: each delivery's rows fit for silver."""
+    bronze, load = delivery_bronze(records), "ingested_at"
+    cleaned = cleaned_rows(bronze.rows)
+    return Sifted(one_per_key(cleaned, load), stack(bronze.rejects, packed_rejects(cleaned, "silver", load)))
 
 
 def merge_deliveries(lake: Lake, records: DataFrame, label: str) -> None:
-    """Merge whole deliveries as if one after another, but rewriting silver only once."""
+    """Merge whole deliveries as if one after another, but in one write."""
     sources = delivery_sources(records)
     lake.merge_source(fold_loads(sources.rows, SILVER.key), [sources.rejects], label)
 
 
 def backfill(lake: Lake, records: DataFrame, until: datetime | None = None) -> DataFrame:
     """Publish silver after each delivery not yet loaded, oldest first, up to ``until``; return the load log."""
-    pending = _pending_deliveries(lake, records, until)
-    if pending:
+    for label, delivery in pending_deliveries(lake.silver, records, delivery_sources, until):
+        lake.merge_source(delivery.rows, [delivery.rejects], label)
+    return load_log(lake.silver)
+
+
+def pending_deliveries(
+    table: VersionedTable, records: DataFrame, prepare: Callable[[DataFrame], Sifted], until: datetime | None
+) -> Iterator[tuple[str, Sifted]]:
+    """The label and the prepared rows of each delivery that the table lacks, oldest first. All are prepared at once."""
+    if pending := _pending_times(table, records, until):
         records = records.where(F.col("delivered_at").between(*map(timestamp_literal, (pending[0], pending[-1]))))
         # With a folder per delivery, each merge opens only its own rows.
-        sources = delivery_sources(records).checked().withColumn("folder", F.xxhash64("ingested_at"))
-        sources = store(sources, partition_by="folder")
+        prepared = store(prepare(records).checked().withColumn("folder", F.xxhash64("ingested_at")), None, "folder")
         for moment in pending:
             stamp = timestamp_literal(moment)
-            delivery = sources.where((F.col("folder") == F.xxhash64(stamp)) & (F.col("ingested_at") == stamp))
+            delivery = prepared.where((F.col("folder") == F.xxhash64(stamp)) & (F.col("ingested_at") == stamp))
             rejects = rejected(delivery).select("ingested_at", *QUARANTINE_COLUMNS)
-            lake.merge_source(accepted(delivery), [rejects], _LABEL_PREFIX + load_label(moment))
-    return report_frame(lake.spark, _finished_loads(lake), _LOAD_LOG)
+            yield _LABEL_PREFIX + load_label(moment), Sifted(accepted(delivery).drop("folder"), rejects)
+
+
+def load_log(table: VersionedTable) -> DataFrame:
+    """What each delivery did to the table."""
+    return report_frame(table.spark, _finished_loads(table), _LOAD_LOG)
 
 
-def _pending_deliveries(lake: Lake, records: DataFrame, until: datetime | None) -> list[datetime]:
+def _pending_times(table: VersionedTable, records: DataFrame, until: datetime | None) -> list[datetime]:
     """The times of the deliveries still to load, in order. Those that cannot be put in order are an error."""
-    finished = {row[0] for row in _finished_loads(lake)}
+    finished = {row[0] for row in _finished_loads(table)}
     # One value per commit, made or to be made.
     pending = {moment for (moment,) in records.select("delivered_at").distinct().collect()} - finished
     if None in pending:
-        raise ValueError("some records do not say when they were delivered")
+        raise LoadRefused("some records do not say when they were delivered")
     if pending and finished and min(pending) < max(finished):
-        raise ValueError(f"the delivery of {min(pending)} is older than one already loaded; rebuild in a new lake")
+        raise LoadRefused(f"the delivery of {min(pending)} is older than one already loaded; rebuild in a new lake")
     return sorted(moment for moment in pending if until is None or moment <= until)
 
 
-def _finished_loads(lake: Lake) -> list[tuple]:
-    """The load log. It is part of silver's commits, so the two cannot disagree after a crash."""
+def _finished_loads(table: VersionedTable) -> list[tuple]:
+    """The load log. It is part of the table's commits, so the two cannot disagree after a crash."""
     log = []
-    for version in lake.silver.history():
+    for version in table.history():
         if version.label.startswith(_LABEL_PREFIX):
             delivered_at = datetime.fromisoformat(version.label.removeprefix(_LABEL_PREFIX))
             actions = [version.metrics[action] for action in ("insert", "update", "same")]

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from caregrid.defaults import LOAD_TIME
 from caregrid.functions.parsing import timestamp_literal
 from caregrid.operators.quality import accepted
-from caregrid.plans.silver import deliveries, layers, publish, reports
+from caregrid.plans.silver import deliveries, layers, organisations, publish, reports
 from caregrid.plans.silver.lake import Lake, strict_candidates
+from caregrid.plans.silver.refresh import RefreshedDirectory
 from caregrid.plans.staging.queries import STAGED
 from caregrid.sources.report import report_frame
 from caregrid.sources.scratch import scratch_path
@@ -60,7 +61,7 @@ def silver_merge(spark: SparkSession, folder: str, load_time: datetime = LOAD_TI
     """Merge the staged tables into the existing directory, and show what happened to each row."""
     lake = _lake_with_directory(spark, folder)
     lake.load_staged(*read_tables(spark, folder, *STAGED), load_time)
-    return lake.silver.read(also=["action"])
+    return lake.silver_with_actions()
 
 
 def pages_to_silver(spark: SparkSession, folder: str, load_time: datetime = LOAD_TIME) -> DataFrame:
@@ -75,6 +76,19 @@ def silver_backfill_resume(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.backfill(_empty_lake(spark), read_table(spark, folder, "registry_records"))
 
 
+def silver_refresh_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the directory with each delivery: new names, coordinates, and the retiring of unconfirmed rows."""
+    directory = RefreshedDirectory(spark, scratch_path(spark, "lake"))
+    directory.table.start_from(table_path(folder, "silver_provider"))
+    directory.refresh(*read_tables(spark, folder, "registry_records", "geocodes"))
+    return directory.read()
+
+
+def provider_organisations(spark: SparkSession, folder: str) -> DataFrame:
+    """The hospital or practice of each directory row, from the registry's organisations."""
+    return organisations.with_organisations(*read_tables(spark, folder, "silver_provider", "registry_records"))
+
+
 def strict_merge_gate(spark: SparkSession, folder: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Try an all-or-nothing merge with the staged rows as they are, then with the faults taken out."""
     lake = _lake_with_directory(spark, folder)

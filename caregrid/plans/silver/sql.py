@@ -1,5 +1,6 @@
 """What the bronze and silver queries return, in DuckDB SQL."""
 
+from caregrid.plans.geography.sql import ATTACH_COORDINATES
 from caregrid.plans.registry.sql import SAVED_RECORDS
 from caregrid.plans.shared_sql import ADDRESS_KEY, LOAD_TIME, clean, tidy, zip5
 from caregrid.plans.staging.sql import BRONZE_WIDTHS, fits, staged
@@ -20,7 +21,9 @@ _LAYERS = f"""
         SELECT npi, first_name, last_name, {_STANDARD_ADDRESS}, {_NO_DEGREES} AS lat, {_NO_DEGREES} AS lon,
                {_SOURCE_HASH}, load AS ingested_at, NULL::TIMESTAMP AS updated_at
         FROM bronze WHERE address_1 IS NOT NULL),
-    valid AS (FROM cleaned WHERE city IS NOT NULL AND state IS NOT NULL AND zip5 IS NOT NULL AND length(npi) <= 10),
+    valid AS (
+        FROM cleaned WHERE city IS NOT NULL AND state IS NOT NULL AND zip5 IS NOT NULL
+        AND {fits({"npi": 10, "addr1": 128, "addr2": 128, "city": 64, "state": 2})}),
     source AS (
         FROM valid QUALIFY row_number() OVER (
             PARTITION BY npi, address_key, ingested_at ORDER BY source_hash, first_name, last_name) = 1)"""
@@ -162,3 +165,53 @@ SILVER_CONSTRAINT_AUDIT = (
         for rule, broken in _SILVER_RULES.items()
     )
 )
+
+PROVIDER_ORGANISATIONS = f"""
+    WITH newest AS (
+        FROM registry_records WHERE number IS NOT NULL QUALIFY row_number() OVER (
+            PARTITION BY number ORDER BY last_updated DESC NULLS LAST, delivered_at DESC, record_id DESC) = 1),
+    organisation AS (
+        SELECT number, trim(basic.organization_name, ' ') AS name, addresses
+        FROM newest WHERE {tidy("enumeration_type")} = 'NPI-2' AND name != ''),
+    named AS (
+        SELECT {ADDRESS_KEY} AS address_key, name, count(DISTINCT number) AS bearers
+        FROM (SELECT number, name, unnest(addresses, recursive := true) FROM organisation)
+        WHERE address_1 IS NOT NULL AND {tidy("address_purpose")} = 'LOCATION' GROUP BY ALL),
+    site AS (
+        SELECT address_key, first(name ORDER BY bearers DESC, name) AS name, sum(bearers)::BIGINT AS size
+        FROM named GROUP BY address_key)
+    SELECT npi, address_key, coalesce(own.name, site.name) AS org_name,
+           CASE WHEN own.name IS NOT NULL THEN 'own' WHEN site.name IS NOT NULL THEN 'site' ELSE 'none' END AS origin,
+           coalesce(size, 0) AS organisations
+    FROM silver_provider LEFT JOIN site USING (address_key) LEFT JOIN organisation own ON npi = number"""
+
+_REFRESHED_VALUES = "first_name, last_name, addr1, addr2, city, state, zip5, source_hash"
+
+# Instead of merging delivery by delivery, this reads each key's final row off its whole history.
+SILVER_REFRESH_MERGE = f"""
+    WITH {_DELIVERY_SOURCES},
+    located AS (WITH stg_address AS (FROM address) FROM ({ATTACH_COORDINATES})),
+    answer AS (
+        SELECT DISTINCT npi, {ADDRESS_KEY} AS address_key, {_SOURCE_HASH}, latitude, longitude
+        FROM bronze JOIN (SELECT number AS npi, * FROM located) USING (npi, address_1, postal_code)),
+    history AS (
+        SELECT *, lag([{_REFRESHED_VALUES}]) OVER earlier IS DISTINCT FROM [{_REFRESHED_VALUES}]
+                  OR (lat + lon IS NOT NULL AND count(lat + lon) OVER earlier = 1) AS changed,
+               row_number() OVER earlier AS step
+        FROM (SELECT *, TIMESTAMP '-infinity' AS turn FROM silver_provider
+              UNION ALL
+              SELECT s.* REPLACE (latitude AS lat, longitude AS lon), ingested_at
+              FROM source s LEFT JOIN answer USING (npi, address_key, source_hash))
+        WINDOW earlier AS (PARTITION BY npi, address_key ORDER BY turn)),
+    final AS (
+        SELECT npi, address_key, max(turn) AS turn, arg_min(ingested_at, step) AS created_at,
+               first([lat, lon] ORDER BY lat + lon IS NULL, step) AS position,
+               coalesce(max(turn) FILTER (changed AND step > 1), max(updated_at)) AS changed_at
+        FROM history GROUP BY ALL),
+    missed AS (
+        SELECT f.npi, f.address_key, list_sort(list(DISTINCT s.ingested_at)) AS loads
+        FROM final f JOIN source s ON f.npi = s.npi AND s.ingested_at > f.turn GROUP BY ALL)
+    SELECT npi, first_name, last_name, addr1, addr2, city, state, zip5, address_key, position[1] AS lat,
+           position[2] AS lon, source_hash, created_at AS ingested_at, changed_at AS updated_at,
+           coalesce(len(loads), 0)::INT AS missed_loads, loads[2] AS retired_at
+    FROM final JOIN history USING (npi, address_key, turn) LEFT JOIN missed USING (npi, address_key)"""

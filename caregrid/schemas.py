@@ -106,6 +106,11 @@ SILVER = Layout(
     key=("npi", "address_key"),
 )
 
+# Silver with how many deliveries in a row did not confirm each row, and since when it counts as gone.
+REFRESHED = Layout(
+    "directory", (*SILVER.fields, Field("missed_loads", "int"), Field("retired_at", "timestamp_ntz")), SILVER.key
+)
+
 # The fields of a nested registry record. ``{flag}`` stands for the type of the primary flag.
 RECORD_FIELDS = {
     "number": "string",
@@ -143,6 +148,9 @@ INPUT_TABLES = {
         lat double, lon double, latitude string, longitude string, distance_miles double""",
     "feed_documents": "document_id bigint, body string",
     "match_labels": "pair_id bigint, entry_id bigint, npi string, is_match boolean",
+    "reviews": """
+        review_id bigint, reviewed_at timestamp_ntz, rating int, place_name string, address string,
+        postal_code string""",
     "search_requests": """
         request_id bigint, q string, lat double, lon double, radius double, page_limit int, page_offset int""",
     "search_log": """

@@ -37,8 +37,13 @@ def register_views(spark: SparkSession, folder: str) -> None:
 
 
 def open_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """The input table ``name`` from anywhere: the newest version of a published table, or plain Parquet."""
+    """The input table ``name`` from anywhere: the newest version of a published table, or plain Parquet.
+
+    A refreshed directory is read without its retired rows.
+    """
     published = VersionedTable(spark, location)
     if version := published.latest():
-        return published.read(version).select(StructType.fromDDL(INPUT_TABLES[name]).names)
+        rows = published.read(version)
+        current = rows.where("retired_at IS NULL") if "retired_at" in rows.columns else rows
+        return current.select(StructType.fromDDL(INPUT_TABLES[name]).names)
     return spark.read.schema(INPUT_TABLES[name]).parquet(location)

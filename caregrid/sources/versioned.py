@@ -6,7 +6,8 @@ overwritten or deleted. A table takes one writer at a time.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
@@ -24,6 +25,8 @@ from caregrid.sources.scratch import observed
 # Every so many appends are rewritten as one folder, so that a long-running stream's table stays quick to open.
 APPENDS_PER_FOLDER = 100
 
+_OWN_FILE = r".*/(data/\d{8}-[0-9a-f]{12}/.*)"
+
 
 class NothingPublished(FileNotFoundError):
     """A table was read before anything of the kind asked for was written to it."""
@@ -33,7 +36,8 @@ class NothingPublished(FileNotFoundError):
 class Version:
     """One commit. The ``label`` names the unit of work, so that a restarted job can tell it is done.
 
-    The table's own ``folders`` are given relative to its root, so that it can be moved or copied.
+    ``folders`` may also name single files. The table's own are given relative to its root, so that it can be
+    moved or copied. ``made_from`` identifies the input, so that the same work is told from other work.
     """
 
     number: int
@@ -43,6 +47,12 @@ class Version:
     file_format: str
     schema: dict
     metrics: dict[str, int]
+    made_from: str = ""
+
+    @property
+    def identity(self) -> str:
+        """What no other write shares: the folder that this one wrote to."""
+        return self.folders[-1]
 
 
 class VersionedTable:
@@ -82,10 +92,21 @@ class VersionedTable:
         if version is None:
             if self.layout is None:
                 raise NothingPublished(f"nothing has been published at {self.root}")
-            return report_frame(self.spark, [], self.layout.ddl)
+            return self._no_rows()
         rows = self._scan(version.folders, version)
         return rows.select(*self.layout.columns, *also) if self.layout else rows.drop(*QUARANTINE_COLUMNS)
 
+    def read_with_parts(self) -> DataFrame:
+        """The newest rows, each with the ``part`` that :meth:`revise` must rewrite to change it."""
+        if (version := self.latest()) is None:
+            return self.read().withColumn("part", F.lit(""))
+        part = F.regexp_extract("_metadata.file_path", _OWN_FILE, 1)
+        return self._scan(version.folders, version).select(*self.layout.columns, part.alias("part"))
+
+    def paths(self) -> list[str]:
+        """Where the newest version's rows lie."""
+        return [self._path(folder) for folder in self.latest().folders]
+
     def rejects(self, versions: Sequence[Version] | None = None) -> DataFrame:
         """The rows quarantined by the given writes, by default by the newest."""
         checked = [version for version in versions or [self.latest()] if version and version.quarantine]
@@ -93,9 +114,37 @@ class VersionedTable:
             raise NothingPublished(f"no checked rows have been written to {self.root}")
         return self._scan([version.quarantine for version in checked], checked[-1])
 
-    def publish(self, rows: DataFrame, label: str = "", metrics: Mapping[str, str] | None = None) -> Version:
+    def publish(
+        self, rows: DataFrame, label: str = "", metrics: Mapping[str, str] | None = None, made_from: str = ""
+    ) -> Version:
         """Replace the table's rows. ``metrics`` are SQL counts to keep with the commit."""
-        return self._write(rows, self.latest(), [], label, metrics or {})
+        return self._write(rows, self.latest(), [], label, metrics or {}, made_from)
+
+    def revise(
+        self,
+        parts: Collection[str],
+        edit: Callable[[DataFrame], DataFrame],
+        label: str,
+        figures: Mapping[str, int],
+        made_from: str = "",
+    ) -> Version:
+        """Replace the rows of some parts by what ``edit`` makes of them, and share all others with the last version.
+
+        A part is one of the table's own files, or all the files that it started from. The table must have a
+        layout and no partitions. ``figures`` are kept with the commit.
+        """
+        previous = self.latest()
+        folders = previous.folders if previous else []
+        adopted = [folder for folder in folders if not folder.startswith("data/")]
+        own = [folder for folder in folders if folder.startswith("data/")]
+        files = {re.match(_OWN_FILE, path)[1] for path in self._scan(own, previous).inputFiles()} if own else set()
+        replaced = files & set(parts) | set(adopted if set(parts) - files else ())
+        if previous and (previous.number + 1) % APPENDS_PER_FOLDER == 0:
+            replaced |= {file for file in files if file >= f"data/{previous.number + 2 - APPENDS_PER_FOLDER:08d}"}
+        rows = self._scan(sorted(replaced), previous).select(self.layout.columns) if replaced else self._no_rows()
+        kept = [part for part in (*adopted, *sorted(files)) if part not in replaced]
+        counts = {name: f"{figure}L" for name, figure in figures.items()}
+        return self._write(edit(rows), previous, kept, label, counts, made_from)
 
     def append(self, rows: DataFrame, label: str) -> Version:
         """Add rows, unless a write with this label is already committed."""
@@ -117,7 +166,13 @@ class VersionedTable:
         return self._commit(Version(1, "start", shared, None, self.file_format, schema.jsonValue(), {}), None)
 
     def _write(
-        self, rows: DataFrame, previous: Version | None, kept: list[str], label: str, metrics: Mapping[str, str]
+        self,
+        rows: DataFrame,
+        previous: Version | None,
+        kept: list[str],
+        label: str,
+        metrics: Mapping[str, str],
+        made_from: str = "",
     ) -> Version:
         number = previous.number + 1 if previous else 1
         folder = f"data/{number:08d}-{uuid4().hex[:12]}"
@@ -133,8 +188,8 @@ class VersionedTable:
         if quarantine:
             for part in (data, quarantine):
                 Folder(self.spark, f"{self.root}/{part}").create()
-        folders = [*kept, data]
-        version = Version(number, label, folders, quarantine, self.file_format, schema.jsonValue(), observation.get)
+        folders, schema = [*kept, data], schema.jsonValue()
+        version = Version(number, label, folders, quarantine, self.file_format, schema, observation.get, made_from)
         return self._commit(version, previous)
 
     def _commit(self, version: Version, previous: Version | None) -> Version:
@@ -146,8 +201,14 @@ class VersionedTable:
     def _version(self, name: str) -> Version:
         return Version(**json.loads(self._commits.read_text(name)))
 
+    def _no_rows(self) -> DataFrame:
+        return report_frame(self.spark, [], self.layout.ddl)
+
+    def _path(self, folder: str) -> str:
+        return f"{self.root}/{folder}" if folder.startswith("data/") else folder
+
     def _scan(self, folders: list[str], version: Version) -> DataFrame:
-        paths = [f"{self.root}/{folder}" if folder.startswith("data/") else folder for folder in folders]
+        paths = [self._path(folder) for folder in folders]
         return self.spark.read.load(paths, version.file_format, StructType.fromJson(version.schema), **JSON_OPTIONS)
 
 

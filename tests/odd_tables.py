@@ -20,6 +20,8 @@ LAST_NAMES = ["Lindqvist", "Marsh", "Marsch", "O'Hara", "Øster"]
 ODD_LAST_NAMES = [None, "", "lindqvist", "\xa0Marsh ", "Featherstonehaugh-Cholmondeley", "L" * 65]
 STREETS = ["1 Elm St", "1 Elm St.", "1 Elm Street", "12 Oak Rd", "12 Oak Rd #4", "7 Fir Way", "9 Ash Ct", "PO Box 5"]
 ODD_STREETS = [None, "", " 1 Elm St ", "1  Elm St", "\t1 Elm St", "1 Elm\nSt", '3 "A"|B', "1 Élm 😀", ".,#", "S" * 129]
+# This fits bronze, but not silver once it is in upper case.
+ODD_STREETS.append("s" * 127 + "ß")
 SUITES = [None, None, "Suite 2"]
 ODD_SUITES = ["", " ", "#3", "Ste. 2", "U" * 129, "U" * 256]
 CITIES = ["Alder", "St. Birch", "Cedar"]
@@ -73,6 +75,18 @@ class OddTables:
             "search_log": self.search_log(),
             "search_requests": [{"request_id": number - 5, **self.search()} for number in range(150)],
             "postal_areas": self.postal_areas(),
+            "reviews": [self.review(number) for number in range(200)] * 2,
+        }
+
+    def review(self, number: int) -> dict:
+        place = self.address()
+        return {
+            "review_id": number,
+            "reviewed_at": self.pick(DELIVERIES),
+            "rating": self.pick([1, 4, 5], [None, 0, 10]),
+            "place_name": self.pick([" ".join(filter(None, self.name().values()))], [None, "Dr.", " - ", ", MD"]),
+            "address": place["address_1"],
+            "postal_code": place["postal_code"],
         }
 
     def pick(self, usual, odd=()):
@@ -122,6 +136,9 @@ class OddTables:
             }
             for number in range(300)
         ]
+        for number, record in enumerate(records[::3]):
+            name = ("Elm Clinic", " Elm Clinic ", "Alder Hospital", "Élan Care", " ", None)[number % 6]
+            record |= {"enumeration_type": " npi-2", "basic": {**(record["basic"] or {}), "organization_name": name}}
         return [*records, {"record_id": 1, "delivered_at": datetime(2025, 2, 3), "source_file": "useless.json"}]
 
     def page_body(self) -> str | None:
