@@ -16,7 +16,7 @@ from caregrid.plans.silver.publish import copy_to_database, read_from_database
 from caregrid.schemas import INPUT_TABLES, SILVER, Field, Layout
 from caregrid.sources.folder import Folder
 from caregrid.sources.jdbc import Database, embedded_database
-from caregrid.sources.json_files import read_json_arrays, write_json_arrays
+from caregrid.sources.json_files import read_json_records, write_json_arrays
 from caregrid.sources.messages import decode_messages
 from caregrid.sources.scratch import scratch_path, scratch_scope, shared_root, store
 from caregrid.sources.tables import read_table
@@ -127,7 +127,10 @@ def test_records_survive_json_array_files_and_a_large_source_is_divided(spark, o
     write_json_arrays(records, str(tmp_path / "files"), "source_file", "record_id", records_per_file=40)
     sizes = [len(json.loads(path.read_text())) for path in (tmp_path / "files").glob("part-*")]
     assert sum(sizes) == records.count() and max(sizes) < 60
-    assert_rows(read_json_arrays(spark, str(tmp_path / "files"), INPUT_TABLES["registry_records"]), tuples(records))
+    assert_rows(
+        read_json_records(spark, str(tmp_path / "files"), INPUT_TABLES["registry_records"]).drop("unreadable"),
+        tuples(records),
+    )
 
 
 def test_messages_are_decoded_with_the_declared_schema(spark):
@@ -142,9 +145,8 @@ def test_a_reload_replaces_the_rows_but_keeps_the_constraints(spark):
             database.create_table(CODES)
             database.reload(CODES, frame(spark, CODES.ddl, rows))
         for connections in (1, 12):
-            slices = replace(database, connections=connections).slices_by_last_digit("code")
-            assert_rows(database.read(CODES, slices), rows)
-        assert_rows(database.read(CODES, [database.dialect.is_one_of("code", ["a", "07", "' OR ''='"])]), rows[2:])
+            assert_rows(replace(database, connections=connections).read(CODES), rows)
+        assert_rows(database.read(CODES, database.dialect.is_one_of("code", ["a", "07", "' OR ''='"])), rows[2:])
         with pytest.raises(Exception, match="NULL"):
             database.reload(CODES, frame(spark, CODES.ddl, [(None, "x")]).withColumn("code", F.lit(None).cast("int")))
 
