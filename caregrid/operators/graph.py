@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from caregrid.operators.joins import group_join, skew_join
 from caregrid.operators.tasks import shipped
-from caregrid.sources.scratch import store, store_measured
+from caregrid.sources.scratch import keeps_only_its_result, store, store_measured
 
 # A task simplifies this many Arrow batches of edges at a time, by default a million edges.
 BATCHES_AT_ONCE = 100
@@ -22,6 +22,7 @@ def star_edges(memberships: DataFrame) -> DataFrame:
     return group_join(memberships, anchors.where("b < last").drop("last"), "hub", "rows").selectExpr("node AS a", "b")
 
 
+@keeps_only_its_result
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``, a label shared by exactly the nodes that ``edges`` (``a``, ``b``) connect.
 
@@ -43,7 +44,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     labels = merges.pop()
     for earlier in reversed(merges):
         labels = _relabel(earlier, "label", labels)
-    return store(_relabel(labelled, "component", labels))
+    return _relabel(labelled, "component", labels)
 
 
 @shipped

@@ -21,7 +21,7 @@ def spherical_centres(points: DataFrame, count: int) -> list[Vector]:
     """Up to ``count`` unit vectors that leave no cluster of ``points`` (``x``, ``y``, ``z``, ``weight``) empty.
 
     MLlib's k-means|| finds good centres. It stops on their movement and may leave clusters empty, so
-    Lloyd steps follow until the cost itself has settled. Each step collects one row per centre.
+    Lloyd steps follow until the cost itself has settled, or the job fails. Each step collects one row per centre.
     """
     points, distinct = store_measured(points.groupBy("x", "y", "z").agg(F.expr("sum(weight) AS weight")))
     if distinct <= count:
@@ -38,12 +38,12 @@ def spherical_centres(points: DataFrame, count: int) -> list[Vector]:
         )
         missing = count - len(clusters)
         if not missing and gain <= TOLERANCE * sum(row.cost for row in clusters):
-            break
+            return centres
         centres = sorted(means.values())
         if missing:
             worst_served = assigned.orderBy(F.expr("-weight * cost"), "x", "y", "z").take(missing)
             centres += [(row.x, row.y, row.z) for row in worst_served]
-    return centres
+    raise RuntimeError(f"the centres did not settle in {_MOST_REFINEMENTS} steps")
 
 
 def with_nearest_centre(points: DataFrame, centres: Sequence[Vector]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from caregrid.functions.geo import has_position, haversine_miles, unit_vector, z_order
 from caregrid.operators.joins import skew_join
-from caregrid.operators.partitioning import probe_limit, spread
+from caregrid.operators.partitioning import fits_broadcast, probe_limit, spread
 from caregrid.operators.radius import CHORD_MARGIN
 from caregrid.operators.ranking import number_rows, top_per_key
 from caregrid.sources.scratch import store
@@ -67,25 +67,20 @@ class PointIndex:
 
         leaves = self.points.withColumn("parent", F.shiftright("position", _FAN_OUT_BITS))
         candidates = (
-            frontier.join(leaves, "parent")
+            _with_children(frontier, leaves, fits_broadcast(leaves))
             .where(f"{_length('{0} - c{0}')} <= bound")
             .select(*_CENTRE, haversine_miles().alias("distance_miles"), F.inline("members"))
         )
         return top_per_key(candidates, _CENTRE, ["distance_miles", *self.columns], self.count)
 
     def _descend(self, frontier: DataFrame, level: int) -> DataFrame:
-        """Replace each search's boxes by those of their children that are not provably too far.
-
-        Where a level is too large to broadcast, adaptive execution splits a box that many searches want.
-        """
+        """Replace each search's boxes by those of their children that are not provably too far."""
         gap = _length("greatest(low_{0} - c{0}, c{0} - high_{0}, 0)")
         assured = f"{_length('witness_{0} - c{0}')} + witness_radius + {CHORD_MARGIN}"
         boxes = self.boxes.where(f"level = {level}")
         most_boxes = (self.positions >> level * _FAN_OUT_BITS) + 1
-        if most_boxes * _BYTES_PER_BOX <= probe_limit(boxes.sparkSession):
-            boxes = F.broadcast(boxes)
         return (
-            frontier.join(boxes, "parent")
+            _with_children(frontier, boxes, most_boxes * _BYTES_PER_BOX <= probe_limit(boxes.sparkSession))
             .selectExpr(*_CENTRE, "cx", "cy", "cz", "bound", "box", f"{gap} AS gap", f"{assured} AS assured")
             .where("gap <= bound")
             .withColumn("bound", F.expr("least(bound, min(assured) OVER (PARTITION BY centre_lat, centre_lon))"))
@@ -94,6 +89,13 @@ class PointIndex:
         )
 
 
+def _with_children(frontier: DataFrame, children: DataFrame, are_few: bool) -> DataFrame:
+    """Join searches with what their boxes hold. A box that many searches want is salted by their positions."""
+    if are_few:
+        return frontier.join(F.broadcast(children), "parent")
+    return skew_join(store(frontier).withColumn("_centre", F.xxhash64(*_CENTRE)), children, "parent").drop("_centre")
+
+
 def _bounding_boxes(points: DataFrame, height: int, count: int) -> DataFrame:
     """The boxes of all levels, each with a *witness*: a small ball known to hold ``count`` points."""
     memberships = points.selectExpr("*", f"explode(sequence(1, {height})) AS level").selectExpr(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregrid.operators.joins import skew_join
+from caregrid.operators.partitioning import fits_broadcast
 from caregrid.operators.ranking import EARLY_LIMIT, Order, rank_in_groups, top_per_key
 from caregrid.sources.scratch import store, store_measured
 
@@ -45,7 +46,7 @@ class Pager:
             .withColumn("before", F.expr(f"through - sum(count) OVER (PARTITION BY {group}, through)"))
             .withColumn("total", F.expr(f"sum(count) OVER (PARTITION BY {group})"))
         )
-        spans = pages.selectExpr(group, "page_offset", "bigint(page_offset) + page_limit AS page_end")
+        spans = pages.selectExpr(group, "page_offset", "bigint(page_offset) + page_limit AS page_end").distinct()
         wanted = (
             counted.join(spans, group)
             .groupBy(counted.columns)
@@ -77,7 +78,16 @@ class Pager:
             ranked = top_per_key(nearby, band, order, self.deepest_rank)
         else:
             ranked = rank_in_groups(store(nearby), band, order)
-        ranked = ranked.withColumn("rank", F.expr("before + rank")).withColumn("_at", F.expr(f"rank DIV {_STRETCH}"))
-        stretches = f"sequence(page_offset DIV {_STRETCH}, (bigint(page_offset) + page_limit) DIV {_STRETCH})"
-        paged = ranked.join(self.pages.withColumn("_at", F.expr(f"explode({stretches})")), [self.group, "_at"])
-        return paged.where("rank - page_offset BETWEEN 1 AND page_limit").drop("before", "_at")
+        return on_pages(ranked.withColumn("rank", F.expr("before + rank")).drop("before"), self.pages, self.group)
+
+
+def on_pages(ranked: DataFrame, pages: DataFrame, group: str) -> DataFrame:
+    """Each page with the rows of its group whose ``rank`` is on it. A page that very many ask for is salted."""
+    stretches = f"sequence(page_offset DIV {_STRETCH}, (bigint(page_offset) + page_limit) DIV {_STRETCH})"
+    wanted = pages.withColumn("_at", F.expr(f"explode({stretches})"))
+    ranked, keys = ranked.withColumn("_at", F.expr(f"rank DIV {_STRETCH}")), [group, "_at"]
+    if fits_broadcast(wanted, growth=2):
+        paged = ranked.join(F.broadcast(wanted), keys)
+    else:
+        paged = skew_join(wanted, store(ranked), keys)
+    return paged.where("rank - page_offset BETWEEN 1 AND page_limit").drop("_at")

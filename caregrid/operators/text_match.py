@@ -4,31 +4,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.functions.parsing import computed_once
-from caregrid.operators.joins import probe_join
+from caregrid.operators.joins import group_join, skew_join, stack
+from caregrid.operators.partitioning import fits_broadcast, probe_limit
+from caregrid.operators.ranking import first_per_key
+from caregrid.sources.scratch import store, store_measured
 
 # In bytes, since a run of bytes can be cut out without walking the text from its start.
 _ANCHOR_LENGTHS = "array(0, 1, 2, 4)"
+_LONGEST_FITTING = f"array_max(filter({_ANCHOR_LENGTHS}, length -> length <= octet_length(term)))"
+
+# So many texts show which runs are common. They decide only where terms are anchored, never what is found.
+_TYPICAL_TEXTS = 2000
+
+# The filter of wanted anchors has a 64-bit cell for each term, within these bounds. The largest takes 8 MB.
+_FEWEST_CELLS, _MOST_CELLS = 2**10, 2**20
 
 
 def containing(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """Pair each row of ``texts`` with every row of ``terms`` whose ``term`` occurs in its ``search_text``.
 
-    A term is filed under an *anchor*, its first few bytes. Texts look up each of their runs of such a
+    A term is filed under an *anchor*, a few of its bytes. Texts look up each of their runs of such a
     length, and the whole term is then checked there. The cost follows the texts' length and the anchors
     hit, not the number of terms. The empty term occurs in every text.
+
+    Terms that are too many to broadcast are anchored on their rarest run, and a bounded filter drops the
+    runs that no term wants before the shuffle. What is shuffled then follows the candidates, not the text.
     """
-    longest_fitting = f"array_max(filter({_ANCHOR_LENGTHS}, length -> length <= octet_length(term)))"
-    anchored = terms.withColumn(
-        "_anchor", F.expr(f"xxhash64({longest_fitting}, substr(binary(term), 1, {longest_fitting}))")
-    )
-    runs = (
-        texts.withColumn("_bytes", computed_once(F.col("search_text").cast("binary")))
-        .withColumn("_length", F.expr(f"explode({_ANCHOR_LENGTHS})"))
+    if fits_broadcast(terms, limit=probe_limit(terms.sparkSession)):
+        start = F.expr(f"xxhash64({_LONGEST_FITTING}, substr(binary(term), 1, {_LONGEST_FITTING}))")
+        anchored = terms.withColumns({"_anchor": start, "_shift": F.lit(0)})
+        candidates = _runs(texts, "search_text", _ANCHOR_LENGTHS).join(F.broadcast(anchored), "_anchor")
+    else:
+        anchored = skew_join(terms, _rarest_runs(terms, texts), "term")
+        anchored, (count, *lengths) = store_measured(anchored, "array(count(*)) || collect_set(bigint(_length))")
+        runs = _runs(texts, "search_text", f"array({', '.join(map(str, sorted(lengths) or [0]))})")
+        candidates = skew_join(_wanted(runs, anchored, count), anchored.drop("_length"), "_anchor")
+    is_first_occurrence = """CASE WHEN substr(_bytes, _offset - _shift + 1, octet_length(term)) = binary(term)
+                                  THEN octet_length(substring_index(search_text, term, 1)) = _offset - _shift END"""
+    return candidates.where(is_first_occurrence).select(*texts.columns, *terms.columns).drop("search_text")
+
+
+def _runs(rows: DataFrame, column: str, lengths: str) -> DataFrame:
+    """A row for each run of bytes of one of the ``lengths``, with its ``_offset`` and its hash as ``_anchor``."""
+    return (
+        rows.withColumn("_bytes", computed_once(F.col(column).cast("binary")))
+        .withColumn("_length", F.expr(f"explode({lengths})"))
         .withColumn("_last", F.expr("if(_length = 0, 0, greatest(length(_bytes) - _length, 0))"))
         .withColumn("_offset", F.expr("explode(sequence(0, _last))"))
         .withColumn("_anchor", F.expr("xxhash64(_length, substr(_bytes, _offset + 1, _length))"))
     )
-    is_first_occurrence = """CASE WHEN substr(_bytes, _offset + 1, octet_length(term)) = binary(term)
-                                  THEN octet_length(substring_index(search_text, term, 1)) = _offset END"""
-    hits = probe_join(runs, anchored, "_anchor").where(is_first_occurrence)
-    return hits.select(*texts.columns, *terms.columns).drop("search_text")
+
+
+def _rarest_runs(terms: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each distinct term's run that other terms and typical texts have least, and where in the term it starts."""
+    own = _runs(terms.select("term").distinct(), "term", f"array({_LONGEST_FITTING})")
+    typical = _runs(texts.select("search_text").limit(_TYPICAL_TEXTS), "search_text", _ANCHOR_LENGTHS)
+    uses = own.select("_anchor").union(typical.select("_anchor")).groupBy("_anchor").agg(F.count("*").alias("uses"))
+    choices = own.selectExpr("term", "_anchor", "_length", "_offset AS _shift")
+    return first_per_key(group_join(choices, uses, "_anchor", "uses"), ["term"], ["uses", "_shift"]).drop("uses")
+
+
+def _wanted(runs: DataFrame, anchored: DataFrame, terms: int) -> DataFrame:
+    """The runs that are some term's anchor, and by chance about one in 64 of the others."""
+    cells = min(max(terms, _FEWEST_CELLS), _MOST_CELLS)
+    cell, bit = f"pmod(shiftright(_anchor, 6), {cells})", "shiftleft(1L, int(_anchor & 63))"
+    marks = stack(anchored.selectExpr(f"{cell} AS id", f"{bit} AS bits"), runs.sparkSession.range(cells))
+    filled = marks.groupBy("id").agg(F.expr("zeroifnull(bit_or(bits)) AS bits"))
+    whole = store(filled.selectExpr("sort_array(collect_list(struct(id, bits))).bits AS cells"))
+    return runs.where(whole.scalar()[F.expr(f"int({cell})")].bitwiseAND(F.expr(bit)) != 0)

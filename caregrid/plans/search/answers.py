@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caregrid.defaults import MAX_PAGE_SIZE, SEARCH_RADIUS_MILES, SERVED_STATES
@@ -13,16 +13,19 @@ from caregrid.operators.paging import Pager
 from caregrid.operators.partitioning import spread
 from caregrid.operators.quality import reject_for
 from caregrid.operators.radius import within_radius
+from caregrid.operators.ranking import EARLY_LIMIT
 from caregrid.operators.text_match import containing
 from caregrid.plans.search.matching import Pages, distance_ring, matching_pages
 from caregrid.plans.search.requests import as_searches, directory_entries, validated
-from caregrid.schemas import SILVER
+from caregrid.schemas import INPUT_TABLES, SILVER
 from caregrid.sources.report import report_frame
 from caregrid.sources.versioned import VersionedTable
 
 # Quantiles are off by at most one part in this many of the ranks.
 QUANTILE_ACCURACY = 500
 
+PAGE_COLUMNS = ("rank", "npi", "name", "addr1", "city", "state", "zip", "distance_miles", "total")
+
 
 def search_pages(requests: DataFrame, silver: DataFrame, states: Sequence[str] = SERVED_STATES) -> Pages:
     """The page and the total of each valid request.
@@ -31,7 +34,7 @@ def search_pages(requests: DataFrame, silver: DataFrame, states: Sequence[str] =
     """
     searches = as_searches(validated(requests).where("status = 'ok'"), "page_offset", "page_limit")
     entries = directory_entries(spread(silver.where(F.col("state").isin(*states))))
-    return matching_pages(entries, searches, SILVER.key)
+    return matching_pages(entries, searches, SILVER.key, silver.count())
 
 
 def responses(requests: DataFrame, pages: Pages) -> DataFrame:
@@ -65,9 +68,7 @@ class BulkSearch:
     def answer(self, requests: DataFrame, silver: DataFrame) -> DataFrame:
         """One row per request and rank on its page. Invalid requests are quarantined with the reason."""
         self.requests.publish(reject_for(validated(requests), F.expr("nullif(status, 'ok')")))
-        return search_pages(self.requests.read(), silver, self.states).rows.select(
-            "request_id", "rank", "npi", "name", "addr1", "city", "state", "zip", "distance_miles", "total"
-        )
+        return search_pages(self.requests.read(), silver, self.states).rows.select("request_id", *PAGE_COLUMNS)
 
     def export(self, requests: DataFrame, silver: DataFrame) -> DataFrame:
         """Replace the exported documents with one per accepted request, and return every request's response."""
@@ -76,6 +77,24 @@ class BulkSearch:
         return self.documents.read().unionByName(self.documents.rejects().drop("reasons"))
 
 
+def one_search(
+    silver: DataFrame,
+    text: str = "",
+    lat: float | None = None,
+    lon: float | None = None,
+    radius: float | None = SEARCH_RADIUS_MILES,
+    limit: int = MAX_PAGE_SIZE,
+    offset: int = 0,
+    states: Sequence[str] = SERVED_STATES,
+) -> DataFrame:
+    """One page of the rows in some states that match a text, with the total, ordered as by :func:`search_pages`."""
+    _check_paging(limit, offset)
+    request = report_frame(
+        silver.sparkSession, [(0, text, lat, lon, radius, limit, offset)], INPUT_TABLES["search_requests"]
+    )
+    return search_pages(request, silver, states).rows.select(*PAGE_COLUMNS)
+
+
 def page_around(
     silver: DataFrame,
     lat: float,
@@ -85,22 +104,26 @@ def page_around(
     offset: int = 0,
 ) -> DataFrame:
     """One page of the directory rows within ``radius`` miles of a point, nearest first, with the total."""
-    if not 1 <= limit <= MAX_PAGE_SIZE:
-        raise ValueError(f"the limit must be between 1 and {MAX_PAGE_SIZE}")
-    if offset < 0:
-        raise ValueError("the offset must not be negative")
+    _check_paging(limit, offset)
     search = {"centre_lat": lat, "centre_lon": lon, "radius": radius}
     nearby = (
         silver.where(has_position() & in_latitude_belt(lat, radius))
         .withColumns({name: F.lit(value).cast("double") for name, value in search.items()})
         .withColumn("distance_miles", haversine_miles())
         .where(has_position("centre_lat", "centre_lon") & is_within_radius())
-        .select("npi", "address_key", "distance_miles", distance_ring().alias("ring"))
-        # A plain constant would be folded into the pager's joins and leave them without a key.
-        .withColumn("search", computed_once(F.lit(1)))
+        .select("npi", "address_key", "distance_miles")
     )
+    order = ["distance_miles", *SILVER.key]
+    if offset + limit <= EARLY_LIMIT:
+        # Each task passes on only its nearest rows, and the window sees no more than the page needs.
+        rank = F.row_number().over(Window.partitionBy(F.isnull("npi")).orderBy(*order)).cast("long").alias("rank")
+        total = F.lit(nearby.count()).cast("long").alias("total")
+        return nearby.orderBy(*order).limit(offset + limit).select(rank, "*", total).where(f"rank > {offset}")
+
+    # A plain constant would be folded into the pager's joins and leave them without a key.
+    nearby = nearby.withColumn("ring", distance_ring()).withColumn("search", computed_once(F.lit(1)))
     wanted = report_frame(silver.sparkSession, [(1, offset, limit)], "search int, page_offset long, page_limit int")
-    page = Pager.locate(nearby, wanted, "search", {"ring": "ring"}).cut(nearby, ["distance_miles", *SILVER.key])
+    page = Pager.locate(nearby, wanted, "search", {"ring": "ring"}).cut(nearby, order)
     return page.select("rank", "npi", "address_key", "distance_miles", "total")
 
 
@@ -129,3 +152,10 @@ def distance_quantiles(requests: DataFrame, silver: DataFrame) -> DataFrame:
     miles = F.percentile_approx("distance_miles", [0.1, 0.5, 0.9], QUANTILE_ACCURACY).alias("miles")
     summaries = locations_in_reach(requests, silver).groupBy("request_id").agg(F.expr("count(*) AS matches"), miles)
     return summaries.selectExpr("request_id", "matches", "miles[0] AS p10", "miles[1] AS p50", "miles[2] AS p90")
+
+
+def _check_paging(limit: int, offset: int) -> None:
+    if not 1 <= limit <= MAX_PAGE_SIZE:
+        raise ValueError(f"the limit must be between 1 and {MAX_PAGE_SIZE}")
+    if offset < 0:
+        raise ValueError("the offset must not be negative")

@@ -1,14 +1,19 @@
 """Analyses of the search log. The log may deliver a search twice; each counts once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregrid.defaults import SERVED_STATES
 from caregrid.functions.geo import has_position, is_within_radius
 from caregrid.functions.text import search_term
 from caregrid.operators.edits import within_two_edits
 from caregrid.operators.nearest import PointIndex
+from caregrid.operators.partitioning import spread
 from caregrid.operators.ranking import top_per_key
-from caregrid.plans.search.requests import CENTRE, validated
+from caregrid.operators.text_match import containing
+from caregrid.plans.search.requests import CENTRE, directory_entries, validated
 from caregrid.sources.scratch import store, store_measured
 
 # Shorter texts are usually still being typed, and two edits would turn them into almost anything.
@@ -42,6 +47,19 @@ def frequent_terms(log: DataFrame, share: float = 0.002) -> DataFrame:
     return frequent.selectExpr("term", "count AS searches_estimate", f"{total}L AS total_searches")
 
 
+def unmatched_terms(log: DataFrame, silver: DataFrame, states: Sequence[str] = SERVED_STATES) -> DataFrame:
+    """The searched texts that no row in these states matches, with their searches, visitors and latest time."""
+    searches = distinct_searches(
+        log.withColumn("term", search_term("q")).where("term != ''"), "term", "visitor_id", "requested_at"
+    )
+    figures = (
+        "count(*) AS searches", "count(DISTINCT visitor_id) AS visitors", "max(requested_at) AS last_requested_at"
+    )
+    terms = store(searches.groupBy("term").agg(*map(F.expr, figures)))
+    texts = directory_entries(spread(silver.where(F.col("state").isin(*states)))).select("search_text")
+    return terms.join(containing(texts, terms.select("term")).distinct(), "term", "left_anti")
+
+
 def name_suggestions(log: DataFrame, silver: DataFrame, count: int = 3) -> DataFrame:
     """For searched texts that are no provider's last name, the likeliest names within two edits."""
     names = silver.where("last_name IS NOT NULL").groupBy(search_term("last_name").alias("word"))

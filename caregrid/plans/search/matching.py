@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from caregrid.functions.geo import has_position, haversine_miles, is_within_radius
 from caregrid.functions.text import alphabetical
 from caregrid.operators.joins import skew_join
-from caregrid.operators.paging import Pager
+from caregrid.operators.paging import BAND_ROWS, Pager, on_pages
 from caregrid.operators.radius import within_radius
+from caregrid.operators.ranking import EARLY_LIMIT, top_per_key
 from caregrid.operators.text_match import containing
-from caregrid.sources.scratch import store
+from caregrid.sources.scratch import store, store_measured
 
 HAS_CENTRE = "centre_lat IS NOT NULL AND centre_lon IS NOT NULL"
 
@@ -46,23 +47,36 @@ def matches(entries: DataFrame, searches: DataFrame) -> DataFrame:
     return by_place.unionByName(by_text.where(~F.expr(HAS_CENTRE) | in_reach))
 
 
-def matching_pages(entries: DataFrame, requests: DataFrame, tie_breakers: Sequence[str]) -> Pages:
+def matching_pages(entries: DataFrame, requests: DataFrame, tie_breakers: Sequence[str], most_entries: int) -> Pages:
     """The page of each search with a ``request_id``, ``page_offset`` and ``page_limit``.
 
     With a centre the nearest matches come first; without, they come by city and name. Requests that differ
-    only in their paging are matched once.
+    only in their paging are matched once. If all pages are shallow, or ``most_entries`` rows are few enough for
+    one task to sort, each search simply takes its first matches. Otherwise a :class:`Pager` finds the pages.
     """
     place = ", ".join(f"if({HAS_CENTRE}, {name}, NULL) AS {name}" for name in ("centre_lat", "centre_lon", "radius"))
     asked = requests.selectExpr("request_id", "page_offset", "page_limit", f"struct(term, {place}) AS question")
-    asked = store(skew_join(asked, asked.groupBy("question").agg(F.expr("min(request_id) AS search")), "question"))
-    searches = asked.where("request_id = search").select("search", "question.*")
+    asked = skew_join(asked, asked.groupBy("question").agg(F.expr("min(request_id) AS search")), "question")
+    asked, deepest = store_measured(asked, "zeroifnull(max(bigint(page_offset) + page_limit))")
+    searches, pages = asked.where("request_id = search").select("search", "question.*"), asked.drop("question")
+    by_town, by_name = (alphabetical(F.expr(f"if(distance_miles IS NULL, {name}, NULL)")) for name in ("city", "name"))
+    order = ["distance_miles", by_town, by_name, *tie_breakers]
+
+    if deepest <= EARLY_LIMIT or most_entries <= BAND_ROWS:
+        matched = matches(entries, searches)
+        counts = store(matched.groupBy("search").agg(F.count("*").alias("total")))
+        totals = skew_join(pages, counts, "search", "left").fillna({"total": 0})
+        first = top_per_key(
+            matched, ["search"], order, min(deepest, most_entries)
+        ).withColumn("rank", F.expr("bigint(rank)"))
+        return Pages(on_pages(first, totals, "search"), totals.select("request_id", "total"))
+
     bands = {"ring": "ring", "town": alphabetical("town")}
-    pager = Pager.locate(_banded_matches(entries, searches), asked.drop("question"), "search", bands)
+    pager = Pager.locate(_banded_matches(entries, searches), pages, "search", bands)
 
     # The second pass need not look beyond the ring in which a search's last page ends.
     reach = pager.touched_bands().groupBy("search").agg(_beyond_ring(F.max("ring")).alias("reach"))
     narrowed = store(searches.join(reach, "search").withColumn("radius", F.least("radius", "reach")).drop("reach"))
-    order = ["distance_miles", alphabetical(F.expr("if(distance_miles IS NULL, name, NULL)")), *tie_breakers]
     return Pages(pager.cut(_banded_matches(entries, narrowed), order), pager.totals().select("request_id", "total"))
 
 

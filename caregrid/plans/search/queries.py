@@ -48,6 +48,13 @@ def nearest_page(spark: SparkSession, folder: str, lat: float = 42.36, lon: floa
     return answers.page_around(read_table(spark, folder, "silver_provider"), lat, lon)
 
 
+def single_search(
+    spark: SparkSession, folder: str, text: str = "ave", lat: float | None = 42.36, lon: float | None = -71.07
+) -> DataFrame:
+    """The first page of one search by text, here with a position."""
+    return answers.one_search(read_table(spark, folder, "silver_provider"), text, lat, lon)
+
+
 def text_search_batch(spark: SparkSession, folder: str) -> DataFrame:
     """How many directory rows each saved search's text matches."""
     return answers.match_counts(*read_tables(spark, folder, *_SAVED_SEARCHES))
@@ -79,6 +86,11 @@ def approx_top_search_terms(spark: SparkSession, folder: str) -> DataFrame:
     return log.frequent_terms(read_table(spark, folder, "search_log"))
 
 
+def zero_result_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """The logged search texts that match nothing in the served directory, and how often they were asked."""
+    return log.unmatched_terms(*read_tables(spark, folder, "search_log", "silver_provider"))
+
+
 def fuzzy_name_search(spark: SparkSession, folder: str) -> DataFrame:
     """Provider last names to suggest for searched texts that look misspelled."""
     return log.name_suggestions(*read_tables(spark, folder, "search_log", "silver_provider"))

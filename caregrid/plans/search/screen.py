@@ -32,12 +32,11 @@ def first_screen(requests: DataFrame, entries: DataFrame, shown: int = ENTRIES_S
     searches = searches.withColumn("radius", F.expr("nullif(nanvl(radius, 0), 0)"))
     entries = spread(entries).withColumn("search_text", entry_text()).withColumnRenamed("distance_miles", "stated")
     entries = store(entries.drop("id", "org", "addr1", "state", "zip"))
-    hits = store(containing(entries, searches.select("term").distinct()))
 
     measured = _nearest(entries.where("stated IS NULL"), searches.where(HAS_CENTRE), shown)
     distance = F.when(F.expr(HAS_CENTRE), F.coalesce("stated", F.when(has_position(), haversine_miles())))
     candidates = (
-        stack(measured, _shortlists(hits, searches, shown))
+        stack(measured, _shortlists(entries, searches, shown))
         .drop("rank", "distance_miles")
         .repartition("request_id")
         .distinct()
@@ -46,7 +45,8 @@ def first_screen(requests: DataFrame, entries: DataFrame, shown: int = ENTRIES_S
     )
     order = [F.expr("if(is_near, distance_miles, alphabetical_rank)").asc_nulls_last(), "entry_id"]
     screens = top_per_key(candidates, ["request_id"], order, shown).withColumn("miles", F.round("distance_miles", 1))
-    totals = hits.groupBy("term").agg(F.expr("count(*) AS total"))
+    hits = containing(entries.select("search_text"), searches.select("term").distinct())
+    totals = store(hits.groupBy("term").agg(F.expr("count(*) AS total")))
     return skew_join(screens, totals, "term", sample_from=searches).select(
         "request_id", "rank", "entry_id", "name", "display_address", "is_near", "miles", "total"
     )
@@ -67,7 +67,7 @@ def _nearest(entries: DataFrame, searches: DataFrame, count: int) -> DataFrame:
     return among(entries, narrowed).drop("radius", "reach").withColumnRenamed("chosen_radius", "radius")
 
 
-def _shortlists(hits: DataFrame, searches: DataFrame, count: int) -> DataFrame:
+def _shortlists(entries: DataFrame, searches: DataFrame, count: int) -> DataFrame:
     """All else that a search can be shown, from lists that depend on its term alone.
 
     Without a centre that is the alphabetically first hits. With one it is the nearest by stated distance
@@ -75,9 +75,9 @@ def _shortlists(hits: DataFrame, searches: DataFrame, count: int) -> DataFrame:
     """
     kinds = f"explode(if({HAS_CENTRE}, array('stated', 'earliest'), array('alphabetical')))"
     wanted = searches.withColumn("kind", F.expr(kinds))
-    listed = skew_join(hits, wanted.select("term", "kind").distinct(), "term", growth=2)
+    listed = containing(entries, wanted.select("term", "kind").distinct())
     by_name = (alphabetical(F.expr(f"if(kind = 'alphabetical', {name}, NULL)")) for name in ("city", "name"))
     order = [*by_name, F.expr("if(kind = 'stated', stated, NULL)"), "entry_id"]
     first = top_per_key(listed.where("kind != 'stated' OR stated IS NOT NULL"), ["term", "kind"], order, count)
     first = first.withColumn("alphabetical_rank", F.expr("if(kind = 'alphabetical', rank, NULL)"))
-    return skew_join(wanted, first, ["term", "kind"]).drop("kind")
+    return skew_join(wanted, store(first), ["term", "kind"]).drop("kind")

@@ -126,3 +126,16 @@ NEAREST_PROVIDERS_FOR_LOG = f"""
     best AS (SELECT search_id, min((distance_miles, npi, address_key), 5) AS found FROM pair GROUP BY search_id)
     SELECT search_id, place::INT AS rank, near[2] AS npi, near[3] AS address_key, near[1] AS distance_miles
     FROM best, unnest(found) WITH ORDINALITY AS element(near, place)"""
+
+ZERO_RESULT_SEARCHES = f"""
+    WITH {_DIRECTORY},
+    asked AS (
+        SELECT {term("q")} AS term, count(DISTINCT search_id) AS searches, count(DISTINCT visitor_id) AS visitors,
+               max(requested_at) AS last_requested_at
+        FROM search_log WHERE term != '' GROUP BY ALL)
+    FROM asked ANTI JOIN (FROM directory WHERE state IN ('MA', 'RI')) ON contains(search_text, term)"""
+
+SINGLE_SEARCH = f"""
+    WITH search_requests(request_id, q, lat, lon, radius, page_limit, page_offset) AS (
+        VALUES (0, 'ave', 42.36::DOUBLE, -71.07::DOUBLE, 50::DOUBLE, 1000, 0)), {_PAGES}
+    SELECT * EXCLUDE (request_id) FROM page"""

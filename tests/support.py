@@ -56,7 +56,8 @@ def as_if_large(spark: SparkSession, partitions: int = 3) -> Iterator[SparkSessi
         patch.setattr("caregrid.operators.joins.LARGEST_SAMPLE", 1.0)
         patch.setattr("caregrid.operators.joins.HOT_KEY_ROWS", 3)
         patch.setattr("caregrid.operators.partitioning.SPREAD_BYTES_PER_CORE", 0)
-        patch.setattr("caregrid.operators.partitioning.TINY_BYTES", -1)
+        patch.setattr("caregrid.operators.joins.SMALLEST_PIECE", 3)
+        patch.setattr("caregrid.plans.search.matching.BAND_ROWS", 0)
         yield session
 
 

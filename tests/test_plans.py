@@ -45,8 +45,14 @@ def test_ordered_results_are_not_gathered_in_one_task(large_spark, name):
     assert "SinglePartition" not in plan_of(large_spark, name)
 
 
-def test_a_few_search_terms_are_broadcast_even_where_automatic_broadcasts_are_off(spark):
+def test_a_few_search_terms_are_broadcast_under_any_threshold_unless_broadcasts_are_off(spark):
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
     assert "BroadcastHashJoin" in plan_of(session, "text_search_batch")
     assert "BroadcastHashJoin" not in plan_of(session, "provider_listing")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "BroadcastHashJoin" not in plan_of(session, "text_search_batch")
+
+
+def test_a_shallow_page_takes_only_the_nearest_rows_of_each_task(large_spark):
+    assert "TakeOrderedAndProject" in plan_of(large_spark, "nearest_page")

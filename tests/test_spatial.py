@@ -12,7 +12,7 @@ from caregrid.operators.kmeans import spherical_centres
 from caregrid.operators.nearest import PointIndex
 from caregrid.operators.proximity import DIRECT_PAIRS, with_cluster
 from caregrid.operators.radius import within_radius
-from tests.support import assert_rows, connected_groups, frame, miles_between, tuples
+from tests.support import assert_rows, connected_groups, frame, miles_between, physical_plan, tuples
 
 HOTSPOTS = [(42.3, -71.1), (0.0, 0.0), (51.0, 180.0), (-90.0, 0.0), (90.0, 0.0)]
 POINTS = "id int, lat double, lon double"
@@ -76,3 +76,18 @@ def test_a_cluster_across_the_antimeridian_has_its_centre_there(spark):
     points = frame(spark, "lat double, lon double, weight int", [(0, 179, 1), (0, -179, 1), (1, 0, 5), (-1, 0, 5)])
     centres = spherical_centres(points.withColumns(unit_vector()), 2)
     assert centres == [pytest.approx((-1, 0, 0), abs=1e-9), pytest.approx((1, 0, 0), abs=1e-9)]
+
+
+def test_many_searches_that_share_one_box_are_salted(large_spark):
+    points = frame(large_spark, POINTS, [(number, 10 + number / 10, 10.0) for number in range(100)])
+    searches = frame(large_spark, CENTRES, [(number, -40 - number / 1000, 10.0) for number in range(2000)])
+    neighbours = PointIndex.build(points, ["id"]).neighbours(searches)
+    assert "_salt" in physical_plan(neighbours)
+    assert_rows(neighbours.groupBy("id").count(), [(0, 2000)])
+
+
+def test_centres_that_have_not_settled_are_not_returned(spark, monkeypatch):
+    monkeypatch.setattr("caregrid.operators.kmeans._MOST_REFINEMENTS", 1)
+    points = frame(spark, POINTS, [(1, 0.0, 0.0), (2, 1.0, 1.0)]).withColumns({**unit_vector(), "weight": F.lit(1)})
+    with pytest.raises(RuntimeError, match="settle"):
+        spherical_centres(points, 1)

@@ -5,6 +5,7 @@ from itertools import combinations, product
 
 import pytest
 
+from caregrid.operators import text_match
 from caregrid.operators.edits import close_in_block, within_two_edits
 from caregrid.operators.similarity import block_pairs, similar_texts
 from caregrid.operators.text_match import containing
@@ -42,6 +43,15 @@ def test_each_term_is_found_once_in_every_text_that_holds_it(request, session):
     assert_rows(hits, [(number, term) for number, text in enumerate(texts) for term in terms if term in text])
 
 
+def test_many_terms_with_one_start_shuffle_only_their_candidates(large_spark, monkeypatch):
+    shuffled, join = [], text_match.skew_join
+    monkeypatch.setattr(text_match, "skew_join", lambda rows, *rest: shuffled.append(rows) or join(rows, *rest))
+    texts = large_spark.range(3000).selectExpr("id", "'doctor ' || md5(string(id)) || ' elm street' AS search_text")
+    terms = large_spark.range(2900, 3100).selectExpr("'doctor ' || left(md5(string(id)), 12) AS term")
+    assert_rows(containing(texts, terms).select("id"), zip(range(2900, 3000)))
+    assert shuffled[-1].count() < 3000 / 2
+
+
 def test_all_words_within_two_edits_are_found_whatever_their_length(spark):
     draw = random.Random(1)
     words = sorted({random_text(draw, length) for length in [*range(8), *range(18, 26), 60] for _ in range(3)})
