@@ -7,6 +7,7 @@ from caregrid.operators.partitioning import spread
 from caregrid.plans.feeds import duplicates, linkage
 from caregrid.plans.feeds.accuracy import listed_address_verdicts
 from caregrid.plans.feeds.harmonise import TEXT_FIELDS, all_addresses, checked_document_entries, harmonise
+from caregrid.plans.feeds.reviews import with_reviews
 from caregrid.sources.scratch import scratch_path
 from caregrid.sources.tables import read_table, read_tables
 from caregrid.sources.versioned import VersionedTable
@@ -48,3 +49,8 @@ def learned_feed_linkage(spark: SparkSession, folder: str) -> DataFrame:
     """Score whether each candidate entry and provider are one person, holding out every fifth entry."""
     pairs, silver = read_tables(spark, folder, "match_labels", "silver_provider")
     return linkage.score_pairs(pairs, harmonise_feed(spark, folder), silver, F.expr("entry_id % 5 = 0"))
+
+
+def review_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """The count and mean rating of the public reviews of each directory row's provider and site."""
+    return with_reviews(*read_tables(spark, folder, "silver_provider", "reviews"))

@@ -1,31 +1,43 @@
-"""Adding public reviews, as landed from a places service, to the directory."""
+"""Adding public reviews, as landed from a places service, to the directory.
 
-from pyspark.sql import DataFrame
+A review has no provider number. It names a place, a person or a practice, in the service's own spelling.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caregrid.functions.address import clean_text, zip5
-from caregrid.functions.text import full_name
 from caregrid.operators.joins import skew_join
 from caregrid.operators.ranking import first_per_key
+from caregrid.sources.scratch import store
+
+# Accented letters and the plain ones that they are compared as.
+ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
+UNACCENTED = "aaaaaaceeeeiiiinoooooouuuuyy"
+
+# Titles and degrees that listings put around a name, without their full stops.
+TITLES = ("dr", "prof", "md", "do", "phd", "np", "pa", "jr", "sr")
 
 
 def with_reviews(silver: DataFrame, reviews: DataFrame) -> DataFrame:
     """Give each directory row the count and mean rating of the reviews of the provider and of the site.
 
-    ``reviews`` has ``review_id``, ``reviewed_at``, a ``rating`` from 1 to 5, and the ``place_name``,
-    ``address`` and ``postal_code`` of the listing. An edited review counts in its newest version. A review
-    is about the site at its address, and also about the provider there whose name the listing bears.
+    A review counts once, in its newest version, if its ``rating`` is from 1 to 5. It is about the site with its
+    postal area, house number and first street word. It is also about the provider there whose name fits its
+    ``place_name`` best, whatever the titles, the order and a practice's name in front. One of the two names may be
+    an edit away, or the first an initial or missing. If several providers fit equally, it counts for none of them.
     """
     current = first_per_key(reviews, ["review_id"], [F.desc("reviewed_at"), "rating"]).where("rating BETWEEN 1 AND 5")
-    listings = current.groupBy(
-        clean_text("address").alias("addr1"), zip5("postal_code").alias("zip5"), clean_text("place_name").alias("name")
-    ).agg(F.expr("count(*) AS reviews"), F.expr("sum(rating) AS stars"), F.expr("max(reviewed_at) AS last_reviewed_at"))
-    sites = listings.groupBy("addr1", "zip5").agg(
-        F.expr("sum(reviews) AS site_reviews"), F.expr("sum(stars) AS site_stars")
-    )
-    rows = silver.select("npi", "address_key", "addr1", "zip5", clean_text(full_name()).alias("name"))
-    named = skew_join(rows, listings.where("name != ''"), ["addr1", "zip5", "name"], "left")
-    return skew_join(named, sites, ["addr1", "zip5"], "left", sample_from=rows).selectExpr(
+    totals = ("sum(reviews) AS reviews", "sum(stars) AS stars", "max(last_reviewed_at) AS last_reviewed_at")
+    counted = current.selectExpr("*", "1 AS reviews", "rating AS stars", "reviewed_at AS last_reviewed_at")
+    listings = counted.groupBy(_site("address", "postal_code"), _listed_name("place_name").alias("listed"))
+    listings = store(listings.agg(*map(F.expr, totals)).where("site IS NOT NULL"))
+
+    name = _first_and_last(_plain(F.concat_ws(" ", "first_name", "last_name"))).alias("name")
+    rows = store(silver.select("npi", "address_key", _site("addr1", "zip5"), name))
+    people = _best_fits(listings, rows).groupBy("site", "npi").agg(*map(F.expr, totals))
+    sites = listings.groupBy("site").agg(F.expr("sum(reviews) AS site_reviews"), F.expr("sum(stars) AS site_stars"))
+    named = skew_join(rows, store(people), ["site", "npi"], "left")
+    return skew_join(named, sites, "site", "left", sample_from=rows).selectExpr(
         "npi",
         "address_key",
         "coalesce(reviews, 0) AS reviews",
@@ -34,3 +46,49 @@ def with_reviews(silver: DataFrame, reviews: DataFrame) -> DataFrame:
         "coalesce(site_reviews, 0) AS site_reviews",
         "site_stars / site_reviews AS site_rating",
     )
+
+
+def _best_fits(listings: DataFrame, rows: DataFrame) -> DataFrame:
+    """The listings that name one provider, with that ``npi``. Names meet on a word, not merely at one hospital."""
+    bearers = rows.groupBy("site", "name").agg(F.expr("min(npi) AS lowest"), F.expr("max(npi) AS highest"))
+    known = bearers.withColumn("word", F.expr("explode(array(name.first, name.last))")).where("word != ''")
+    asked = listings.withColumn("word", F.expr("explode(array(listed.first, listed.last))")).where("word != ''")
+    misfit = """CASE WHEN listed = name THEN 0
+        WHEN listed.first = name.first AND levenshtein(listed.last, name.last, 1) = 1 THEN 1
+        WHEN listed.last != name.last THEN NULL
+        WHEN length(listed.first) > 1 AND levenshtein(listed.first, name.first, 1) = 1 THEN 1
+        WHEN listed.first = left(name.first, 1) THEN 2 WHEN listed.first = '' THEN 3 END"""
+    fits = skew_join(
+        asked, known, ["site", "word"], growth=2
+    ).withColumn("misfit", F.expr(misfit)).dropna(subset="misfit")
+    # A listing has at most one row for each of the four degrees of fit.
+    degrees = fits.groupBy(*listings.columns, "misfit").agg(
+        F.expr("min(lowest) AS npi"), F.expr("max(highest) AS last")
+    )
+    best = F.min("misfit").over(Window.partitionBy("site", "listed"))
+    return degrees.withColumn("best", best).where("misfit = best AND npi = last")
+
+
+def _plain(text: Column | str) -> Column:
+    """In lower case and single spaces, without accents and full stops."""
+    return F.trim(F.regexp_replace(F.translate(F.lower(text), f"{ACCENTED}.", UNACCENTED), r"(?U)\s+", " "))
+
+
+def _site(street: str, postal_code: str) -> Column:
+    digits = F.regexp_extract(postal_code, "[0-9]+", 0)
+    area = F.substring(F.when(F.length(digits).isin(4, 8), F.concat(F.lit("0"), digits)).otherwise(digits), 1, 5)
+    # Without a house number, as in a post box, the whole line names the site.
+    place = F.regexp_substr(_plain(F.translate(street, ",#", "  ")), F.lit(r"^\d\S* (?:[nsew] )?\S+|.+"))
+    return F.concat(F.nullif(area, F.lit("")), F.lit("|"), place).alias("site")
+
+
+def _listed_name(place_name: str) -> Column:
+    titles = "|".join(TITLES)
+    bare = F.regexp_replace(_plain(place_name), rf"^(?:.* - )?(?:(?:{titles}) )*|(?:, ?(?:{titles})| md)+$", "")
+    return _first_and_last(F.regexp_replace(bare, "^([^,]+), ?(.+)", "$2 $1"))
+
+
+def _first_and_last(name: Column) -> Column:
+    return F.struct(
+        F.regexp_extract(name, r"^(\S+) ", 1).alias("first"), F.substring_index(name, " ", -1).alias("last")
+    )

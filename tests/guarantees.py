@@ -124,6 +124,21 @@ def response_bodies_hold_their_pages(result: pa.Table, folder: str) -> None:
         assert (row["body"] and json.loads(row["body"])) == expected
 
 
+def reviews_reach_the_providers_that_they_name(result: pa.Table, folder: str) -> None:
+    assert_matches_sql(result.select(["npi", "address_key"]), folder, "SELECT npi, address_key FROM silver_provider")
+    spelled_alike = """
+        SELECT npi, address_key, count(DISTINCT review_id) FROM silver_provider s JOIN reviews
+        ON place_name = first_name || ' ' || last_name AND upper(address) = addr1 AND postal_code = zip5
+        WHERE rating BETWEEN 1 AND 5 AND zip5 != '' AND regexp_matches(addr1, '^[0-9]')
+        AND regexp_full_match(place_name, '[A-Za-z]+ [A-Za-z]+') AND NOT EXISTS (
+            FROM silver_provider o WHERE o.npi != s.npi AND o.zip5 = s.zip5 AND o.last_name ILIKE s.last_name)
+        GROUP BY ALL"""
+    named = {row[:2]: row[2] for row in tuples(run_sql(folder, spelled_alike))}
+    for npi, address_key, reviews, rating, _, site_reviews, _ in tuples(result):
+        assert named.get((npi, address_key), 0) <= reviews <= site_reviews
+        assert 1 <= rating <= 5 if reviews else rating is None
+
+
 GUARANTEES = {
     "approx_distance_quantiles": quantiles_are_within_a_percent_of_the_ranks,
     "approx_providers_by_place": provider_estimates_are_close,
@@ -131,6 +146,7 @@ GUARANTEES = {
     "learned_address_purpose": practices_score_above_mail_addresses,
     "learned_coordinates": estimated_positions_beat_the_area_centre,
     "learned_feed_linkage": linkage_predicts_held_out_verdicts,
+    "review_enrichment": reviews_reach_the_providers_that_they_name,
     "search_response_export": response_bodies_hold_their_pages,
     "service_regions": regions_are_compact_and_settled,
 }

@@ -53,7 +53,9 @@ def test_bulk_search_orders_by_distance_or_alphabet_and_sets_bad_requests_aside(
     assert_rows(job.requests.rejects().select("request_id", "reasons"), [(5, ["bad_limit"]), (6, ["bad_offset"])])
 
 
-def test_consecutive_pages_give_the_whole_order(silver):
+@pytest.mark.parametrize("shallow", [1000, 0], ids=["shallow_pages", "deep_pages"])
+def test_consecutive_pages_give_the_whole_order(silver, monkeypatch, shallow):
+    monkeypatch.setattr("caregrid.plans.search.answers.EARLY_LIMIT", shallow)
     pages = [page_around(silver, 42.1, -71.0, None, 2, offset).select("rank", "npi", "total") for offset in (0, 2, 4)]
     ranked = sorted(tuples(stack(*pages)))
     assert [(rank, total) for rank, _, total in ranked] == [(rank, 5) for rank in range(1, 6)]
@@ -85,6 +87,25 @@ def test_reviews_count_for_the_site_and_for_the_provider_they_name(spark, silver
     )
 
 
+@pytest.mark.parametrize(
+    "names, npi",
+    [
+        (["Dr. ANN  Marsh, M.D.", "Marsh, Ann", "Elm Clinic, Inc. - Ann\xa0Mársh", "Ann Marsch", "Anne Marsh"], "1"),
+        (["B. Oster", "Dr. Øster"], "3"),
+        (["A. Marsh", "Dr. Marsh", "Bo Marsh", "Marsh Clinic", "", None], None),
+    ],
+)
+def test_a_review_finds_its_provider_despite_its_spelling_but_never_guesses(spark, names, npi):
+    # The reviews are made up for the test.
+    people = [("1", "Ann", "Marsh"), ("2", "Abel", "Marsh"), ("3", "Bo", "Oster")]
+    place = {"addr1": "1 ELM ST", "zip5": "01001"}
+    silver = [dict(zip(("npi", "first_name", "last_name"), person, strict=True)) | place for person in people]
+    reviews = [(number, None, 5, name, " 1 Elm Street, #4", "1001") for number, name in enumerate(names)]
+    found = with_reviews(table(spark, "silver_provider", silver), table(spark, "reviews", reviews * 2))
+    expected = [(number, len(names) * (number == npi), len(names)) for number in "123"]
+    assert_rows(found.select("npi", "reviews", "site_reviews"), expected)
+
+
 def test_narrowing_the_searches_of_a_large_feed_changes_no_screen(large_spark, odd_folder, monkeypatch):
     monkeypatch.setattr("caregrid.plans.search.screen.PILOT_SHARE", 0.5)
     requests, feed = read_tables(large_spark, odd_folder, "search_requests", "provider_feed")
