@@ -20,13 +20,16 @@ COMMANDS = (
     commands.stage,
     commands.load_database,
     commands.merge,
+    commands.merge_database,
     commands.load_pages,
     commands.backfill,
+    commands.refresh,
     commands.locate,
     commands.publish,
     commands.export_database,
     commands.import_database,
     commands.search,
+    commands.find,
     commands.near,
     commands.stream,
     commands.query,
@@ -44,14 +47,17 @@ POSITIONAL = {
 }
 OPTIONS = {
     "address": {"help": "location of the staged addresses"},
+    "address_table": {"help": "the database's staged addresses (default: %(default)s)"},
     "areas": {"help": "location of the postal areas"},
     "as_json": {"action": "store_true", "help": "write one response document per request"},
+    "by_line": {"action": "store_true", "help": "the files hold one record per line, so large ones can be divided"},
     "code": {"help": "taxonomy code of the primary specialty (default: %(default)s)"},
     "directory": {"help": "location of the silver directory"},
-    "files": {"nargs": "+", "help": "JSON files, folders or patterns"},
+    "files": {"nargs": "+", "help": "JSON files, folders or patterns, or the output folder of extract"},
     "geocodes": {"help": "location of the geocoder's answers"},
+    "hash_encoding": {"choices": ("UTF-8", "UTF-16LE"), "help": "UTF-16LE matches the hashes that SQL Server makes"},
     "interval": {"help": "keep running and look for input this often, such as '1 minute'"},
-    "json_files": {"help": "read the input from the JSON array files arriving in this folder"},
+    "json_files": {"help": "read the input from the JSON files arriving in this folder"},
     "kafka": {"nargs": 2, "metavar": ("SERVERS", "TOPIC"), "help": "read the input from a Kafka topic"},
     "lake": {"help": "folder of the raw, staged, bronze and silver tables"},
     "lat": {"type": float, "help": "latitude in degrees"},
@@ -65,11 +71,15 @@ OPTIONS = {
     "radius": {"type": float, "help": "miles (default: %(default)s)"},
     "records": {"help": "location of the registry's bulk records"},
     "requests": {"help": "location of the search requests"},
+    "silver_table": {"help": "the database's directory (default: %(default)s)"},
     "start_from": {"help": "location of an existing directory with which a new lake begins"},
     "states": {"nargs": "+", "help": "the served states (default: %(default)s)"},
     "strict": {"action": "store_true", "help": "change nothing if any row is faulty or any key repeats"},
     "tables": {"help": "folder of the input tables, each called <name>.parquet"},
     "taxonomy": {"help": "location of the staged specialties"},
+    "taxonomy_table": {"help": "the database's staged specialties (default: %(default)s)"},
+    "text": {"help": "what to look for in names and addresses"},
+    "unchecked": {"action": "store_true", "help": "copy the rows as they are into a table without key or checks"},
     "until": {"type": datetime.fromisoformat, "help": "leave out deliveries after this UTC time"},
 }
 
@@ -90,6 +100,7 @@ def build_parser() -> argparse.ArgumentParser:
                 options.add_argument("--url", required=True, help="JDBC address of the database")
                 options.add_argument("--user", help="database user")
                 options.add_argument("--password-file", type=Path, help="local file that holds the user's password")
+                options.add_argument("--connections", type=int, default=Database.connections, help="how many at once")
             elif name != "spark":
                 flag, required = f"--{name.replace('_', '-')}", parameter.default is parameter.empty
                 options.add_argument(flag, required=required, default=parameter.default, **OPTIONS[name])
@@ -107,7 +118,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = SparkSession.getActiveSession() or build_session()
     if "url" in arguments:
-        arguments["database"] = _database(spark, *map(arguments.pop, ("url", "user", "password_file")))
+        arguments["database"] = _database(spark, *map(arguments.pop, ("url", "user", "password_file", "connections")))
     try:
         report = command(spark, **arguments)
     except commands.LoadRefused as findings:
@@ -116,7 +127,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         report.show(MAX_PAGE_SIZE, truncate=False)
 
 
-def _database(spark: SparkSession, url: str, user: str | None, password_file: Path | None) -> Database:
+def _database(
+    spark: SparkSession, url: str, user: str | None, password_file: Path | None, connections: int
+) -> Database:
     # A password on the command line would show in process lists and job histories.
     properties = {"user": user, "password": password_file and password_file.read_text().rstrip("\r\n")}
-    return Database(spark, url, {name: value for name, value in properties.items() if value is not None})
+    return Database(spark, url, {name: value for name, value in properties.items() if value is not None}, connections)

@@ -11,18 +11,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from caregrid.catalog import QUERIES
-from caregrid.defaults import MAX_PAGE_SIZE, NEUROLOGY_CODE, SEARCH_RADIUS_MILES, SERVED_STATES
+from caregrid.defaults import HASH_ENCODING, MAX_PAGE_SIZE, NEUROLOGY_CODE, SEARCH_RADIUS_MILES, SERVED_STATES
+from caregrid.operators.quality import conform
 from caregrid.plans.geography.geocodes import with_coordinates
 from caregrid.plans.registry.extract import Extraction
-from caregrid.plans.search.answers import BulkSearch, page_around
+from caregrid.plans.search.answers import BulkSearch, one_search, page_around
 from caregrid.plans.silver import deliveries
-from caregrid.plans.silver.lake import Lake, strict_candidates
+from caregrid.plans.silver.database import DatabaseDirectory
+from caregrid.plans.silver.lake import Lake, LoadRefused, strict_candidates
 from caregrid.plans.silver.publish import Warehouse, copy_to_database, read_from_database
+from caregrid.plans.silver.refresh import RefreshedDirectory
 from caregrid.plans.silver.reports import constraint_counts
 from caregrid.plans.staging import jobs
-from caregrid.schemas import INPUT_TABLES, SILVER
+from caregrid.schemas import INPUT_TABLES, SILVER, STAGED_ADDRESS, STAGED_TAXONOMY
 from caregrid.sources.jdbc import Database
-from caregrid.sources.json_files import stream_json_arrays
+from caregrid.sources.json_files import stream_json_records
 from caregrid.sources.messages import stream_topic
 from caregrid.sources.report import report_frame
 from caregrid.sources.tables import open_table, register_views, stream_table
@@ -30,10 +33,6 @@ from caregrid.sources.versioned import Version, VersionedTable
 from caregrid.streaming.jobs import STREAM_JOBS
 
 
-class LoadRefused(Exception):
-    """A load found faults that it may not work around, and changed nothing."""
-
-
 def extract(spark: SparkSession, pages: str, output: str, code: str = NEUROLOGY_CODE) -> DataFrame:
     """Save the records of one primary specialty from landed registry pages, as JSON per state and run."""
     job = Extraction(spark, output)
@@ -41,15 +40,39 @@ def extract(spark: SparkSession, pages: str, output: str, code: str = NEUROLOGY_
     return job.counts.read()
 
 
-def stage(spark: SparkSession, files: Sequence[str], output: str) -> DataFrame:
-    """Flatten JSON arrays of registry records into the tables OUTPUT/taxonomy and OUTPUT/address."""
-    return jobs.stage_files(spark, files, output)
+def stage(spark: SparkSession, files: Sequence[str], output: str, by_line: bool = False) -> DataFrame:
+    """Flatten JSON files of registry records, or an extraction's output, into OUTPUT/taxonomy and OUTPUT/address."""
+    return jobs.stage_files(spark, files, output, by_line)
 
 
-def load_database(spark: SparkSession, taxonomy: str, address: str, database: Database, quarantine: str) -> DataFrame:
+def load_database(
+    spark: SparkSession,
+    taxonomy: str,
+    address: str,
+    database: Database,
+    quarantine: str,
+    taxonomy_table: str = STAGED_TAXONOMY.name,
+    address_table: str = STAGED_ADDRESS.name,
+) -> DataFrame:
     """Reload the staging tables of a relational database and profile what arrived."""
-    jobs.load_database(database, *_staged_tables(spark, taxonomy, address), VersionedTable(spark, quarantine))
-    return jobs.verify_database(database)
+    layouts, unfit = jobs.staging_layouts(taxonomy_table, address_table), VersionedTable(spark, quarantine)
+    jobs.load_database(database, *_staged_tables(spark, taxonomy, address), unfit, layouts)
+    return jobs.verify_database(database, layouts)
+
+
+def merge_database(
+    spark: SparkSession,
+    database: Database,
+    lake: str,
+    load_time: datetime,
+    taxonomy_table: str = STAGED_TAXONOMY.name,
+    address_table: str = STAGED_ADDRESS.name,
+    silver_table: str = SILVER.name,
+    hash_encoding: str = HASH_ENCODING,
+) -> DataFrame:
+    """Clean a database's staging tables and merge them into its silver table, keeping bronze and rejects in LAKE."""
+    job = DatabaseDirectory(database, lake, taxonomy_table, address_table, silver_table, hash_encoding)
+    return _counts(spark, job.load(load_time))
 
 
 def merge(
@@ -60,15 +83,18 @@ def merge(
     load_time: datetime,
     start_from: str | None = None,
     strict: bool = False,
+    geocodes: str | None = None,
+    hash_encoding: str = HASH_ENCODING,
 ) -> DataFrame:
     """Clean the staged tables and merge them into LAKE/silver."""
-    tables, staged = _open_lake(spark, lake, start_from), _staged_tables(spark, taxonomy, address)
+    tables, staged = _open_lake(spark, lake, start_from, hash_encoding), _staged_tables(spark, taxonomy, address)
+    answers = open_table(spark, geocodes, "geocodes") if geocodes else None
     if strict:
-        outcome = tables.merge_strictly(strict_candidates(*staged, load_time))
+        outcome = tables.merge_strictly(strict_candidates(*staged, load_time, answers, hash_encoding))
         if not outcome.committed:
             raise LoadRefused(outcome)
     else:
-        tables.load_staged(*staged, load_time)
+        tables.load_staged(*staged, load_time, answers)
     return _counts(spark, tables.silver.latest())
 
 
@@ -84,6 +110,21 @@ def backfill(spark: SparkSession, records: str, lake: str, until: datetime | Non
     return deliveries.backfill(Lake(spark, lake), open_table(spark, records, "registry_records"), until)
 
 
+def refresh(
+    spark: SparkSession,
+    records: str,
+    geocodes: str,
+    lake: str,
+    start_from: str | None = None,
+    until: datetime | None = None,
+) -> DataFrame:
+    """Apply the bulk deliveries not yet loaded to LAKE/directory: new names, coordinates and retirements."""
+    directory = RefreshedDirectory(spark, lake)
+    _adopt(directory.table, start_from)
+    inputs = open_table(spark, records, "registry_records"), open_table(spark, geocodes, "geocodes")
+    return directory.refresh(*inputs, until)
+
+
 def locate(spark: SparkSession, lake: str, geocodes: str, areas: str) -> DataFrame:
     """Fill the missing coordinates of LAKE/silver from geocoder answers, or else from postal areas."""
     silver = Lake(spark, lake).silver
@@ -99,16 +140,26 @@ def publish(spark: SparkSession, directory: str, output: str) -> DataFrame:
     return warehouse.manifest()
 
 
-def export_database(spark: SparkSession, directory: str, database: Database) -> None:
-    """Replace a relational database's copy of the directory."""
-    copy_to_database(database, open_table(spark, directory, "silver_provider"))
+def export_database(
+    spark: SparkSession, directory: str, database: Database, silver_table: str = SILVER.name, unchecked: bool = False
+) -> None:
+    """Replace a relational database's copy of the directory, in a table that enforces silver's rules."""
+    silver = open_table(spark, directory, "silver_provider")
+    if not unchecked:
+        _refuse_broken(silver, "repeated|missing|too_long|out_of_range")
+    copy_to_database(database, silver, silver_table, not unchecked)
 
 
 def import_database(
-    spark: SparkSession, database: Database, output: str, states: Sequence[str] = SERVED_STATES
+    spark: SparkSession,
+    database: Database,
+    output: str,
+    states: Sequence[str] = SERVED_STATES,
+    silver_table: str = SILVER.name,
 ) -> DataFrame:
     """Read some states of the directory from a relational database into a table."""
-    return _counts(spark, VersionedTable(spark, output, SILVER).publish(read_from_database(database, states)))
+    rows = read_from_database(database, states, silver_table)
+    return _counts(spark, VersionedTable(spark, output, SILVER).publish(rows))
 
 
 def search(
@@ -127,6 +178,22 @@ def search(
     return _counts(spark, VersionedTable(spark, f"{output}/pages").publish(job.answer(*inputs)))
 
 
+def find(
+    spark: SparkSession,
+    directory: str,
+    text: str = "",
+    lat: float | None = None,
+    lon: float | None = None,
+    radius: float = SEARCH_RADIUS_MILES,
+    limit: int = MAX_PAGE_SIZE,
+    offset: int = 0,
+    states: Sequence[str] = SERVED_STATES,
+) -> DataFrame:
+    """Show one page of the served providers that match a text: nearest first with a position, else by city and name."""
+    silver = open_table(spark, directory, "silver_provider")
+    return one_search(silver, text, lat, lon, radius, limit, offset, states).orderBy("rank")
+
+
 def near(
     spark: SparkSession,
     directory: str,
@@ -149,13 +216,14 @@ def stream(
     interval: str | None = None,
     json_files: str | None = None,
     kafka: Sequence[str] | None = None,
+    by_line: bool = False,
 ) -> None:
     """Run a streaming job, going on from the progress saved under OUTPUT."""
     running = STREAM_JOBS[job].from_tables(spark, output, tables)
     if kafka:
         source = stream_topic(spark, *kafka, running.input_table)
     elif json_files:
-        source = stream_json_arrays(spark, json_files, INPUT_TABLES[running.input_table])
+        source = stream_json_records(spark, json_files, INPUT_TABLES[running.input_table], by_line)
     else:
         source = stream_table(spark, tables, running.input_table)
     running.start(source, interval).awaitTermination()
@@ -187,18 +255,25 @@ def _staged_tables(spark: SparkSession, taxonomy: str, address: str) -> tuple[Da
     return open_table(spark, taxonomy, "stg_taxonomy"), open_table(spark, address, "stg_address")
 
 
-def _open_lake(spark: SparkSession, root: str, start_from: str | None) -> Lake:
-    lake = Lake(spark, root)
-    if start_from and not lake.silver.latest():
-        directory = open_table(spark, start_from, "silver_provider")
-        # A merge relies on unique keys and on the required columns; the other rules do not affect it.
-        fatal = constraint_counts(directory).where("row_count > 0 AND rule RLIKE '^(repeated|missing):'")
-        if findings := dict(fatal.collect()):
-            raise LoadRefused(f"the directory to start from breaks its rules: {findings}")
-        lake.silver.publish(directory, "start")
+def _open_lake(spark: SparkSession, root: str, start_from: str | None, hash_encoding: str = HASH_ENCODING) -> Lake:
+    lake = Lake(spark, root, hash_encoding)
+    _adopt(lake.silver, start_from)
     return lake
 
 
+def _adopt(table: VersionedTable, start_from: str | None) -> None:
+    if start_from and not table.latest():
+        directory = open_table(table.spark, start_from, "silver_provider")
+        # A merge relies on unique keys and on the required columns; the other rules do not affect it.
+        _refuse_broken(directory, "repeated|missing")
+        table.publish(conform(directory, table.layout), "start")
+
+
+def _refuse_broken(directory: DataFrame, kinds: str) -> None:
+    if findings := dict(constraint_counts(directory).where(f"row_count > 0 AND rule RLIKE '^({kinds}):'").collect()):
+        raise LoadRefused(f"the directory breaks its rules: {findings}")
+
+
 def _counts(spark: SparkSession, version: Version) -> DataFrame:
     return report_frame(spark, version.metrics.items(), "metric string, value bigint")
 

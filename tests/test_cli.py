@@ -55,6 +55,26 @@ def test_from_a_json_file_to_a_search_answer(spark, run, tmp_path):
     assert (response.request_id, json.loads(response.body)) == (7, {"items": [item], "total": 1})
 
 
+def test_from_landed_pages_through_the_saved_files_to_a_search_by_text(run, tmp_path):
+    body = json.dumps({"results": [RECORD | {"number": 9000000000 + number} for number in range(40)]})
+    page = {"run_id": 1, "state": "MA", "city_rank": 0, "page_skip": 0, "status_code": 200, "body": body}
+    answer = (1, "1 Elm St.", "010011234", "42.1", "-71.5", datetime(2025, 1, 1))
+    tables = write_tables(
+        tmp_path, {"registry_pages": [page | {"page_id": 1, "fetched_at": answer[-1]}], "geocodes": [answer]}
+    )
+
+    assert "|1|MA|40|" in run(f"extract --pages {tables}/registry_pages.parquet --output {tmp_path}/raw")
+    for files in ("raw", "raw/records", "raw/records/data/*/checked=accepted/*/*/*.json"):
+        assert "|address|40|40|0|0|40|40|" in run(f"stage --files {tmp_path}/{files} --output {tmp_path}/staged")
+    inputs = f"--taxonomy {tmp_path}/staged/taxonomy --address {tmp_path}/staged/address --load-time 2025-07-01"
+    assert "|insert|40|" in run(f"merge {inputs} --geocodes {tables}/geocodes.parquet --lake {tmp_path}/lake")
+
+    find = f"find --directory {tmp_path}/lake/silver --limit 1 --offset 2"
+    assert "|3|9000000002|AnnMarsh|1ELMST|ALDER|MA|01001|0.0|40|" in run(f"{find} --text MARSH --lat 42.1 --lon -71.5")
+    assert "|01001|NULL|40|" in run(f"{find} --text elm")
+    assert "Marsh" not in run(f"{find} --text oak") + run(f"{find} --states RI")
+
+
 def test_the_documentation_names_every_query_and_command():
     root = Path(__file__).parents[1]
     readme, queries = ((root / name).read_text() for name in ("README.md", "docs/queries.md"))
@@ -86,7 +106,7 @@ def test_database_commands_take_their_connection_from_arguments(spark, run, odd_
     with embedded_database(spark) as database:
         connection = f"--url {database.url} --user loader --password-file {tmp_path}/password"
         assert "|stg_address|city|" in run(f"load-database {inputs} {connection} --quarantine {tmp_path}/unfit")
-        run(f"export-database --directory {odd_folder}/silver_provider.parquet {connection}")
+        run(f"export-database --directory {odd_folder}/silver_provider.parquet {connection} --unchecked")
         run(f"import-database {connection} --states NY --output {tmp_path}/copy")
     assert "too_long:number" in run(f"rejects {tmp_path}/unfit")
     copy = open_table(spark, f"{tmp_path}/copy", "silver_provider")

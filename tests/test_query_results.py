@@ -6,9 +6,10 @@ from contextlib import nullcontext
 from importlib import import_module
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from caregrid.catalog import QUERIES
+from caregrid.sources.scratch import store
 from tests.guarantees import GUARANTEES
 from tests.odd_tables import OddTables
 from tests.support import as_if_large, assert_matches_sql, data_folder, physical_plan, write_tables
@@ -36,9 +37,23 @@ def sql_of(name: str) -> str | None:
     return getattr(module, SQL_NAMES.get(name, name.upper()), None)
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(rows))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def guarded_writes(spark):
+    """Check the plan of every table that a query stores or publishes on its way, too."""
+    kind = type(spark.range(0))
+    writer = kind.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "write", property(lambda rows: assert_scalable(rows) or writer(rows)))
+        yield
+
+
 def check_query(spark: SparkSession, folder: str, name: str) -> None:
     rows = QUERIES[name](spark, folder)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(rows))
+    assert_scalable(rows)
     result = rows.toArrow()
     assert sql_of(name) or name in GUARANTEES, "nothing says what this query must return"
     if sql_of(name):
@@ -56,7 +71,7 @@ def checks(request, spark, odd_folder, tmp_path_factory):
     elif request.param != "odd":
         rows = {} if request.param == "empty" else OddTables(seed=1, odds=0.25).all()
         folder = write_tables(tmp_path_factory.mktemp("tables"), rows)
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query]
     names = [params["name"] for params in selected if params["checks"] == request.param]
     setting = as_if_large(spark) if request.param == "odd_as_if_large" else nullcontext(spark)
     with setting as session, ThreadPoolExecutor(8) as pool:
@@ -67,3 +82,8 @@ def checks(request, spark, odd_folder, tmp_path_factory):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(checks, name):
     checks[name].result()
+
+
+def test_a_cross_join_inside_a_stored_step_is_noticed(spark):
+    with pytest.raises(AssertionError):
+        store(spark.range(2).crossJoin(spark.range(2).toDF("other")))
