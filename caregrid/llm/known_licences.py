@@ -1,11 +1,13 @@
-"""A starting catalogue of licences: the whole texts of short ones, and the usual one-line notices of many."""
+"""A starting catalogue of licences: the texts of short ones, the digests of long ones, and one-line notices."""
 
 from itertools import product
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caregrid.llm.licences import catalogue_of
+from caregrid.sources.report import report_frame
+
 # The standard texts of short licences, each paragraph on its own.
 _MIT = (
     """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -64,6 +66,18 @@ TEXTS = {
     "MIT": _MIT, "ISC": _ISC, "BSD-2-Clause": _BSD[:3] + _BSD[4:], "BSD-3-Clause": _BSD, "Apache-2.0": _APACHE_HEADER
 }
 
+# The digests of the complete standard texts of long licences, as ``catalogue_of`` computes them.
+DIGESTS = {
+    "Apache-2.0": "325e959ffe9a60c5ccf977ae5f029e8f9123dda19b6671f3ba831aa16d237621",
+    "CC0-1.0": "4f6530ef8afb071da02856987d942fa78c0186c1cad1fb2791d3101fb8edd3f0",
+    "GFDL-1.3": "09510e78cd06a5c0f2df152b7c7b5c2be0d56789a37cf7968bc3dd2f9ac3bbc9",
+    "GPL-2.0": "e3d06e6dfad8e4b0a08017eab9295413135cebfbd89ca16533e8bc02ce43b470",
+    "GPL-3.0": "14968dd75c869320e1d677012a9dd48f2ff3d97a2ed65b7bccff2710c6f09886",
+    "LGPL-2.1": "06c9f9e4f3f84b54fae2cce50b2d5a371a92334f215c4f4c52d60991a60fcf15",
+    "LGPL-3.0": "96526e43b9c8fac80d38a29bcbdea1acf26a46b94c8eb04610378b472d5638cd",
+    "MPL-2.0": "4f371491c7a73e2e342f927a7928f816a6315dd17d0896b4549ae28799b2fc5c",
+}
+
 # What licences are called in running text, by SPDX identifier.
 NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License 3", "GNU AGPL 3", "AGPL 3", "AGPLv3"),
@@ -94,7 +108,7 @@ ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue, as ``licence`` (an SPDX identifier) and ``text``."""
+    """The built-in catalogue, as ``licence`` (an SPDX identifier) and ``digest``."""
     names = dict(NAMES)
     for kind, (version, scope) in product(CC_KINDS, CC_VERSIONS.items()):
         spelled = f"Creative Commons {' '.join(CC_CONDITIONS[part] for part in kind.split('-'))} {version}"
@@ -116,10 +130,12 @@ def known_licences(spark: SparkSession) -> DataFrame:
     rows += [(licence, TEXTS[licence][0]) for licence in ("MIT", "ISC", "Apache-2.0")] + [("MPL-2.0", _MPL_HEADER)]
     rows += [(f"GPL-{version}.0", _GPL_HEADER.format(version)) for version in (2, 3)]
     rows.append((ALL_RIGHTS_RESERVED, "All rights reserved."))
-    return spark.createDataFrame(pa.table(list(zip(*rows, strict=True)), names=["licence", "text"]))
+    digests = [(licence, bytes.fromhex(digest)) for licence, digest in DIGESTS.items()]
+    short = catalogue_of(report_frame(spark, rows, "licence string, text string"))
+    return short.union(report_frame(spark, digests, "licence string, digest binary"))
 
 
 def licences_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A catalogue of the text files in a folder, such as those of the SPDX list. A file's name is its ``licence``."""
     name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
-    return spark.read.text(folder, wholetext=True).select(name.alias("licence"), F.col("value").alias("text"))
+    return catalogue_of(spark.read.text(folder, wholetext=True).select(name, "value").toDF("licence", "text"))

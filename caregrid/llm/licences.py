@@ -73,17 +73,23 @@ def canonical_lines(text: Column | str) -> Column:
     return _replaced(reworded, (" ", ""))
 
 
+def catalogue_of(texts: DataFrame) -> DataFrame:
+    """The ``licence`` and ``digest`` of rows with a ``licence`` and its ``text``. Texts without words are left out."""
+    forms = texts.select("licence", _unbroken(canonical_lines("text")).alias("form"))
+    return forms.where("form != ''").select("licence", _digest("form"))
+
+
 def scan_licences(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
     """One row per input row: ``doc_id``, the sorted ``licences`` found, and ``whole_text``: whether it is just one.
 
-    The entire text, each paragraph and each line are looked up by the SHA-256 of their canonical form among
-    the texts of ``catalogue`` (``licence``, ``text``). So a notice is found on a line of its own, but a licence
-    that is mentioned within a sentence, or whose terms were changed, is not. A null or empty text has no
-    licences, and catalogue rows with a null or without words are ignored. Either table may be empty.
+    The entire text, each paragraph and each line are looked up by the SHA-256 of their canonical form in the
+    ``catalogue`` (see :func:`catalogue_of`). So a notice is found on a line of its own, but a licence that is
+    mentioned within a sentence, or whose terms were changed, is not. A null or empty text has no licences, and
+    catalogue rows with a null are ignored. Either table may be empty.
     """
-    listed = catalogue.select("licence", _unbroken(canonical_lines("text")).alias("form"))
-    usable = listed.where("licence IS NOT NULL AND form != ''").groupBy(_digest("form"))
-    known = store(usable.agg(F.collect_set("licence").alias("licences")))
+    known = store(
+        catalogue.where("licence IS NOT NULL").groupBy("digest").agg(F.collect_set("licence").alias("licences"))
+    )
 
     whole = F.array(_unbroken(F.col("lines")))
     parts = F.array_union(F.transform(F.split("lines", "\n\n+"), _unbroken), F.split("lines", "\n"))

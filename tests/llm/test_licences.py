@@ -1,12 +1,13 @@
 """Recognising licences however they are spelled and laid out. The copyright holders are made up for the tests."""
 
 import textwrap
+from pathlib import Path
 
 import pytest
 
 from caregrid.llm import queries
-from caregrid.llm.known_licences import ALL_RIGHTS_RESERVED, TEXTS, known_licences, licences_in_folder
-from caregrid.llm.licences import scan_licences
+from caregrid.llm.known_licences import ALL_RIGHTS_RESERVED, DIGESTS, TEXTS, known_licences, licences_in_folder
+from caregrid.llm.licences import catalogue_of, scan_licences
 from tests.llm.corpora import ODD_TEXTS, documents, sentence
 from tests.support import assert_rows, data_folder, frame, run_sql, tuples
 
@@ -16,6 +17,7 @@ def laid_out(licence: str, width: int, margin: str = "") -> str:
     return textwrap.indent("\n\n".join(paragraphs), margin, lambda line: True)
 
 
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
 MIT = laid_out("MIT", 70)
 CASES = [
     (MIT, ["MIT"], True),
@@ -57,10 +59,16 @@ def test_variants_match_and_changed_terms_do_not(request, session):
     assert_rows(found, [(number, *case[1:]) for number, case in cases])
 
 
-def test_each_catalogue_text_is_recognised_as_its_own_licence_alone(spark):
-    catalogue = tuples(known_licences(spark))
-    found = scan_licences(documents(spark, enumerate(text for _, text in catalogue)), known_licences(spark))
-    assert_rows(found, [(number, [licence], True) for number, (licence, _) in enumerate(catalogue)])
+def test_no_digest_stands_for_two_licences(spark):
+    assert known_licences(spark).distinct().groupBy("digest").count().where("count > 1").isEmpty()
+
+
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="this system has no folder of standard licence texts")
+def test_long_licences_are_known_by_their_digests_also_when_restyled(spark):
+    names = {licence: licence.removesuffix(".0") if "GPL" in licence else licence for licence in DIGESTS}
+    texts = [(SYSTEM_LICENCES / name).read_text().upper().replace("LICENSE ", "LICENCE ") for name in names.values()]
+    found = scan_licences(documents(spark, enumerate(texts)), known_licences(spark))
+    assert all(whole and list(names)[number] in licences for number, licences, whole in tuples(found))
 
 
 def test_own_and_empty_catalogues(spark, tmp_path):
@@ -69,7 +77,7 @@ def test_own_and_empty_catalogues(spark, tmp_path):
     assert_rows(scan_licences(rows, licences_in_folder(spark, str(tmp_path))), [(1, ["Own-1.0"], True), (2, [], False)])
     for catalogue in ([], [("Blank", "!"), ("Null", None), (None, "Use this program as you like")]):
         assert_rows(
-            scan_licences(rows, frame(spark, "licence string, text string", catalogue)),
+            scan_licences(rows, catalogue_of(frame(spark, "licence string, text string", catalogue))),
             [(1, [], False), (2, [], False)],
         )
     assert scan_licences(documents(spark, []), known_licences(spark)).isEmpty()
