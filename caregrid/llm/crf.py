@@ -32,6 +32,7 @@ _SHAPES = bytes.maketrans(
 )
 _TEXTS_PER_STEP = 128
 _LEAST_USES = 4
+_CHAINS_AT_ONCE = 1024
 
 Span = tuple[str, int, int]
 
@@ -156,8 +157,9 @@ def viterbi(emissions: np.ndarray, transitions: np.ndarray, steps: Sequence[slic
     """The best labels of many chains, whose tokens are in lockstep order."""
     best = np.ascontiguousarray(emissions.T)
     for before, step in pairwise(steps):
-        previous = best[:, None, before.start : before.start + step.stop - step.start]
-        best[:, step] += (previous + transitions[:, :, None]).max(axis=0)
+        for first in range(0, step.stop - step.start, _CHAINS_AT_ONCE):
+            lanes = slice(first, min(first + _CHAINS_AT_ONCE, step.stop - step.start))
+            best[:, step][:, lanes] += (best[:, before][:, None, lanes] + transitions[:, :, None]).max(axis=0)
     labels = np.zeros(len(emissions), np.int64)
     following = labels[:0]
     for step in reversed(steps):

@@ -102,7 +102,9 @@ def _rare_seeds(items: DataFrame, rule: CopyRule) -> DataFrame:
     uses = places.where("gram IS NOT NULL").groupBy("gram").agg(F.count("*").alias("uses"))
     rarity = F.percent_rank().over(Window.partitionBy("item").orderBy("uses", "commonness"))
     ranked = group_join(grams, uses, "gram", "uses").withColumn("rarity", rarity)
-    return ranked.where(F.col("rarity") <= rule.seed_share).select("gram", "item", "offset", "length")
+    # The passage around an n-gram's first place in an item is wide enough for its later places too.
+    rare = ranked.where(F.col("rarity") <= rule.seed_share)
+    return rare.groupBy("gram", "item", "length").agg(F.min("offset").alias("offset"))
 
 
 def _bit_filter(seeds: DataFrame, count: int) -> np.ndarray:

@@ -3,7 +3,9 @@
 The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.llm.arrays import from_lists, to_lists
-from caregrid.llm.frames import identified, map_texts, sample_rows, text_chunks, within_bytes
+from caregrid.llm.arrays import from_lists, slices_of, to_lists
+from caregrid.llm.frames import identified, map_texts, sample_rows, within_bytes
 from caregrid.llm.texts import BYTE_MASKS, MULTIPLIERS, WHITE_SPACE, Texts
 
 BUCKET_BITS = 18
@@ -36,11 +38,9 @@ class QualityModel:
         # Averaging commutes with the output layer, and a softmax over two labels needs only their difference.
         margins = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
         totals, counts = np.zeros((2, len(texts)))
-        for chunk in text_chunks(texts, _CHUNK_BYTES):
-            for buckets, per_text in _features(texts[chunk]):
-                rows = np.repeat(np.arange(len(per_text)), per_text)
-                totals[chunk] += np.bincount(rows, margins[buckets], len(per_text))
-                counts[chunk] += per_text
+        for rows, buckets, per_part in _features(texts):
+            np.add.at(totals, rows, np.bincount(np.repeat(np.arange(len(rows)), per_part), margins[buckets], len(rows)))
+            np.add.at(counts, rows, per_part)
         return 0.5 + 0.5 * np.tanh((totals / np.maximum(counts, 1) + self.bias[1] - self.bias[0]) / 2)
 
 
@@ -89,14 +89,31 @@ def keep_good_documents(documents: DataFrame, model: QualityModel, threshold: fl
     return scored.where(F.col("score") >= threshold).select("document.*")
 
 
-def _features(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+def _features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All features, a bounded number at a time: the rows of some parts of texts, their buckets, and how many each has.
+
+    A long text is divided between words, at places that depend on that text alone.
+    """
+    spaced = Texts.of(pc.binary_join_element_wise("", column.cast(pa.string()), " "))
+    data, cuts = spaced.data.tobytes().translate(_SPACES), []
+    for start, end in pairwise(spaced.bounds.tolist()):
+        while start >= 0:
+            cuts.append(start)
+            start = data.find(b" ", start + _CHUNK_BYTES, end)
+    rows, bounds = np.searchsorted(spaced.bounds, cuts, "right") - 1, np.array([*cuts, len(data)])
+    for chunk in slices_of(np.diff(bounds), _CHUNK_BYTES):
+        start, end = bounds[chunk.start], bounds[chunk.stop]
+        parts = Texts(np.frombuffer(data[start:end] + b" ", np.uint8), bounds[chunk.start : chunk.stop + 1] - start)
+        for buckets, counts in _hashed(parts):
+            yield rows[chunk], buckets, counts
+
+
+def _hashed(texts: Texts) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature, its buckets in text order and how many of them each text has.
 
     The kinds are words, and the runs of 3, 4 and 5 bytes in a word with a space on either side. A word that
     repeats the one before it counts as a ditto mark, since an average of words could not show stuttering.
     """
-    plain = Texts.of(pc.binary_join_element_wise("", column.cast(pa.string()), " "))
-    texts = Texts(np.frombuffer(plain.data.tobytes().translate(_SPACES), np.uint8), plain.bounds)
     words = texts.words(b" ")
     hashes = texts.hashes(words.starts, words.ends)
     hashes[1:][(hashes[1:] == hashes[:-1]) & (words.rows[1:] == words.rows[:-1])] = 0
@@ -114,9 +131,8 @@ def _features(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
 
 def _bags(batch: pa.RecordBatch) -> list:
     """Each text's distinct buckets, with the share of its features that falls into each."""
-    numbers = np.arange(len(batch)) << BUCKET_BITS
-    features = np.concatenate([np.repeat(numbers, counts) | buckets for buckets, counts in _features(batch["text"])])
-    distinct, counts = np.unique(features, return_counts=True)
+    features = [np.repeat(rows << BUCKET_BITS, counts) | buckets for rows, buckets, counts in _features(batch["text"])]
+    distinct, counts = np.unique(np.concatenate(features), return_counts=True)
     rows, buckets = np.divmod(distinct, 2**BUCKET_BITS)
     shares, sizes = counts / np.bincount(rows, counts)[rows], np.bincount(rows, minlength=len(batch))
     return [batch["draw"], batch["label"], to_lists(sizes, buckets), to_lists(sizes, shares.astype(np.float32))]
