@@ -151,23 +151,30 @@ def _entries(sets: DataFrame, rule: LinkRule) -> DataFrame:
     """The sets whose rarest-first prefix can lead to a link, with those ``postings`` and a ``leader``.
 
     A posting's ``reach`` is the size of the largest set that it can link to if its token is the first common
-    one. The set of most reach leads a token's ``crowd``; among edited copies that is the least edited. Each set
-    takes the leader of its largest crowd.
+    one. A token's ``crowd`` is led by the set with the fewest ``edits``, tokens far rarer than that one; among
+    edited copies this is the original. Each set takes the leader of its largest crowd.
     """
     tokens = sets.selectExpr("set_id", "size", "explode(tokens) AS token")
     counts = tokens.groupBy("token").agg(F.count("*").alias("sets"))
-    shared = group_join(tokens, counts.where("sets > 1"), "token", "sets")
-    from_the_end = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("sets"), F.desc("token")))
-    prefixes = shared.withColumn("remaining", from_the_end).where(f"100L * remaining >= {rule.percent}L * size")
+    shared = group_join(tokens, counts.where("sets > 1"), "token", "sets").withColumn("rarity", -F.log2("sets"))
+    own = Window.partitionBy("set_id")
+    placed = shared.withColumn("remaining", F.row_number().over(own.orderBy("rarity", "token")))
+    about_as_common = own.orderBy("rarity").rangeBetween(Window.unboundedPreceding, 1)
+    edited = placed.withColumn("edits", F.col("size") - F.count("*").over(about_as_common))
+    prefixes = edited.where(f"100L * remaining >= {rule.percent}L * size")
     reach = f"{100 + rule.percent}L * remaining DIV {rule.percent} - size AS reach"
-    postings = store(prefixes.selectExpr("token", "set_id", "size", reach))
+    postings = store(prefixes.selectExpr("token", "set_id", "size", "edits", reach))
 
-    aggregates = ("count(*) AS crowd", "min(size) AS smallest", "max(struct(reach, set_id)) AS widest")
-    crowds = postings.groupBy("token").agg(*map(F.expr, aggregates)).where("crowd > 1")
-    useful = group_join(postings, crowds, "token", "crowd").where("reach >= smallest AND size <= widest.reach")
-    aggregates = (
-        "collect_list(struct(token, reach)) AS postings", "max(struct(crowd, widest.set_id AS leader)) AS best"
+    crowds = postings.groupBy("token").agg(
+        F.count("*").alias("crowd"),
+        F.min("size").alias("smallest"),
+        F.max("reach").alias("widest"),
+        F.expr("min(struct(edits, -reach, set_id)).set_id AS leader"),
+    )
+    useful = group_join(postings, crowds.where("crowd > 1"), "token", "crowd").where(
+        "reach >= smallest AND size <= widest"
     )
+    aggregates = ("collect_list(struct(token, reach)) AS postings", "max(struct(crowd, leader)) AS best")
     described = useful.groupBy("set_id").agg(*map(F.expr, aggregates)).select("set_id", "postings", "best.*")
     return store(sets.join(described.hint("merge"), "set_id"))
 
