@@ -137,9 +137,8 @@ class SpanTagger:
         by_weights = penalty * self.weights
         for table, tokens in zip(by_weights, chains.context, strict=True):
             cells = rows[:, tokens, None] * len(self.bias) + np.arange(len(self.bias))
-            table += np.bincount(
-                cells.ravel(), np.broadcast_to(errors, cells.shape).ravel(), table.size
-            ).reshape(table.shape)
+            sums = np.bincount(cells.ravel(), np.broadcast_to(errors, cells.shape).ravel(), table.size)
+            table += sums.reshape(table.shape)
         return [by_weights, errors.sum(axis=0), by_transitions]
 
     def _emissions(self, chains: _Chains) -> tuple[np.ndarray, np.ndarray]:

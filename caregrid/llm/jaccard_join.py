@@ -21,7 +21,7 @@ from caregrid.llm.arrays import enumerate_runs, from_lists, mix, offsets, to_lis
 from caregrid.llm.frames import KEY, document_key, identified, map_texts, packed
 from caregrid.llm.shingles import LinkRule, ShingleSet, linked_pairs, shingle_sets
 from caregrid.operators.graph import star_forest, with_component
-from caregrid.operators.joins import group_join, skew_join
+from caregrid.operators.joins import group_join, skew_join, stack
 from caregrid.sources.scratch import keeps_only_its_result, store
 
 # A block holds about this many tokens, and a set counts as at least this many. That bounds a tile's matrices.
@@ -78,14 +78,11 @@ def _classes(documents: DataFrame, rule: LinkRule) -> DataFrame:
     entries = _entries(_sets_that_may_link(documents, distinct, rule), rule)
     sets = entries.select("set_id", *_DIGEST, "first", "first_id")
     connected = with_component(sets, "set_id", _spanning_links(entries, rule))
-    firsts = connected.groupBy("component").agg(
-        *map(F.expr, ("min(first) AS first", "min(first_id) AS first_id", "count(*) AS sets"))
-    )
+    firsts = _per(connected, "component", first="min(first)", first_id="min(first_id)", sets="count(*)")
     linked = group_join(connected.drop("first", "first_id"), firsts, "component", "sets")
 
-    both = distinct.unionByName(linked, allowMissingColumns=True).groupBy(*_DIGEST)
-    classes = both.agg(*(F.min(name).alias(name) for name in ("first", "first_id", "copies")))
-    labelled = group_join(profiles, classes, _DIGEST, "copies", "left")
+    classes = _per(stack(distinct, linked), *_DIGEST, first="min(first)", first_id="min(first_id)", rows="sum(copies)")
+    labelled = group_join(profiles, classes, _DIGEST, "rows", "left")
     return labelled.withColumn("component_id", F.coalesce("first_id", "doc_id"))
 
 
@@ -94,18 +91,18 @@ def _profiles(documents: DataFrame, rule: LinkRule) -> tuple[DataFrame, DataFram
 
     def profile(batch: pa.RecordBatch) -> list:
         tokens, sizes = shingle_sets(batch["text"], rule.words)
-        return [
-            *(batch[name] for name in ("doc_id", *KEY)), sizes, _digests(tokens, sizes, 1), _digests(tokens, sizes, 2)
-        ]
+        return [*batch.drop_columns("text").columns, sizes, _digests(tokens, sizes, 1), _digests(tokens, sizes, 2)]
 
     schema = "doc_id long, id_key long, content_key long, size long, high long, low long"
     profiles = store(map_texts(identified(documents, *document_key()), profile, schema))
-    aggregates = ("min(struct(id_key, content_key)) AS first", "min(doc_id) AS first_id", "count(*) AS copies")
-    return profiles, profiles.where("size > 0").groupBy(*_DIGEST, "size").agg(*map(F.expr, aggregates))
+    worded = profiles.where("size > 0").withColumn("key", F.struct(*KEY))
+    return profiles, _per(worded, *_DIGEST, "size", first="min(key)", first_id="min(doc_id)", copies="count(*)")
 
 
 def _digests(tokens: np.ndarray, sizes: np.ndarray, seed: int) -> np.ndarray:
-    return np.diff(offsets(mix(tokens.view(np.uint64) + np.uint64(seed)).view(np.int64))[offsets(sizes)])
+    """For each set, the sum of its tokens after mixing them with a seed."""
+    running_sums = offsets(mix(tokens.view(np.uint64) + np.uint64(seed)).view(np.int64))
+    return np.diff(running_sums[offsets(sizes)])
 
 
 def _sets_that_may_link(documents: DataFrame, distinct: DataFrame, rule: LinkRule) -> DataFrame:
@@ -121,62 +118,61 @@ def _sets_that_may_link(documents: DataFrame, distinct: DataFrame, rule: LinkRul
         owners, places = enumerate_runs(np.minimum(sizes - overlaps + 1 + overlaps // 8, sizes))
         return [tokens[offsets(sizes)[owners] + places], _digests(tokens, sizes, 1)[owners]]
 
-    def tokens_of(batch: pa.RecordBatch) -> list:
+    def whole_sets(batch: pa.RecordBatch) -> list:
         tokens, sizes = shingle_sets(batch["text"], rule.words)
         return [*batch.drop_columns("text").columns, sizes, to_lists(sizes, tokens)]
 
-    listed = map_texts(documents.select("text"), prefixes, "token long, high long")
-    owners = listed.groupBy("token").agg(F.min("high").alias("high"), F.max("high").alias("last"))
-    private = owners.where("high = last").groupBy("high").agg(F.count("*").alias("private"))
+    listed = map_texts(identified(documents).select("text"), prefixes, "token long, high long")
+    unshared = _per(listed, "token", high="min(high)", last="max(high)").where("high = last")
+    counted = distinct.join(_per(unshared, "high", unshared="count(*)"), "high", "left")
+
     overlap = f"((size * {rule.percent} + 99) DIV 100)"
-    spare = f"size - {overlap} + {overlap} DIV 8 - ({overlap} * {rule.percent} + 99) DIV 100 DIV 8"
+    prefix_length = f"size - {overlap} + 1 + {overlap} DIV 8"
+    # The smallest possible partner has ``overlap`` tokens, and its k is the one that counts.
+    needed = f"1 + ({overlap} * {rule.percent} + 99) DIV 100 DIV 8"
     # Half a digest keeps the largest shuffle narrow. Should two sets ever agree in it, both pass.
-    counted = distinct.withColumn(
-        "namesakes", F.count("*").over(Window.partitionBy("high"))
-    ).join(private, "high", "left")
-    passed = store(
-        counted.where(f"zeroifnull(private) <= {spare} OR namesakes > 1").select("first.*", *_DIGEST, "first_id")
-    )
+    passes = F.expr(f"{prefix_length} - zeroifnull(unshared) >= {needed} OR count(*) OVER (PARTITION BY high) > 1")
+    passed = store(counted.withColumn("passes", passes).where("passes").select("first.*", *_DIGEST, "first_id"))
 
     texts = documents.select(*document_key(), "text").join(passed, list(KEY)).dropDuplicates(list(KEY))
-    sets = map_texts(
-        texts,
-        tokens_of,
-        "id_key long, content_key long, high long, low long, first_id long, size int, tokens array<long>",
-    )
-    return store(sets.withColumns({"set_id": F.monotonically_increasing_id(), "first": F.struct(*KEY)}).drop(*KEY))
+    schema = "id_key long, content_key long, high long, low long, first_id long, size int, tokens array<long>"
+    names = {"set_id": F.monotonically_increasing_id(), "first": F.struct(*KEY)}
+    return store(map_texts(texts, whole_sets, schema).withColumns(names).drop(*KEY))
 
 
-def _entries(sets: DataFrame, rule: LinkRule) -> DataFrame:
-    """The sets whose rarest-first prefix can lead to a link, with those ``postings`` and a ``leader``.
+def _rarest_first_prefixes(sets: DataFrame, rule: LinkRule) -> DataFrame:
+    """A posting for each token of a set's rarest-first prefix that some other set has too.
 
-    A posting's ``reach`` is the size of the largest set that it can link to if its token is the first common
-    one. A token's ``crowd`` is led by the set with the fewest ``edits``, tokens far rarer than that one; among
-    edited copies this is the original. Each set takes the leader of its largest crowd.
+    Its ``reach`` is the size of the largest set that this one can link to if the token is their first common
+    one. Its ``edits`` count the set's tokens that are less than half as frequent.
     """
     tokens = sets.selectExpr("set_id", "size", "explode(tokens) AS token")
-    counts = tokens.groupBy("token").agg(F.count("*").alias("sets"))
-    shared = group_join(tokens, counts.where("sets > 1"), "token", "sets").withColumn("rarity", -F.log2("sets"))
+    shared = group_join(tokens, _per(tokens, "token", sets="count(*)").where("sets > 1"), "token", "sets")
     own = Window.partitionBy("set_id")
-    placed = shared.withColumn("remaining", F.row_number().over(own.orderBy("rarity", "token")))
-    about_as_common = own.orderBy("rarity").rangeBetween(Window.unboundedPreceding, 1)
-    edited = placed.withColumn("edits", F.col("size") - F.count("*").over(about_as_common))
-    prefixes = edited.where(f"100L * remaining >= {rule.percent}L * size")
+    about_as_frequent = own.orderBy("rarity").rangeBetween(Window.unboundedPreceding, 1)
     reach = f"{100 + rule.percent}L * remaining DIV {rule.percent} - size AS reach"
-    postings = store(prefixes.selectExpr("token", "set_id", "size", "edits", reach))
-
-    crowds = postings.groupBy("token").agg(
-        F.count("*").alias("crowd"),
-        F.min("size").alias("smallest"),
-        F.max("reach").alias("widest"),
-        F.expr("min(struct(edits, -reach, set_id)).set_id AS leader"),
+    return store(
+        shared.withColumn("rarity", -F.log2("sets"))
+        .withColumn("remaining", F.row_number().over(own.orderBy("rarity", "token")))
+        .withColumn("edits", F.col("size") - F.count("*").over(about_as_frequent))
+        .where(f"100L * remaining >= {rule.percent}L * size")
+        .selectExpr("token", "set_id", "size", "edits", reach)
     )
-    useful = group_join(postings, crowds.where("crowd > 1"), "token", "crowd").where(
-        "reach >= smallest AND size <= widest"
-    )
-    aggregates = ("collect_list(struct(token, reach)) AS postings", "max(struct(crowd, leader)) AS best")
-    described = useful.groupBy("set_id").agg(*map(F.expr, aggregates)).select("set_id", "postings", "best.*")
-    return store(sets.join(described.hint("merge"), "set_id"))
+
+
+def _entries(sets: DataFrame, rule: LinkRule) -> DataFrame:
+    """The sets whose rarest-first prefix can lead to a link, with those ``postings`` and a ``leader``.
+
+    The sets under a token are its ``crowd``. The one with the fewest edits leads it; among edited copies that
+    is the original. Each set takes the leader of its largest crowd.
+    """
+    postings = _rarest_first_prefixes(sets, rule)
+    leader = "min(struct(edits, -reach, set_id)).set_id"
+    crowds = _per(postings, "token", crowd="count(*)", smallest="min(size)", widest="max(reach)", leader=leader)
+    crowded = group_join(postings, crowds.where("crowd > 1"), "token", "crowd")
+    useful = crowded.where("reach >= smallest AND size <= widest")
+    described = _per(useful, "set_id", postings="collect_list(struct(token, reach))", best="max(struct(crowd, leader))")
+    return store(sets.join(described.select("set_id", "postings", "best.*").hint("merge"), "set_id"))
 
 
 def _spanning_links(entries: DataFrame, rule: LinkRule) -> DataFrame:
@@ -190,48 +186,59 @@ def _spanning_links(entries: DataFrame, rule: LinkRule) -> DataFrame:
     tiles = skew_join(followers, entries.selectExpr("set_id AS leader", f"{alone} AS right"), "leader")
     followed = store(_links(tiles, rule, spanning=False))
 
-    known = entries.join(followed.toDF("set_id", "label"), "set_id", "left").withColumn(
-        "label", F.coalesce("label", "set_id")
+    labelled = (
+        entries.join(followed.toDF("set_id", "label"), "set_id", "left")
+        .withColumn("label", F.coalesce("label", "set_id"))
+        .withColumn("family", F.expr("if(label = leader, crowd, 0)"))
     )
-    labelled = known.withColumn("family", F.expr("if(label = leader, crowd, 0)"))
     return followed.union(_links(_tiles(labelled), rule, spanning=True))
 
 
 def _tiles(labelled: DataFrame) -> DataFrame:
     """Pairs of blocks, ``left`` and ``right``, in which any two sets meet that have different labels and can link.
 
-    Of the labels under a token, the one of the largest ``family`` is the main one. Only blocks with another
-    label look for partners, so the members of a large family are never paired with each other.
+    Under each token, only blocks with another label than the main one look for partners. So the members of a
+    large family are never paired with each other.
+    """
+    placed = _in_blocks(labelled)
+    filled = placed.join(labelled.select("set_id", "tokens").hint("merge"), "set_id")
+    blocks = store(_per(filled, "block", sets="collect_list(struct(label, tokens, postings.token AS rare))"))
+
+    postings = placed.selectExpr("block", "size", "label", "inline(postings)")
+    summary = {
+        "size": "min(size)",
+        "reach": "max(reach)",
+        "looking": "bool_or(label != main)",
+        "label": "if(min(label) = max(label), min(label), NULL)",
+    }
+    listed = store(_per(postings, "token", "block", **summary))
+    met = skew_join(listed, listed.where("looking").selectExpr("token", "struct(*) AS other"), "token")
+    possible = met.where("reach >= other.size AND other.reach >= size AND coalesce(label != other.label, true)")
+    pairs = store(
+        possible.select(F.least("block", "other.block"), F.greatest("block", "other.block")).toDF("a", "b").distinct()
+    )
+    halves = skew_join(pairs, blocks.toDF("a", "left"), "a")
+    return skew_join(halves, blocks.toDF("b", "right"), "b", sample_from=pairs)
+
+
+def _in_blocks(labelled: DataFrame) -> DataFrame:
+    """The sets that share a token with another label, each with those ``postings`` and in a ``block`` of its kin.
+
+    Of the labels under a token, that of the largest ``family`` is the ``main`` one.
     """
-    postings = labelled.selectExpr("set_id", "size", "leader", "label", "family", "inline(postings)")
-    aggregates = ("count(*) AS sets", "min(label) < max(label) AS mixed", "max(struct(family, label)).label AS main")
-    crowds = postings.groupBy("token").agg(*map(F.expr, aggregates)).where("mixed")
-    per_set = group_join(postings, crowds, "token", "sets").groupBy(
-        "set_id", "size", "label", F.expr("xxhash64(leader, family > 0) AS kin")
+    postings = labelled.selectExpr(
+        "set_id", "size", "label", "family", "xxhash64(leader, family > 0) AS kin", "inline(postings)"
     )
-    members = store(per_set.agg(F.expr("collect_list(struct(token, reach, main)) AS postings")))
-
-    aggregates = ("count(*) AS sets", f"ceil(sum(greatest(size, {LEAST_SET_TOKENS})) / {BLOCK_TOKENS}) AS blocks")
-    divided = group_join(members, members.groupBy("kin").agg(*map(F.expr, aggregates)), "kin", "sets")
-    placed = store(divided.withColumn("block", F.expr("xxhash64(kin, pmod(xxhash64(set_id), blocks))")))
-    filled = placed.join(labelled.select("set_id", "tokens").hint("merge"), "set_id").groupBy("block")
-    blocks = store(filled.agg(F.expr("collect_list(struct(label, tokens, postings.token AS rare)) AS sets")))
-
-    aggregates = (
-        "min(size) AS size",
-        "max(reach) AS reach",
-        "bool_or(label != main) AS looking",
-        "if(min(label) = max(label), min(label), NULL) AS label",
+    crowds = _per(
+        postings, "token", sets="count(*)", mixed="min(label) < max(label)", main="max(struct(family, label)).label"
     )
-    listed = store(
-        placed.selectExpr(
-            "block", "size", "label", "inline(postings)"
-        ).groupBy("token", "block").agg(*map(F.expr, aggregates))
+    unsettled = group_join(postings, crowds.where("mixed"), "token", "sets")
+    members = store(
+        _per(unsettled, "set_id", "size", "label", "kin", postings="collect_list(struct(token, reach, main))")
     )
-    met = skew_join(listed, listed.where("looking").selectExpr("token", "struct(*) AS other"), "token")
-    possible = met.where("reach >= other.size AND other.reach >= size AND coalesce(label != other.label, true)")
-    pairs = store(possible.selectExpr("least(block, other.block) AS a", "greatest(block, other.block) AS b").distinct())
-    return skew_join(skew_join(pairs, blocks.toDF("a", "left"), "a"), blocks.toDF("b", "right"), "b", sample_from=pairs)
+    blocks = f"ceil(sum(greatest(size, {LEAST_SET_TOKENS})) / {BLOCK_TOKENS})"
+    divided = group_join(members, _per(members, "kin", sets="count(*)", blocks=blocks), "kin", "sets")
+    return store(divided.withColumn("block", F.expr("xxhash64(kin, pmod(xxhash64(set_id), blocks))")))
 
 
 def _links(tiles: DataFrame, rule: LinkRule, spanning: bool) -> DataFrame:
@@ -252,3 +259,8 @@ def _links(tiles: DataFrame, rule: LinkRule, spanning: bool) -> DataFrame:
             yield pa.concat_batches(found)
 
     return tiles.select("left", "right").mapInArrow(compare, "a long, b long")
+
+
+def _per(frame: DataFrame, /, *keys: str, **aggregates: str) -> DataFrame:
+    """One row for each value of the keys, with named SQL aggregates."""
+    return frame.groupBy(*keys).agg(*(F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()))

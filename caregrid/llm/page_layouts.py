@@ -84,9 +84,8 @@ class _Composer:
 
     def page(self) -> str:
         if self.chance(0.1):
-            return self.draw.choice(
-                ("{}", "<body>{}</body>", "<div>{}</div>", "<article>{}</article>")
-            ).format(self.article())
+            bare = self.draw.choice(("{}", "<body>{}</body>", "<div>{}</div>", "<article>{}</article>"))
+            return bare.format(self.article())
         top, bottom = self.some("header", "menu", "menu", "notice", "advert"), self.some(
             "advert", "form", "menu", "notice"
         )
@@ -192,9 +191,8 @@ class _Composer:
         return self.heading(0.7) + content
 
     def notice(self) -> str:
-        return self.draw.choice(("{}", "<p>{}</p>")).format(
-            self.prose(4, 35)
-        ) + f" <a>{self.text(1, 2)}</a>" * self.chance(0.6)
+        link = f" <a>{self.text(1, 2)}</a>" * self.chance(0.6)
+        return self.draw.choice(("{}", "<p>{}</p>")).format(self.prose(4, 35)) + link
 
     def advert(self) -> str:
         return self.draw.choice(("{}", "{}", "<a>{}</a>", "<p>{}</p>")).format(self.prose(1, 20))
@@ -223,11 +221,10 @@ class _Composer:
     def wrapped(self, html: str) -> str:
         if not self.chance(0.3):
             return html
-        around_article = (
-            "<main>{}</main>", '<div id="content">{}</div>', '<div class="main">{}</div>'
-        ) * (_MARK in html)
-        plain = (f'<div class="{self.plain_name()}">{{}}</div>', "<div>{}</div>", "<table><tr><td>{}</td></tr></table>")
-        return self.draw.choice(plain + around_article).format(html)
+        wrappers = [f'<div class="{self.plain_name()}">{{}}</div>', "<div>{}</div>", "<table><tr><td>{}</table>"]
+        if _MARK in html:
+            wrappers += ["<main>{}</main>", '<div id="content">{}</div>', '<div class="main">{}</div>']
+        return self.draw.choice(wrappers).format(html)
 
     def plain_name(self) -> str:
         return self.draw.choice(PLAIN_NAMES) if self.chance(0.7) else _invented_word(self.draw)

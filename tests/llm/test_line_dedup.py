@@ -35,9 +35,8 @@ def test_against_brute_force_with_a_hot_host_and_odd_rows(request, session):
     draw = random.Random(0)
 
     def line() -> str:
-        return draw.choice(("", " ")) + draw.choice(
-            ("", "Menü", f"line {int(draw.paretovariate(0.4))}")
-        ) + draw.choice(("", "\r"))
+        content = draw.choice(("", "Menü", f"line {int(draw.paretovariate(0.4))}"))
+        return draw.choice(("", " ")) + content + draw.choice(("", "\r"))
 
     hosts = ["hot"] * 6 + [None, "", *"abcdefg"]
     rows = [(number, draw.choice(hosts), "\n".join(line() for _ in range(draw.randint(1, 7)))) for number in range(700)]

@@ -57,9 +57,8 @@ def test_ids_equal_those_of_the_library_on_a_unigram_model(vocabulary, tmp_path)
 
     texts = pq.read_table(f"{data_folder('sf0.001')}/documents.parquet")["text"].to_pylist()
     texts += ["Hello,   wide world!\n\tΚαλημέρα 世界 🦜 12345", "  two  ", "aaaaaaaaaaaaaaaaaaaaaaa"]
-    assert Vocabulary.load(str(path)).encode(
-        pa.array(texts)
-    ).to_pylist() == SentencePieceProcessor(str(path)).encode(texts)
+    expected = SentencePieceProcessor(str(path)).encode(texts)
+    assert Vocabulary.load(str(path)).encode(pa.array(texts)).to_pylist() == expected
 
 
 @settings(database=None, deadline=None)
