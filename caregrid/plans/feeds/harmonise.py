@@ -67,9 +67,8 @@ def checked_document_entries(documents: DataFrame) -> DataFrame:
     Documents that are not JSON are rejected; other valid ones simply hold no entries.
     """
     fields, body = ", ".join(f"{name} string" for name in _SENT_FIELDS), F.col("body")
-    bare = with_array(
-        documents, "bare", F.when(is_array_text(body), body), fields
-    ).withColumnRenamed("is_json", "is_list")
+    bare = with_array(documents, "bare", F.when(is_array_text(body), body), fields)
+    bare = bare.withColumnRenamed("is_json", "is_list")
     envelope = f"items {bare.schema['bare'].dataType.simpleString()}"
     parsed = with_object(bare, "envelope", F.when(~is_array_text(body), body), envelope).withColumns(
         {"is_json": F.expr("is_json OR is_list"), "items": F.coalesce("bare", "envelope.items")}

@@ -58,9 +58,8 @@ def _best_fits(listings: DataFrame, rows: DataFrame) -> DataFrame:
         WHEN listed.last != name.last THEN NULL
         WHEN length(listed.first) > 1 AND levenshtein(listed.first, name.first, 1) = 1 THEN 1
         WHEN listed.first = left(name.first, 1) THEN 2 WHEN listed.first = '' THEN 3 END"""
-    fits = skew_join(
-        asked, known, ["site", "word"], growth=2
-    ).withColumn("misfit", F.expr(misfit)).dropna(subset="misfit")
+    met = skew_join(asked, known, ["site", "word"], growth=2)
+    fits = met.withColumn("misfit", F.expr(misfit)).where("misfit IS NOT NULL")
     # A listing has at most one row for each of the four degrees of fit.
     degrees = fits.groupBy(*listings.columns, "misfit").agg(
         F.expr("min(lowest) AS npi"), F.expr("max(highest) AS last")

@@ -66,10 +66,9 @@ def matching_pages(entries: DataFrame, requests: DataFrame, tie_breakers: Sequen
         matched = matches(entries, searches)
         counts = store(matched.groupBy("search").agg(F.count("*").alias("total")))
         totals = skew_join(pages, counts, "search", "left").fillna({"total": 0})
-        first = top_per_key(
-            matched, ["search"], order, min(deepest, most_entries)
-        ).withColumn("rank", F.expr("bigint(rank)"))
-        return Pages(on_pages(first, totals, "search"), totals.select("request_id", "total"))
+        first = top_per_key(matched, ["search"], order, min(deepest, most_entries))
+        rows = on_pages(first.withColumn("rank", F.expr("bigint(rank)")), totals, "search")
+        return Pages(rows, totals.select("request_id", "total"))
 
     bands = {"ring": "ring", "town": alphabetical("town")}
     pager = Pager.locate(_banded_matches(entries, searches), pages, "search", bands)
