@@ -66,7 +66,7 @@ def train_quality_model(
     bags = map_texts(
         drawn, _bags, "draw long, label int, buckets array<int>, shares array<float>", "text", _CHUNK_BYTES
     )
-    return _fit(bags.toArrow().sort_by("draw"), dimensions, steps)
+    return _fit(bags.toArrow(), dimensions, steps)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -142,8 +142,9 @@ def _fit(bags: pa.Table, dimensions: int, steps: int) -> QualityModel:
     random = np.random.default_rng(0)
     embeddings, bias = np.zeros((2**BUCKET_BITS, dimensions), np.float32), np.zeros(2, np.float32)
     weights = random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
-    columns = (from_lists(bags[name].combine_chunks()) for name in ("buckets", "shares"))
+    columns = ([bag for chunk in bags[name].chunks for bag in from_lists(chunk)] for name in ("buckets", "shares"))
     examples = list(zip(*columns, bags["label"].to_pylist(), strict=True))
+    examples = [examples[number] for number in np.argsort(bags["draw"].to_numpy())]
 
     order = random.permutation(min(steps, 30 * len(examples)))
     for step, number in enumerate(order.tolist()):
