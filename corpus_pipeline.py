@@ -4,6 +4,8 @@ Every stage is a function of a session, the documents that the stage before kept
 All but the last return the columns that they were given. Odd rows fare as each stage's operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caregrid.llm.decontamination import drop_contaminated
@@ -12,6 +14,7 @@ from caregrid.llm.line_dedup import drop_boilerplate_lines
 from caregrid.llm.quality import keep_good_documents
 from caregrid.llm.queries import QUALITY_THRESHOLD, corpus_table, piece_vocabulary, quality_model
 from caregrid.llm.sentence_pieces import encode_documents
+from caregrid.session import build_session
 from caregrid.sources.scratch import store
 
 
@@ -55,3 +58,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES[:-1]:
         docs = store(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line or from ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
