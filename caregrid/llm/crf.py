@@ -1,7 +1,7 @@
 """A linear-chain conditional random field (Lafferty et al., 2001) that finds spans by the shapes of words.
 
-Each line is one chain. A token has three features: its word, its shape (``Aaa-99``) and the outline of that
-shape (``Aa-9``). Each of them has weights for the token itself and for its neighbours.
+Each line is one chain. A token has four features: its word, its first bytes, its shape (``Aaa-99``) and the
+outline of that shape (``Aa-9``). Each of them has weights for the token itself and for its neighbours.
 """
 
 import string
@@ -31,6 +31,7 @@ _SHAPES = bytes.maketrans(
     b"A" * 26 + b"9" * 10 + b"a" * 154,
 )
 _TEXTS_PER_STEP = 128
+_FEATURE_KINDS = 4
 _LEAST_USES = 4
 _CHAINS_AT_ONCE = 1024
 
@@ -60,7 +61,12 @@ class _Chains:
         words, shapes = (np.frombuffer(data, np.uint8) for data in (raw.lower(), raw.translate(_SHAPES)))
         changes = np.diff(shapes, prepend=np.uint8(ord(" "))) != 0
         before = offsets(changes)
-        views = (words, starts, ends), (shapes, starts, ends), (shapes[changes], before[starts], before[ends])
+        views = (
+            (words, starts, ends),
+            (texts.data, starts, np.minimum(ends, starts + 4)),
+            (shapes, starts, ends),
+            (shapes[changes], before[starts], before[ends]),
+        )
         hashes = [
             Texts(data, texts.bounds).hashes(*bounds) + np.uint64(kind) for kind, (data, *bounds) in enumerate(views)
         ]
@@ -84,7 +90,7 @@ class SpanTagger:
     """Label 0 is outside any span; 2k + 1 begins a span of the kind k, and 2k + 2 continues it.
 
     ``weights`` is indexed by shift, feature and label. After the ``known`` features, which training met several
-    times, come one for any other word, shape and outline, and one for the edge of the line.
+    times, come one for any other feature of each kind, and one for the edge of the line.
     """
 
     kinds: tuple[str, ...]
@@ -104,7 +110,7 @@ class SpanTagger:
         met = [chains.features[:, chains.context[CONTEXT]].ravel() for chains, _ in batches]
         features, uses = np.unique(np.concatenate([np.zeros(_LEAST_USES, np.uint64), *met]), return_counts=True)
         known, labels = features[uses >= _LEAST_USES], 2 * len(kinds) + 1
-        shapes = (2 * CONTEXT + 1, len(known) + 4, labels), labels, (labels, labels)
+        shapes = (2 * CONTEXT + 1, len(known) + _FEATURE_KINDS + 1, labels), labels, (labels, labels)
         tagger = cls(kinds, known, *(np.zeros(shape, np.float32) for shape in shapes))
         minimise(
             [tagger.weights, tagger.bias, tagger.transitions],
@@ -144,7 +150,8 @@ class SpanTagger:
     def _emissions(self, chains: _Chains) -> tuple[np.ndarray, np.ndarray]:
         """Each token's score for each label, and the rows of weights that each distinct token uses."""
         rows = np.searchsorted(self.known, chains.features)
-        others, edge = len(self.known) + np.arange(3)[:, None], np.full((3, 1), len(self.known) + 3)
+        others = len(self.known) + np.arange(_FEATURE_KINDS)[:, None]
+        edge = np.full_like(others, len(self.known) + _FEATURE_KINDS)
         rows = np.hstack([np.where(self.known.take(rows, mode="clip") == chains.features, rows, others), edge])
         scores = np.tile(self.bias, (len(chains.order), 1))
         for table, tokens in zip(self.weights, chains.context, strict=True):

@@ -71,6 +71,7 @@ _FILLERS = (
     "{<W>|<A:1>}{.|.|,}",
     "<U>{|<!:2>}",
     "<w><!:3>",
+    "<w>{.|.|,|<!:1>}<w>",
 )
 
 
@@ -82,9 +83,9 @@ def example_spans(spark: SparkSession, count: int = 8000) -> DataFrame:
 
 
 def _example(draw: random.Random) -> dict:
-    if draw.random() < 0.08:
+    if draw.random() < 0.12:
         # A word that is repeated must not add up to a span.
-        return {"text": " ".join([_expand(draw.choice(_FILLERS[3:6]), draw)] * 16), "spans": []}
+        return {"text": " ".join([_expand(draw.choice(_FILLERS[3:]), draw)] * 16), "spans": []}
     kind = draw.choice(list(TEMPLATES)) if draw.random() < 0.5 else None
     before, after = ([draw.choice(_FILLERS)] * draw.choice((0, 1, 2, 3, 8)) for _ in range(2))
     middle = draw.choice(TEMPLATES.get(kind, LOOKALIKES)) + (
