@@ -6,7 +6,7 @@ Leonhardt et al., "Boilerplate Removal using a Neural Sequence Labeling Model",
 """
 
 import math
-from collections.abc import Sequence, Set
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import batched, compress
 from zlib import crc32
@@ -30,7 +30,9 @@ WORD_VECTORS = (2**12, 4)
 STATE_WIDTH = 20
 
 _PAGES_PER_STEP = 24
-_MEASURES = 13
+_MEASURES = 15
+# This keeps the vectors of words small unless they tell the labels apart again and again.
+_WORD_DECAY = 0.01
 
 
 @dataclass(frozen=True)
@@ -125,10 +127,9 @@ class BlockLabeller:
         by_states, directly = np.hsplit(np.outer(errors, self.output), [2 * STATE_WIDTH])
         by_inputs, *by_lstm = propagate(by_states)
         by_paths, by_words, _ = np.hsplit(by_inputs + directly, np.cumsum([PATH_VECTORS[1], WORD_VECTORS[1]]))
-        by_vectors = sequences.paths.gradient(by_paths, PATH_VECTORS[0]), sequences.words.gradient(
-            by_words, WORD_VECTORS[0]
-        )
-        return [*by_vectors, *by_lstm, errors @ features]
+        by_path_vectors = sequences.paths.gradient(by_paths, PATH_VECTORS[0])
+        by_word_vectors = sequences.words.gradient(by_words, WORD_VECTORS[0]) + _WORD_DECAY * self.word_vectors
+        return [by_path_vectors, by_word_vectors, *by_lstm, errors @ features]
 
 
 def train_labeller(
@@ -168,39 +169,42 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller, separator: str
 
 
 def _measures(page: Sequence[Block]) -> list[tuple[float, ...]]:
-    """Each block's length and links, its distance from the block before, and the sizes of the elements around it."""
+    """Each block's length and links, its distance from the block before, and what the elements around it hold."""
     prose = 1 + sum(len(block.text) * (1 - block.link_share) for block in page)
-    rows, lesser_parts, articles = [], _innermost(page, SURROUNDING_NAMES), _innermost(page, ARTICLE_NAMES)
-    for block, lesser, article in zip(page, lesser_parts, articles, strict=True):
-        element = block.element
-        parent = element.parent if element.parent and element.blocks == 1 else element
-        outer = parent.parent or parent
-        rows.append(
-            (
-                math.log(len(block.text)) / 2 - 2,
-                block.link_share,
-                block.text[-1] in ".!?",
-                block.text[0] == "©",
-                math.log1p(block.closed),
-                len(block.text) * (1 - block.link_share) / prose,
-                parent.prose / prose,
-                outer.prose / prose,
-                parent.blocks / len(page),
-                3 * (lesser.blocks < len(page)),
-                lesser.prose / prose,
-                article.depth > lesser.depth,
-                1,
-            )
+    groups = _innermost(page, lambda element: element.blocks > 1)
+    titled = {group for block, group in zip(page, groups, strict=True) if "h1" in block.path and not block.link_share}
+    headed_parts = _innermost(page, titled.__contains__)
+    lesser_parts = _innermost(page, lambda element: not SURROUNDING_NAMES.isdisjoint(element.names))
+    articles = _innermost(page, lambda element: not ARTICLE_NAMES.isdisjoint(element.names))
+    surroundings = zip(page, groups, headed_parts, lesser_parts, articles, strict=True)
+    return [
+        (
+            1,
+            math.log(min(len(block.text), 1000)) / 2 - 2,
+            block.link_share,
+            block.text[-1] in ".!?",
+            block.text[0] == "©",
+            math.log1p(block.closed),
+            len(block.text) * (1 - block.link_share) / prose,
+            group.prose / prose,
+            group.blocks / len(page),
+            (group.parent or group).prose / prose,
+            2 * (headed in titled) - bool(titled),
+            headed.prose / prose,
+            3 * (lesser.blocks < len(page)),
+            lesser.prose / prose,
+            2 * (article.depth > lesser.depth),
         )
-    return rows
+        for block, group, headed, lesser, article in surroundings
+    ]
 
 
-def _innermost(page: Sequence[Block], names: Set[str]) -> list[Element]:
-    """For each block the nearest element around it that has one of the names, or else the root."""
+def _innermost(page: Sequence[Block], wanted: Callable[[Element], bool]) -> list[Element]:
+    """For each block the nearest wanted element around it, or else the root."""
     answers: dict[Element, Element] = {}
     for block in page:
         element, passed = block.holder, []
-        while element not in answers and element.parent and names.isdisjoint(element.names):
+        while element not in answers and element.parent and not wanted(element):
             passed.append(element)
             element = element.parent
         answers.update(dict.fromkeys([*passed, element], answers.get(element, element)))

@@ -26,8 +26,11 @@ PLAIN_NAMES = (
     "block body box col container grid inner item layout left list page right row section site text wrapper".split()
 )
 
-# Elements around a whole page that are named like one of its lesser parts.
-MISLEADING_WRAPPERS = ('<div class="has-sidebar">{}</div>', '<div class="with-nav">{}</div>', "<form>{}</form>")
+# Elements around an article and its neighbours that are named like one of the lesser parts.
+MISLEADING_WRAPPERS = (
+    *(f'<div class="{name}">{{}}</div>' for name in ("has-sidebar", "with-nav", "sidebar-layout", "main-and-aside")),
+    "<form>{}</form>",
+)
 
 ARTICLE_NAMES = frozenset([*MARKINGS["article"][0].split(), *(f".{name}" for name in MARKINGS["article"][1].split())])
 SURROUNDING_NAMES = frozenset(
@@ -77,7 +80,7 @@ class _Composer:
 
     def __init__(self, draw: random.Random, words: Sequence[str]):
         self.draw, self.words = draw, words
-        self.marked_share, self.tag_share = draw.choice((0, 0.6, 1, 1)), draw.choice((0, 0.5, 1))
+        self.marked_share, self.tag_share = draw.choice((0, 0, 0.6, 1, 1)), draw.choice((0, 0.5, 1))
         self.paragraph_tag, self.longest = draw.choice(("p", "p", "p", "div", "br")), draw.choice(
             (12, 60, 60, 150, 400)
         )
@@ -95,9 +98,8 @@ class _Composer:
         )
         columns = [column, self.some("sidebar", "advert", share=0.4)]
         self.draw.shuffle(columns)
-        body = self.wrapped(top) + self.wrapped("".join(columns)) + bottom + self.some("footer", share=0.85)
-        if article and self.chance(0.05):
-            body = self.draw.choice(MISLEADING_WRAPPERS).format(body)
+        body = self.wrapped(top) + self.misnamed(self.wrapped("".join(columns))) + bottom
+        body = self.misnamed(body + self.some("footer", share=0.85))
         return self.draw.choice(("{}", *["<html><body>{}</body></html>"] * 4)).format(self.wrapped(body))
 
     def part(self, name: str, marked: bool = False) -> str:
@@ -119,7 +121,7 @@ class _Composer:
     def article(self) -> str:
         title = f"<h1>{_MARK}{self.prose(1, 12)}</h1>"
         heading = self.draw.choice(("", title, title, title, title.replace("h1>", "h2>")))
-        body = [self.paragraph(), *(self.passage() for _ in range(self.draw.choice((0, 1, 2, 4, 7, 11, 18))))]
+        body = [self.paragraph(), *(self.passage() for _ in range(self.draw.choice((0, 0, 1, 2, 4, 7, 11, 18))))]
         if self.marked_share and self.chance(0.4):
             for name in self.draw.sample(("advert", "advert", "sidebar", "menu", "form", "notice"), 2):
                 body.insert(self.draw.randint(0, len(body)), self.part(name, marked=True))
@@ -226,6 +228,9 @@ class _Composer:
             wrappers += ["<main>{}</main>", '<div id="content">{}</div>', '<div class="main">{}</div>']
         return self.draw.choice(wrappers).format(html)
 
+    def misnamed(self, html: str) -> str:
+        return self.draw.choice(MISLEADING_WRAPPERS).format(html) if _MARK in html and self.chance(0.05) else html
+
     def plain_name(self) -> str:
         return self.draw.choice(PLAIN_NAMES) if self.chance(0.7) else _invented_word(self.draw)
 
