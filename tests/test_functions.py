@@ -13,7 +13,7 @@ from caregrid.functions.geo import EARTH_RADIUS_MILES, haversine_miles
 from caregrid.functions.identifiers import number_status
 from caregrid.functions.parsing import parse_degrees, parse_double, timestamp_literal
 from caregrid.functions.text import character_grams, search_term
-from caregrid.operators.json_text import with_document
+from caregrid.operators.json_text import with_object
 from tests.support import assert_rows, frame, table, tuples
 
 
@@ -77,12 +77,12 @@ def test_a_time_that_the_session_zone_skips_stays_as_it_is(spark):
 def test_only_a_whole_valid_text_counts_as_json(spark):
     valid = ['{"a": "x"}', ' {"a": 1}\n', "null", "7", "[]", '{"a": "x", "a": "y"}']
     invalid = [None, "", '{"a": "x"', '{"a": "x"} y', '{"a": "x"}]', '{"a": "x"}]}', "{}, {}", "{'a': 1}", '{"b": NaN}']
-    documents = with_document(frame(spark, "text string", zip(valid + invalid)), F.col("text"), "a string")
+    documents = with_object(frame(spark, "text string", zip(valid + invalid)), "document", F.col("text"), "a string")
     assert_rows(documents.select("text", "is_json"), [(text, text in valid) for text in valid + invalid])
 
 
 def test_a_mistyped_json_value_spares_its_neighbours(spark):
     text = '{"items": [{"id": 1}, 7, {"id": "c", "tags": {"x": [1]}}], "last": "z"}'
     fields = "items array<struct<id string, tags array<string>>>, last string"
-    document = with_document(frame(spark, "text string", [(text,)]), F.col("text"), fields)
+    document = with_object(frame(spark, "text string", [(text,)]), "document", F.col("text"), fields)
     assert tuples(document.select("document.items.id", "document.last")) == [(["1", None, "c"], "z")]
