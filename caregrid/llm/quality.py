@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.llm.arrays import from_lists, slices_of, to_lists
-from caregrid.llm.frames import identified, map_texts, sample_rows, within_bytes
+from caregrid.llm.arrays import slices_of
+from caregrid.llm.frames import identified, in_small_batches, sample_rows, within_bytes
 from caregrid.llm.texts import BYTE_MASKS, MULTIPLIERS, WHITE_SPACE, Texts
 
 BUCKET_BITS = 18
@@ -27,21 +27,23 @@ _SPACES = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
 
 @dataclass(frozen=True)
 class QualityModel:
-    """An embedding for each feature bucket, and the softmax layer over a document's mean embedding."""
+    """A trained classifier, reduced to what scoring needs.
 
-    embeddings: np.ndarray
-    weights: np.ndarray
-    bias: np.ndarray
+    Averaging embeddings commutes with the output layer, and a softmax over two labels depends only on the
+    difference of their logits. So each bucket's embedding is kept as the ``margin`` that it adds to label 1.
+    """
+
+    margins: np.ndarray
+    bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text."""
-        # Averaging commutes with the output layer, and a softmax over two labels needs only their difference.
-        margins = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
         totals, counts = np.zeros((2, len(texts)))
         for rows, buckets, per_part in _features(texts):
-            np.add.at(totals, rows, np.bincount(np.repeat(np.arange(len(rows)), per_part), margins[buckets], len(rows)))
+            parts = np.repeat(np.arange(len(rows)), per_part)
+            np.add.at(totals, rows, np.bincount(parts, self.margins[buckets], len(rows)))
             np.add.at(counts, rows, per_part)
-        return 0.5 + 0.5 * np.tanh((totals / np.maximum(counts, 1) + self.bias[1] - self.bias[0]) / 2)
+        return 0.5 + 0.5 * np.tanh((totals / np.maximum(counts, 1) + self.bias) / 2)
 
 
 def train_quality_model(
@@ -62,11 +64,8 @@ def train_quality_model(
     usable = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
     chosen = F.broadcast(sample_rows(usable, most_examples, "doc_id"))
     examples = within_bytes(identified(documents).join(chosen, "doc_id").distinct(), "text", most_bytes)
-    drawn = examples.select(F.xxhash64("*").alias("draw"), "label", "text")
-    bags = map_texts(
-        drawn, _bags, "draw long, label int, buckets array<int>, shares array<float>", "text", _CHUNK_BYTES
-    )
-    return _fit(bags.toArrow(), dimensions, steps)
+    drawn = examples.select(F.xxhash64("*").alias("draw"), "label", "text").toArrow()
+    return _fit(drawn.sort_by("draw"), dimensions, steps)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -80,7 +79,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.scores(texts))
 
-    return documents.withColumn("score", score("text"))
+    return in_small_batches(documents).withColumn("score", score("text"))
 
 
 def keep_good_documents(documents: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
@@ -129,22 +128,19 @@ def _hashed(texts: Texts) -> list[tuple[np.ndarray, np.ndarray]]:
     return [((values * np.uint64(MULTIPLIERS[0]) >> shift).view(np.int64), counts) for values, counts in kinds]
 
 
-def _bags(batch: pa.RecordBatch) -> list:
-    """Each text's distinct buckets, with the share of its features that falls into each."""
-    features = [np.repeat(rows << BUCKET_BITS, counts) | buckets for rows, buckets, counts in _features(batch["text"])]
-    distinct, counts = np.unique(np.concatenate(features), return_counts=True)
-    rows, buckets = np.divmod(distinct, 2**BUCKET_BITS)
-    shares, sizes = counts / np.bincount(rows, counts)[rows], np.bincount(rows, minlength=len(batch))
-    return [batch["draw"], batch["label"], to_lists(sizes, buckets), to_lists(sizes, shares.astype(np.float32))]
+def _bag(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """One text's distinct buckets, with the share of its features that falls into each."""
+    buckets, counts = np.unique(np.concatenate([buckets for _, buckets, _ in _features(text)]), return_counts=True)
+    return buckets.astype(np.int32), (counts / max(counts.sum(), 1)).astype(np.float32)
 
 
-def _fit(bags: pa.Table, dimensions: int, steps: int) -> QualityModel:
+def _fit(labelled: pa.Table, dimensions: int, steps: int) -> QualityModel:
+    """Learn an embedding for each bucket and a softmax layer over their mean, one text at a time."""
     random = np.random.default_rng(0)
     embeddings, bias = np.zeros((2**BUCKET_BITS, dimensions), np.float32), np.zeros(2, np.float32)
     weights = random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
-    columns = ([bag for chunk in bags[name].chunks for bag in from_lists(chunk)] for name in ("buckets", "shares"))
-    examples = list(zip(*columns, bags["label"].to_pylist(), strict=True))
-    examples = [examples[number] for number in np.argsort(bags["draw"].to_numpy())]
+    texts = labelled["text"].combine_chunks()
+    examples = [(*_bag(texts[row : row + 1]), label) for row, label in enumerate(labelled["label"].to_pylist())]
 
     order = random.permutation(min(steps, 30 * len(examples)))
     for step, number in enumerate(order.tolist()):
@@ -159,4 +155,4 @@ def _fit(bags: pa.Table, dimensions: int, steps: int) -> QualityModel:
         embeddings[buckets] = used - np.outer(shares / (shares @ shares), weights @ error)
         weights -= 0.1 * np.outer(hidden, error)
         bias -= 0.1 * error
-    return QualityModel(embeddings, weights, bias)
+    return QualityModel(embeddings @ (weights[:, 1] - weights[:, 0]), float(bias[1] - bias[0]))
