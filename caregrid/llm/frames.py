@@ -18,9 +18,19 @@ CHUNK_BYTES = 2**20
 # The columns that tie a finding to its document; see :func:`document_key`.
 KEY = ("id_key", "content_key")
 
+# Spark's default lets each Python worker, and the buffers that feed it, hold several copies of 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 _CUT = "text string, spans array<struct<start: int, end: int>>"
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The rows, after lowering their session's size of Arrow batches unless one was chosen."""
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows
+
+
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of whole texts, each of about ``limit`` bytes."""
     return slices_of(pc.binary_length(column).fill_null(0).to_numpy() + np.int64(1), limit)
@@ -41,7 +51,7 @@ def map_texts(
             for chunk in text_chunks(batch[column], chunk_bytes):
                 yield pa.record_batch(list(function(batch[chunk])), schema=arrow)
 
-    return rows.mapInArrow(apply, schema)
+    return in_small_batches(rows).mapInArrow(apply, schema)
 
 
 def arrow_schema(schema: str) -> pa.Schema:
