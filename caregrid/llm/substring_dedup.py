@@ -1,19 +1,23 @@
 """Removing repeated lines, paragraphs and passages from a corpus, all but their earliest occurrence."""
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregrid.llm.arrays import offsets
-from caregrid.llm.frames import KEY, cut_spans, document_key, map_texts, packed
+from caregrid.llm.frames import KEY, cut_spans, document_key, map_texts, packed, text_chunks
 from caregrid.llm.texts import MULTIPLIERS, NOT_ALPHANUMERIC, Spans, Texts, run_digests
-from caregrid.operators.joins import group_join
 from caregrid.sources.scratch import store
 
-_UNITS = "rank long, id_key long, content_key long, start int, end int, high long, low long"
+# The units of this much text are compared before the shuffle, so that each digest has one candidate among them.
+COMBINED_BYTES = 2**23
+
+_PRECEDENCE = ("rank", *KEY)
+_UNITS = "rank long, id_key long, content_key long, start int, end int, high long, low long, beaten boolean"
 
 
 def remove_repeats(
@@ -43,15 +47,28 @@ def remove_repeats(
     rank = F.coalesce((F.col(rank) if isinstance(rank, str) else rank).cast("long"), F.lit(2**63 - 1))
     ranked = documents.select(rank.alias("rank"), *document_key(rank), "text")
     split = partial(_units, paragraphs=unit == "paragraph", least_words=least_words, passage_words=passage_words)
-    units = store(map_texts(ranked, split, _UNITS))
+    units = map_texts(ranked, partial(_combined, split), _UNITS, chunk_bytes=COMBINED_BYTES)
+
+    # Only the candidates of a digest meet. The occurrences that are already beaten are salted by their place.
+    rivals = Window.partitionBy("high", "low", F.when(F.col("beaten"), F.xxhash64(*KEY, "start")))
+    placed = units.withColumn("place", F.rank().over(rivals.orderBy(*_PRECEDENCE, "start")))
+    repeats = store(placed.where("beaten OR place > 1").select(*KEY, "start", "end"))
+    return cut_spans(packed(documents, rank), repeats)
+
 
-    place = F.struct("rank", *KEY, "start")
-    groups = units.groupBy("high", "low").agg(F.min(place).alias("earliest"), F.count("*").alias("occurrences"))
-    repeated = group_join(units, groups.where("occurrences > 1"), ["high", "low"], "occurrences")
-    return cut_spans(packed(documents, rank), repeated.where(place != F.col("earliest")))
+def _combined(split: Callable[[pa.RecordBatch], np.ndarray], batch: pa.RecordBatch) -> list:
+    """The units of the batch's distinct documents, and whether an earlier one in the batch has the same digest."""
+    precedence = np.column_stack([batch[name].to_numpy() for name in _PRECEDENCE])
+    in_order = batch.take(np.unique(precedence, axis=0, return_index=True)[1])
+    units = np.hstack([split(in_order[chunk]) for chunk in text_chunks(in_order["text"])])
+    digests, beaten = units[-2:], np.zeros(units.shape[1], bool)
+    by_digest = np.lexsort(digests)
+    beaten[by_digest[1:]] = ~np.diff(digests[:, by_digest]).any(axis=0)
+    return [*units, beaten]
 
 
-def _units(batch: pa.RecordBatch, paragraphs: bool, least_words: int, passage_words: int | None) -> list:
+def _units(batch: pa.RecordBatch, paragraphs: bool, least_words: int, passage_words: int | None) -> np.ndarray:
+    """A column per unit: its document's precedence, its span and its digest. Equal units come in text order."""
     texts = Texts.folded(batch["text"])
     words = texts.words(NOT_ALPHANUMERIC)
     hashes = texts.hashes(words.starts, words.ends)
@@ -69,7 +86,7 @@ def _units(batch: pa.RecordBatch, paragraphs: bool, least_words: int, passage_wo
     low[whole:] ^= 1
     rows = words.rows[firsts]
     places = [texts.characters_before(positions, rows) for positions in (starts, ends)]
-    return [*(batch[name].take(rows) for name in ("rank", *KEY)), *places, high, low]
+    return np.array([*(batch[name].to_numpy()[rows] for name in _PRECEDENCE), *places, high, low])
 
 
 def _whole_units(lines: Spans, words: Spans, paragraphs: bool) -> np.ndarray:

@@ -51,6 +51,16 @@ def test_a_passage_pasted_into_a_line_is_cut_from_all_but_the_first(spark):
         assert all(cut in passages[doc_id] and len(cut.split()) >= 25 for cut in cuts)
 
 
+def test_the_result_does_not_depend_on_which_rows_share_a_batch(spark, monkeypatch):
+    draw = random.Random(1)
+    pool = [*[sentence(0)] * 10, *map(sentence, range(15)), *(sentence(seed, 60) for seed in range(20, 25))]
+    rows = [(doc_id, draw.choice(" \n").join(draw.choices(pool, k=4))) for doc_id in draw.choices(range(-40, 40), k=90)]
+    corpus = documents(spark, rows + rows[::2])
+    together = tuples(remove_repeats(corpus.coalesce(1)).select("doc_id", "text", "removed"))
+    monkeypatch.setattr("caregrid.llm.substring_dedup.COMBINED_BYTES", 1)
+    assert_rows(remove_repeats(corpus.repartition(4)).select("doc_id", "text", "removed"), together)
+
+
 def test_paragraphs_are_compared_whole_and_the_rank_decides(spark):
     words = prose(1, 10)
     paragraph, rewrapped = (f"{' '.join(words[:cut])}\n{' '.join(words[cut:])}" for cut in (5, 7))
