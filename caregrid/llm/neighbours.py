@@ -14,6 +14,8 @@ from caregrid.llm.neighbour_graph import ENTRY_NODES, beam_search, build_graph,
 from caregrid.operators.partitioning import shuffle_partitions
 from caregrid.sources.scratch import store
 
+SEARCH_BEAM = 160
+
 _NODES = "shard int, node int, vec_ids array<long>, vector array<double>, neighbours array<int>"
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -50,14 +52,15 @@ def build_index(
 
 
 def nearest_neighbours(
-    index: GraphIndex, queries: DataFrame, count: int = 20, beam: int = 160, block_rows: int = 8192
+    index: GraphIndex, queries: DataFrame, count: int = 20, beam: int | None = SEARCH_BEAM, block_rows: int = 8192
 ) -> DataFrame:
     """The ``count`` nearest rows found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     ``queries`` has ``vec_id`` and ``embedding``. Blocks of about ``block_rows`` of them search each shard, and a
-    wider ``beam`` finds more of the true neighbours. The score is the inner product of the original vectors
-    in double precision; ties go to the smaller ``vec_id``. A query never finds its own id, nor a vector of
-    another length. Unusable queries give no rows, and an id that repeats counts once, with its best score.
+    wider ``beam`` finds more of the true neighbours; None compares with every vector instead. The score is the
+    inner product of the original vectors in double precision; ties go to the smaller ``vec_id``. A query never
+    finds its own id, nor a vector of another length. Unusable queries give no rows, and an id that repeats
+    counts once, with its best score.
     """
     blocks, schema = max(1, math.ceil(queries.count() / block_rows)), arrow_schema(_FOUND)
     asked = _usable(queries).selectExpr("*", f"int(pmod(xxhash64(vec_id), {blocks})) AS block")
@@ -67,7 +70,7 @@ def nearest_neighbours(
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         if not len(block) or not len(shard):
             return schema.empty_table()
-        return pa.table(_search_shard(block, shard.sort_by("node"), count, max(beam, 2 * count)), schema=schema)
+        return pa.table(_search_shard(block, shard.sort_by("node"), count, beam), schema=schema)
 
     sides = [_grouped(side, index.shards * blocks, "shard", "dimensions", "block") for side in (asked, nodes)]
     found = sides[0].cogroup(sides[1]).applyInArrow(search, _FOUND)
@@ -76,6 +79,22 @@ def nearest_neighbours(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
 
 
+def measure_recall(index: GraphIndex, queries: DataFrame, count: int = 20, beam: int = SEARCH_BEAM) -> float:
+    """The share of the queries' true ``count`` nearest rows that a ``beam`` finds, or 1 if there are none.
+
+    The truth comes from comparing each query with every vector, block by block. A row that ties with the last
+    true neighbour is as good as that one.
+    """
+
+    def scores(width: int | None, name: str) -> DataFrame:
+        nearest = nearest_neighbours(index, queries, count, width)
+        return nearest.groupBy("query_id").agg(F.collect_list("score").alias(name))
+
+    compared = scores(None, "best").join(scores(beam, "found"), "query_id", "left")
+    hits = "zeroifnull(array_size(filter(found, score -> score >= array_min(best))))"
+    return compared.selectExpr(f"coalesce(sum({hits}) / sum(size(best)), 1D)").first()[0]
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
     finite = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
@@ -87,16 +106,17 @@ def _grouped(rows: DataFrame, groups: int, *keys: str):
     return rows.repartition(min(4 * groups, 16 * shuffle_partitions(rows.sparkSession)), *keys).groupBy(*keys)
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, count: int, beam: int) -> list[np.ndarray]:
+def _search_shard(block: pa.Table, shard: pa.Table, count: int, beam: int | None) -> list[np.ndarray]:
     """The best ``count`` rows of one shard for each query id."""
     probes, vectors = _matrix(block["vector"]), _matrix(shard["vector"])
-    targets = scaled(vectors)
-    longest = np.argsort(np.linalg.norm(targets, axis=1), kind="stable")[-ENTRY_NODES:]
-    beams = beam_search(targets, _matrix(shard["neighbours"]).astype(np.int64), scaled(probes, 1), beam, longest)
-
-    # Twice as many as wanted are scored again, since single precision may have swapped close ones.
-    rows, places = np.nonzero(beams[:, : 2 * count] >= 0)
-    nodes, scores = beams[rows, places], np.empty(len(rows))
+    # Twice as many as wanted are scored again, since rounding may have swapped close ones.
+    if beam is None:
+        proposed = _best_of_all(vectors, probes, 2 * count)
+    else:
+        proposed = _best_in_graph(vectors, _matrix(shard["neighbours"]), probes, max(beam, 2 * count))
+
+    rows, places = np.nonzero(proposed[:, : 2 * count] >= 0)
+    nodes, scores = proposed[rows, places], np.empty(len(rows))
     for chunk in slices_of(np.full(len(rows), probes.shape[1]), 2**20):
         scores[chunk] = np.cumsum(probes[rows[chunk]] * vectors[nodes[chunk]], axis=1)[:, -1]
 
@@ -111,6 +131,21 @@ def _search_shard(block: pa.Table, shard: pa.Table, count: int, beam: int) -> li
     return [askers[best], ids[best], scores[best]]
 
 
+def _best_in_graph(vectors: np.ndarray, edges: np.ndarray, probes: np.ndarray, beam: int) -> np.ndarray:
+    """Each probe's beam of nodes. Searches start at the longest vectors too, where the largest products are."""
+    targets = scaled(vectors)
+    longest = np.argsort(np.linalg.norm(targets, axis=1), kind="stable")[-ENTRY_NODES:]
+    return beam_search(targets, edges.astype(np.int64), scaled(probes, 1), beam, longest)
+
+
+def _best_of_all(vectors: np.ndarray, probes: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` nodes with the largest products for each probe, in any order."""
+    best = np.empty((len(probes), count := min(count, len(vectors))), np.int64)
+    for chunk in slices_of(np.full(len(probes), len(vectors)), 2**20):
+        best[chunk] = np.argpartition(probes[chunk] @ vectors.T, -count, axis=1)[:, -count:]
+    return best
+
+
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
 

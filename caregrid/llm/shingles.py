@@ -80,9 +80,10 @@ def _prefix(rule: LinkRule, multiplier: np.int64, member: ShingleSet) -> np.ndar
 
 
 def _overlaps(
-    left: Sequence[ShingleSet], right: Sequence[ShingleSet], wanted: np.ndarray, part: Callable[
-        [ShingleSet], np.ndarray
-    ]
+    left: Sequence[ShingleSet],
+    right: Sequence[ShingleSet],
+    wanted: np.ndarray,
+    part: Callable[[ShingleSet], np.ndarray],
 ) -> np.ndarray:
     """How many tokens the parts of two sets share, for at least the ``wanted`` pairs."""
     shared = np.zeros(wanted.shape, np.int64)

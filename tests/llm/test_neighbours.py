@@ -8,7 +8,7 @@ import pytest
 
 from caregrid.llm import queries
 from caregrid.llm.neighbour_graph import build_graph
-from caregrid.llm.neighbours import build_index, nearest_neighbours
+from caregrid.llm.neighbours import build_index, measure_recall, nearest_neighbours
 from tests.llm.corpora import with_clashing_columns
 from tests.support import assert_rows, data_folder, frame, tuples
 
@@ -42,6 +42,16 @@ def test_recall_over_several_shards_and_blocks(spark, shape):
     assert recall(tuples(found), vectors) >= 0.95
 
 
+def test_the_measured_recall_of_a_poor_graph_is_its_true_recall(spark):
+    vectors = np.random.default_rng(0).normal(size=(1000, 32)).astype(np.float32)
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    index, asked = build_index(rows, shard_rows=500, degree=3, beam=4), rows.where("vec_id % 20 = 0")
+    assert recall(tuples(nearest_neighbours(index, asked, beam=None)), vectors) == 1
+    expected = recall(tuples(nearest_neighbours(index, asked, beam=40)), vectors)
+    assert expected < 0.9 and measure_recall(index, asked, beam=40) == pytest.approx(expected)
+    assert measure_recall(index, embeddings(spark, [(0, None)])) == 1
+
+
 def test_recall_of_the_query(spark):
     folder = data_folder("sf0.1")
     vectors = np.array(pq.read_table(f"{folder}/embeddings.parquet").sort_by("vec_id")["embedding"].to_pylist())
