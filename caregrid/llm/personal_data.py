@@ -8,9 +8,18 @@ from itertools import accumulate
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caregrid.llm.crf import Span, SpanTagger
-from caregrid.llm.frames import CHUNK_BYTES, identified, map_texts, sample_rows, within_bytes
+from caregrid.llm.frames import (
+    identified,
+    in_small_batches,
+    map_texts,
+    sample_rows,
+    text_chunks,
+    unpacked,
+    within_bytes,
+)
 
 _FOUND = "doc_id long, spans array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 
@@ -67,21 +76,43 @@ def find_personal_data(documents: DataFrame, tagger: SpanTagger) -> DataFrame:
     pass its test. The tagger adds its own spans wherever they overlap none of those. Spans are ordered by start,
     then by kind as listed. A null or empty text has no spans, and no rows give no rows.
     """
+    return map_texts(identified(documents), lambda batch: [batch["doc_id"], _spans(batch["text"], tagger)], _FOUND)
 
-    def find(batch: pa.RecordBatch) -> list:
-        texts = batch["text"]
-        matched: list[list[Span]] = [[] for _ in range(len(batch))]
-        for kind, (needed, pattern, passes) in PATTERNS.items():
-            for row in pc.indices_nonzero(pc.match_substring_regex(texts, needed)).to_pylist():
-                matched[row] += [
-                    (kind, *match.span()) for match in pattern.finditer(texts[row].as_py()) if passes(match[0])
-                ]
-        rows = zip(texts, matched, tagger.spans(texts), strict=True)
-        return [
-            batch["doc_id"], [_combined(text.as_py() if tagged else "", sure, tagged) for text, sure, tagged in rows]
-        ]
-
-    return map_texts(identified(documents), find, _FOUND, "text", CHUNK_BYTES)
+
+def redact_personal_data(documents: DataFrame, tagger: SpanTagger, mask: str = "[{kind}]") -> DataFrame:
+    """Every row with all its columns, and with a ``mask`` in ``text`` for each span of :func:`find_personal_data`.
+
+    Spans that overlap get one mask, with the kind of the first. ``n_chars`` is brought up to date. Each row is
+    edited on its own, repeated ones too. A null or empty text stays as it is, and no rows give no rows.
+    """
+
+    @F.arrow_udf("string")
+    def redacted(texts: pa.Array) -> pa.Array:
+        found = (spans for chunk in text_chunks(texts) for spans in _spans(texts[chunk], tagger))
+        rows = zip(texts.to_pylist(), found, strict=True)
+        return pa.array([text and _masked(text, spans, mask) for text, spans in rows], pa.string())
+
+    edited = in_small_batches(documents).select(F.struct("*").alias("document"), redacted("text").alias("text"))
+    return unpacked(edited, text=F.col("text"), n_chars=F.length("text").cast("long"))
+
+
+def _spans(texts: pa.Array, tagger: SpanTagger) -> list[list[tuple]]:
+    matched: list[list[Span]] = [[] for _ in range(len(texts))]
+    for kind, (needed, pattern, passes) in PATTERNS.items():
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, needed)).to_pylist():
+            matches = pattern.finditer(texts[row].as_py())
+            matched[row] += [(kind, *match.span()) for match in matches if passes(match[0])]
+    rows = zip(texts, matched, tagger.spans(texts), strict=True)
+    return [_combined(text.as_py() if tagged else "", sure, tagged) for text, sure, tagged in rows]
+
+
+def _masked(text: str, spans: list[tuple], mask: str) -> str:
+    pieces, reached = [], 0
+    for kind, start, end, _ in spans:
+        if start >= reached:
+            pieces += [text[reached:start], mask.format(kind=kind)]
+        reached = max(reached, end)
+    return "".join([*pieces, text[reached:]])
 
 
 def _combined(text: str, matched: list[Span], tagged: list[Span]) -> list[tuple]:

@@ -15,7 +15,7 @@ import pytest
 from caregrid.llm import queries
 from caregrid.llm.arrays import lockstep, offsets
 from caregrid.llm.crf import likelihood_gradients, viterbi
-from caregrid.llm.personal_data import find_personal_data, train_tagger
+from caregrid.llm.personal_data import find_personal_data, redact_personal_data, train_tagger
 from caregrid.llm.personal_examples import EXAMPLES, example_spans
 from tests.llm.corpora import ODD_TEXTS, documents
 from tests.support import assert_rows, data_folder, frame, tuples
@@ -106,6 +106,18 @@ def test_the_tagger_adds_what_no_pattern_describes(spark, tagger):
         assert [f"{kind}:{text[start:end]}" for kind, start, end, _ in spans] == cases[text]
 
 
+def test_redaction_masks_each_stretch_once_and_keeps_the_other_columns(spark, tagger):
+    cases = {
+        "😀 Ask Dr. Vela Marwick, at x@y.example or 10.0.0.1.": "😀 Ask Dr. [name], at [email] or [ip].",
+        "overlapping +4242 4242 4242 here": "overlapping [phone] here",
+        **{text: text for text in ODD_TEXTS},
+    }
+    redacted = redact_personal_data(documents(spark, [(None, text) for text in cases] * 2), tagger)
+    expected = [(text, None if text is None else len(text), "extra", "extra") for text in cases.values()]
+    assert_rows(redacted.select("text", "n_chars", "document", "`with.dot`"), expected * 2)
+    assert redact_personal_data(documents(spark, []), tagger).isEmpty()
+
+
 def test_accuracy_on_held_out_examples(spark, tagger):
     held_out = tuples(example_spans(spark, 9000))[8000:]
     found = found_in(spark, tagger, [text for text, _ in held_out])
