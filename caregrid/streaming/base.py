@@ -21,7 +21,6 @@ class StreamJob(ABC):
 
     # The name of the input table whose rows the stream carries.
     input_table: str
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -49,7 +48,6 @@ class StreamJob(ABC):
         prepared = self.prepare(stream)
         writer = (
             prepared.writeStream.foreachBatch(self._run_batch)
-            .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/progress")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )

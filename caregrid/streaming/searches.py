@@ -1,5 +1,9 @@
 """Streams around searching. Their rows may come in any order and arbitrarily late."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,21 +26,23 @@ LATE_AFTER = "1 hour"
 
 
 def once_per_search(log: DataFrame) -> DataFrame:
-    """Each search in the batch that first brings it. The stream must run in update mode.
+    """Each search in the batch that first brings it.
 
-    Repeats may come at any time, so the state keeps every search without a watermark. Unlike
-    ``dropDuplicates``, an aggregate combines the copies of a search before it shuffles them. In a stream
-    ``current_timestamp()`` is the batch's saved time, so it tells batches apart, also when one is replayed.
+    Repeats may come at any time, so the state keeps every ``search_id``, but no other column, without a
+    watermark. On a stream ``dropDuplicates`` shuffles all copies, so they are first combined where they are read.
     """
-    copies = log.withColumn("batch", F.current_timestamp()).groupBy(log.columns)
-    return copies.agg(F.expr("min(batch) = max(batch) AS is_new")).where("is_new").drop("is_new")
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["search_id"].unique(), batch["search_id"]))
+
+    return log.mapInArrow(first_copies, log.schema).dropDuplicates(["search_id"])
 
 
 class HourlyTraffic(StreamJob):
     """Counts searches per hour, with those that reached the log late kept apart."""
 
     input_table = "search_log"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -78,7 +84,6 @@ class SearchSessions(StreamJob):
     """
 
     input_table = "search_log"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -119,7 +124,6 @@ class NearestAnswers(StreamJob):
     """Answers each located search once with the nearest of some fixed ``locations``, indexed at the start."""
 
     input_table = "search_log"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str, locations: DataFrame, miles: float = SEARCH_RADIUS_MILES):
         super().__init__(spark, root)

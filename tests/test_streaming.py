@@ -77,6 +77,13 @@ def test_nothing_is_lost_or_repeated(finished, odd_folder, name):
     assert_matches_sql(finished[name].result().result(), odd_folder, FINAL_TABLES[name])
 
 
+@pytest.mark.parametrize("name", ["nearest", "traffic", "sessions"])
+def test_a_search_is_remembered_by_its_id_alone(spark, finished, name):
+    state = spark.read.format("statestore").load(f"{finished[name].result().root}/progress")
+    assert state.select("key.*").columns == ["search_id"]
+    assert [kind for _, kind in state.select("value.*").dtypes] == ["void"]
+
+
 def test_records_and_dead_letters_add_up_to_the_totals(finished):
     job = finished["page-messages"].result()
     [(records, dead)] = tuples(job.result().selectExpr("sum(records)", "sum(dead_messages)"))
