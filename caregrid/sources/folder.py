@@ -35,12 +35,16 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+        matches = self._files.globStatus(self._path_of(self._location, pattern)) or []
+        return [status.getPath().getName() for status in matches]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of :meth:`names`, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def has(self, name: str) -> bool:
+        """Whether there is such an entry, found out without listing the others."""
+        return self._files.exists(self._path_of(self._location, name))
+
+    def touch(self, name: str) -> None:
+        """Add an empty file, unless there is one."""
+        self._files.createNewFile(self._path_of(self._location, name))
 
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
@@ -60,6 +64,3 @@ class Folder:
             stream.close()
         if not self._files.rename(draft, self._path_of(self._location, name)):
             raise OSError(f"could not create {name} in {self.path}")
-
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._path_of(self._location, pattern)) or []

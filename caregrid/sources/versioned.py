@@ -25,6 +25,7 @@ from caregrid.sources.scratch import observed
 # Every so many appends are rewritten as one folder, so that a long-running stream's table stays quick to open.
 APPENDS_PER_FOLDER = 100
 
+_COMMIT_FILE = "{:08d}.json"
 _OWN_FILE = r".*/(data/\d{8}-[0-9a-f]{12}/.*)"
 
 
@@ -76,15 +77,20 @@ class VersionedTable:
         self.file_format = file_format
         self.partition_by = list(partition_by)
         self._commits = Folder(spark, f"{root}/commits")
+        self._known_commits = 0
 
-    def latest(self, label: str = "*") -> Version | None:
-        """The newest version, or the newest with a label."""
-        name = self._commits.last_name(f"*_{label}.json")
-        return self._version(name) if name else None
+    def latest(self, label: str | None = None) -> Version | None:
+        """The newest version, or the newest with a label. Neither lists the history."""
+        newest = self._newest_number()
+        if label is None:
+            return self._version(newest) if newest else None
+        tried = sorted(map(int, self._attempts(label).names("[0-9]*")), reverse=True)
+        versions = (self._version(number) for number in tried if number <= newest)
+        return next((version for version in versions if version.label == label), None)
 
     def history(self) -> list[Version]:
         """All versions, oldest first."""
-        return [self._version(name) for name in self._commits.names("*.json")]
+        return [self._version(number + 1) for number in range(self._newest_number())]
 
     def read(self, version: Version | None = None, also: Sequence[str] = ()) -> DataFrame:
         """The rows of a version, by default the newest. ``also`` adds written but undeclared columns."""
@@ -163,7 +169,7 @@ class VersionedTable:
             return existing
         schema = self.spark.read.load(path, self.file_format, self.layout and self.layout.ddl).schema
         shared = [Folder(self.spark, path).absolute_path()]
-        return self._commit(Version(1, "start", shared, None, self.file_format, schema.jsonValue(), {}), None)
+        return self._commit(Version(1, "start", shared, None, self.file_format, schema.jsonValue(), {}))
 
     def _write(
         self,
@@ -190,16 +196,33 @@ class VersionedTable:
                 Folder(self.spark, f"{self.root}/{part}").create()
         folders, schema = [*kept, data], schema.jsonValue()
         version = Version(number, label, folders, quarantine, self.file_format, schema, observation.get, made_from)
-        return self._commit(version, previous)
+        return self._commit(version)
 
-    def _commit(self, version: Version, previous: Version | None) -> Version:
-        if self.latest() != previous:
+    def _commit(self, version: Version) -> Version:
+        if self._newest_number() != version.number - 1:
             raise RuntimeError(f"another writer changed {self.root} in the meantime")
-        self._commits.write_text(f"{version.number:08d}_{version.label}.json", json.dumps(asdict(version)))
+        if version.label:
+            self._attempts(version.label).touch(str(version.number))
+        self._commits.write_text(_COMMIT_FILE.format(version.number), json.dumps(asdict(version)))
         return version
 
-    def _version(self, name: str) -> Version:
-        return Version(**json.loads(self._commits.read_text(name)))
+    def _attempts(self, label: str) -> Folder:
+        """The numbers that writes with this label tried to commit as. Only the commits tell which succeeded."""
+        return Folder(self.spark, f"{self.root}/attempts/label={label}")
+
+    def _newest_number(self) -> int:
+        """Commits are numbered without gaps, so a few probes, in growing steps from the last known one, find it."""
+        number, step = self._known_commits, 1
+        while step:
+            found = self._commits.has(_COMMIT_FILE.format(number + step))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        if not number and self._commits.names("*.json"):
+            raise RuntimeError(f"the first commit of {self.root} is missing")
+        self._known_commits = number
+        return number
+
+    def _version(self, number: int) -> Version:
+        return Version(**json.loads(self._commits.read_text(_COMMIT_FILE.format(number))))
 
     def _no_rows(self) -> DataFrame:
         return report_frame(self.spark, [], self.layout.ddl)

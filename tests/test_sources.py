@@ -2,9 +2,10 @@
 
 import json
 import shutil
-from dataclasses import replace
+from dataclasses import asdict, replace
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,38 @@ def test_a_repeated_append_changes_nothing(spark, tmp_path):
     assert_rows(numbers.read(), zip([0, 0, 1, 1]))
 
 
+def test_a_long_history_is_neither_listed_nor_walked(spark, tmp_path, monkeypatch):
+    first = VersionedTable(spark, str(tmp_path)).append(spark.range(2), "batch-1")
+    for number in range(2, 5001):
+        copied = asdict(replace(first, number=number, label=""))
+        (tmp_path / "commits" / f"{number:08d}.json").write_text(json.dumps(copied))
+    looked_at, has, names = [], Folder.has, Folder.names
+    monkeypatch.setattr(Folder, "has", lambda *asked: looked_at.append(asked) or has(*asked))
+    monkeypatch.setattr(Folder, "names", lambda *asked: looked_at.extend(names(*asked)) or names(*asked))
+    numbers = VersionedTable(spark, str(tmp_path))
+    assert numbers.append(spark.range(2), "batch-1") == first
+    assert numbers.append(spark.range(2), "batch-2").number == 5001
+    assert len(looked_at) < 60
+
+
+def test_a_label_counts_only_once_its_own_commit_is_there(spark, tmp_path, monkeypatch):
+    numbers = VersionedTable(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(Folder, "write_text", Mock(side_effect=OSError("made-up failure")))
+        numbers.append(spark.range(1), "interrupted")
+    assert numbers.latest("interrupted") is None
+    numbers.append(spark.range(1, 2), "other")
+    assert numbers.latest("interrupted") is None
+    assert numbers.append(spark.range(1), "interrupted").number == 2
+    assert_rows(numbers.read(), zip([0, 1]))
+
+
+def test_a_table_without_its_first_commit_is_not_taken_for_a_new_one(spark, tmp_path):
+    Folder(spark, f"{tmp_path}/commits").write_text("00000002.json", "{}")
+    with pytest.raises(RuntimeError, match="first commit"):
+        VersionedTable(spark, str(tmp_path)).publish(spark.range(1))
+
+
 def test_many_appends_are_gathered_in_few_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("caregrid.sources.versioned.APPENDS_PER_FOLDER", 3)
     numbers = VersionedTable(spark, str(tmp_path))
