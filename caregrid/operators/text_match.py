@@ -13,6 +13,9 @@ from caregrid.sources.scratch import store, store_measured
 _ANCHOR_LENGTHS = "array(0, 1, 2, 4)"
 _LONGEST_FITTING = f"array_max(filter({_ANCHOR_LENGTHS}, length -> length <= octet_length(term)))"
 
+# Up to this size on disk, there are too few terms for a start that they all share to matter.
+FEW_TERMS_BYTES = 2**16
+
 # So many texts show which runs are common. They decide only where terms are anchored, never what is found.
 _TYPICAL_TEXTS = 2000
 
@@ -27,10 +30,10 @@ def containing(texts: DataFrame, terms: DataFrame) -> DataFrame:
     length, and the whole term is then checked there. The cost follows the texts' length and the anchors
     hit, not the number of terms. The empty term occurs in every text.
 
-    Terms that are too many to broadcast are anchored on their rarest run, and a bounded filter drops the
-    runs that no term wants before the shuffle. What is shuffled then follows the candidates, not the text.
+    A few terms are anchored on their start. More are anchored on their rarest run, and a bounded filter drops
+    the runs that no term wants before any shuffle. What is shuffled then follows the candidates, not the text.
     """
-    if fits_broadcast(terms, limit=probe_limit(terms.sparkSession)):
+    if fits_broadcast(terms, limit=min(probe_limit(terms.sparkSession), FEW_TERMS_BYTES)):
         start = F.expr(f"xxhash64({_LONGEST_FITTING}, substr(binary(term), 1, {_LONGEST_FITTING}))")
         anchored = terms.withColumns({"_anchor": start, "_shift": F.lit(0)})
         candidates = _runs(texts, "search_text", _ANCHOR_LENGTHS).join(F.broadcast(anchored), "_anchor")

@@ -43,11 +43,13 @@ def test_each_term_is_found_once_in_every_text_that_holds_it(request, session):
     assert_rows(hits, [(number, term) for number, text in enumerate(texts) for term in terms if term in text])
 
 
-def test_many_terms_with_one_start_shuffle_only_their_candidates(large_spark, monkeypatch):
-    shuffled, join = [], text_match.skew_join
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_many_terms_with_one_start_join_only_their_candidates(request, session, monkeypatch):
+    spark, shuffled, join = request.getfixturevalue(session), [], text_match.skew_join
     monkeypatch.setattr(text_match, "skew_join", lambda rows, *rest: shuffled.append(rows) or join(rows, *rest))
-    texts = large_spark.range(3000).selectExpr("id", "'doctor ' || md5(string(id)) || ' elm street' AS search_text")
-    terms = large_spark.range(2900, 3100).selectExpr("'doctor ' || left(md5(string(id)), 12) AS term")
+    monkeypatch.setattr(text_match, "FEW_TERMS_BYTES", 1000)
+    texts = spark.range(3000).selectExpr("id", "'doctor ' || md5(string(id)) || ' elm street' AS search_text")
+    terms = spark.range(2900, 3100).selectExpr("'doctor ' || left(md5(string(id)), 12) AS term")
     assert_rows(containing(texts, terms).select("id"), zip(range(2900, 3000)))
     assert shuffled[-1].count() < 3000 / 2
 
