@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.llm.frames import KEY, cut_spans, document_key, map_texts, packed
+from caregrid.llm.jaccard_join import near_duplicate_classes
 from caregrid.llm.texts import WHITE_SPACE, Texts, binary_column, flat_bytes
 from caregrid.operators.joins import group_join
-from caregrid.sources.scratch import store
+from caregrid.sources.scratch import store, store_measured
 
-_LINES = "site long, id_key long, content_key long, start int, end int, line long, first_on_page boolean"
+_LINES = "site long, id_key long, content_key long, start int, end int, line long"
+_SITE_LINE = ["site", "line"]
 
 
 def host_of(url: Column | str) -> Column:
@@ -22,31 +24,52 @@ def host_of(url: Column | str) -> Column:
 def drop_boilerplate_lines(
     documents: DataFrame,
     host: Column | str = "source",
-    ratio: float = 0.1,
+    ratio: float = 0.005,
     least_pages: int = 3,
     spans: str | None = "removed",
+    template_ratio: float = 0.1,
 ) -> DataFrame:
     """Cut out every line that stands on more than ``ratio`` of the pages of its host.
 
     Lines are compared exactly, after trimming ASCII white space, and count once per page. Blank lines stay,
-    and so do lines on fewer than ``least_pages`` pages, or a small site would lose all its text. Every row is
-    a page, also a repeated one or one without text, and the rows without a host form one site.
+    and so do lines on fewer than ``least_pages`` pages, or a small site would lose all its text. The rows of a
+    host that have the same text, or none, are one page, and the rows without a host form one site.
+
+    Of the pages that have a line, near copies count once too, or a much-copied article would be cut from every
+    copy. Only a line on more than ``template_ratio`` of the pages goes however alike they are, because a large
+    template makes different pages look like near copies.
 
     Returns every row with all its columns, the remaining lines as ``text``, its ``n_chars``, and in the column
     ``spans``, if named, what was cut, in code points of the original text. A null text stays null. No rows give
     no rows.
     """
-    site = F.xxhash64(host).alias("site")
-    lines = store(map_texts(documents.select(site, *document_key(host), "text"), _lines, _LINES))
-
-    counts = lines.groupBy("site", "line").agg(F.count_if("first_on_page").alias("pages"), F.count("*").alias("uses"))
-    sites = documents.groupBy(site).agg(F.count("*").alias("site_pages"))
-    shares = group_join(counts.where(F.col("pages") >= least_pages), sites, "site", "site_pages")
-    boilerplate = shares.where(F.col("pages") / F.col("site_pages") > ratio).select("site", "line", "uses")
-    dropped = group_join(lines, boilerplate, ["site", "line"], "uses", "left_semi")
+    pages = documents.select(F.xxhash64(host).alias("site"), *document_key(host), "text")
+    lines = store(map_texts(pages, _lines, _LINES))
+
+    different, share = F.count_distinct("content_key"), F.col("pages") / F.col("site_pages")
+    counts = lines.groupBy(_SITE_LINE).agg(different.alias("pages"), F.count("*").alias("uses"))
+    sites = pages.groupBy("site").agg(different.alias("site_pages"))
+    frequent = (F.col("pages") >= least_pages) & (share > ratio)
+    candidates = group_join(counts, sites, "site", "site_pages").where(frequent)
+    boilerplate, doubts = store_measured(candidates.withColumn("sure", share > template_ratio), "count_if(NOT sure)")
+    if doubts:
+        confirmed = _with_near_copies_once(boilerplate.where("NOT sure"), lines, pages).where(frequent)
+        boilerplate = boilerplate.where("sure").unionByName(confirmed)
+    dropped = group_join(lines, boilerplate.select(*_SITE_LINE, "uses"), _SITE_LINE, "uses", "left_semi")
     return cut_spans(packed(documents, host), dropped, spans)
 
 
+def _with_near_copies_once(counts: DataFrame, lines: DataFrame, pages: DataFrame) -> DataFrame:
+    """The counts with ``pages`` in classes of near duplicates, formed among all pages that have one of these lines."""
+    counts = counts.drop("pages")
+    uses = group_join(lines, counts, _SITE_LINE, "uses")
+    uses = store(uses.groupBy(*counts.columns, "content_key").agg(F.min("id_key").alias("id_key")))
+    texts = store(pages.join(uses, list(KEY), "left_semi").selectExpr("content_key AS doc_id", "text"))
+    classes = near_duplicate_classes(texts).selectExpr("doc_id AS content_key", "component_id")
+    classified = uses.join(classes, "content_key")
+    return classified.groupBy(counts.columns).agg(F.count_distinct("component_id").alias("pages"))
+
+
 def _lines(batch: pa.RecordBatch) -> list:
     texts = Texts.of(batch["text"])
     lines = texts.lines()
@@ -54,8 +77,5 @@ def _lines(batch: pa.RecordBatch) -> list:
     trimmed = Texts(*flat_bytes(pc.ascii_trim(column, WHITE_SPACE.decode())))
     filled = np.flatnonzero(np.diff(trimmed.bounds))
     hashes, rows = trimmed.hashes(trimmed.bounds[filled], trimmed.bounds[filled + 1]), lines.rows[filled]
-
-    first_on_page = np.zeros(len(rows), bool)
-    first_on_page[np.unique(hashes + rows.astype(np.uint64), return_index=True)[1]] = True
     places = [texts.characters_before(positions[filled], rows) for positions in (lines.starts, lines.ends + 1)]
-    return [*(batch[name].take(rows) for name in ("site", *KEY)), *places, hashes.view(np.int64), first_on_page]
+    return [*(batch[name].take(rows) for name in ("site", *KEY)), *places, hashes.view(np.int64)]

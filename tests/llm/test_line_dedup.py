@@ -1,25 +1,32 @@
 """Dropping each site's boilerplate lines."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from caregrid.llm.line_dedup import drop_boilerplate_lines, host_of
-from tests.llm.corpora import ODD_TEXTS, with_clashing_columns, without_spans
+from tests.llm.corpora import ODD_TEXTS, sentence, with_clashing_columns, without_spans
+from tests.llm.test_jaccard_join import classes
 from tests.support import assert_rows, frame, tuples
 
 COLUMNS = "doc_id long, source string, text string"
 
 
-def without_boilerplate(rows: list[tuple], ratio: float = 0.1, least: int = 3) -> list[tuple]:
-    pages = Counter(host for _, host, _ in rows)
-    uses = Counter(
-        (host, line) for _, host, text in rows for line in {part.strip(" \t\r") for part in (text or "").split("\n")}
-    )
-    common = {
-        (host, line) for (host, line), count in uses.items() if line and count >= least and count / pages[host] > ratio
-    }
+def without_boilerplate(rows: list[tuple], ratio: float = 0.005, least: int = 3) -> list[tuple]:
+    pages = list({(host, text) for _, host, text in rows})
+    sizes, uses = Counter(host for host, _ in pages), defaultdict(set)
+    for page, (host, text) in enumerate(pages):
+        for line in {part.strip(" \t\r") for part in (text or "").split("\n")} - {""}:
+            uses[host, line].add(page)
+
+    def over(share: float, found: dict[tuple, set]) -> set[tuple]:
+        return {key for key, on in found.items() if len(on) >= least and len(on) / sizes[key[0]] > share}
+
+    doubtful = over(ratio, uses) - over(0.1, uses)
+    texts = {page: pages[page][1] for key in doubtful for page in uses[key]}
+    family = {page: first for page, _, first in classes(list(texts.items()))}
+    common = over(0.1, uses) | over(ratio, {key: {family[page] for page in uses[key]} for key in doubtful})
     return [
         (
             doc_id,
@@ -59,10 +66,22 @@ def test_a_line_counts_once_per_page_and_must_exceed_the_ratio(spark):
     )
 
 
+def test_a_footer_on_one_page_in_a_hundred_goes_but_copied_articles_stay(spark):
+    article, revised = (f"{sentence(seed, 60)}\n{sentence(seed + 1, 60)}" for seed in (1000, 2000))
+    kept = [*map(sentence, range(400)), *[article] * 600, *(f"{revised}\nedition {number}" for number in range(20))]
+    texts = [f"{text}\n{sentence(3000)}" for text in kept[:4]] + kept[4:]
+    rows = frame(spark, COLUMNS, [(number, "site", text) for number, text in enumerate(texts)])
+    assert_rows(drop_boilerplate_lines(rows).select("doc_id", "text"), enumerate(kept))
+
+
+def test_a_template_goes_even_if_it_makes_all_pages_near_copies(spark):
+    rows = frame(spark, COLUMNS, [(number, "site", f"{sentence(0, 200)}\npage {number}") for number in range(20)])
+    assert_rows(drop_boilerplate_lines(rows).select("text"), [(f"page {number}",) for number in range(20)])
+
+
 def test_hosts_come_from_addresses_and_an_empty_table_stays_empty(spark):
     urls = ["https://WWW.Site.example/a", "http://site.example:80/b?c", "https://site.example", "no address"]
-    rows = frame(
-        spark, "doc_id long, url string, text string", [(number, url, "Home") for number, url in enumerate(urls)]
-    )
-    assert_rows(drop_boilerplate_lines(rows, host_of("url")).select("text"), zip(["", "", "", "Home"]))
+    pages = [(number, url, f"Home\n{number}") for number, url in enumerate(urls)]
+    rows = frame(spark, "doc_id long, url string, text string", pages)
+    assert_rows(drop_boilerplate_lines(rows, host_of("url")).select("text"), zip(["0", "1", "2", "Home\n3"]))
     assert drop_boilerplate_lines(frame(spark, COLUMNS, [])).isEmpty()
