@@ -8,16 +8,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caregrid.llm.arrays import offsets
+from caregrid.llm.arrays import enumerate_runs, offsets
 from caregrid.llm.frames import KEY, cut_spans, document_key, map_texts, packed, text_chunks
 from caregrid.llm.texts import MULTIPLIERS, NOT_ALPHANUMERIC, Spans, Texts, run_digests
+from caregrid.operators.joins import group_join
 from caregrid.sources.scratch import store
 
 # The units of this much text are compared before the shuffle, so that each digest has one candidate among them.
 COMBINED_BYTES = 2**23
 
 _PRECEDENCE = ("rank", *KEY)
-_UNITS = "rank long, id_key long, content_key long, start int, end int, high long, low long, beaten boolean"
+_UNITS = """rank long, id_key long, content_key long, start int, end int, word int, high long, low long,
+    beaten boolean, beats boolean"""
+
+# A stretch has the number of its first word in its text as ``word``. A line or a paragraph has this.
+_WHOLE = -1
 
 
 def remove_repeats(
@@ -36,7 +41,8 @@ def remove_repeats(
 
     A passage pasted into the middle of a line would escape that. So stretches of half of ``passage_words``
     words are units too, placed by their content such that any two equal passages of ``passage_words`` words
-    have one in common. A few words at either end of such a passage may stay. None turns this off.
+    have one in common. Where a run of repeated stretches begins or ends, those that start at each word are
+    then compared as well, so such a passage goes from its first word to its last. None turns this off.
 
     Returns every row with all its columns, the shortened ``text``, its ``n_chars``, and ``removed``: the cut
     spans in code points of the original text. A null or empty text stays as it is. Rows that agree in
@@ -46,47 +52,103 @@ def remove_repeats(
         raise ValueError(f"unit must be 'line' or 'paragraph', not {unit!r}")
     rank = F.coalesce((F.col(rank) if isinstance(rank, str) else rank).cast("long"), F.lit(2**63 - 1))
     ranked = documents.select(rank.alias("rank"), *document_key(rank), "text")
-    split = partial(_units, paragraphs=unit == "paragraph", least_words=least_words, passage_words=passage_words)
-    units = map_texts(ranked, partial(_combined, split), _UNITS, chunk_bytes=COMBINED_BYTES)
+    length = (passage_words + 1) // 2 if passage_words else None
+    split = partial(_units, paragraphs=unit == "paragraph", least_words=least_words, length=length)
+    matches = store(_compared(ranked, split).where("repeated").select(*KEY, "start", "end", "word", "high", "later"))
+    repeats = matches.where("later").select(*KEY, "start", "end")
+    if length:
+        anchors = _anchors(matches.where(F.col("word") != _WHOLE), length)
+        stretches = _compared(ranked.join(anchors, list(KEY)), partial(_stretches_around, length=length))
+        repeats = repeats.union(store(stretches.where("later").select(repeats.columns)))
+    return cut_spans(packed(documents, rank), repeats)
+
+
+def _anchors(stretches: DataFrame, length: int) -> DataFrame:
+    """Per document, where it has a stretch that is cut near the edge of a run of cuts, in any document.
+
+    Further inside a run, every word that an extension could reach is cut already.
+    """
+    in_text, word = Window.partitionBy(*KEY).orderBy("word"), F.col("word")
+    inner = (word - F.lag(word).over(in_text) < length) & (F.lead(word).over(in_text) - word < length)
+    cut = stretches.where("later").withColumn("edge", ~inner.eqNullSafe(True))
+    near = cut.withColumn("near", F.max("edge").over(in_text.rangeBetween(-length, length))).where("near")
+    wanted = group_join(stretches, near.groupBy("high").agg(F.count("*").alias("uses")), "high", "uses", "left_semi")
+    return wanted.groupBy(*KEY).agg(F.collect_set("word").alias("anchors"))
+
 
+def _compared(ranked: DataFrame, split: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """Each unit, whether it is ``later`` than an equal one, and whether it is ``repeated`` anywhere at all."""
+    units = map_texts(ranked, partial(_combined, split), _UNITS, chunk_bytes=COMBINED_BYTES)
     # Only the candidates of a digest meet. The occurrences that are already beaten are salted by their place.
-    rivals = Window.partitionBy("high", "low", F.when(F.col("beaten"), F.xxhash64(*KEY, "start")))
-    placed = units.withColumn("place", F.rank().over(rivals.orderBy(*_PRECEDENCE, "start")))
-    repeats = store(placed.where("beaten OR place > 1").select(*KEY, "start", "end"))
-    return cut_spans(packed(documents, rank), repeats)
+    rivals = Window.partitionBy("high", "low", "salt")
+    salted = units.withColumn("salt", F.when(F.col("beaten"), F.xxhash64(*KEY, "start")))
+    placed = salted.withColumn("later", F.col("beaten") | (F.rank().over(rivals.orderBy(*_PRECEDENCE, "start")) > 1))
+    return placed.withColumn("repeated", F.col("beats") | F.max("later").over(rivals))
 
 
 def _combined(split: Callable[[pa.RecordBatch], np.ndarray], batch: pa.RecordBatch) -> list:
-    """The units of the batch's distinct documents, and whether an earlier one in the batch has the same digest."""
+    """The units of the batch's distinct documents, and whether an earlier and a later one in it are equal."""
     precedence = np.column_stack([batch[name].to_numpy() for name in _PRECEDENCE])
     in_order = batch.take(np.unique(precedence, axis=0, return_index=True)[1])
     units = np.hstack([split(in_order[chunk]) for chunk in text_chunks(in_order["text"])])
     digests, beaten = units[-2:], np.zeros(units.shape[1], bool)
     by_digest = np.lexsort(digests)
     beaten[by_digest[1:]] = ~np.diff(digests[:, by_digest]).any(axis=0)
-    return [*units, beaten]
+    beats = np.zeros_like(beaten)
+    beats[by_digest[:-1]] = beaten[by_digest[1:]]
+    return [*units, beaten, beats]
 
 
-def _units(batch: pa.RecordBatch, paragraphs: bool, least_words: int, passage_words: int | None) -> np.ndarray:
-    """A column per unit: its document's precedence, its span and its digest. Equal units come in text order."""
-    texts = Texts.folded(batch["text"])
-    words = texts.words(NOT_ALPHANUMERIC)
-    hashes = texts.hashes(words.starts, words.ends)
+def _units(batch: pa.RecordBatch, paragraphs: bool, least_words: int, length: int | None) -> np.ndarray:
+    """The lines or paragraphs, and the stretches of ``length`` words that their content picks."""
+    texts, words, hashes = _hashed_words(batch)
     units = _whole_units(texts.lines(), words, paragraphs)
     units = units[:, units[1] - units[0] >= least_words]
     whole = units.shape[1]
-    if passage_words:
-        length = (passage_words + 1) // 2
-        firsts = _stretch_starts(hashes, words, length)
-        units = np.hstack([units, [firsts, firsts + length, words.starts[firsts], words.ends[firsts + length - 1]]])
+    if length:
+        units = np.hstack([units, _stretches(words, _stretch_starts(hashes, words, length), length)])
+    return _described(batch, texts, words, hashes, units, whole)
 
+
+def _stretches_around(batch: pa.RecordBatch, length: int) -> np.ndarray:
+    """Every stretch of ``length`` words that overlaps one starting at a word in its text's ``anchors``."""
+    texts, words, hashes = _hashed_words(batch)
+    bounds = offsets(words.counts)
+    rows, _ = enumerate_runs(batch["anchors"].value_lengths().to_numpy())
+    anchors = bounds[rows] + batch["anchors"].flatten().to_numpy()
+    edges = np.zeros(len(hashes) + 1, np.int64)
+    np.add.at(edges, np.maximum(anchors - length + 1, bounds[rows]), 1)
+    np.add.at(edges, np.minimum(anchors + length, bounds[rows + 1] - length + 1), -1)
+    return _described(batch, texts, words, hashes, _stretches(words, np.flatnonzero(np.cumsum(edges)), length), 0)
+
+
+def _hashed_words(batch: pa.RecordBatch) -> tuple[Texts, Spans, np.ndarray]:
+    texts = Texts.folded(batch["text"])
+    words = texts.words(NOT_ALPHANUMERIC)
+    return texts, words, texts.hashes(words.starts, words.ends)
+
+
+def _described(
+    batch: pa.RecordBatch, texts: Texts, words: Spans, hashes: np.ndarray, units: np.ndarray, whole: int
+) -> np.ndarray:
+    """A column per unit: its document's precedence, its span, its ``word`` and its digest.
+
+    The first ``whole`` units are lines or paragraphs. Equal units come in text order.
+    """
     firsts, lasts, starts, ends = units
     high, low = (run_digests(hashes, firsts, lasts, multiplier) for multiplier in MULTIPLIERS)
     # A line must not count as an earlier occurrence of the stretch that covers exactly its words.
     low[whole:] ^= 1
     rows = words.rows[firsts]
+    word = firsts - offsets(words.counts)[rows]
+    word[:whole] = _WHOLE
     places = [texts.characters_before(positions, rows) for positions in (starts, ends)]
-    return np.array([*(batch[name].to_numpy()[rows] for name in _PRECEDENCE), *places, high, low])
+    return np.array([*(batch[name].to_numpy()[rows] for name in _PRECEDENCE), *places, word, high, low])
+
+
+def _stretches(words: Spans, firsts: np.ndarray, length: int) -> np.ndarray:
+    """The four rows of :func:`_whole_units` for the stretches that start at these words."""
+    return np.array([firsts, firsts + length, words.starts[firsts], words.ends[firsts + length - 1]])
 
 
 def _whole_units(lines: Spans, words: Spans, paragraphs: bool) -> np.ndarray:

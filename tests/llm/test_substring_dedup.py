@@ -51,6 +51,20 @@ def test_a_passage_pasted_into_a_line_is_cut_from_all_but_the_first(spark):
         assert all(cut in passages[doc_id] and len(cut.split()) >= 25 for cut in cuts)
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_a_repeat_goes_from_end_to_end_even_if_its_earliest_match_is_shorter(spark, partitions):
+    rows, expected = [], []
+    for number in range(0, 240, 4):
+        words = prose(1000 + number, 50 + number // 2)
+        passage, before, after = " ".join(words), sentence(number, 30), sentence(500 + number, 30)
+        rows += [(number, " ".join(words[5:-5])), (number + 1, passage), (number + 2, f"{before} {passage} {after}")]
+        own = sentence(2000 + number, len(words))
+        rows.append((number + 3, f"{own} again {own} end"))
+        expected += [(number + 2, f"{before}  {after}"), (number + 3, f"{own} again  end")]
+    result = remove_repeats(documents(spark, rows).repartition(partitions))
+    assert_rows(result.where("doc_id % 4 >= 2").select("doc_id", "text"), expected)
+
+
 def test_the_result_does_not_depend_on_which_rows_share_a_batch(spark, monkeypatch):
     draw = random.Random(1)
     pool = [*[sentence(0)] * 10, *map(sentence, range(15)), *(sentence(seed, 60) for seed in range(20, 25))]
