@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from caregrid.defaults import MISSED_LOADS_TO_RETIRE
-from caregrid.operators.joins import skew_join
+from caregrid.operators.joins import sparse_join
 from caregrid.operators.quality import accepted, rejected
 from caregrid.plans.silver.deliveries import delivery_bronze, load_log, pending_deliveries
 from caregrid.plans.silver.lake import Lake
@@ -49,10 +49,11 @@ class RefreshedDirectory:
 def planned_refresh(directory: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Every row of the providers in one load as it is to be stored, with its ``action`` and its old ``part``.
 
-    A provider that the load does not hold has missed nothing. A missed load changes no ``updated_at``.
+    A provider that the load does not hold has missed nothing, and its rows stay out of the shuffles. A missed
+    load changes no ``updated_at``.
     """
     providers = accepted(cleaned).selectExpr("npi", "ingested_at AS load_time").distinct()
-    old = skew_join(directory, providers, "npi").selectExpr(*REFRESHED.key, "struct(*) AS old")
+    old = sparse_join(directory, providers, "npi").selectExpr(*REFRESHED.key, "struct(*) AS old")
     new = one_per_key(cleaned).selectExpr(*REFRESHED.key, "struct(*) AS new")
     differs = " OR ".join(f"NOT old.{name} <=> new.{name}" for name in _DELIVERED)
     located = "old.lat + old.lon IS NULL AND new.lat + new.lon IS NOT NULL"

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -155,6 +156,13 @@ def physical_plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def shuffled_bytes(rows: DataFrame) -> float:
+    """Compute the rows, and add up the uncompressed sizes of their plan's shuffles."""
+    rows.collect()
+    sizes = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w+)", physical_plan(rows))
+    return sum(float(size) * 1024 ** ("B", "KiB", "MiB", "GiB").index(unit) for size, unit in sizes)
+
+
 @contextmanager
 def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
     """A list that, on leaving, holds the Spark jobs which were started inside."""

@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from caregrid.operators.joins import group_join, probe_join, skew_join
+from caregrid.operators.joins import group_join, probe_join, skew_join, sparse_join
 from caregrid.operators.paging import BAND_ROWS, Pager
 from caregrid.operators.ranking import EARLY_LIMIT, number_rows, top_per_key, with_previous
 from caregrid.sources.scratch import store
@@ -108,3 +108,12 @@ def test_pages_are_slices_of_the_whole_order(spark, band_rows):
     ]
     assert_rows(pager.cut(rows, ["value"], band_rows).select("key", "page_offset", "rank", "value", "total"), expected)
     assert_rows(pager.totals(), [(*page, len(groups[page[0]])) for page in pages])
+
+
+@pytest.mark.parametrize("words", [1, 2**10])
+def test_a_sparse_join_is_exact_even_if_its_filter_is_full(large_spark, monkeypatch, words):
+    monkeypatch.setattr("caregrid.operators.joins.FILTER_WORDS", words)
+    rows = frame(large_spark, "key long, own long", [(None, -1), *((number % 150, number) for number in range(300))])
+    lookup = frame(large_spark, "key long, other long", [(None, 0), (3, -3), *((key, key) for key in range(0, 200, 3))])
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        assert_rows(sparse_join(rows, lookup, "key", how), tuples(rows.join(lookup, "key", how)))
