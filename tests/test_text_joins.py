@@ -9,7 +9,7 @@ from caregrid.operators import text_match
 from caregrid.operators.edits import close_in_block, within_two_edits
 from caregrid.operators.similarity import block_pairs, similar_texts
 from caregrid.operators.text_match import containing
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, frame, shuffled_bytes, tuples
 
 
 def random_text(draw: random.Random, length: int, alphabet: str = "abé😀 ") -> str:
@@ -98,3 +98,22 @@ def test_a_crowded_block_is_divided_without_losing_a_true_pair(spark):
     members = frame(spark, "block long, id long", [(7, number) for number in range(300)])
     pairs = block_pairs(members, frame(spark, "id long, tokens array<string>, slack int", sets), crowded=10)
     assert set(tuples(pairs.select("id_a", "id_b"))) == {(number, number + 1) for number in range(0, 300, 2)}
+
+
+def test_the_members_of_small_blocks_are_shuffled_once_and_not_stored(large_spark):
+    members = large_spark.range(3000).selectExpr("id DIV 3 AS block", "id")
+    pairs = block_pairs(members, members.selectExpr("id", "array(block) AS tokens", "0 AS slack"))
+    assert 0 < shuffled_bytes(pairs) <= shuffled_bytes(members.repartition("block"))
+    assert not pairs.inputFiles()
+    expected = [pair for first in range(0, 3000, 3) for pair in combinations(range(first, first + 3), 2)]
+    assert_rows(pairs.select("id_a", "id_b"), expected)
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_a_block_that_stays_crowded_after_dividing_keeps_all_its_pairs(request, session):
+    spark = request.getfixturevalue(session)
+    sets = [(number, ["same" if number < 100 else f"pair{number // 2}"], 0) for number in range(200)]
+    members = frame(spark, "block long, id long", [*((7, number) for number in range(200)), (8, 0), (8, 199)])
+    pairs = block_pairs(members, frame(spark, "id long, tokens array<string>, slack int", sets), crowded=32)
+    expected = [*combinations(range(100), 2), *((number, number + 1) for number in range(100, 200, 2)), (0, 199)]
+    assert_rows(pairs.select("id_a", "id_b"), expected)
