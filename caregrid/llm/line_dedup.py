@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.llm.frames import KEY, cut_spans, document_key, map_texts, packed
+from caregrid.llm.frames import KEY, cut_spans, document_key, join_findings, map_texts, packed
 from caregrid.llm.jaccard_join import near_duplicate_classes
 from caregrid.llm.texts import WHITE_SPACE, Texts, binary_column, flat_bytes
 from caregrid.operators.joins import group_join
@@ -44,19 +44,30 @@ def drop_boilerplate_lines(
     no rows.
     """
     pages = documents.select(F.xxhash64(host).alias("site"), *document_key(host), "text")
-    lines = store(map_texts(pages, _lines, _LINES))
+    common = store(_much_used(store(map_texts(pages, _lines, _LINES)), ratio, least_pages))
+    lines = common.drop("uses", "site_pages")
 
     different, share = F.count_distinct("content_key"), F.col("pages") / F.col("site_pages")
-    counts = lines.groupBy(_SITE_LINE).agg(different.alias("pages"), F.count("*").alias("uses"))
-    sites = pages.groupBy("site").agg(different.alias("site_pages"))
     frequent = (F.col("pages") >= least_pages) & (share > ratio)
-    candidates = group_join(counts, sites, "site", "site_pages").where(frequent)
+    candidates = common.groupBy(*_SITE_LINE, "uses", "site_pages").agg(different.alias("pages")).where(frequent)
     boilerplate, doubts = store_measured(candidates.withColumn("sure", share > template_ratio), "count_if(NOT sure)")
     if doubts:
         confirmed = _with_near_copies_once(boilerplate.where("NOT sure"), lines, pages).where(frequent)
         boilerplate = boilerplate.where("sure").unionByName(confirmed)
     dropped = group_join(lines, boilerplate.select(*_SITE_LINE, "uses"), _SITE_LINE, "uses", "left_semi")
-    return cut_spans(packed(documents, host), dropped, spans)
+    return cut_spans(packed(documents, host), store(dropped), spans)
+
+
+def _much_used(lines: DataFrame, ratio: float, least_pages: int) -> DataFrame:
+    """The occurrences, with ``uses`` and ``site_pages``, of the lines that are frequent if each use counts as a page.
+
+    Uses are much cheaper to count than different pages, and never fewer.
+    """
+    sites = lines.where("start = 0").groupBy("site").agg(F.count_distinct("content_key").alias("site_pages"))
+    filled, uses = lines.where("line IS NOT NULL"), F.col("uses")
+    counts = filled.groupBy(_SITE_LINE).agg(F.count("*").alias("uses")).where(uses >= least_pages)
+    enough = group_join(counts, sites, "site", "site_pages").where(uses / F.col("site_pages") > ratio)
+    return group_join(filled, enough, _SITE_LINE, "uses")
 
 
 def _with_near_copies_once(counts: DataFrame, lines: DataFrame, pages: DataFrame) -> DataFrame:
@@ -64,18 +75,21 @@ def _with_near_copies_once(counts: DataFrame, lines: DataFrame, pages: DataFrame
     counts = counts.drop("pages")
     uses = group_join(lines, counts, _SITE_LINE, "uses")
     uses = store(uses.groupBy(*counts.columns, "content_key").agg(F.min("id_key").alias("id_key")))
-    texts = store(pages.join(uses, list(KEY), "left_semi").selectExpr("content_key AS doc_id", "text"))
+    texts = store(join_findings(pages, uses, "left_semi").selectExpr("content_key AS doc_id", "text"))
     classes = near_duplicate_classes(texts).selectExpr("doc_id AS content_key", "component_id")
     classified = uses.join(classes, "content_key")
     return classified.groupBy(counts.columns).agg(F.count_distinct("component_id").alias("pages"))
 
 
 def _lines(batch: pa.RecordBatch) -> list:
+    """The lines that are not blank. So that each page is listed, a blank first line is too, with a null hash."""
     texts = Texts.of(batch["text"])
     lines = texts.lines()
     column = binary_column(texts.data, np.append(lines.starts, len(texts.data))).view(pa.large_string())
     trimmed = Texts(*flat_bytes(pc.ascii_trim(column, WHITE_SPACE.decode())))
-    filled = np.flatnonzero(np.diff(trimmed.bounds))
-    hashes, rows = trimmed.hashes(trimmed.bounds[filled], trimmed.bounds[filled + 1]), lines.rows[filled]
-    places = [texts.characters_before(positions[filled], rows) for positions in (lines.starts, lines.ends + 1)]
-    return [*(batch[name].take(rows) for name in ("site", *KEY)), *places, hashes.view(np.int64)]
+    blank = np.diff(trimmed.bounds) == 0
+    listed = np.flatnonzero(~blank | (lines.starts == texts.bounds[lines.rows]))
+    hashes, rows = trimmed.hashes(trimmed.bounds[listed], trimmed.bounds[listed + 1]), lines.rows[listed]
+    places = [texts.characters_before(positions[listed], rows) for positions in (lines.starts, lines.ends + 1)]
+    line = pa.array(hashes.view(np.int64), mask=blank[listed])
+    return [*(batch[name].take(rows) for name in ("site", *KEY)), *places, line]

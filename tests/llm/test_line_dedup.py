@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 import pytest
 
 from caregrid.llm.line_dedup import drop_boilerplate_lines, host_of
+from caregrid.sources.scratch import store
 from tests.llm.corpora import ODD_TEXTS, sentence, with_clashing_columns, without_spans
 from tests.llm.test_jaccard_join import classes
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, frame, shuffled_bytes, tuples
 
 COLUMNS = "doc_id long, source string, text string"
 
@@ -85,3 +86,21 @@ def test_hosts_come_from_addresses_and_an_empty_table_stays_empty(spark):
     rows = frame(spark, "doc_id long, url string, text string", pages)
     assert_rows(drop_boilerplate_lines(rows, host_of("url")).select("text"), zip(["0", "1", "2", "Home\n3"]))
     assert drop_boilerplate_lines(frame(spark, COLUMNS, [])).isEmpty()
+
+
+def test_pages_without_a_frequent_line_are_never_shuffled(large_spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr("caregrid.llm.line_dedup.store", lambda rows: stored.append(rows) or store(rows))
+    kept = [f"page {number} {'x' * 5000}" for number in range(200)]
+    texts = [f"{text}\nFooter" for text in kept[:4]] + kept[4:]
+    rows = frame(large_spark, COLUMNS, [(number, "site", text) for number, text in enumerate(texts)])
+    result = drop_boilerplate_lines(rows).select("doc_id", "text")
+    assert 0 < sum(map(shuffled_bytes, [*stored, result])) < sum(map(len, texts)) / 4
+    assert_rows(result, enumerate(kept))
+
+
+def test_blank_pages_count_among_the_pages_of_their_site(spark):
+    texts = [None, "", " \n", "\nMenu\na", "Menu\nb", "Menu\nc"]
+    rows = frame(spark, COLUMNS, [(number, "site", text) for number, text in enumerate(texts)])
+    assert_rows(drop_boilerplate_lines(rows, ratio=0.5).select("text"), zip(texts))
+    assert_rows(drop_boilerplate_lines(rows, ratio=0.49).select("text"), zip([*texts[:3], "\na", "b", "c"]))
