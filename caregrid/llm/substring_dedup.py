@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregrid.llm.arrays import enumerate_runs, offsets
-from caregrid.llm.frames import KEY, cut_spans, document_key, map_texts, packed, text_chunks
+from caregrid.llm.frames import KEY, cut_spans, document_key, join_findings, map_texts, packed, text_chunks
 from caregrid.llm.texts import MULTIPLIERS, NOT_ALPHANUMERIC, Spans, Texts, run_digests
 from caregrid.operators.joins import group_join
 from caregrid.sources.scratch import store
@@ -57,8 +57,8 @@ def remove_repeats(
     matches = store(_compared(ranked, split).where("repeated").select(*KEY, "start", "end", "word", "high", "later"))
     repeats = matches.where("later").select(*KEY, "start", "end")
     if length:
-        anchors = _anchors(matches.where(F.col("word") != _WHOLE), length)
-        stretches = _compared(ranked.join(anchors, list(KEY)), partial(_stretches_around, length=length))
+        anchors = store(_anchors(matches.where(F.col("word") != _WHOLE), length))
+        stretches = _compared(join_findings(ranked, anchors), partial(_stretches_around, length=length))
         repeats = repeats.union(store(stretches.where("later").select(repeats.columns)))
     return cut_spans(packed(documents, rank), repeats)
 

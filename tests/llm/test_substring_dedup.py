@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from caregrid.llm.substring_dedup import remove_repeats
+from caregrid.sources.scratch import store
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sentence, without_spans
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, shuffled_bytes, tuples
 
 
 def first_lines_only(rows: list[tuple]) -> list[tuple]:
@@ -90,3 +91,14 @@ def test_odd_rows(spark):
     result = remove_repeats(documents(spark, rows)).select("doc_id", "text", "n_chars", "rank", "`with.dot`")
     assert_rows(result, [(*row, None if row[1] is None else len(row[1]), "extra", "extra") for row in expected])
     assert remove_repeats(documents(spark, [])).isEmpty()
+
+
+def test_texts_without_a_repeat_are_never_shuffled(large_spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr("caregrid.llm.substring_dedup.store", lambda rows: stored.append(rows) or store(rows))
+    passage, before, after = sentence(0, 80), sentence(1, 30), sentence(2, 30)
+    kept = [*((number, f"text {number} {'x' * 5000}") for number in range(200)), (200, passage)]
+    corpus = documents(large_spark, [*kept, (201, f"{before} {passage} {after}")])
+    result = remove_repeats(corpus).select("doc_id", "text")
+    assert 0 < sum(map(shuffled_bytes, [*stored, result])) < sum(len(text) for _, text in kept) / 4
+    assert_rows(result, [*kept, (201, f"{before}  {after}")])
