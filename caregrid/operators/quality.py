@@ -80,3 +80,14 @@ def packed_rejects(checked: DataFrame, step: str, *kept: str) -> DataFrame:
     """The rejected rows as JSON with the step that rejected them, to quarantine beside another table."""
     row = F.to_json(F.struct(*(name for name in checked.columns if name != REASONS)))
     return rejected(checked).select(*kept, REASONS, F.lit(step).alias("rejected_at"), row.alias("rejected_row"))
+
+
+def with_rejects_packed(checked: DataFrame, step: str, *kept: str) -> DataFrame:
+    """The accepted rows as they are and the :func:`packed_rejects`, from one pass over the rows."""
+    columns, passed = [name for name in checked.columns if name != REASONS], F.isnull(REASONS)
+    return checked.select(
+        *(name if name in kept else F.when(passed, F.col(name)).alias(name) for name in columns),
+        REASONS,
+        F.when(~passed, step).alias("rejected_at"),
+        F.when(~passed, F.to_json(F.struct(*columns))).alias("rejected_row"),
+    )

@@ -9,10 +9,19 @@ from pyspark.sql import functions as F
 from caregrid.functions.parsing import timestamp_literal
 from caregrid.operators.joins import stack
 from caregrid.operators.merge import fold_loads
-from caregrid.operators.quality import QUARANTINE_COLUMNS, Sifted, accepted, packed_rejects, reject_for, rejected
-from caregrid.plans.silver.lake import LAYERS, Lake, LoadRefused, load_label
+from caregrid.operators.quality import (
+    QUARANTINE_COLUMNS,
+    Sifted,
+    accepted,
+    packed_rejects,
+    reject_for,
+    rejected,
+    with_rejects_packed,
+)
+from caregrid.plans.geography.geocodes import with_answers
+from caregrid.plans.silver.lake import Lake, LoadRefused, load_label
 from caregrid.plans.silver.layers import as_bronze, cleaned_rows, named_practices, one_per_key
-from caregrid.plans.staging.flatten import staged_addresses, staged_taxonomies
+from caregrid.plans.staging.flatten import address_rows, staged_addresses, staged_taxonomies
 from caregrid.schemas import SILVER
 from caregrid.sources.report import report_frame
 from caregrid.sources.scratch import store
@@ -23,8 +32,8 @@ _LOAD_LOG = """delivered_at timestamp_ntz, source_rows bigint, inserted bigint,
                unchanged bigint, silver_rows bigint"""
 
 
-def delivery_bronze(records: DataFrame, geocodes: DataFrame | None = None) -> Sifted:
-    """The bronze rows of all deliveries, made in one pass, beside the rejects of every layer so far.
+def delivery_bronze(records: DataFrame, geocodes: DataFrame | None = None) -> DataFrame:
+    """The checked bronze rows of all deliveries, made in one pass, with the packed rejects of every layer so far.
 
     ``ingested_at`` tells the deliveries apart; rows of different ones are never paired.
     """
@@ -35,16 +44,19 @@ def delivery_bronze(records: DataFrame, geocodes: DataFrame | None = None) -> Si
     address = staged_addresses(accepted(dated), ["record_id"], [load])
     # Staging leaves no repeated address, so the named practices are distinct as they come.
     practices = named_practices(taxonomy.rows, address.rows, load, sample_from=dated)
-    bronze = store(as_bronze(practices, F.col(load), geocodes))
-    layers = zip(LAYERS[:-1], (dated, taxonomy.rejects, address.rejects, bronze), strict=True)
-    return Sifted(accepted(bronze), stack(*(packed_rejects(rows, layer, load) for layer, rows in layers)))
+    if geocodes is not None:
+        locations = address_rows(records).where("address_purpose = 'LOCATION'")
+        practices = with_answers(practices, geocodes, sample_from=locations)
+    bronze = with_rejects_packed(as_bronze(practices, F.col(load)), "bronze", load)
+    earlier = {"raw": dated, "taxonomy": taxonomy.rejects, "address": address.rejects}
+    return store(stack(bronze, *(packed_rejects(rows, layer, load) for layer, rows in earlier.items())))
 
 
 def delivery_sources(records: DataFrame) -> Sifted:
     """The same one layer on: each delivery's rows fit for silver."""
     bronze, load = delivery_bronze(records), "ingested_at"
-    cleaned = cleaned_rows(bronze.rows)
-    return Sifted(one_per_key(cleaned, load), stack(bronze.rejects, packed_rejects(cleaned, "silver", load)))
+    cleaned = cleaned_rows(accepted(bronze))
+    return Sifted(one_per_key(cleaned, load), stack(_quarantined(bronze), packed_rejects(cleaned, "silver", load)))
 
 
 def merge_deliveries(lake: Lake, records: DataFrame, label: str) -> None:
@@ -55,24 +67,24 @@ def merge_deliveries(lake: Lake, records: DataFrame, label: str) -> None:
 
 def backfill(lake: Lake, records: DataFrame, until: datetime | None = None) -> DataFrame:
     """Publish silver after each delivery not yet loaded, oldest first, up to ``until``; return the load log."""
-    for label, delivery in pending_deliveries(lake.silver, records, delivery_sources, until):
-        lake.merge_source(delivery.rows, [delivery.rejects], label)
+    pending = pending_deliveries(lake.silver, records, lambda some: delivery_sources(some).checked(), until)
+    for label, delivery in pending:
+        lake.merge_source(accepted(delivery), [_quarantined(delivery)], label)
     return load_log(lake.silver)
 
 
 def pending_deliveries(
-    table: VersionedTable, records: DataFrame, prepare: Callable[[DataFrame], Sifted], until: datetime | None
-) -> Iterator[tuple[str, Sifted]]:
-    """The label and the prepared rows of each delivery that the table lacks, oldest first. All are prepared at once."""
+    table: VersionedTable, records: DataFrame, prepare: Callable[[DataFrame], DataFrame], until: datetime | None
+) -> Iterator[tuple[str, DataFrame]]:
+    """The label and the checked rows of each delivery that the table lacks, oldest first. All are prepared at once."""
     if pending := _pending_times(table, records, until):
         records = records.where(F.col("delivered_at").between(*map(timestamp_literal, (pending[0], pending[-1]))))
         # With a folder per delivery, each merge opens only its own rows.
-        prepared = store(prepare(records).checked().withColumn("folder", F.xxhash64("ingested_at")), None, "folder")
+        prepared = store(prepare(records).withColumn("folder", F.xxhash64("ingested_at")), None, "folder")
         for moment in pending:
             stamp = timestamp_literal(moment)
             delivery = prepared.where((F.col("folder") == F.xxhash64(stamp)) & (F.col("ingested_at") == stamp))
-            rejects = rejected(delivery).select("ingested_at", *QUARANTINE_COLUMNS)
-            yield _LABEL_PREFIX + load_label(moment), Sifted(accepted(delivery).drop("folder"), rejects)
+            yield _LABEL_PREFIX + load_label(moment), delivery.drop("folder")
 
 
 def load_log(table: VersionedTable) -> DataFrame:
@@ -80,6 +92,10 @@ def load_log(table: VersionedTable) -> DataFrame:
     return report_frame(table.spark, _finished_loads(table), _LOAD_LOG)
 
 
+def _quarantined(checked: DataFrame) -> DataFrame:
+    return rejected(checked).select("ingested_at", *QUARANTINE_COLUMNS)
+
+
 def _pending_times(table: VersionedTable, records: DataFrame, until: datetime | None) -> list[datetime]:
     """The times of the deliveries still to load, in order. Those that cannot be put in order are an error."""
     finished = {row[0] for row in _finished_loads(table)}

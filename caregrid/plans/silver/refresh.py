@@ -11,8 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from caregrid.defaults import MISSED_LOADS_TO_RETIRE
-from caregrid.operators.joins import sparse_join
+from caregrid.operators.joins import sparse_join, stack
 from caregrid.operators.quality import accepted, rejected
+from caregrid.operators.ranking import first_per_key
 from caregrid.plans.silver.deliveries import delivery_bronze, load_log, pending_deliveries
 from caregrid.plans.silver.lake import Lake
 from caregrid.plans.silver.layers import cleaned_rows, one_per_key
@@ -31,14 +32,14 @@ class RefreshedDirectory:
 
     def refresh(self, records: DataFrame, geocodes: DataFrame, until: datetime | None = None) -> DataFrame:
         """Take each delivery not yet loaded through bronze into the directory, oldest first; return the load log."""
-        for label, bronze in pending_deliveries(
-            self.table, records, partial(delivery_bronze, geocodes=geocodes), until
-        ):
-            self.lake.bronze.publish(bronze.checked(), label)
+        pending = list(pending_deliveries(self.table, records, partial(delivery_bronze, geocodes=geocodes), until))
+        # A merge meets only rows that are there now or that an earlier delivery brings, so one sample serves all.
+        known = stack(self.table.read(), *(accepted(bronze) for _, bronze in pending[:-1])).select("npi")
+        for label, bronze in pending:
+            self.lake.bronze.publish(bronze, label)
             cleaned = cleaned_rows(self.lake.bronze.read())
-            self.lake.apply(
-                self.table, planned_refresh(self.table.read_with_parts(), cleaned), [rejected(cleaned)], label
-            )
+            planned = planned_refresh(self.table.read_with_parts(), cleaned, sample_from=known)
+            self.lake.apply(self.table, planned, [rejected(cleaned)], label)
         return load_log(self.table)
 
     def read(self) -> DataFrame:
@@ -46,14 +47,17 @@ class RefreshedDirectory:
         return self.table.read().fillna({"missed_loads": 0})
 
 
-def planned_refresh(directory: DataFrame, cleaned: DataFrame) -> DataFrame:
+def planned_refresh(directory: DataFrame, cleaned: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
     """Every row of the providers in one load as it is to be stored, with its ``action`` and its old ``part``.
 
     A provider that the load does not hold has missed nothing, and its rows stay out of the shuffles. A missed
-    load changes no ``updated_at``.
+    load changes no ``updated_at``. For ``sample_from`` see :func:`~caregrid.operators.joins.skew_join`.
     """
-    providers = accepted(cleaned).selectExpr("npi", "ingested_at AS load_time").distinct()
-    old = sparse_join(directory, providers, "npi").selectExpr(*REFRESHED.key, "struct(*) AS old")
+    delivered = accepted(cleaned).where("npi IS NOT NULL").selectExpr("npi", "ingested_at AS load_time")
+    # The join and its filter of keys both read this one shuffle, so the load is scanned once for the two.
+    providers = first_per_key(delivered, ["npi"], ["load_time"])
+    named = sparse_join(directory, providers, "npi", sample_from=sample_from)
+    old = named.selectExpr(*REFRESHED.key, "struct(*) AS old")
     new = one_per_key(cleaned).selectExpr(*REFRESHED.key, "struct(*) AS new")
     differs = " OR ".join(f"NOT old.{name} <=> new.{name}" for name in _DELIVERED)
     located = "old.lat + old.lon IS NULL AND new.lat + new.lon IS NOT NULL"

@@ -163,6 +163,13 @@ def shuffled_bytes(rows: DataFrame) -> float:
     return sum(float(size) * 1024 ** ("B", "KiB", "MiB", "GiB").index(unit) for size, unit in sizes)
 
 
+def file_scans(rows: DataFrame) -> int:
+    """Compute the rows, and count the scans of files that this took."""
+    rows.collect()
+    final_plan = physical_plan(rows).partition("== Initial Plan ==")[0]
+    return len(re.findall(r"Scan (?:parquet|json|text) +\(\d+\)", final_plan))
+
+
 @contextmanager
 def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
     """A list that, on leaving, holds the Spark jobs which were started inside."""
