@@ -24,7 +24,7 @@ from caregrid.plans.silver.layers import as_bronze, cleaned_rows, named_practice
 from caregrid.plans.staging.flatten import address_rows, staged_addresses, staged_taxonomies
 from caregrid.schemas import SILVER
 from caregrid.sources.report import report_frame
-from caregrid.sources.scratch import store
+from caregrid.sources.scratch import observed, store
 from caregrid.sources.versioned import VersionedTable
 
 _LABEL_PREFIX = "delivery-"
@@ -48,8 +48,14 @@ def delivery_bronze(records: DataFrame, geocodes: DataFrame | None = None) -> Da
         locations = address_rows(records).where("address_purpose = 'LOCATION'")
         practices = with_answers(practices, geocodes, sample_from=locations)
     bronze = with_rejects_packed(as_bronze(practices, F.col(load)), "bronze", load)
-    earlier = {"raw": dated, "taxonomy": taxonomy.rejects, "address": address.rejects}
-    return store(stack(bronze, *(packed_rejects(rows, layer, load) for layer, rows in earlier.items())))
+    # Records without a time are counted while the rejected addresses are found, and read only if there are any.
+    counted, seen = observed(dated, {"undated": f"count_if({load} IS NULL)"})
+    rejects = {
+        "taxonomy": taxonomy.rejects,
+        "address": staged_addresses(accepted(counted), ["record_id"], [load]).rejects,
+    }
+    stored = store(stack(bronze, *(packed_rejects(rows, layer, load) for layer, rows in rejects.items())))
+    return stack(stored, store(packed_rejects(dated, "raw", load))) if seen.get["undated"] else stored
 
 
 def delivery_sources(records: DataFrame) -> Sifted:

@@ -5,15 +5,17 @@ from datetime import datetime
 from decimal import Decimal
 from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
 
 from caregrid.operators.quality import check, conform
 from caregrid.plans.silver.deliveries import delivery_bronze, pending_deliveries
+from caregrid.plans.silver.lake import Lake
 from caregrid.plans.silver.refresh import RefreshedDirectory, planned_refresh
 from caregrid.schemas import REFRESHED, SILVER
 from caregrid.sources.scratch import store
 from caregrid.sources.versioned import VersionedTable
-from tests.support import assert_rows, file_scans, table, tuples
+from tests.support import assert_rows, file_scans, physical_plan, table, tuples
 
 JANUARY, FEBRUARY = datetime(2025, 1, 6), datetime(2025, 2, 3)
 SILVER_ROW = {field.name: "x" for field in SILVER.fields if field.type == "string"} | {"ingested_at": JANUARY}
@@ -86,3 +88,30 @@ def test_a_refresh_looks_for_hot_keys_once_for_all_its_deliveries(large_spark, t
     )
     rejects = directory.table.rejects(directory.table.history())
     assert_rows(rejects.select("npi", "reasons"), [("4", ["missing:city"])])
+
+
+@pytest.mark.parametrize("dated, undated, scans", [(1, 0, 4), (1, 2, 5), (0, 1, 5), (0, 0, 4)])
+def test_records_without_a_time_are_read_only_if_there_are_any(spark, dated, undated, scans):
+    rows = [record("1")] * dated + [record(None, delivered_at=None)] * undated
+    with patch("caregrid.plans.silver.deliveries.store", wraps=store) as stored:
+        bronze = delivery_bronze(store(table(spark, "registry_records", rows)))
+
+    assert sum(physical_plan(call.args[0]).count("ReadSchema") for call in stored.call_args_list) == scans
+    expected = [("1", None, None)] * dated + [(None, "raw", ["missing:delivered_at"])] * undated
+    assert_rows(bronze.select("npi", "rejected_at", "reasons"), expected)
+
+
+@pytest.mark.parametrize("digest, updated, counted", [("new", 2, 0), ("x", 0, 1)])
+def test_adopted_files_are_counted_apart_only_if_they_are_not_rewritten(spark, tmp_path, digest, updated, counted):
+    known = table(spark, "silver_provider", [SILVER_ROW | {"npi": npi} for npi in ("1", "1", "2", "2", None)])
+    known.write.parquet(f"{tmp_path}/known")
+    lake, kind = Lake(spark, f"{tmp_path}/lake"), type(known)
+    lake.silver.start_from(f"{tmp_path}/known")
+    source = table(spark, "silver_provider", [SILVER_ROW | {"npi": npi, "source_hash": digest} for npi in "13"])
+    rejects = check(table(spark, "silver_provider", [SILVER_ROW | {"city": None}]), SILVER)
+    with patch.object(kind, "count", autospec=True, side_effect=kind.count) as count:
+        figures = lake.merge_source(source, [rejects]).metrics
+
+    assert count.call_count == counted
+    assert figures == {"rows": 6, "rejected": 1, "insert": 1, "update": updated, "same": 2 - updated, "keep": 3}
+    assert lake.silver.read().count() == 6
