extract_to_staging: parse and flatten the records once

Symptom: The saved JSON was parsed twice, and each list in a record was flattened and validated twice.
Evidence: The stage profile shows a second text scan under the per-provider account, and a second scan of the records under each staged table, only for its rejects.
Fix: Account from the records that staging has already stored, and let rejects pass through the step that drops repeats under keys of their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1377 -> 1308 s, shuffle 1.82 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.51 GB, longest task 51 -> 55 s, peak JVM execution memory of a task 302 -> 336 MB; at 6 GB of input CPU 6183 -> 5241 s, shuffle 11.97 -> 11.88 GB, spill 0.00 -> 0.00 GB, read 23.05 -> 15.06 GB, longest task 83 -> 79 s, peak JVM execution memory of a task 413 -> 413 MB; with hot keys, at 1 GB of input CPU 1367 -> 1154 s, shuffle 1.31 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 1.79 GB, longest task 60 -> 54 s, peak JVM execution memory of a task 168 -> 201 MB.

@@ -18,14 +18,18 @@ QUARANTINE_COLUMNS = (REASONS, "rejected_at", "rejected_row")
 
 
 class Sifted(NamedTuple):
-    """Accepted ``rows`` and their ``rejects`` as separate plans, so that using one does not compute the other."""
+    """Accepted ``rows`` and their ``rejects`` as separate plans, so that using one does not compute the other.
+
+    ``both`` is a plan that makes the two in one pass, if there is one.
+    """
 
     rows: DataFrame
     rejects: DataFrame
+    both: DataFrame | None = None
 
     def checked(self) -> DataFrame:
         """Both in one frame, ready to be published."""
-        return stack(self.rows, self.rejects)
+        return stack(self.rows, self.rejects) if self.both is None else self.both
 
 
 def violations(layout: Layout) -> dict[str, str]:

@@ -60,8 +60,12 @@ def _staged(rows: DataFrame, layout: Layout, arrival: Sequence[str], per: Sequen
     checked = check(rows, layout)
     by_value = [F.asc_nulls_last(name) for name in layout.columns if name not in layout.key]
     order = [*arrival, "list_position"] if arrival else by_value
-    survivors = first_per_key(accepted(checked), [*layout.key, *per], order)
-    return Sifted(survivors.select(*layout.columns, *per), rejected(checked).select(*layout.columns, *per, REASONS))
+    key, columns = [*layout.key, *per], [*layout.columns, *per]
+    survivors = first_per_key(accepted(checked), key, order)
+    # With a key of its own, every reject passes the choice. A retried task reads its files, and so numbers, alike.
+    alone = F.when(F.isnotnull(REASONS), F.monotonically_increasing_id())
+    both = first_per_key(checked.withColumn("alone", alone), [*key, "alone"], order).select(*columns, REASONS)
+    return Sifted(survivors.select(columns), rejected(checked).select(*columns, REASONS), both)
 
 
 def silent_losses(records: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def extract_to_staging(spark: SparkSession, folder: str) -> DataFrame:
     Extraction(spark, extracted).run(read_table(spark, folder, "registry_pages"))
     records = jobs.raw_records(spark, extracted)
     staging.run(records)
-    return staging.account(records)
+    return staging.account()
 
 
 def stage_database_load(spark: SparkSession, folder: str) -> DataFrame:
